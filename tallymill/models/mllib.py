@@ -1,20 +1,17 @@
-"""Single forests and clusterings, fitted by MLlib."""
+"""Single random forests, fitted by MLlib."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.models.clusters import TwoMeans
 from tallymill.models.forest import Forest
 from tallymill.operators.features import as_vector
-from tallymill.operators.selection import rank_scores
 from tallymill.operators.splits import DEFAULT_SEED
-from tallymill.session import cached, run_together, small_table
+from tallymill.session import small_table
 
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 1_000_000
@@ -56,7 +53,7 @@ def tree_importances(
     depth: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``feature, importance, place``: Gini importances in strongly randomised trees. They sum to 1.
+    """``feature, importance``: Gini importances in strongly randomised trees. They sum to 1.
 
     Every tree sees all rows, and each split may choose only among ``feature_share`` of the
     features. Depth is limited because a fully grown tree is as large as its data.
@@ -73,44 +70,8 @@ def tree_importances(
             seed=seed,
         ).fit(rows)
         importances = forest.featureImportances.toArray().tolist()
-    scores = small_table(df.sparkSession, zip(features, importances), "feature string, importance double")
-    return rank_scores(scores, "feature", "importance")
-
-
-def two_means(
-    df: DataFrame,
-    key: str,
-    label: str,
-    features: Sequence[str],
-    settings: TwoMeans,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Add ``predicted``, true in the cluster richer in positives, and the ``distance`` to its mean.
-
-    The clusters are found without the label. If the rows form only one, nothing is predicted.
-    """
-    spark = df.sparkSession
-    variance = df.agg(sum(map(F.var_pop, features)) / len(features)).first()[0]
-    if not variance:
-        return df.withColumns({"predicted": F.lit(False), "distance": F.lit(0.0)})
-    still = math.sqrt(settings.tolerance * variance / 2)
-    with cached(_labelled_vectors(df, key, label, features)[0]) as rows:
-        models = run_together(
-            spark,
-            lambda start: KMeans(k=2, maxIter=settings.max_iterations, tol=still, seed=start).fit(rows),
-            range(seed, seed + settings.starts),
-        )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(df.withColumn("features", as_vector(features)))
-    summary = assigned.groupBy("prediction").agg(
-        F.avg(F.col(label).cast("int")).alias("rate"), F.array(*map(F.avg, features)).alias("mean")
-    )
-    poorer, *richer = sorted(summary.collect(), key=lambda row: (row.rate, row.prediction))
-    predicted = F.col("prediction") != poorer.prediction
-    mean = F.when(predicted, F.lit((richer or [poorer])[0].mean)).otherwise(F.lit(poorer.mean))
-    squares = F.zip_with(F.array(*features), mean, lambda x, center: (x - center) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select(*df.columns, predicted.alias("predicted"), distance.alias("distance"))
+    schema = "feature string, importance double"
+    return small_table(df.sparkSession, zip(features, importances), schema)
 
 
 def _labelled_vectors(

@@ -47,7 +47,7 @@ class Model:
 def fit_models(examples: Examples, recipes: Sequence[Recipe]) -> list[Model]:
     """Fit each recipe, whose classifier must be a ``MarginClassifier``, on all the examples."""
     if not all(isinstance(recipe.classifier, MarginClassifier) for recipe in recipes):
-        raise TypeError("Single forests and clusterings are fitted by tallymill.models.mllib")
+        raise TypeError("Only a MarginClassifier gives a Model; see models.mllib and models.clusters")
     training = Training(examples, recipes, [NO_TEST_ROWS])
     models = []
     for index, recipe in enumerate(recipes):

@@ -75,6 +75,11 @@ def shares_within(counts: DataFrame, groups: Sequence[str], count: str) -> DataF
     return sized.withColumn("share", F.try_divide(count, "group_size"))
 
 
+def class_balance(condition: Column, met: str, unmet: str) -> list[Column]:
+    """Two aggregates: the rows that meet a condition, and all others, null counting as unmet."""
+    return [F.count_if(condition).alias(met), (F.count("*") - F.count_if(condition)).alias(unmet)]
+
+
 def outcome_rates(
     df: DataFrame, groups: Sequence[str], outcome: str, drop_null_keys: bool = True
 ) -> DataFrame:

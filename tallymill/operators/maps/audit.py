@@ -28,6 +28,27 @@ def commonest_key(count: str) -> Column:
     return F.min_by("k", F.struct(-F.col(count), "k"))
 
 
+def _names_other_language(k: Column) -> Column:
+    in_other_language = k.contains(f"{NAME_KEY}:") & ~k.contains(ENGLISH_NAME_KEY)
+    return F.col("kind").isin("node", "relation") & in_other_language
+
+
+def list_name_tags(elements: DataFrame) -> DataFrame:
+    """Every plain and English name, and the names of nodes and relations in other languages."""
+    k = F.col("tag.k")
+    name_class = (
+        F.when(k == NAME_KEY, "plain")
+        .when(k == ENGLISH_NAME_KEY, "english")
+        .when(_names_other_language(k), "other_language")
+        .alias("name_class")
+    )
+    return (
+        elements.select("*", F.posexplode("tags").alias("tag_index", "tag"))
+        .select("element_no", "tag_index", "kind", "id", "tag.k", "tag.v", name_class)
+        .dropna(subset=["name_class"])
+    )
+
+
 def audit_tags(elements: DataFrame) -> DataFrame:
     """``audit, item, num`` for three audits that share one scan.
 
@@ -35,7 +56,6 @@ def audit_tags(elements: DataFrame) -> DataFrame:
     counts the keys of names in other languages, on nodes and relations. ``postcodes`` counts the
     postcodes on nodes and ways.
     """
-    kind = F.col("kind")
 
     def values_under(key: str) -> Column:
         return F.filter("tags", lambda tag: tag.k == key).v
@@ -44,10 +64,9 @@ def audit_tags(elements: DataFrame) -> DataFrame:
         return F.struct(F.lit(audit).alias("audit"), item.alias("item"))
 
     def tag_finding(tag: Column) -> Column:
-        other_language = tag.k.contains(f"{NAME_KEY}:") & ~tag.k.contains(ENGLISH_NAME_KEY)
-        return F.when(
-            kind.isin("node", "relation") & other_language, finding("language_keys", tag.k)
-        ).when(kind.isin("node", "way") & (tag.k == POSTCODE_KEY), finding("postcodes", tag.v))
+        is_postcode = F.col("kind").isin("node", "way") & (tag.k == POSTCODE_KEY)
+        language = F.when(_names_other_language(tag.k), finding("language_keys", tag.k))
+        return language.when(is_postcode, finding("postcodes", tag.v))
 
     names, english = values_under(NAME_KEY), values_under(ENGLISH_NAME_KEY)
     name_pair = (

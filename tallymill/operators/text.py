@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.selection import rank_scores, sparse_anova_scores
+from tallymill.operators.ranking import with_row_number
+from tallymill.operators.selection import comparable, sparse_anova_scores
 
 # A term is a run of two or more letters, digits or underscores, in any script.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -58,5 +59,7 @@ def select_terms(
     ``class_sizes`` counts the documents of each class, including those without any term.
     """
     scores = sparse_anova_scores(weights, "term", "weight", label, class_sizes)
-    ranked = rank_scores(scores.withColumnRenamed("cells", "df"), "term", "f_score", SCORE_DIGITS)
+    merits = scores.withColumn("merit", comparable("f_score", SCORE_DIGITS))
+    numbered = with_row_number(merits, [F.desc_nulls_last("merit"), "term"], "place")
+    ranked = numbered.select("term", F.col("cells").alias("df"), "f_score", "place")
     return ranked.where(F.col("place") * 100 <= ranked.agg(F.count("*")).scalar() * percent)

@@ -18,6 +18,7 @@ from tallymill.operators.maps.validation import list_violations, require_valid,
 from tallymill.session import cached, run_together, scratch_folder
 from tallymill.sources import files, releases, xml_files
 from tallymill.sources.delimited import read_delimited, write_delimited_tables
+from tallymill.sources.map_dumps import read_map_dump
 from tallymill.sources.tables import read_table, recreate_catalog_table, write_table, write_tables
 
 TABLE_KINDS = ("node", "way")
@@ -89,6 +90,18 @@ def run_nested_load(
         return write_table(xml_files.elements_of(parsed), release, "map_elements")
 
 
+def run_dump_load(
+    spark: SparkSession,
+    dump_path: str,
+    output_folder: str,
+    kinds: Sequence[str] = xml_files.ELEMENT_KINDS,
+) -> dict[str, DataFrame]:
+    """Publish the nested elements and the five typed tables of XML files too large to hold whole."""
+    with releases.publishing(spark, output_folder) as release:
+        elements = write_table(read_map_dump(spark, dump_path, kinds), release, "map_elements")
+        return write_tables(spark, typed_tables(elements), release)
+
+
 def run_overview(spark: SparkSession, xml_folder: str, output_folder: str) -> DataFrame:
     """From XML files to five stored, typed tables, and from those to the twelve answers."""
     with releases.publishing(spark, output_folder) as release:

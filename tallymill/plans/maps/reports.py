@@ -26,6 +26,11 @@ def map_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_tags(_elements(spark, data_dir))
 
 
+def map_name_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name tags behind the audit's counts, one by one, for inspection."""
+    return audit.list_name_tags(_elements(spark, data_dir))
+
+
 def map_element_errors(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every schema violation in the nodes and ways. With ``strict``, any of them is an error."""
     checked = validation.with_violations(_elements(spark, data_dir))

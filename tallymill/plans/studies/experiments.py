@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import finite
 from tallymill.operators.inference import paired_t_test
-from tallymill.operators.quantiles import box_plot_outliers, center_and_spread
+from tallymill.operators.quantiles import box_plot_outliers, box_plots, center_and_spread
 from tallymill.operators.ranking import with_row_number
 from tallymill.operators.reshaping import finite_values
 from tallymill.session import cached, materialize, scratch_folder
@@ -96,6 +96,12 @@ def reaction_participant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("session_id", "participant_id", "difference")
 
 
+def reaction_time_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plots of the two conditions, side by side."""
+    boxes = box_plots(_times(spark, data_dir), ["condition"], "seconds")
+    return boxes.drop("fence_low", "fence_high")
+
+
 def reaction_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that a box plot of either condition shows as outliers."""
     return box_plot_outliers(_times(spark, data_dir), ["condition"], "seconds")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.counting import crosstabs, value_counts
+from tallymill.operators.counting import class_balance, crosstabs, value_counts
 from tallymill.operators.densities import density_curves
 from tallymill.operators.histograms import Histogram, edge_histograms
 from tallymill.operators.profiles import normalize_missing, profile_text_fields
@@ -32,6 +32,16 @@ def passenger_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_fields(read_text_fields(spark, path))
 
 
+def passenger_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many passengers are known to have survived, and the mean and the greatest age."""
+    return _passengers(spark, data_dir).agg(
+        F.count("*").alias("passengers"),
+        *class_balance(F.col("survived") == 1, "survivors", "others"),
+        F.avg("age").alias("mean_age"),
+        F.max("age").alias("oldest"),
+    )
+
+
 def passenger_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's person type, company, survivor label, deck and age group."""
     return _passengers(spark, data_dir).select(
