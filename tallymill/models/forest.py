@@ -1,29 +1,45 @@
-"""Shallow random forests, grown a level per pass from class counts by node, feature and bin."""
+"""Forests of limited depth, grown a level per pass from class counts by node, feature and bin."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from tallymill.functions.hashing import draws
-from tallymill.models.examples import Block
-from tallymill.models.learning import TrainingSummary
+from tallymill.functions.hashing import DRAW_RANGE, draws
+from tallymill.models.examples import Block, Examples
+from tallymill.models.learning import Recipe, Training, TrainingSummary
+from tallymill.models.preparation import Preparation
+from tallymill.operators.splits import DEFAULT_SEED, random_splits
+from tallymill.session import small_table
 
 # A row's number of copies in a bootstrap sample is Poisson with mean 1. This table turns 15
 # random bits into such a number, and one draw holds the bits for four trees.
 _BITS, _TREES_PER_DRAW = 15, 4
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
-_COPIES = np.searchsorted(_POISSON_CDF, (np.arange(1 << _BITS) + 0.5) / (1 << _BITS)).astype(np.uint8)
+_COPIES = _POISSON_CDF.searchsorted((np.arange(1 << _BITS) + 0.5) / (1 << _BITS)).astype(np.uint8)
+# A large forest is grown in groups of trees, each of which is summed by its own task.
+_TREES_PER_GROUP = 20
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees on bootstrap samples that try the square root of the features at each Gini split."""
+    """Trees that split by Gini impurity on a random subset of the features.
+
+    The subset is ``feature_share`` of them, by default their square root. With
+    ``random_thresholds`` each feature offers one random threshold instead of its best, as in
+    extremely randomised trees. A split needs ``min_split`` rows, and ``min_leaf`` on either side.
+    """
 
     trees: int = 10
     depth: int = 5
     bins: int = 32
+    bootstrap: bool = True
+    feature_share: float | None = None
+    random_thresholds: bool = False
+    min_split: int = 2
+    min_leaf: int = 1
 
     def __post_init__(self):
         if not 2 <= self.bins <= 128:
@@ -34,13 +50,19 @@ class Forest:
         """Each setting trains alone."""
         return self
 
+    def features_per_split(self, features: int) -> int:
+        """How many of so many features a split may choose from."""
+        if self.feature_share is None:
+            return math.isqrt(features)
+        return max(1, int(self.feature_share * features))
+
     def learner(self, members: Sequence["Forest"], training: TrainingSummary) -> "Grower":
-        """The starting state, with the sample's quantiles as candidate thresholds."""
-        ordered = np.sort(training.sample.x, axis=0)
-        if not len(ordered):
-            ordered = np.zeros((1, ordered.shape[1]))
-        edges = ordered[np.arange(1, self.bins) * len(ordered) // self.bins].T
-        return Grower(self, edges, int(training.random.integers(1 << 62)))
+        """The starting state, with quantiles of the sample's distinct values as thresholds."""
+        edges = np.zeros((training.sample.x.shape[1], self.bins - 1))
+        for feature, values in enumerate(map(np.unique, training.sample.x.T)):
+            if len(values):
+                edges[feature] = values[np.arange(self.bins - 1) * len(values) // (self.bins - 1)]
+        return Grower(self, edges, int(training.random.integers(DRAW_RANGE)))
 
 
 class Grower:
@@ -48,8 +70,11 @@ class Grower:
 
     def __init__(self, settings: Forest, edges: np.ndarray, salt: int):
         self.settings, self.edges, self.salt = settings, edges, salt
+        self.random = np.random.default_rng(salt)
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
         self.leaf_shares = np.zeros(settings.trees)
+        # Per tree and feature: the impurity that its splits have removed.
+        self.gains = np.zeros((settings.trees, len(edges)))
         self.candidates = self._draw_candidates()
 
     @property
@@ -58,12 +83,9 @@ class Grower:
         return len(self.levels) == self.settings.depth or not len(self.edges)
 
     def measure(self, block: Block) -> np.ndarray:
-        """Bootstrap counts by candidate feature, node, bin and class."""
+        """Counts by candidate feature, node, bin and class."""
         bins, nodes, size = self.settings.bins, self.candidates.shape[1], len(block.y)
-        copies = self._copies(block.key).ravel()
-        drawn = np.flatnonzero(copies > 0)
-        trees = drawn // max(size, 1)
-        rows, weights = drawn - trees * size, copies[drawn].astype(float)
+        trees, rows, weights = self._samples(block.key)
         reached = self._descend(block.x, trees, rows)
         passed = block.x.T[:, None] > self.edges[..., None]
         cells = (2 * passed.view(np.uint8).sum(axis=1, dtype=np.uint8) + block.y).ravel()
@@ -72,28 +94,31 @@ class Grower:
             np.bincount(starts + cells[firsts[reached] + rows], weights, nodes * 2 * bins)
             for firsts in self.candidates * size
         ]
-        return np.reshape(counts, (-1, nodes, bins, 2))
+        return np.array(counts, dtype=float).reshape(-1, nodes, bins, 2)
 
     def advance(self, totals: np.ndarray) -> None:
-        """Split every node where that lowers its Gini impurity most."""
-        running = totals.transpose(1, 0, 2, 3).cumsum(axis=2)
-        nodes, whole = np.arange(len(running)), running[:, 0, -1]
-        lefts = running[:, :, :-1].reshape(len(nodes), -1, 2)
-        gains = _purity(lefts) + _purity(whole[:, None] - lefts) - _purity(whole)[:, None]
-        best = gains.argmax(axis=1)
-        useful = gains[nodes, best] > 1e-12 * whole.sum(axis=1)
-        candidate, edge = np.divmod(best, self.settings.bins - 1)
-        features = self.candidates[candidate, nodes]
-        self.levels.append((features, np.where(useful, self.edges[features, edge], np.inf)))
-        left = np.where(useful[:, None], lefts[nodes, best], whole)
+        """Split every node at the allowed threshold that lowers its impurity most."""
+        counts = totals.transpose(1, 0, 2, 3)
+        running = counts.cumsum(axis=2)
+        lefts, wholes = running[:, :, :-1], running[:, :, -1:]
+        gains = _purity(lefts) + _purity(wholes - lefts) - _purity(wholes)
+        gains[~self._allowed(counts[..., 0] + counts[..., 1])] = -np.inf
+
+        nodes, whole = np.arange(len(counts)), wholes[:, 0, 0]
+        candidate, edge = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), gains.shape[2])
+        gain, features = gains[nodes, candidate, edge], self.candidates[candidate, nodes]
+        is_split = np.isfinite(gain)
+        self.levels.append((features, np.where(is_split, self.edges[features, edge], np.inf)))
+        np.add.at(self.gains, (nodes * self.settings.trees // len(nodes), features), gain.clip(0))
+
+        left = np.where(is_split[:, None], lefts[nodes, candidate, edge], whole)
         leaves = np.stack([left, whole - left], axis=1).reshape(-1, 2)
         self.leaf_shares = leaves[:, 1] / np.maximum(leaves.sum(axis=1), 1)
         self.candidates = self._draw_candidates()
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Whether the mean over trees of the share of positives in a row's leaf is above a half."""
-        trees, rows = np.indices((self.settings.trees, len(x)))
-        shares = self.leaf_shares[self._descend(x, trees, rows)]
+        shares = self.leaf_shares[self._descend(x, *np.indices((self.settings.trees, len(x))))]
         return shares.mean(axis=0, keepdims=True) > 0.5
 
     def _descend(self, x: np.ndarray, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -103,15 +128,55 @@ class Grower:
             nodes = 2 * nodes + (cells[(features * len(x))[nodes] + rows] > thresholds[nodes])
         return nodes
 
-    def _copies(self, keys: np.ndarray) -> np.ndarray:
-        trees, shifts = self.settings.trees, _BITS * np.arange(_TREES_PER_DRAW)[:, None]
-        bits = [draws(keys, self.salt + tree) >> shifts for tree in range(0, trees, _TREES_PER_DRAW)]
-        return _COPIES[np.vstack(bits)[:trees] & (len(_COPIES) - 1)]
+    def _samples(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """The pairs of a tree and a row in its sample, and how many copies each stands for."""
+        count = self.settings.trees
+        if not self.settings.bootstrap:
+            return *np.indices((count, len(keys))).reshape(2, -1), None
+        shifts = _BITS * np.arange(_TREES_PER_DRAW)[:, None]
+        salts = range(self.salt, self.salt + count, _TREES_PER_DRAW)
+        bits = np.vstack([draws(keys, salt) >> shifts for salt in salts])[:count]
+        copies = _COPIES[bits.ravel() & (len(_COPIES) - 1)]
+        drawn = np.flatnonzero(copies > 0)
+        trees = drawn // max(len(keys), 1)
+        return trees, drawn - trees * len(keys), copies[drawn].astype(float)
+
+    def _allowed(self, sizes: np.ndarray) -> np.ndarray:
+        """Per node, candidate feature and threshold, whether the node may be split there."""
+        left, whole = sizes[..., :-1].cumsum(axis=2), sizes.sum(axis=2, keepdims=True)
+        allowed = (sizes[..., :-1] > 0) & (whole >= self.settings.min_split)
+        allowed &= np.minimum(left, whole - left) >= self.settings.min_leaf
+        if self.settings.random_thresholds:
+            lots = self.random.random(allowed.shape) * allowed
+            allowed &= lots == lots.max(axis=2, keepdims=True)
+        return allowed
 
     def _draw_candidates(self) -> np.ndarray:
-        random = np.random.default_rng([self.salt, len(self.levels)])
-        shuffled = random.random((len(self.edges), len(self.leaf_shares))).argsort(axis=0)
-        return shuffled[: math.isqrt(len(self.edges))]
+        shuffled = self.random.random((len(self.edges), len(self.leaf_shares))).argsort(axis=0)
+        return shuffled[: self.settings.features_per_split(len(self.edges))]
+
+
+def tree_importances(
+    df: DataFrame,
+    key: str,
+    label: str,
+    features: Sequence[str],
+    settings: Forest,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``feature, importance``: each feature's share of the impurity removed, averaged over trees."""
+    group = replace(settings, trees=math.gcd(settings.trees, _TREES_PER_GROUP))
+    draws_of_all_rows = random_splits(settings.trees // group.trees, test_share=0, seed=seed)
+    examples = Examples(df, key, label, features, models=len(draws_of_all_rows))
+    training = Training(examples, [Recipe(Preparation(), group)], draws_of_all_rows)
+    growers = (training.learner_of(index, 0)[0] for index in range(len(draws_of_all_rows)))
+    importances = _shares(sum(_shares(tree) for grower in growers for tree in grower.gains))
+    schema = "feature string, importance double"
+    return small_table(df.sparkSession, zip(features, importances), schema)
+
+
+def _shares(gains: np.ndarray) -> np.ndarray:
+    return gains / (gains.sum() or 1)
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Single random forests, fitted by MLlib."""
+"""A single random forest, fitted by MLlib."""
 
 import math
 from collections.abc import Sequence
@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.models.forest import Forest
-from tallymill.operators.features import as_vector
+from tallymill.operators.features import as_vector, label_and_vector
 from tallymill.operators.splits import DEFAULT_SEED
-from tallymill.session import small_table
 
-_MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 1_000_000
-# Fixed rather than read from the cluster, so that a fit does not depend on the cluster's size.
-_PARTITIONS_FOR_SMALL_TABLES = 8
+_PARTITION_ROWS = 200_000
 
 
 def forest_probabilities(
@@ -29,61 +25,21 @@ def forest_probabilities(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit a random forest on ``training`` and add its ``probability`` of a positive to ``df``."""
-    rows, positives = _labelled_vectors(training, key, label, features)
+    if settings.random_thresholds or settings.min_split > 2 * settings.min_leaf:
+        raise ValueError("MLlib has neither random thresholds nor a least size for splitting")
+    size, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if not positives:
         return df.withColumn("probability", F.lit(0.0))
+    # MLlib's draws depend on the layout of the rows, so it is made a function of their keys.
+    ordered = training.repartition(math.ceil(size / _PARTITION_ROWS), key).sortWithinPartitions(key)
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=settings.bins,
-        featureSubsetStrategy=str(math.isqrt(len(features))),
+        bootstrap=settings.bootstrap,
+        featureSubsetStrategy=str(settings.features_per_split(len(features))),
+        minInstancesPerNode=settings.min_leaf,
         seed=seed,
-    ).fit(rows)
+    ).fit(label_and_vector(ordered, [label, *features]))
     scored = forest.transform(df.withColumn("features", as_vector(features)))
     return scored.select(*df.columns, vector_to_array("probability")[1].alias("probability"))
-
-
-def tree_importances(
-    df: DataFrame,
-    key: str,
-    label: str,
-    features: Sequence[str],
-    trees: int = 2000,
-    feature_share: float = 0.1,
-    depth: int = 8,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """``feature, importance``: Gini importances in strongly randomised trees. They sum to 1.
-
-    Every tree sees all rows, and each split may choose only among ``feature_share`` of the
-    features. Depth is limited because a fully grown tree is as large as its data.
-    """
-    rows, positives = _labelled_vectors(df, key, label, features)
-    importances = [0.0] * len(features)
-    if positives:
-        forest = RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=depth,
-            bootstrap=False,
-            featureSubsetStrategy=str(max(1, int(feature_share * len(features)))),
-            minInstancesPerNode=2,
-            seed=seed,
-        ).fit(rows)
-        importances = forest.featureImportances.toArray().tolist()
-    schema = "feature string, importance double"
-    return small_table(df.sparkSession, zip(features, importances), schema)
-
-
-def _labelled_vectors(
-    df: DataFrame, key: str, label: str, features: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """MLlib's input and its positives. The layout is fixed, since MLlib's draws depend on it."""
-    size, positives = df.agg(F.count("*"), F.count_if(label)).first()
-    partitions = max(
-        math.ceil(size / _MAX_PARTITION_ROWS),
-        min(_PARTITIONS_FOR_SMALL_TABLES, size // _MIN_PARTITION_ROWS),
-        1,
-    )
-    ordered = df.repartition(partitions, key).sortWithinPartitions(key)
-    columns = F.col(label).cast("double").alias("label"), as_vector(features).alias("features")
-    return ordered.select(*columns), positives

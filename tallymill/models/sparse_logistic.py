@@ -43,13 +43,13 @@ def fit_coefficients(
     """
     # Times y, every row asks for a positive score, and the label is no longer needed.
     weight = F.when(F.col(label), F.col("weight")).otherwise(-F.col("weight")).alias("weight")
-    signed = _with_intercept(documents, weights, key, label).select(key, "term", weight)
-    with cached(signed) as cells:
-        terms = with_row_number(cells.select("term").distinct(), ["term"], "index", start=0)
-        width = terms.count()
-        if width <= max_broadcast_terms:
-            return _fit_with_broadcast(cells, terms, width, key, c)
-        return _fit_with_joins(cells, key, c)
+    cells = _with_intercept(documents, weights, key, label).select(key, "term", weight)
+    terms = with_row_number(cells.select("term").distinct(), ["term"], "index", start=0)
+    width = terms.count()
+    if width <= max_broadcast_terms:
+        return _fit_with_broadcast(cells, terms, width, key, c)
+    with cached(cells.repartition(key)) as by_document:
+        return _fit_with_joins(by_document, key, c)
 
 
 def predict_probabilities(

@@ -1,20 +1,23 @@
 """Exact Gaussian kernel density estimates on a grid, each group normalised on its own.
 
-Equal values are counted first, so the kernel is evaluated once per distinct value.
+Equal values are counted first. Each task then adds up the kernels of its values on the whole
+grid, so that rows are never multiplied by grid points and only partial grids are shuffled.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import finite
 from tallymill.operators.joins import attach_group_figures
 from tallymill.operators.quantiles import quantile, ranked_values
 from tallymill.operators.reshaping import finite_values
+from tallymill.session import ship_package
 
 _NEGLIGIBLE_DENSITY = 1e-12
 # The normal-scale rule for a bandwidth: its factor, and a normal's interquartile range in sds.
@@ -22,6 +25,25 @@ _RULE_FACTOR = 1.06
 _IQR_IN_DEVIATIONS = 1.34
 
 
+class _Axis(NamedTuple):
+    """Evenly spaced points along a column, and the column that holds its kernel's deviation."""
+
+    column: str
+    bandwidth: str
+    start: float
+    stop: float
+    points: int
+
+    def at(self, index: Column | np.ndarray) -> Column | np.ndarray:
+        return index / (self.points - 1) * (self.stop - self.start) + self.start
+
+    def kernels(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The kernel of each row of one group at each point, one column per row."""
+        deviation = rows[self.bandwidth][0].as_py()
+        z = (self.at(np.arange(self.points))[:, None] - rows[self.column].to_numpy()) / deviation
+        return np.exp(z * z / -2) / (deviation * math.sqrt(2 * math.pi))
+
+
 def density_curves(
     df: DataFrame, groups: Sequence[str], x: str, start: float, stop: float, points: int = 100
 ) -> DataFrame:
@@ -29,23 +51,19 @@ def density_curves(
 
     Returns ``groups..., point, x, bandwidth, density``. A group needs two distinct finite values.
     """
-    values = df.select(*groups, finite(x).alias("_x")).dropna(subset=["_x"])
+    rows, axis = _finite_rows(df, groups, [x]), _Axis(x, "bandwidth", start, stop, points)
+    n, density = F.count("*"), F.col("density")
     bandwidths = (
-        values.groupBy(*groups)
-        .agg(F.count("*").alias("n"), (F.stddev_samp("_x") * F.count("*") ** -0.2).alias("bandwidth"))
+        rows.groupBy(*groups)
+        .agg(n.alias("n"), (F.stddev_samp(x) * n**-0.2).alias("bandwidth"))
         .where(F.col("bandwidth") > 0)
     )
-    at = start + F.col("point") / (points - 1) * (stop - start)
-    z = (at - F.col("_x")) / F.col("bandwidth")
-    density = F.sum(F.col("count") * F.exp(z * z / -2)) / (
-        F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
-    )
-    return (
-        attach_group_figures(values.groupBy(*groups, "_x").count(), bandwidths, groups)
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy(*groups, "n", "bandwidth", "point")
-        .agg(F.when(density < _NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"))
-        .select(*groups, "point", at.alias(x), "bandwidth", "density")
+    return _sum_kernels(rows, bandwidths, groups, [axis]).select(
+        *groups,
+        F.col("cell").alias("point"),
+        axis.at(F.col("cell")).alias(x),
+        "bandwidth",
+        F.when(density < _NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"),
     )
 
 
@@ -55,71 +73,77 @@ def density_surfaces(
     """Per group: the joint density of ``x`` and ``y`` on a square grid that all groups share.
 
     Returns ``groups..., i, j, x, y, density``. A group without spread on both axes is left out.
-    The kernel factorises, so a batch of rows adds to the whole grid in one matrix product, and
-    only partial grids are shuffled.
     """
-    rows = df.select(*groups, *[finite(axis).cast("double").alias(axis) for axis in (x, y)])
-    rows = rows.dropna(subset=[x, y])
-    extremes = rows.agg(*[F.array(F.min(axis), F.max(axis)) for axis in (x, y)]).first()
-    grid_x, grid_y = (np.linspace(low or 0.0, high or 0.0, points) for low, high in extremes)
-
-    def partial_grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def kernel(part: pa.RecordBatch, axis: str, grid: np.ndarray) -> np.ndarray:
-            deviation = part[f"{axis}_deviation"][0].as_py()
-            z = (grid[:, None] - part[axis].to_numpy()) / deviation
-            return np.exp(z * z / -2) / (deviation * math.sqrt(2 * math.pi))
-
-        for batch in batches:
-            numbers = batch["group_number"].to_numpy()
-            for number in np.unique(numbers):
-                part = batch.filter(numbers == number)
-                cells = (kernel(part, x, grid_x) * part["mass"].to_numpy()) @ kernel(part, y, grid_y).T
-                yield part.select(groups).slice(0, 1).append_column("cells", pa.array([cells.ravel()]))
-
-    weighted = attach_group_figures(
-        rows.groupBy(*rows.columns).count(), _kernel_deviations(rows, groups, x, y), groups
-    ).withColumn("mass", F.col("count") / F.col("n"))
+    rows = _finite_rows(df, groups, [x, y])
+    extremes = rows.agg(*[F.array(F.min(name), F.max(name)) for name in (x, y)]).first()
+    axes = [
+        _Axis(name, f"_{name}_bandwidth", least or 0.0, greatest or 0.0, points)
+        for name, (least, greatest) in zip((x, y), extremes)
+    ]
     i, j = F.floor(F.col("cell") / points).cast("int"), F.col("cell") % points
-    return (
-        weighted.sortWithinPartitions("group_number")
-        .mapInArrow(partial_grids, rows.select(*groups, F.array(x).alias("cells")).schema.toNullable())
-        .select(*groups, F.posexplode("cells").alias("cell", "density"))
-        .groupBy(*groups, "cell")
-        .agg(F.sum("density").alias("density"))
-        .select(
-            *groups,
-            i.alias("i"),
-            j.alias("j"),
-            (float(grid_x[0]) + i * float(np.ptp(grid_x)) / (points - 1)).alias(x),
-            (float(grid_y[0]) + j * float(np.ptp(grid_y)) / (points - 1)).alias(y),
-            "density",
-        )
+    return _sum_kernels(rows, _robust_bandwidths(rows, groups, axes), groups, axes).select(
+        *groups,
+        i.alias("i"),
+        j.alias("j"),
+        *[axis.at(index).alias(axis.column) for axis, index in zip(axes, (i, j))],
+        "density",
     )
 
 
-def _kernel_deviations(rows: DataFrame, groups: Sequence[str], x: str, y: str) -> DataFrame:
-    axes = [*groups, "column_name"]
-    values = finite_values(rows, [x, y], groups)
-    classical = values.groupBy(*axes).agg(
+def _finite_rows(df: DataFrame, groups: Sequence[str], columns: list[str]) -> DataFrame:
+    numbers = [finite(name).cast("double").alias(name) for name in columns]
+    return df.select(*groups, *numbers).dropna(subset=columns)
+
+
+def _robust_bandwidths(rows: DataFrame, groups: Sequence[str], axes: Sequence[_Axis]) -> DataFrame:
+    """The normal-scale rule, on the lesser of the standard deviation and its robust estimate."""
+    keys = [*groups, "column_name"]
+    values = finite_values(rows, [axis.column for axis in axes], groups)
+    classical = values.groupBy(*keys).agg(
         F.count("*").alias("n"), F.stddev_samp("value").alias("spread")
     )
     robust = (
-        ranked_values(values, axes)
-        .groupBy(*axes)
+        ranked_values(values, keys)
+        .groupBy(*keys)
         .agg(((quantile(0.75) - quantile(0.25)) / _IQR_IN_DEVIATIONS).alias("spread"))
     )
-    deviations = [
-        (
-            F.min(F.when(F.col("column_name") == axis, F.col("spread")))
-            * _RULE_FACTOR
-            * F.max("n") ** -0.2
-        ).alias(f"{axis}_deviation")
-        for axis in (x, y)
-    ]
+
+    def bandwidth(axis: _Axis) -> Column:
+        spread = F.min(F.when(F.col("column_name") == axis.column, F.col("spread")))
+        return (_RULE_FACTOR * spread * F.max("n") ** -0.2).alias(axis.bandwidth)
+
     return (
         classical.unionByName(robust, allowMissingColumns=True)
         .groupBy(*groups)
-        .agg(F.max("n").alias("n"), *deviations)
-        .where(F.least(f"{x}_deviation", f"{y}_deviation") > 0)
-        .withColumn("group_number", F.monotonically_increasing_id())
+        .agg(F.max("n").alias("n"), *map(bandwidth, axes))
+        .where(F.least(*[axis.bandwidth for axis in axes]) > 0)
+    )
+
+
+def _sum_kernels(
+    rows: DataFrame, bandwidths: DataFrame, groups: Sequence[str], axes: Sequence[_Axis]
+) -> DataFrame:
+    """Per group and ``cell`` of a grid of one or two axes: the mean kernel, as ``density``."""
+    keys = [*groups, *[axis.bandwidth for axis in axes]]
+
+    def partial_grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["_number"].to_numpy()
+            _, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
+            for group in map(batch.slice, starts, sizes):
+                first, *second = (axis.kernels(group) for axis in axes)
+                first *= group["count"].to_numpy() / group["n"].to_numpy()
+                cells = (first @ second[0].T).ravel() if second else first.sum(axis=1)
+                yield group.select(keys).slice(0, 1).append_column("cells", pa.array([cells]))
+
+    ship_package(rows.sparkSession)
+    numbered = bandwidths.withColumn("_number", F.monotonically_increasing_id())
+    schema = bandwidths.select(*keys, F.lit(None).cast("array<double>").alias("cells")).schema
+    return (
+        attach_group_figures(rows.groupBy(*rows.columns).count(), numbered, groups)
+        .sortWithinPartitions("_number")
+        .mapInArrow(partial_grids, schema.toNullable())
+        .select(*keys, F.posexplode("cells").alias("cell", "density"))
+        .groupBy(*keys, "cell")
+        .agg(F.sum("density").alias("density"))
     )

@@ -93,3 +93,9 @@ def with_class_weights(
 def as_vector(columns: Sequence[str]) -> Column:
     """The columns as one MLlib vector."""
     return array_to_vector(F.array(*columns).cast("array<double>"))
+
+
+def label_and_vector(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """MLlib's ``label`` and ``features`` from a list of fields that starts with the label."""
+    label, *features = fields
+    return df.select(F.col(label).cast("double"), as_vector(features)).toDF("label", "features")

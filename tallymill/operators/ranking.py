@@ -41,34 +41,34 @@ def with_running_total(
     Rows are cut into ranges of ``(groups, order_by)``, so a large group spans many tasks, and
     each task is told how much of its groups lies in other ranges.
     """
-    ranges = materialize(
-        df.repartitionByRange(*groups, *order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *groups)}
-        )
-    )
-    pieces = Window.partitionBy("_group")
-    own = F.col("_own")
+    ranged = df.repartitionByRange(*groups, *order_by)
+    ranges = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    keys, own, group = ["_range", *groups], F.col("_own"), Window.partitionBy(*groups)
     # Only a range's first and last group can go on in another range: two rows per partition.
     carried = (
-        ranges.groupBy("_group", "_range")
+        ranges.groupBy(*keys)
         .agg(F.sum(weight).alias("_own"))
         .select(
-            "_group",
-            "_range",
-            (F.sum(own).over(pieces.orderBy("_range")) - own).alias("_earlier"),
-            (F.sum(own).over(pieces) - own).alias("_elsewhere"),
+            *[F.col(key).alias(f"_carried_{key}") for key in keys],
+            (F.sum(own).over(group.orderBy("_range")) - own).alias("_earlier"),
+            (F.sum(own).over(group) - own).alias("_elsewhere"),
         )
         .where(F.col("_elsewhere") > 0)
     )
-    piece = Window.partitionBy("_group", "_range").orderBy(*order_by)
-    so_far = F.sum(weight).over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.sum(weight).over(
-        piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_piece = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in keys]
+    piece = Window.partitionBy(*keys).orderBy(*order_by)
+    so_far, whole = (
+        F.sum(weight).over(piece.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
     )
-    return ranges.join(F.broadcast(carried), ["_group", "_range"], "left").select(
-        *df.columns,
-        (so_far - F.col(weight) + F.zeroifnull("_earlier")).alias("before"),
-        (whole + F.zeroifnull("_elsewhere")).alias("total"),
+    return (
+        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .join(F.broadcast(carried), same_piece, "left")
+        .select(
+            *df.columns,
+            (so_far - F.col(weight) + F.zeroifnull("_earlier")).alias("before"),
+            (whole + F.zeroifnull("_elsewhere")).alias("total"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
@@ -14,37 +14,44 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 SCORE_DIGITS = 8
 
 
-def count_terms(
-    documents: DataFrame, key: str, text: str, stop_words: DataFrame, keep: Sequence[str] = ()
+def terms_of(text: str) -> Column:
+    """All the lower-cased terms of a text, in order and with repeats."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+
+
+def learn_vocabulary(
+    documents: DataFrame, text: str, stop_words: DataFrame, max_share: float = 0.5
 ) -> DataFrame:
-    """``key, keep..., term, term_count`` for the lower-cased terms of each whole text.
+    """``term, df, idf`` for the terms found in at most ``max_share`` of the documents.
 
-    ``stop_words`` has one column, of the terms to leave out. The result is partitioned by
-    document, which spares ``weigh_terms`` a shuffle.
+    ``stop_words`` has one column, of further terms to leave out.
+    """
+    size = documents.count()
+    return (
+        documents.select(F.explode(F.array_distinct(terms_of(text))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("df"))
+        .where(F.col("df") <= size * max_share)
+        .join(stop_words.toDF("term"), "term", "left_anti")
+        .withColumn("idf", 1 + F.log((1 + size) / (1 + F.col("df"))))
+    )
+
+
+def weigh_terms(
+    documents: DataFrame, key: str, text: str, vocabulary: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``key, keep..., term, term_count, df, weight`` for known terms, each text at unit length.
+
+    Only whole texts are shuffled. Counting and normalising then happen in place, as long as the
+    vocabulary is small enough to be broadcast.
     """
-    terms = F.explode(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0))
     counts = (
         documents.select(key, *keep, text)
         .repartition(key)
-        .select(key, *keep, terms.alias("term"))
+        .select(key, *keep, F.explode(terms_of(text)).alias("term"))
         .groupBy(key, *keep, "term")
         .agg(F.count("*").alias("term_count"))
     )
-    return counts.join(stop_words.toDF("term"), "term", "left_anti").select(counts.columns)
-
-
-def learn_vocabulary(counts: DataFrame, documents: int, max_share: float = 0.5) -> DataFrame:
-    """``term, df, idf`` for the terms found in at most ``max_share`` of all ``documents``."""
-    return (
-        counts.groupBy("term")
-        .agg(F.count("*").alias("df"))
-        .where(F.col("df") <= documents * max_share)
-        .withColumn("idf", 1 + F.log((1 + documents) / (1 + F.col("df"))))
-    )
-
-
-def weigh_terms(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """Add ``df`` and ``weight`` to the counts of known terms, each document at unit length."""
     raw = (1 + F.log("term_count")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
     known = lookup_join(counts, vocabulary.select("term", "df", "idf"), "term", [key])

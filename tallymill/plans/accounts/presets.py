@@ -36,6 +36,18 @@ CANDIDATES = {
     "random_forest": RANDOM_FOREST,
 }
 
+# Extremely randomised trees that rank features. A fully grown tree is as large as its data, so
+# their depth is limited.
+RANKING_TREES = Forest(
+    trees=2000,
+    depth=8,
+    bootstrap=False,
+    feature_share=0.1,
+    random_thresholds=True,
+    min_split=10,
+    min_leaf=2,
+)
+
 # Classifiers on principal components, with their tuned settings.
 REDUCED_LOGISTIC = Recipe(
     Preparation(k=17, components=0.5),

@@ -10,7 +10,7 @@ from tallymill.models.sparse_logistic import fit_coefficients, predict_probabili
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.metrics import classification_report
 from tallymill.operators.splits import DEFAULT_SEED, hold_out
-from tallymill.operators.text import count_terms, learn_vocabulary, select_terms, weigh_terms
+from tallymill.operators.text import learn_vocabulary, select_terms, weigh_terms
 from tallymill.session import materialize, scratch_folder, small_table
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table, write_table, write_tables
@@ -39,9 +39,8 @@ def weigh_corpus(mails: DataFrame, stop_words: DataFrame) -> WeightedCorpus:
     """Learn term weights from the mails that are not ``is_test``, and apply them to all."""
     labels = materialize(mails.drop("body"))
     sizes = dict(_training(labels).groupBy("author").count().collect())
-    counts = materialize(count_terms(mails, KEY, "body", stop_words, ["author", "is_test"]))
-    vocabulary = materialize(learn_vocabulary(_training(counts), sum(sizes.values())))
-    weights = materialize(weigh_terms(counts, vocabulary, KEY))
+    vocabulary = materialize(learn_vocabulary(_training(mails), "body", stop_words))
+    weights = materialize(weigh_terms(mails, KEY, "body", vocabulary, ["author", "is_test"]))
     return WeightedCorpus(labels, sizes, vocabulary, weights)
 
 
@@ -97,9 +96,7 @@ def predict_authors(texts: DataFrame, model_folder: str) -> DataFrame:
     """``doc_id, probability, predicted`` for any texts, by the model that was last published."""
     spark = texts.sparkSession
     release = releases.current(spark, model_folder)
-    # Stop words never entered the vocabulary, so they drop out with all other unknown terms.
-    counts = count_terms(texts, KEY, "body", small_table(spark, [], "word string"))
-    weights = weigh_terms(counts, read_table(spark, release, "vocabulary"), KEY)
+    weights = weigh_terms(texts, KEY, "body", read_table(spark, release, "vocabulary"))
     return _predict(texts.select(KEY), weights, read_table(spark, release, "coefficients"))
 
 
@@ -123,18 +120,15 @@ def mail_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sublinear TF-IDF weight of every term in every mail."""
     texts, stop_words = (read_table(spark, data_dir, name) for name in ("mail_texts", "stop_words"))
-    counts = materialize(count_terms(texts, KEY, "body", stop_words))
-    return weigh_terms(counts, learn_vocabulary(counts, texts.count()), KEY)
+    return weigh_terms(texts, KEY, "body", learn_vocabulary(texts, "body", stop_words))
 
 
 def mail_term_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of the vocabulary that best tells the two authors apart."""
     mails = _labelled(spark, data_dir)
     sizes = dict(mails.groupBy("author").count().collect())
-    stop_words = read_table(spark, data_dir, "stop_words")
-    counts = materialize(count_terms(mails, KEY, "body", stop_words, ["author"]))
-    weights = weigh_terms(counts, learn_vocabulary(counts, sum(sizes.values())), KEY)
-    return select_terms(weights, "author", sizes)
+    vocabulary = learn_vocabulary(mails, "body", read_table(spark, data_dir, "stop_words"))
+    return select_terms(weigh_terms(mails, KEY, "body", vocabulary, ["author"]), "author", sizes)
 
 
 def mail_text_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ names and does not say why a document is broken. For a dump too large to be one
 
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from urllib.parse import quote
 from xml.parsers import expat
 
@@ -37,6 +37,8 @@ _PARSED_SCHEMA = """
     reason string, content binary
 """
 _ROWS_PER_BATCH = 10_000
+_SMALL_FILE_BYTES = 1 << 20
+_BYTES_PER_TASK = 64 << 20
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
@@ -64,9 +66,19 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``(source_file, content)`` row per file in ``folder``, empty files included."""
+    """One ``(source_file, content)`` row per file in ``folder``, empty files included.
+
+    Spark gives a task only a few dozen files, however small. Small files are therefore regrouped,
+    or every table made from them would consist of tiny files too.
+    """
+    sizes = _file_sizes(spark, folder)
     scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    return _by_file_name(scan).unionByName(empty_documents(spark, folder))
+    documents = _by_file_name(scan).unionByName(_empty_documents(spark, sizes))
+    total = sum(sizes.values())
+    if total >= _SMALL_FILE_BYTES * len(sizes):
+        return documents
+    tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+    return documents.repartition(tasks, "source_file")
 
 
 def watch_documents(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -77,13 +89,7 @@ def watch_documents(spark: SparkSession, folder: str, files_per_batch: int) -> D
 
 def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rows for the zero-byte files in ``folder``, which Spark's scans pass over in silence."""
-    file_system, path = _arrow_location(files.qualified(spark, folder))
-    names = [
-        info.base_name
-        for info in file_system.get_file_info(fs.FileSelector(path))
-        if info.size == 0 and not info.base_name.startswith(("_", "."))
-    ]
-    return small_table(spark, [(name, b"") for name in names], DOCUMENT_SCHEMA)
+    return _empty_documents(spark, _file_sizes(spark, folder))
 
 
 def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_KINDS) -> DataFrame:
@@ -142,6 +148,19 @@ def count_element_names(documents: DataFrame) -> DataFrame:
     )
 
 
+def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    file_system, path = _arrow_location(files.qualified(spark, folder))
+    return {
+        info.base_name: info.size
+        for info in file_system.get_file_info(fs.FileSelector(path))
+        if info.is_file and not info.base_name.startswith(("_", "."))
+    }
+
+
+def _empty_documents(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    return small_table(spark, [(name, b"") for name in sizes if not sizes[name]], DOCUMENT_SCHEMA)
+
+
 def _by_file_name(scan: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1).alias("source_file")
     return scan.where(F.col("length") > 0).select(name, "content")

@@ -33,12 +33,16 @@ def start_xml_ingest(
     Each batch is one release that holds its share of every table, so the tables always agree.
     Ill-formed files are set aside and do not end the stream.
     """
+    cores = spark.sparkContext.defaultParallelism
 
     def ingest(documents: DataFrame, batch_id: int) -> None:
         session = documents.sparkSession
-        known = read_ingested(session, output_folder, "ill_formed_files", before_batch=batch_id)
-        empty = xml_files.empty_documents(session, inbox).join(known, "source_file", "left_anti")
-        parsed = xml_files.parse_map_documents(documents.unionByName(empty), TABLE_KINDS)
+        empty = xml_files.empty_documents(session, inbox)
+        if batch_id and not empty.isEmpty():
+            known = read_ingested(session, output_folder, "ill_formed_files", batch_id)
+            empty = empty.join(known, "source_file", "left_anti")
+        arrived = documents.unionByName(empty).repartition(cores, "source_file")
+        parsed = xml_files.parse_map_documents(arrived, TABLE_KINDS)
         with cached(parsed), releases.publishing(session, output_folder, batch_id) as release:
             tables = _ingested_tables(parsed)
             write_table(tables.pop("files"), release, "files")

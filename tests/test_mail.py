@@ -77,8 +77,8 @@ def test_coefficients_that_stay_in_a_table_reach_the_same_minimum(table):
 def test_weights_of_a_worked_example(table):
     bodies = ["alpha Alpha beta common", "beta gamma common", "gamma common the", "delta"]
     documents = table("id int, body string", enumerate(bodies))
-    counts = text.count_terms(documents, "id", "body", table("word string", [("the",)]))
-    weights = text.weigh_terms(counts, text.learn_vocabulary(counts, 4), "id").collect()
+    vocabulary = text.learn_vocabulary(documents, "body", table("word string", [("the",)]))
+    weights = text.weigh_terms(documents, "id", "body", vocabulary).collect()
     assert {row.term for row in weights} == {"alpha", "beta", "gamma", "delta"}
     first = {row.term: row.weight for row in weights if row.id == 0}
     assert first == pytest.approx({"alpha": 0.906537, "beta": 0.422127}, abs=1e-6)

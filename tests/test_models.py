@@ -10,7 +10,7 @@ from tallymill.models import examples, mllib, storage
 from tallymill.models.clusters import TwoMeans, classify_by_cluster
 from tallymill.models.evaluation import repeated_holdout
 from tallymill.models.examples import Examples
-from tallymill.models.forest import Forest
+from tallymill.models.forest import Forest, tree_importances
 from tallymill.models.learning import Recipe
 from tallymill.models.margin import MarginClassifier
 from tallymill.models.model import fit_model, fit_models
@@ -18,6 +18,7 @@ from tallymill.models.preparation import Preparation, component_count, fit_scali
 from tallymill.models.search import expand_grid, grid_search
 from tallymill.operators.splits import random_splits
 from tallymill.plans.accounts.evaluation import run_bundle_test
+from tallymill.plans.accounts.presets import RANKING_TREES
 from tallymill.session import small_table
 from tallymill.sources import files
 from tests import brute_force as plain
@@ -89,7 +90,8 @@ def test_shared_pass_forests_are_as_accurate_as_those_of_mllib(labelled):
 
 
 def test_a_planted_signal_is_the_most_important_feature(labelled):
-    importances = dict(mllib.tree_importances(labelled(POINTS[:, 2] > 1), *COLUMNS, 50).collect())
+    trees = replace(RANKING_TREES, trees=50)
+    importances = dict(tree_importances(labelled(POINTS[:, 2] > 1), *COLUMNS, trees).collect())
     assert max(importances, key=importances.get) == "c"
     assert sum(importances.values()) == pytest.approx(1)
 
