@@ -3,5 +3,5 @@
 A thousand splits or a grid of thousands of points would mean as many MLlib fits, each with its
 own passes over the data. Here all models of a study share their passes: every task sums what
 each model needs from its slice of the rows, Spark groups and adds those sums by model, and only
-parameters come back. Where one model is wanted and MLlib has it, MLlib is used.
+parameters come back.
 """

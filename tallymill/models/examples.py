@@ -120,9 +120,8 @@ class Examples:
         # Pickled one by one, so that each worker unpacks only the tasks that fall to it.
         shared = self.spark.sparkContext.broadcast([pickle.dumps(task) for task in tasks])
         width = self._slices
-        partials = self._packed.mapInArrow(
-            _measuring(shared, self._lanes, measure, finish if width == 1 else None), _PARTIAL_SCHEMA
-        )
+        measuring = _measuring(shared, self._lanes, measure, finish if width == 1 else None)
+        partials = self._packed.mapInArrow(measuring, _PARTIAL_SCHEMA)
         while width > 1:
             width = math.ceil(width / FAN_IN)
             partials = (
@@ -158,7 +157,8 @@ def _pack(rows: pa.Table) -> pa.Table:
 
 
 def _partial(task: int, slice_number: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"task": [task], "slice": [slice_number], "payload": [pickle.dumps(value)]})
+    payload = pickle.dumps(value)
+    return pa.record_batch({"task": [task], "slice": [slice_number], "payload": [payload]})
 
 
 def _measuring(shared, lanes: int, measure: Callable, finish: Callable | None) -> Callable:

@@ -164,7 +164,7 @@ def tree_importances(
     settings: Forest,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``feature, importance``: each feature's share of the impurity removed, averaged over trees."""
+    """``feature, importance``: a feature's share of the impurity removed, averaged over trees."""
     group = replace(settings, trees=math.gcd(settings.trees, _TREES_PER_GROUP))
     draws_of_all_rows = random_splits(settings.trees // group.trees, test_share=0, seed=seed)
     examples = Examples(df, key, label, features, models=len(draws_of_all_rows))

@@ -1,7 +1,7 @@
 """Training many recipes on many splits in shared passes over the examples."""
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Any, Protocol
 
@@ -59,8 +59,8 @@ class Classifier(Protocol):
     """The settings of a kind of model, as a frozen dataclass."""
 
     @property
-    def family(self) -> Hashable:
-        """Equal for the classifiers that one learner can train together."""
+    def family(self) -> "Classifier":
+        """The classifier that stands for all those which one learner can train together."""
 
     def learner(self, members: Sequence["Classifier"], training: TrainingSummary) -> Learner:
         """The starting state for ``members`` of this family."""
@@ -158,7 +158,7 @@ class Training:
                 identity = family, *[part.tobytes() for part in prepare]
                 alike.setdefault(identity, (prepare, []))[1].extend(indexes)
         sample = self.examples.sample.where(~self.examples.sample.tested_by(split))
-        for prepare, indexes in alike.values():
+        for (family, *_), (prepare, indexes) in alike.items():
             members: dict[Classifier, int] = {}
             for index in indexes:
                 model = members.setdefault(self.recipes[index].classifier, len(members))
@@ -170,4 +170,4 @@ class Training:
                 sample._replace(x=prepare.apply(sample.x)),
                 np.random.default_rng(split.salt),
             )
-            self._fits.append(Fit(split, prepare, next(iter(members)).learner(list(members), summary)))
+            self._fits.append(Fit(split, prepare, family.learner(list(members), summary)))

@@ -17,10 +17,11 @@ from tallymill.models.learning import TrainingSummary
 from tallymill.models.rules import KernelBasis, KernelRule, LinearRule
 
 # A fit ends with a Newton step this small against the weights, which leaves about its square.
-STEP_TOLERANCE = 1e-4
+STEP_TOLERANCES = {"logistic": 1e-4, "squared_hinge": 1e-4, "hinge": 3e-3}
 MAX_PASSES = 200
 # The hinge is rounded off over about this range of margins, to give it a second derivative.
 HINGE_WIDTH = 0.1
+_CAUTION_PER_PASS = 0.4
 _OBJECTIVE_NOISE = 1e-12
 
 
@@ -117,7 +118,8 @@ class Newton:
         signed = self._inputs(block.x)
         signed *= np.where(block.y, 1.0, -1.0)
         trials = (self.weights + self.step)[self.active]
-        value, slope, curvature = LOSSES[self.loss](trials @ signed, 0.25**self.passes)
+        caution = _CAUTION_PER_PASS**self.passes
+        value, slope, curvature = LOSSES[self.loss](trials @ signed, caution)
         costs = self.costs[self.active].take(block.y.astype(np.intp), axis=1)
         return np.column_stack(
             [
@@ -166,9 +168,9 @@ class Newton:
         hessian = upper + upper.T + np.diag(1 - upper.diagonal())
         step = -np.linalg.solve(hessian, gradient)
         promised = -gradient @ step
-        converged = step @ step <= STEP_TOLERANCE**2 * (trial @ trial) or (
-            promised <= _OBJECTIVE_NOISE**2 * min(objective, objective**2)
-        )
+        is_small = step @ step <= STEP_TOLERANCES[self.loss] ** 2 * (trial @ trial)
+        # Where the minimum lies at zero weights, the steps shrink only as far as rounding noise.
+        converged = is_small or promised <= _OBJECTIVE_NOISE**2 * min(objective, objective**2)
         self.weights[model] = trial + step if converged else trial
         self.objective[model] = objective - promised / 2 if converged else objective
         self.step[model], self.promised[model] = step, promised

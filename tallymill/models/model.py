@@ -47,17 +47,20 @@ class Model:
 def fit_models(examples: Examples, recipes: Sequence[Recipe]) -> list[Model]:
     """Fit each recipe, whose classifier must be a ``MarginClassifier``, on all the examples."""
     if not all(isinstance(recipe.classifier, MarginClassifier) for recipe in recipes):
-        raise TypeError("Only a MarginClassifier gives a Model; see models.mllib and models.clusters")
+        raise TypeError("For a single forest see models.mllib, and for k-means models.clusters")
     training = Training(examples, recipes, [NO_TEST_ROWS])
     models = []
     for index, recipe in enumerate(recipes):
         learner, place = training.learner_of(0, index)
         feature_map = recipe.preparation.fit(examples.features, training.moments[0])
-        models.append(Model(recipe, feature_map, learner.rule(place), float(learner.objective[place])))
+        objective = float(learner.objective[place])
+        models.append(Model(recipe, feature_map, learner.rule(place), objective))
     return models
 
 
-def fit_model(df: DataFrame, key: str, label: str, features: Sequence[str], recipe: Recipe) -> Model:
+def fit_model(
+    df: DataFrame, key: str, label: str, features: Sequence[str], recipe: Recipe
+) -> Model:
     """Fit one recipe on all rows of ``df``."""
     return fit_models(Examples(df, key, label, features), [recipe])[0]
 

@@ -53,7 +53,7 @@ class Scaling:
     spread: np.ndarray
 
     @classmethod
-    def from_moments(cls, features: Sequence[str], moments: Moments, method: ScalingMethod) -> "Scaling":
+    def fit(cls, features: Sequence[str], moments: Moments, method: ScalingMethod) -> "Scaling":
         """To the unit interval, or to zero mean and unit population variance."""
         if method == "minmax":
             return cls(tuple(features), moments.least, moments.greatest - moments.least)
@@ -61,9 +61,10 @@ class Scaling:
 
     def columns(self) -> dict[str, Column]:
         """The scaled features by name."""
+        figures = zip(self.features, self.offset.tolist(), self.spread.tolist())
         return {
             name: (F.col(name) - offset) / spread if spread else F.lit(0.0)
-            for name, offset, spread in zip(self.features, self.offset.tolist(), self.spread.tolist())
+            for name, offset, spread in figures
         }
 
 
@@ -137,7 +138,8 @@ def _log_evidence(variances: np.ndarray, rows: int, rank: int) -> float:
         return -math.inf
     fitted = np.append(variances[:rank], np.full(dimensions - rank, noise))
     upper, lower = np.triu_indices(rank, 1, dimensions)
-    curvatures = rows * (variances[upper] - variances[lower]) * (1 / fitted[lower] - 1 / fitted[upper])
+    gaps = variances[upper] - variances[lower]
+    curvatures = rows * gaps * (1 / fitted[lower] - 1 / fitted[upper])
     if (curvatures <= 0).any():
         return -math.inf
     halves = (dimensions - np.arange(rank)) / 2
@@ -194,7 +196,7 @@ class Preparation:
     def fit(self, features: Sequence[str], moments: ClassMoments) -> FeatureMap:
         """Fit every stage from the training rows' moments, without another look at the rows."""
         pooled = moments.pooled
-        scaling = Scaling.from_moments(features, pooled, self.scaling)
+        scaling = Scaling.fit(features, pooled, self.scaling)
         selected = FeatureMap(scaling, Selection.best(features, moments.f_scores, self.k))
         if self.components is None:
             return selected

@@ -14,7 +14,9 @@ from tallymill.session import small_table
 Levels = Mapping[str, Sequence[str]]
 
 
-def value_counts(df: DataFrame, variables: Sequence[str], levels: Levels | None = None) -> DataFrame:
+def value_counts(
+    df: DataFrame, variables: Sequence[str], levels: Levels | None = None
+) -> DataFrame:
     """Per variable and non-null value: its count ``num`` and its 1-based ``ordinal`` in a chart.
 
     Values are ordered by falling count, then by text. A variable in ``levels`` instead has
@@ -45,7 +47,8 @@ def crosstabs(
     """
     listed = F.col(hue).isin(*hue_columns.values())
     conditions = {name: F.col(hue) == value for name, value in hue_columns.items()}
-    return _count_by_value(df.where(listed), variables, levels or {}, conditions | {"total": listed})
+    conditions["total"] = listed
+    return _count_by_value(df.where(listed), variables, levels or {}, conditions)
 
 
 def _count_by_value(
@@ -96,7 +99,7 @@ def outcome_rates(
 def group_means(
     df: DataFrame, groups: Sequence[str], columns: Sequence[str], drop_null_keys: bool = False
 ) -> DataFrame:
-    """Per group: its rows ``n`` and, as ``mean_<column>``, each column's mean over finite values."""
+    """Per group: its rows ``n`` and each column's ``mean_<column>`` over finite values."""
     means = [F.avg(finite(named(name))).alias(f"mean_{name}") for name in columns]
     return _keyed(df, groups, drop_null_keys).groupBy(*groups).agg(F.count("*").alias("n"), *means)
 

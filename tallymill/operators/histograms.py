@@ -95,7 +95,8 @@ def _count_bins(df: DataFrame, layouts: Sequence[_Layout]) -> DataFrame:
             (index, histogram.column, histogram.scale, origin, width, ends)
             for index, (histogram, _, origin, width, ends) in enumerate(layouts)
         ],
-        "index int, column_name string, scale string, origin double, width double, ends array<long>",
+        """index int, column_name string, scale string,
+        origin double, width double, ends array<long>""",
     )
     bins = F.array(*[layout.bin_of for layout in layouts]).cast("array<long>")
     counts = (

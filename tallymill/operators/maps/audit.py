@@ -105,7 +105,9 @@ def count_street_types(elements: DataFrame) -> DataFrame:
         streets.groupBy("v")
         .count()
         .groupBy(street_type(F.col("v")).alias("street_type"))
-        .agg(F.sum("count").alias("tags"), F.count("*").alias("streets"), F.min("v").alias("example"))
+        .agg(
+            F.sum("count").alias("tags"), F.count("*").alias("streets"), F.min("v").alias("example")
+        )
     )
 
 

@@ -45,12 +45,12 @@ def rank_contributors(elements: DataFrame) -> DataFrame:
 
 def rate_tag_quality(elements: DataFrame, rules: TagRules = DEFAULT_RULES) -> DataFrame:
     """Per contributor with tags: the keys used, and how many keys and postcodes are faulty."""
-    k = F.col("k")
+    k, v = F.col("k"), F.col("v")
     per_key = (
         tags_of(signed_elements(elements), "uid")
         .dropna(subset=["k"])
         .groupBy("uid", "k")
-        .agg(F.count("*").alias("num"), F.count_if(rules.is_bad_postcode(k, F.col("v"))).alias("bad"))
+        .agg(F.count("*").alias("num"), F.count_if(rules.is_bad_postcode(k, v)).alias("bad"))
     )
     faults = F.col("problem_keys") + F.col("bad_postcodes")
     return (

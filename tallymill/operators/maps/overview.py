@@ -22,19 +22,14 @@ DETAIL_QUESTIONS = {
 
 def answer_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``question, item, num`` on the sizes, contributors and amenities of the five typed tables."""
-    contributors = (
-        tables["nodes"]
-        .select("uid")
-        .unionByName(tables["ways"].select("uid"))
-        .dropna()
-        .groupBy("uid")
-        .agg(F.count("*").alias("num"))
-    )
+    num = F.count("*").alias("num")
+    edits = tables["nodes"].select("uid").unionByName(tables["ways"].select("uid"))
+    contributors = edits.dropna().groupBy("uid").agg(num)
     user_totals = contributors.agg(
         F.count("*").alias("users"), F.count_if(F.col("num") == 1).alias("single_users")
     )
     tags = tables["nodes_tags"].where(F.col("value").isNotNull())
-    amenities = tags.where(F.col("key") == "amenity").groupBy("value").agg(F.count("*").alias("num"))
+    amenities = tags.where(F.col("key") == "amenity").groupBy("value").agg(num)
     markers, keys, _ = zip(*DETAIL_QUESTIONS.values())
     marked = tags.where(F.col("value").isin(*markers)).select("id", F.col("value").alias("amenity"))
     details = materialize(count_details(tags, marked, keys))

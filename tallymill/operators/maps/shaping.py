@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import ColumnOrName, to_decimal, to_integer
-from tallymill.functions.tags import DEFAULT_RULES, TagRules, is_duplicate_name, local_key, namespace
+from tallymill.functions.tags import (
+    DEFAULT_RULES,
+    TagRules,
+    is_duplicate_name,
+    local_key,
+    namespace,
+)
 
 # The five tables with their columns, in file order.
 TABLE_COLUMNS = {

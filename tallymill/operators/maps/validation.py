@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.parsing import DECIMAL_TEXT, INTEGER_TEXT
 from tallymill.functions.tags import POSTCODE_KEY
 
+Check = Callable[[Column], Column]
+
 
 class InvalidElementError(ValueError):
     """An element breaks the schema while validation is strict."""
@@ -20,7 +22,7 @@ def with_violations(elements: DataFrame) -> DataFrame:
     """
     is_node = F.col("kind") == "node"
 
-    def attributes(check: Callable[[Column], Column], *names: str) -> Column:
+    def attributes(check: Check, *names: str) -> Column:
         return F.array(*[_violation(name, F.lit(-1), F.col(name), check) for name in names])
 
     def tag_violations(tag: Column, index: Column) -> Column:
@@ -62,7 +64,7 @@ def require_valid(checked: DataFrame) -> None:
         )
 
 
-def _violation(field: str, index: Column, text: Column, check: Callable[[Column], Column]) -> Column:
+def _violation(field: str, index: Column, text: Column, check: Check) -> Column:
     error = check(text)
     details = F.struct(
         F.lit(field).alias("field"),

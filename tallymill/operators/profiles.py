@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from tallymill.functions.parsing import INTEGER_TEXT, finite, named, non_empty
 
 NUMBER_TEXT = r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+SPARK_TYPES = {"integer": "long", "decimal": "double", "text": "string"}
 
 
 def normalize_missing(df: DataFrame) -> DataFrame:
@@ -66,6 +67,14 @@ def profile_text_fields(fields: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(fields: DataFrame, profile: DataFrame) -> DataFrame:
+    """Give each text column the type that its row of ``profile_text_fields`` found."""
+    columns = profile.select("column_name", "type_class").collect()
+    return fields.withColumns(
+        {name: non_empty(named(name)).cast(SPARK_TYPES[kind]) for name, kind in columns}
+    )
+
+
 def profile_missing(
     records: DataFrame, parsed: Mapping[str, Column], marker: str, label: str
 ) -> DataFrame:

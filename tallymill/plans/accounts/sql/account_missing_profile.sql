@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT field, poi,
            CASE WHEN coalesce(raw, '') = '' THEN 'blank'
                 WHEN raw = 'NaN' THEN 'marked'
-                WHEN field = 'email_address' OR regexp_full_match(raw, '-?[0-9]{1,18}') THEN 'present'
+                WHEN field = 'email_address' THEN 'present'
+                WHEN regexp_full_match(raw, '-?[0-9]{1,18}') THEN 'present'
                 ELSE 'garbled' END AS state
     FROM accounts UNPIVOT INCLUDE NULLS (raw FOR field IN (COLUMNS(* EXCLUDE (name, poi))))
 )

@@ -92,10 +92,9 @@ def run_author_training(
     return predictions
 
 
-def predict_authors(texts: DataFrame, model_folder: str) -> DataFrame:
-    """``doc_id, probability, predicted`` for any texts, by the model that was last published."""
-    spark = texts.sparkSession
-    release = releases.current(spark, model_folder)
+def run_author_scoring(spark: SparkSession, texts_table: str, model_folder: str) -> DataFrame:
+    """Predict the author of every text in a Parquet table, by the model that was last published."""
+    texts, release = spark.read.parquet(texts_table), releases.current(spark, model_folder)
     weights = weigh_terms(texts, KEY, "body", read_table(spark, release, "vocabulary"))
     return _predict(texts.select(KEY), weights, read_table(spark, release, "coefficients"))
 

@@ -96,7 +96,7 @@ def run_dump_load(
     output_folder: str,
     kinds: Sequence[str] = xml_files.ELEMENT_KINDS,
 ) -> dict[str, DataFrame]:
-    """Publish the nested elements and the five typed tables of XML files too large to hold whole."""
+    """Publish the nested elements and the five typed tables of XML dumps of any size."""
     with releases.publishing(spark, output_folder) as release:
         elements = write_table(read_map_dump(spark, dump_path, kinds), release, "map_elements")
         return write_tables(spark, typed_tables(elements), release)

@@ -1,4 +1,6 @@
-WITH tag AS (SELECT element_no, kind, t.k, t.v FROM (SELECT *, unnest(tags) AS t FROM map_elements)),
+WITH tag AS (
+    SELECT element_no, kind, t.k, t.v FROM (SELECT *, unnest(tags) AS t FROM map_elements)
+),
 per_value AS (
     SELECT element_no, v, bool_or(k = 'name') AS plain, bool_or(k = 'name:en') AS english
     FROM tag WHERE k IN ('name', 'name:en') GROUP BY ALL

@@ -29,7 +29,7 @@ def run_pinch_study(spark: SparkSession, trial_file: str, output_folder: str) ->
     efficiency = finite("food_pinching_efficiency")
     length, mean = F.col("chopstick_length"), F.col("mean_efficiency")
     per_length = materialize(
-        read_delimited(spark, trial_file, schema, headers=PINCH_HEADERS)
+        read_delimited(spark, trial_file, schema, headers=PINCH_HEADERS, line_breaks=False)
         .groupBy(length)
         .agg(F.count(efficiency).alias("trials"), F.avg(efficiency).alias("mean_efficiency"))
     )
@@ -51,7 +51,8 @@ def run_reaction_study(
     Publishes the summary, each session's difference and the one-row result, which is returned.
     """
     schema = "session_id long, congruent double, incongruent double"
-    with cached(read_delimited(spark, session_file, schema, headers=REACTION_HEADERS)) as sessions:
+    read = read_delimited(spark, session_file, schema, headers=REACTION_HEADERS, line_breaks=False)
+    with cached(read) as sessions:
         summary = materialize(center_and_spread(sessions, CONDITIONS))
         side_by_side = F.struct(
             *[

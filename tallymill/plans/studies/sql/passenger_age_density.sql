@@ -24,7 +24,8 @@ member AS (
 ),
 curve AS (
     SELECT variable, value, point, age, bandwidth,
-           avg(exp(-0.5 * ((age - own_age) / bandwidth) ** 2) / bandwidth / sqrt(2 * pi())) AS density
+           avg(exp(-0.5 * ((age - own_age) / bandwidth) ** 2) / bandwidth / sqrt(2 * pi()))
+               AS density
     FROM (
         SELECT *, point / 99 * (SELECT max(age) FROM passenger) AS age
         FROM (SELECT *, unnest(range(100))::INTEGER AS point FROM member)

@@ -87,10 +87,8 @@ def summarize_quality_groups(samples: DataFrame) -> DataFrame:
 
 def run_wine_study(spark: SparkSession, wine_file: str, output_folder: str) -> DataFrame:
     """Publish the tables of the exploratory report, and return that of the quality groups."""
-    with (
-        cached(read_delimited(spark, wine_file, SCHEMA, headers=HEADERS)) as samples,
-        releases.publishing(spark, output_folder) as release,
-    ):
+    samples = read_delimited(spark, wine_file, SCHEMA, headers=HEADERS, line_breaks=False)
+    with cached(samples), releases.publishing(spark, output_folder) as release:
         groups = materialize(summarize_quality_groups(samples))
         # Exact quantiles start jobs as soon as they are planned, so planning runs side by side too.
         plans = {

@@ -32,7 +32,7 @@ DEFAULT_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 10
 
-_contexts_with_package: "weakref.WeakSet[SparkContext]" = weakref.WeakSet()
+_contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -94,7 +94,9 @@ def run_together(
         return [future.result() for future in running]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of parameters or fitted statistics that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

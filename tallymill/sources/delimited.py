@@ -6,22 +6,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.functions.parsing import named, non_empty
-from tallymill.operators.profiles import profile_text_fields
+from tallymill.functions.parsing import named
+from tallymill.operators.profiles import profile_text_fields, with_inferred_types
 from tallymill.session import run_together
 
 # A file with line breaks inside fields cannot be split, so each is kept to one task's worth.
 RECORDS_PER_FILE = 1_000_000
-SPARK_TYPES = {"integer": "long", "decimal": "double", "text": "string"}
 
 
-def reader_options(sep: str = ",") -> dict[str, str]:
+def reader_options(sep: str = ",", line_breaks: bool = True) -> dict[str, str]:
     """Options under which an empty field is null and a quoted empty field is empty text."""
     return {
         "header": "true",
         "sep": sep,
         "escape": '"',
-        "multiLine": "true",
+        "multiLine": str(line_breaks).lower(),
         "enforceSchema": "false",
         # Spark reads any field equal to this marker as null, so it must be one that never occurs.
         "nullValue": uuid.uuid4().hex,
@@ -53,9 +52,14 @@ def write_delimited_tables(
     run_together(spark, lambda name: write_delimited(tables[name], f"{folder}/{name}"), tables)
 
 
-def read_text_fields(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Every field as text, under the names in the header. All files must share that header."""
-    return spark.read.options(**reader_options(sep)).csv(path)
+def read_text_fields(
+    spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = True
+) -> DataFrame:
+    """Every field as text, under the names in the header. All files must share that header.
+
+    Turn ``line_breaks`` off if no field holds one, so that many tasks can share a large file.
+    """
+    return spark.read.options(**reader_options(sep, line_breaks)).csv(path)
 
 
 def read_delimited(
@@ -64,6 +68,7 @@ def read_delimited(
     schema: str | StructType,
     sep: str = ",",
     headers: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """The declared columns, picked by header name wherever they stand in the files.
 
@@ -72,7 +77,7 @@ def read_delimited(
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     headers = headers or {}
-    return read_text_fields(spark, path, sep).select(
+    return read_text_fields(spark, path, sep, line_breaks).select(
         [
             named(headers.get(field.name, field.name)).try_cast(field.dataType).alias(field.name)
             for field in declared
@@ -83,7 +88,4 @@ def read_delimited(
 def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Files of unknown layout, each column typed as integer, decimal or text by all its fields."""
     fields = read_text_fields(spark, path, sep)
-    columns = profile_text_fields(fields).select("column_name", "type_class").collect()
-    return fields.withColumns(
-        {name: non_empty(named(name)).cast(SPARK_TYPES[kind]) for name, kind in columns}
-    )
+    return with_inferred_types(fields, profile_text_fields(fields))

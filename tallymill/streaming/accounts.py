@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.models.storage import load_model
+from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.accounts import fields
 from tallymill.plans.accounts.classifiers import final_model_bundle, score_records
 from tallymill.plans.accounts.corrections import AccountStore
 from tallymill.session import scratch_folder
-from tallymill.sources.tables import read_table, table_path
+from tallymill.sources.merged import MergedTable
+from tallymill.sources.tables import read_table
 from tallymill.streaming import running
 
 
@@ -43,17 +45,21 @@ def start_fix_scoring(
     files_per_batch: int = running.FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Score each replacement record once with a saved model, into the table ``scores``."""
+    """Score each arriving replacement record with a saved model, which is loaded once."""
+
+    def store(scores: DataFrame, batch_id: int) -> None:
+        fix_scores(scores.sparkSession, output_folder).apply(scores.distinct(), batch_id)
+
     replacements = _watch_fixes(spark, inbox, files_per_batch).where(F.col("fix_kind") == "replace")
-    writer = (
-        score_records(replacements, load_model(spark, model_folder))
-        .select("fix_id", fields.KEY, "score", "flagged")
-        .dropDuplicates(["fix_id"])
-        .writeStream.format("parquet")
-        .option("path", table_path(output_folder, "scores"))
-    )
-    with running.state_on_disk(spark):
-        return running.start(writer, output_folder, interval)
+    scored = score_records(replacements, load_model(spark, model_folder))
+    writer = scored.select("fix_id", fields.KEY, "score", "flagged").writeStream.foreachBatch(store)
+    return running.start(writer, output_folder, interval)
+
+
+def fix_scores(spark: SparkSession, output_folder: str) -> MergedTable:
+    """The stored table that ``start_fix_scoring`` maintains, with one row per ``fix_id``."""
+    one_per_fix = partial(latest_per_key, keys=["fix_id"], recency=["score"])
+    return MergedTable(spark, output_folder, "fix_id", one_per_fix)
 
 
 def stream_account_fix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def stream_account_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     output, model = scratch_folder(spark, "fix-scores"), final_model_bundle(spark, data_dir)
     start_stream = partial(start_fix_scoring, spark, model_folder=model, output_folder=output)
     running.backfill(_fixes(spark, data_dir), running.append_parquet, start_stream)
-    return read_table(spark, output, "scores")
+    return fix_scores(spark, output).read()
 
 
 def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:

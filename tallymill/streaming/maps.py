@@ -86,10 +86,10 @@ def start_contributor_counts(
         nodes_and_ways(elements.parquet(inbox))
         .withColumns({name: to_integer(name) for name in EDIT_NUMBERS})
         .dropna()
-        .dropDuplicates()
     )
+    writer = running.first_deliveries(edits).writeStream.outputMode("update").foreachBatch(add)
     with running.state_on_disk(spark):
-        return running.start(edits.writeStream.foreachBatch(add), output_folder, interval)
+        return running.start(writer, output_folder, interval)
 
 
 def contributor_counts(spark: SparkSession, output_folder: str) -> MergedTable:

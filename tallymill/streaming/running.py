@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.session import scratch_folder
@@ -34,6 +35,17 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_SETTING)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch that first brings it. Write the result in update mode.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. This is an aggregate,
+    so copies collapse before the shuffle. A repeated batch keeps its timestamp and so its rows.
+    """
+    batch = F.current_timestamp()
+    seen = stream.groupBy(*stream.columns).agg((F.min(batch) == F.max(batch)).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def append_parquet(rows: DataFrame, inbox: str) -> None:
     """Deliver rows to a watched folder as Parquet files."""
     rows.write.parquet(inbox, mode="append")

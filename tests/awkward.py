@@ -36,15 +36,15 @@ ELEMENTS = [
     element("node", "1", ("name:en", "A"), ("name", "A"), ("name", "B"), None, ("name", None)),
     element("node", "001", ("amenity", "restaurant"), ("cuisine", "thai"), version="2", uid="007"),
     element("node", "1", ("amenity", "restaurant"), ("cuisine", "old"), version="x"),
-    element("node", "2", ("was", "restaurant"), ("cuisine", "a"), ("cuisine", "b"), ("cuisine", "a")),
+    element("node", "2", ("was", "restaurant"), *[("cuisine", v) for v in "aba"]),
     element("node", "3", (None, "restaurant"), ("cuisine", None), user_name=None),
     element("node", "4", ("amenity", "restaurant"), ("x:name", TRICKY_TEXT), lat="90.1"),
-    element("node", "5", ("name", None), ("name:en", None), lat="1e3", lon="7."),
+    element("node", "5", ("name", None), ("name:en", None), lat="1e3", lon="7.", uid="-1"),
     element("node", "6\n", ("amenity", "only_on_a_bad_id"), uid="+7", version=" 1"),
     element("node", "7", ("shop", "only_on_a_bad_id"), ("name", ""), lat="3", lon=None),
     element("node", "1234567890123456789", ("", ""), (":", "x"), ("a:b:c", "x"), ("ok\n", "x")),
-    element("node", None, *[("addr:postcode", v) for v in ("10089", "2", "", None, " 2")], uid="-1"),
-    element("node", "8", *[("addr:street", v) for v in ("Elm Rd.", "Road (North)", "Gap ", "a\nÉ")]),
+    element("node", None, *[("addr:postcode", v) for v in ("10089", "2", "", None, " 2")]),
+    element("node", "8", *[("addr:street", v) for v in ("Elm Rd.", "Rd (North)", "Gap ", "a\nÉ")]),
     element("way", "1", ("name:en", "A"), ("name:de", "B"), refs=["1", "2", "7", "9", None, "01"]),
     element("way", "2", refs=["x", "x"], changeset=None, edited_at=""),
     element("way", "3", refs=["1"], uid="8", user_name=None),
@@ -71,7 +71,8 @@ DOCUMENTS = [
       <tag k="amenity" v="bank"/><tag k="was" v="bank"/>
       <tag k='name' v=' Café, "A"&#13;&#10;b\\ &lt;way/&gt; '/><tag k="name:en" v=""/>
       <tag k="addr:postcode" v="10089"/><tag k="addr:postcode" v="201"/><nd ref="bad"/></node>
-    <node id="05" lat="1" lon="" {_VALID}><tag k="name" v="Copy"/><tag/><x><tag k="deep"/></x></node>
+    <node id="05" lat="1" lon="" {_VALID}><tag k="name" v="Copy"/><tag/>
+      <x><tag k="deep"/></x></node>
     <way id="5" {_VALID}><nd ref="2"/><nd ref="1"/><nd ref="2"/><tag k="name:en" v="W"/></way>
     <way id="6" {_VALID}><nd/><tag k="addr:postcode" v=""/></way>
     <relation id="7"><member type="way" ref="5" role=""/><tag k="a" v="b"/></relation></other>""",

@@ -25,7 +25,8 @@ def masks(table):
         else:
             drawn = splits.random_splits(count, share, seed)
         assigned = splits.assign_splits(df, drawn, "name", "poi").toArrow().to_pandas()
-        return assigned.pivot(index="split_no", columns="name", values="is_test")[y.index].to_numpy()
+        tested = assigned.pivot(index="split_no", columns="name", values="is_test")
+        return tested[y.index].to_numpy()
 
     return draw
 

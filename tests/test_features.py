@@ -35,7 +35,7 @@ def test_class_weights(table):
     df = table("y boolean", zip([False] * 8 + [True] * 2))
 
     def weights(rows, given=None):
-        return {row.y: row.weight for row in features.with_class_weights(rows, "y", given).collect()}
+        return dict(features.with_class_weights(rows, "y", given).select("y", "weight").collect())
 
     assert weights(df) == approx({False: 0.4, True: 1.6})
     assert weights(df.where("y")) == {True: 1}

@@ -10,7 +10,7 @@ import pytest
 
 from tallymill.models.sparse_logistic import fit_coefficients
 from tallymill.operators import text
-from tallymill.plans.mail.authorship import predict_authors, run_author_training
+from tallymill.plans.mail.authorship import run_author_scoring, run_author_training
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table
 from tests import brute_force as plain
@@ -52,7 +52,7 @@ def test_author_model_is_at_its_minimum_and_reloads(spark, data_dir, tmp_path):
     scores = plain.with_ones(x) @ plain.logistic(x[trained], mails["author"][trained], 1.0)
     np.testing.assert_allclose(mails["probability"], 1 / (1 + np.exp(-scores)), atol=0.004)
 
-    again = predict_authors(read_table(spark, data_dir, "mail_texts"), str(tmp_path)).toPandas()
+    again = run_author_scoring(spark, f"{data_dir}/mail_texts.parquet", str(tmp_path)).toPandas()
     again = again.set_index("doc_id").loc[mails.index]
     np.testing.assert_allclose(again["probability"], mails["probability"])
     metrics = read_table(spark, releases.current(spark, str(tmp_path)), "test_metrics").first()

@@ -62,7 +62,7 @@ def table_rows(tree):
         listed = [name for name in ATTRIBUTES if table == "nodes" or name not in ("lat", "lon")]
         yield {"table_name": table, **{name: get(element, name) for name in listed}}
         for position, nd in enumerate(children(element, "nd") if table == "ways" else []):
-            yield {"table_name": "ways_nodes", "node_id": get(nd, "ref"), "position": position, **own}
+            yield dict(own, table_name="ways_nodes", node_id=get(nd, "ref"), position=position)
         for tag in children(element, "tag"):
             k, v = get(tag, "k"), get(tag, "v")
             if k == "addr:postcode" and v and v[0] == "2":
@@ -71,7 +71,7 @@ def table_rows(tree):
             if table == "nodes" and kind == "name":
                 key = LANGUAGES.get(key, key)
             value = "110089" if (k, v) == ("addr:postcode", "10089") else v
-            yield {"table_name": f"{table}_tags", "key": key, "value": value, "type": kind, **own}
+            yield dict(own, table_name=f"{table}_tags", key=key, value=value, type=kind)
 
 
 def is_valid(element):
@@ -164,7 +164,8 @@ def test_overview_answers_all_twelve_questions(result, trees):
 def test_quarantine_keeps_the_evidence_and_no_rejected_children(spark, xml_folder, tmp_path):
     loading.run_validated_load(spark, xml_folder, str(tmp_path))
     release = releases.current(spark, str(tmp_path))
-    broken = {row.source_file: row for row in read_table(spark, release, "ill_formed_files").collect()}
+    aside = read_table(spark, release, "ill_formed_files")
+    broken = {row.source_file: row for row in aside.collect()}
     assert {name: row.content for name, row in broken.items()} == {
         "cut.xml": b"<map><no",
         "empty.xml": b"",

@@ -23,6 +23,7 @@ from tallymill.session import small_table
 from tallymill.sources import files
 from tests import brute_force as plain
 
+SCHEMA = "id long, y boolean, a double, b double, c double, d double"
 COLUMNS = "id", "y", ["a", "b", "c", "d"]
 POINTS = np.random.default_rng(3).normal(size=(1200, 4))
 LOGISTIC = Recipe(Preparation("standard"), MarginClassifier())
@@ -35,7 +36,7 @@ def labelled(spark):
 
     def build(y, x=POINTS):
         rows = zip(range(len(x)), y.tolist(), *x.T)
-        return small_table(spark, rows, "id long, y boolean, a double, b double, c double, d double")
+        return small_table(spark, rows, SCHEMA)
 
     return build
 
@@ -108,7 +109,8 @@ def test_constant_features_scale_to_zero(table):
     df = table("x double, flat double", [(1, 0.1), (2, 0.1), (3, 0.1)])
     scalings = fit_scalings(df, df.columns).values()
     scaled = df.select([column for one in scalings for column in one.columns().values()]).collect()
-    np.testing.assert_allclose(scaled, [(0, 0, -(1.5**0.5), 0), (0.5, 0, 0, 0), (1, 0, 1.5**0.5, 0)])
+    z = 1.5**0.5
+    np.testing.assert_allclose(scaled, [(0, 0, -z, 0), (0.5, 0, 0, 0), (1, 0, z, 0)])
 
 
 def test_component_counts():

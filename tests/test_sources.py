@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallymill.plans.studies.files import run_file_summary
 from tallymill.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, small_table
 from tallymill.sources import delimited, merged, releases
 from tallymill.sources.records import read_keyed_records, write_keyed_records
@@ -40,8 +41,16 @@ def test_columns_are_picked_by_header_or_inferred(spark, tmp_path):
         delimited.read_delimited(spark, str(path), "absent int")
 
 
+def test_a_file_of_unknown_layout_is_profiled_and_summarised(spark, tmp_path):
+    (tmp_path / "unknown.csv").write_text("name;net.weight\na;1\nb;4\n;\n")
+    name, weight = sorted(run_file_summary(spark, f"{tmp_path}/unknown.csv", ";").collect())
+    assert name == ("name", 1, 2, 1, "text", *[None] * 6)
+    assert weight == ("net.weight", 2, 2, 1, "integer", 1, 1.75, 2.5, 2.5, 3.25, 4)
+
+
 def test_keyed_records_round_trip(spark, table, tmp_path):
-    records = table("name string, y boolean, x string", [(TRICKY_TEXT, True, "NaN"), ("", False, None)])
+    rows = [(TRICKY_TEXT, True, "NaN"), ("", False, None)]
+    records = table("name string, y boolean, x string", rows)
     write_keyed_records(records, f"{tmp_path}/records", "name")
     read = read_keyed_records(spark, f"{tmp_path}/records", records.schema, "name")
     assert set(read.collect()) == set(records.collect())

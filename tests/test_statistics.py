@@ -63,8 +63,8 @@ def test_correlation_edge_cases(table):
 def test_histogram_edges(table):
     df = table("x double, flat double, none double", [(x, 3, None) for x in (0, 5, 10)])
     bins = edge_histograms(df, [Histogram(name, 2) for name in df.columns]).drop("scale")
-    expected = [("x", 0, 0, 5, 1), ("x", 1, 5, 10, 2), ("flat", 0, 2.5, 3, 0), ("flat", 1, 3, 3.5, 3)]
-    assert sorted(bins.collect()) == sorted(expected)
+    flat = [("flat", 0, 2.5, 3, 0), ("flat", 1, 3, 3.5, 3)]
+    assert sorted(bins.collect()) == [*flat, ("x", 0, 0, 5, 1), ("x", 1, 5, 10, 2)]
 
 
 def test_scaled_histograms_leave_out_values_outside_the_scale(table):

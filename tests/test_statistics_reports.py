@@ -59,7 +59,8 @@ def test_trend_lines_and_bands(result, data_dir):
         assert line["age"].tolist() == approx(at)
         assert line["fitted"].tolist() == approx(np.polyval(fit, at))
         assert (line["band_high"] + line["band_low"]).tolist() == approx(2 * np.polyval(fit, at))
-        assert [t_tails(c, len(own) - 2) for c in critical.agg(["min", "max"])] == approx([0.05] * 2)
+        for value in critical.min(), critical.max():
+            assert t_tails(value, len(own) - 2) == approx(0.05)
 
 
 @reads("passenger_survival_intervals", larger=True)

@@ -56,7 +56,8 @@ def test_xml_files_are_ingested_exactly_once(spark, folders, tmp_path, crash):
 
 def test_an_edit_counts_once_across_batches_and_restarts(spark, table, folders, crash):
     def deliver(*edits):
-        append_parquet(table("kind string, id string, version string, uid string", edits), folders[0])
+        schema = "kind string, id string, version string, uid string"
+        append_parquet(table(schema, edits), folders[0])
 
     deliver(("node", "1", "1", "7"), ("way", "1", "1", "7"))
     maps.start_contributor_counts(spark, *folders).awaitTermination()
@@ -87,7 +88,8 @@ def test_late_fixes_undo_nothing(spark, folders, crash):
 def test_survival_shares_resume_from_saved_counts(spark, folders, tmp_path, crash):
     def deliver(name, survived):
         fields = ["1", survived, "3", "", "male", *[""] * 5]
-        (tmp_path / "inbox" / name).write_text("\n".join(map("\t".join, [HEADERS.values(), fields])))
+        lines = map("\t".join, [HEADERS.values(), fields])
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
 
     deliver("first.tsv", "1")
     crash(passengers.start_survival_shares)
