@@ -41,9 +41,13 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     A streaming ``dropDuplicates`` would send all copies of a row to one task. This is an aggregate,
     so copies collapse before the shuffle. A repeated batch keeps its timestamp and so its rows.
     """
-    batch = F.current_timestamp()
-    seen = stream.groupBy(*stream.columns).agg((F.min(batch) == F.max(batch)).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def append_parquet(rows: DataFrame, inbox: str) -> None:
