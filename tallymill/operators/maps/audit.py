@@ -90,8 +90,9 @@ def count_key_classes(elements: DataFrame) -> DataFrame:
 
     Keys are counted first, so the patterns run once per distinct key rather than once per tag.
     """
-    keys = tags_of(elements, "kind").dropna(subset=["k"]).groupBy("kind", "k").count()
-    return keys.groupBy("kind", key_class(F.col("k")).alias("key_class")).agg(
+    keys = elements.select("kind", F.explode("tags.k").alias("k")).dropna(subset=["k"])
+    counted = keys.groupBy("kind", "k").count()
+    return counted.groupBy("kind", key_class(F.col("k")).alias("key_class")).agg(
         F.sum("count").alias("tags"),
         F.count("*").alias("distinct_keys"),
         commonest_key("count").alias("commonest_key"),

@@ -1,5 +1,7 @@
 """The models tried for identifying persons of interest, and the grids that tune them."""
 
+from dataclasses import replace
+
 from tallymill.models.clusters import TwoMeans
 from tallymill.models.forest import Forest
 from tallymill.models.learning import Recipe
@@ -47,6 +49,7 @@ RANKING_TREES = Forest(
     min_split=10,
     min_leaf=2,
 )
+SELECTING_TREES = replace(RANKING_TREES, trees=500)
 
 # Classifiers on principal components, with their tuned settings.
 REDUCED_LOGISTIC = Recipe(

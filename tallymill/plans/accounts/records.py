@@ -16,9 +16,9 @@ from tallymill.plans.accounts import fields
 from tallymill.plans.accounts.fields import ADDRESS, FEATURES, KEY, LABEL, MISSING_MARKER
 from tallymill.session import scratch_folder
 from tallymill.sources import releases
-from tallymill.sources.delimited import read_text_fields, write_delimited
+from tallymill.sources.delimited import read_delimited, read_text_fields, write_delimited
 from tallymill.sources.records import read_keyed_records, write_keyed_records
-from tallymill.sources.tables import read_table, table_path
+from tallymill.sources.tables import read_table, table_path, write_table
 
 # Each check compares a reported total with the sum of its components.
 TOTAL_CHECKS = {
@@ -50,6 +50,12 @@ def flag_watched(accounts: DataFrame, watchlist: DataFrame) -> DataFrame:
     return flag_listed(holders, watched, "address", "on_watchlist", [KEY]).drop("address")
 
 
+def run_csv_import(spark: SparkSession, csv_file: str, output_folder: str) -> DataFrame:
+    """Publish the accounts in a CSV file, whatever its column order, as a table of raw records."""
+    with releases.publishing(spark, output_folder) as release:
+        return write_table(read_delimited(spark, csv_file, fields.RAW_SCHEMA), release, "accounts")
+
+
 def run_csv_export(spark: SparkSession, accounts_table: str, output_folder: str) -> DataFrame:
     """Publish the accounts as CSV with one marker for all missing values, and read them back."""
     marked = {

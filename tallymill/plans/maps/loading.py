@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.tags import TagRules
 from tallymill.operators.maps.overview import answer_overview
 from tallymill.operators.maps.shaping import (
     NUMBER_PARSERS,
@@ -26,20 +27,25 @@ DEFAULT_DATABASE = "street_map"
 
 
 def run_xml_to_csv(
-    spark: SparkSession, xml_folder: str, output_folder: str, validate: bool = False
+    spark: SparkSession,
+    xml_folder: str,
+    output_folder: str,
+    validate: bool = False,
+    drop_duplicate_names: bool = False,
 ) -> dict[str, DataFrame]:
     """Clean and shape the nodes and ways of XML files, and publish the five tables as CSV.
 
     Ill-formed files are set aside with the reason. With ``validate``, an element that breaks the
     schema fails the job before anything is published. Returns the written tables.
     """
+    rules = TagRules(drop_duplicate_names=drop_duplicate_names)
     with cached(_parse(spark, xml_folder, TABLE_KINDS)) as parsed:
         elements = xml_files.elements_of(parsed)
         if validate:
             require_valid(with_violations(elements))
         with releases.publishing(spark, output_folder) as release:
             write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
-            write_delimited_tables(spark, shape_tables(elements), release)
+            write_delimited_tables(spark, shape_tables(elements, rules=rules), release)
     return read_csv_tables(spark, release)
 
 

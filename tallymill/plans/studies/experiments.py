@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import finite
+from tallymill.functions.parsing import finite, named
 from tallymill.operators.inference import paired_t_test
 from tallymill.operators.quantiles import box_plot_outliers, box_plots, center_and_spread
 from tallymill.operators.ranking import with_row_number
 from tallymill.operators.reshaping import finite_values
 from tallymill.session import cached, materialize, scratch_folder
 from tallymill.sources import releases
-from tallymill.sources.delimited import read_delimited, write_delimited, write_delimited_tables
+from tallymill.sources.delimited import (
+    read_delimited,
+    read_text_fields,
+    write_delimited,
+    write_delimited_tables,
+)
 from tallymill.sources.tables import read_table
 
 # The columns of the two input files, with their headers there.
@@ -49,10 +54,12 @@ def run_reaction_study(
     """Describe both conditions and test whether incongruent words change the time taken.
 
     Publishes the summary, each session's difference and the one-row result, which is returned.
+    Other columns of the file, such as a session id, stay with the differences.
     """
-    schema = "session_id long, congruent double, incongruent double"
-    read = read_delimited(spark, session_file, schema, headers=REACTION_HEADERS, line_breaks=False)
-    with cached(read) as sessions:
+    fields = read_text_fields(spark, session_file, line_breaks=False)
+    times = [F.col(REACTION_HEADERS[name]).try_cast("double").alias(name) for name in CONDITIONS]
+    others = map(named, fields.drop(*REACTION_HEADERS.values()).columns)
+    with cached(fields.select(*others, *times)) as sessions:
         summary = materialize(center_and_spread(sessions, CONDITIONS))
         side_by_side = F.struct(
             *[

@@ -150,9 +150,11 @@ def count_element_names(documents: DataFrame) -> DataFrame:
 
 def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     file_system, path = _arrow_location(files.qualified(spark, folder))
+    itself = file_system.get_file_info(path)
+    listed = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(path))
     return {
         info.base_name: info.size
-        for info in file_system.get_file_info(fs.FileSelector(path))
+        for info in listed
         if info.is_file and not info.base_name.startswith(("_", "."))
     }
 

@@ -34,7 +34,7 @@ def start_fix_upsert(
         AccountStore(fixes.sparkSession, store_folder).merge(fixes)
 
     fixes = _watch_fixes(spark, inbox, files_per_batch)
-    return running.start(fixes.writeStream.foreachBatch(merge), store_folder, interval)
+    return running.start(fixes, merge, store_folder, interval)
 
 
 def start_fix_scoring(
@@ -52,8 +52,8 @@ def start_fix_scoring(
 
     replacements = _watch_fixes(spark, inbox, files_per_batch).where(F.col("fix_kind") == "replace")
     scored = score_records(replacements, load_model(spark, model_folder))
-    writer = scored.select("fix_id", fields.KEY, "score", "flagged").writeStream.foreachBatch(store)
-    return running.start(writer, output_folder, interval)
+    scores = scored.select("fix_id", fields.KEY, "score", "flagged")
+    return running.start(scores, store, output_folder, interval)
 
 
 def fix_scores(spark: SparkSession, output_folder: str) -> MergedTable:

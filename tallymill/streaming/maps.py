@@ -49,7 +49,7 @@ def start_xml_ingest(
             write_tables(session, tables, release)
 
     documents = xml_files.watch_documents(spark, inbox, files_per_batch)
-    return running.start(documents.writeStream.foreachBatch(ingest), output_folder, interval)
+    return running.start(documents, ingest, output_folder, interval)
 
 
 def read_ingested(
@@ -87,9 +87,7 @@ def start_contributor_counts(
         .withColumns({name: to_integer(name) for name in EDIT_NUMBERS})
         .dropna()
     )
-    writer = running.first_deliveries(edits).writeStream.outputMode("update").foreachBatch(add)
-    with running.state_on_disk(spark):
-        return running.start(writer, output_folder, interval)
+    return running.start(running.first_deliveries(edits), add, output_folder, interval, "update")
 
 
 def contributor_counts(spark: SparkSession, output_folder: str) -> MergedTable:

@@ -33,8 +33,7 @@ def start_survival_shares(
 
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **reader_options("\t"))
     counts = count_for_charts(reader.csv(inbox, _TEXT_SCHEMA), ["sex", "pclass"])
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return running.start(writer, output_folder, interval)
+    return running.start(counts, publish, output_folder, interval, "complete")
 
 
 def stream_survival_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,56 @@
 """Starting a stream from its saved progress, and backfilling one from a stored table."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.functions.hashing import DRAW_RANGE, draw
 from tallymill.session import scratch_folder
 from tallymill.sources import files
 
 FILES_PER_BATCH = 1000
-_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(writer: DataStreamWriter, output_folder: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a stream, to run every ``interval`` or else until it has caught up."""
+def start(
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
+    output_folder: str,
+    interval: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start or resume a stream, to run every ``interval`` or else until it has caught up.
+
+    Unless the session says otherwise, state is kept on disk, and a batch's files are looked up by
+    one task per core rather than one per file.
+    """
+    spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{output_folder}/progress")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
+    # A stream copies the session's settings as it starts.
+    with _defaults(spark, settings):
+        return writer.start(checkpointLocation=f"{output_folder}/progress")
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless a store is configured."""
-    if spark.conf.get(_STATE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_SETTING, _STATE_ON_DISK)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -70,9 +88,10 @@ def backfill(
     """
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    parts = table.randomSplit([1.0] * (runs * batches_per_run), seed=0)
-    for delivered, part in enumerate(parts, start=1):
-        deliver(part, inbox)
+    parts, lot = runs * batches_per_run, draw(F.struct(*table.columns), F.lit(0))
+    for delivered in range(1, parts + 1):
+        low, high = (DRAW_RANGE * edge // parts for edge in (delivered - 1, delivered))
+        deliver(table.where(lot.between(low, high - 1)), inbox)
         if delivered % batches_per_run == 0:
             files_per_part = math.ceil(files.count(spark, f"{inbox}/[^_.]*") / delivered)
             start_stream(inbox=inbox, files_per_batch=max(files_per_part, 1)).awaitTermination()

@@ -51,7 +51,8 @@ def minmax(x, training):
 
 
 def standardize(x, training):
-    return ((x - training.mean()) / training.std(ddof=0).replace(0, np.nan)).fillna(0)
+    deviations = np.std(training, axis=0)
+    return (x - np.mean(training, axis=0)) / np.where(deviations > 0, deviations, np.inf)
 
 
 def principal_scores(x, training, size, whiten=False):

@@ -9,7 +9,7 @@ import pytest
 from tallymill import catalog
 from tallymill.session import CHECKPOINT_SETTING, build_session, ship_package, small_table
 from tests.awkward import add_awkward_rows
-from tests.support import Result
+from tests.support import Result, plan_of
 
 REPORTS_AT_ONCE = 4
 
@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
@@ -68,7 +69,7 @@ def running_reports(request, spark, data_dir, larger_dir):
 
     def run(name: str, larger: bool) -> Result:
         df = reports[name](spark, larger_dir if larger else data_dir)
-        return Result(name, df.columns, df.collect())
+        return Result(name, df.columns, df.collect(), plan_of(df))
 
     tests = [item for item in request.session.items if item.module is request.module]
     wanted = [item.callspec.params["result"] for item in tests if "result" in item.fixturenames]

@@ -20,6 +20,7 @@ class Result(NamedTuple):
     name: str
     columns: list[str]
     rows: list[Row]
+    plan: str
 
     def frame(self, *index: str) -> pd.DataFrame:
         """The rows in pandas, sorted by the given index columns."""

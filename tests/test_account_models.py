@@ -36,6 +36,17 @@ def final_scores(x, training, labels):
     return plain.with_ones(plain.standardize(x, training)) @ weights
 
 
+def cleaned_accounts(data_dir):
+    fixes = load(data_dir, "account_fixes").sort_values(["issued_at", "fix_id"])
+    versions = pd.concat([load(data_dir, "accounts"), fixes.query("fix_kind == 'replace'")])
+    struck = ["TOTAL", *fixes.query("fix_kind == 'remove'")["name"]]
+    current = versions[~versions["name"].isin(struck)].drop_duplicates("name", keep="last")
+    x, y = plain.account_numbers(current, FEATURES)
+    x["fraction_from_poi"] = x["from_poi_to_this_person"] / x["to_messages"].replace(0, math.inf)
+    x["fraction_to_poi"] = x["from_this_person_to_poi"] / x["from_messages"].replace(0, math.inf)
+    return x, y
+
+
 def reduced(x, y, trained, k=17, size=0.5, whiten=False):
     scaled = plain.minmax(x, x[trained])[plain.best_features(x[trained], y[trained], k)]
     return plain.principal_scores(scaled, scaled[trained], size, whiten)
@@ -60,13 +71,8 @@ def test_each_streamed_replacement_is_scored_once(result, data_dir):
 
 @reads("poi_identifier_train")
 def test_identifier_is_trained_on_the_corrected_accounts(result, data_dir):
-    fixes = load(data_dir, "account_fixes").sort_values(["issued_at", "fix_id"])
-    versions = pd.concat([load(data_dir, "accounts"), fixes.query("fix_kind == 'replace'")])
-    struck = ["TOTAL", *fixes.query("fix_kind == 'remove'")["name"]]
-    current = versions[~versions["name"].isin(struck)].drop_duplicates("name", keep="last")
-    x, y = plain.account_numbers(current, FEATURES)
-    sent = x["from_messages"].replace(0, math.inf)
-    x = x.assign(fraction_to_poi=x["from_this_person_to_poi"] / sent)[y | x.any(axis=1)]
+    x, y = cleaned_accounts(data_dir)
+    x = x.drop(columns="fraction_from_poi")[y | x.any(axis=1)]
     best, scores = plain.best_features(x, y, 10), plain.f_scores(x, y)
     x = x.loc[y[x.index] | x[best].any(axis=1), best]
     weights = plain.logistic(plain.standardize(x, x), y[x.index], 1e-8)
@@ -203,6 +209,18 @@ def test_holdout_means_equal_a_thousand_separate_fits(result, data_dir, masks):
     assert tuple(*result.rows) == approx((1000, len(y), y.sum(), *plain.mean_metrics(counts)[:3]))
 
 
+@reads("poi_added_feature_effect")
+def test_added_features_are_judged_on_the_same_splits(result, data_dir, masks):
+    x, y = cleaned_accounts(data_dir)
+    x = x[[*FINAL_FEATURES, "fraction_from_poi", "fraction_to_poi"]]
+    x, y = x[y | x.any(axis=1)].to_numpy(), y[y | x.any(axis=1)]
+    sets, labels = masks(y, 1000, 0.3, stratified=False), y.to_numpy()
+    for row, own in zip(sorted(result.rows), (x[:, :-2], x), strict=True):
+        flags = [final_scores(own[tested], own[~tested], labels[~tested]) > 0 for tested in sets]
+        counts = [plain.confusion(labels[tested], flagged) for tested, flagged in zip(sets, flags)]
+        assert row[1:] == approx((1000, len(y), y.sum(), *plain.mean_metrics(counts)[:3]))
+
+
 @reads("poi_fixed_model_validation")
 def test_fixed_model_is_scored_on_each_test_set(result, data_dir, masks):
     x, y = plain.account_examples(data_dir, FINAL_FEATURES, drop_blank=True)
@@ -258,3 +276,10 @@ def test_important_features_also_separate_the_classes(result, data_dir):
     assert ranked["importance"].is_monotonic_decreasing and 10 / 19 < ranked["importance"].sum() < 1
     separating = plain.best_features(*plain.account_examples(data_dir, FEATURES), 3)
     assert set(separating) <= set(ranked["feature"])
+
+
+@reads("account_tree_selection", larger=True)
+def test_trees_select_from_raw_and_engineered_features(result, larger_dir):
+    chosen = set(result.frame()["feature"])
+    separating = plain.best_features(*plain.account_examples(larger_dir, FEATURES), 2)
+    assert len(chosen) == 10 and chosen - set(FEATURES) and chosen >= set(separating)

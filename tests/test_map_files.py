@@ -200,6 +200,14 @@ def test_reruns_leave_the_same_catalog_tables(spark, xml_folder, tmp_path):
     assert_same_rows(nodes.collect(), [(5, -2.5, ""), (5, None, "")])
 
 
+def test_a_single_file_loads_and_can_lose_its_duplicate_names(spark, tmp_path):
+    tags = '<tag k="name" v="A"/><tag k="name:en" v="A"/>'
+    (tmp_path / "one.osm").write_text(f'<osm><node id="1">{tags}</node></osm>')
+    paths = f"{tmp_path}/one.osm", f"{tmp_path}/out"
+    tables = loading.run_xml_to_csv(spark, *paths, drop_duplicate_names=True)
+    assert tables["nodes_tags"].collect() == [("1", "english", "A", "name")]
+
+
 def test_nested_load_reads_only_the_wanted_kinds(spark, xml_folder, tmp_path):
     (relation,) = loading.run_nested_load(spark, xml_folder, str(tmp_path), ["relation"]).collect()
     assert (relation.id, relation.members, relation.tags) == ("7", [("way", "5", "")], [("a", "b")])

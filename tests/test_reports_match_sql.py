@@ -1,14 +1,31 @@
-"""Every report that has an equivalent query returns the same rows as DuckDB."""
+"""Every report that has an equivalent query returns the same rows as DuckDB, by a sound plan."""
 
 from tallymill import catalog
 from tests.support import assert_same_rows, reads, run_sql
 
 SQL = {name: catalog.equivalent_sql(report) for name, report in catalog.reports().items()}
+WITH_SQL = [name for name, sql in SQL.items() if sql]
 
 
-@reads(*[name for name, sql in SQL.items() if sql])
+@reads(*WITH_SQL)
 def test_report_matches_its_sql(result, data_dir):
     columns, rows = run_sql(SQL[result.name], data_dir)
     assert result.columns == columns
     assert rows
     assert_same_rows(result.rows, rows)
+
+
+@reads(*WITH_SQL)
+def test_plan_has_no_pairwise_join_and_no_row_by_row_python(result):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in result.plan
+
+
+@reads("wine_high_ph_samples")
+def test_filters_reach_the_scan(result):
+    assert "GreaterThan(ph,4.0)" in result.plan
+
+
+@reads("map_tag_key_classes")
+def test_unused_nested_fields_are_not_read(result):
+    assert "struct<kind:string,tags:array<struct<k:string>>>" in result.plan

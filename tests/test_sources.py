@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallymill.plans.accounts import fields
+from tallymill.plans.accounts.records import run_csv_export, run_csv_import
 from tallymill.plans.studies.files import run_file_summary
 from tallymill.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, small_table
 from tallymill.sources import delimited, merged, releases
@@ -48,6 +50,14 @@ def test_a_file_of_unknown_layout_is_profiled_and_summarised(spark, tmp_path):
     assert weight == ("net.weight", 2, 2, 1, "integer", 1, 1.75, 2.5, 2.5, 3.25, 4)
 
 
+def test_exported_accounts_import_with_the_same_values(spark, data_dir, tmp_path):
+    run_csv_export(spark, f"{data_dir}/accounts.parquet", f"{tmp_path}/csv")
+    exported = f"{releases.current(spark, f'{tmp_path}/csv')}/accounts"
+    imported = run_csv_import(spark, exported, f"{tmp_path}/table")
+    original = spark.read.parquet(f"{data_dir}/accounts.parquet")
+    assert set(fields.parse(imported).collect()) == set(fields.parse(original).collect())
+
+
 def test_keyed_records_round_trip(spark, table, tmp_path):
     rows = [(TRICKY_TEXT, True, "NaN"), ("", False, None)]
     records = table("name string, y boolean, x string", rows)
