@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import to_integer
 from tallymill.functions.tags import DEFAULT_RULES, TagRules, has_problem_characters
 from tallymill.operators.maps.audit import commonest_key
-from tallymill.operators.maps.shaping import nodes_and_ways, tags_of
+from tallymill.operators.maps.shaping import nodes_and_ways, tags_of, with_integers
 from tallymill.operators.ranking import with_row_number
 
 
 def signed_elements(elements: DataFrame) -> DataFrame:
     """The nodes and ways whose contributor is known, with ``uid`` as a number."""
-    return nodes_and_ways(elements).withColumn("uid", to_integer("uid")).dropna(subset=["uid"])
+    return with_integers(nodes_and_ways(elements), "uid")
 
 
 def element_counts() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.parsing import ColumnOrName, to_decimal, to_integer
 from tallymill.functions.tags import local_key
 from tallymill.operators.joins import attach_group_figures, lookup_join, salted_join
-from tallymill.operators.maps.shaping import tags_of
+from tallymill.operators.maps.shaping import tags_of, with_integers
 from tallymill.operators.ranking import latest_per_key, top_per_group
 from tallymill.session import materialize
 
@@ -20,11 +20,11 @@ def current_elements(elements: DataFrame, kind: str, *columns: ColumnOrName) ->
 
     Rows whose id is no number are ignored, and a version that is no number is the lowest.
     """
-    versions = elements.where(F.col("kind") == kind).select(
-        to_integer("id").alias("id"), to_integer("version").alias("version"), "element_no", *columns
+    versions = with_integers(elements.where(F.col("kind") == kind), "id").select(
+        "id", to_integer("version").alias("version"), "element_no", *columns
     )
     recency = ["version", "element_no"]
-    return latest_per_key(versions.dropna(subset=["id"]), ["id"], recency).drop(*recency)
+    return latest_per_key(versions, ["id"], recency).drop(*recency)
 
 
 def count_details(tags: DataFrame, marked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,8 +48,9 @@ def rank_amenity_details(
 
     A node belongs to an amenity if any of its tags, under whatever key, has that value.
     """
-    tags = tags_of(elements.where(F.col("kind") == "node"), "id").select(
-        to_integer("id").alias("id"), local_key(F.col("k")).alias("key"), F.col("v").alias("value")
+    nodes = with_integers(elements.where(F.col("kind") == "node"), "id")
+    tags = tags_of(nodes, "id").select(
+        "id", local_key(F.col("k")).alias("key"), F.col("v").alias("value")
     )
     values = tags.select("id", "key", F.col("value").alias("amenity"))
     amenities = values.where(F.col("key") == "amenity").dropna().select("amenity").distinct()

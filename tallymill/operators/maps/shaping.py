@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import ColumnOrName, to_decimal, to_integer
+from tallymill.functions.parsing import INTEGER_TEXT, ColumnOrName, to_decimal, to_integer
 from tallymill.functions.tags import (
     DEFAULT_RULES,
     TagRules,
@@ -38,6 +38,13 @@ def nodes_and_ways(elements: DataFrame) -> DataFrame:
     return elements.where(F.col("kind").isin("node", "way"))
 
 
+def with_integers(elements: DataFrame, *attributes: str) -> DataFrame:
+    """The elements whose ``attributes`` are all integer text, with those as numbers."""
+    for name in attributes:
+        elements = elements.where(F.col(name).rlike(INTEGER_TEXT))
+    return elements.withColumns({name: F.col(name).try_cast("long") for name in attributes})
+
+
 def tags_of(elements: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """One ``(keep..., k, v)`` row per uncleaned tag."""
     return elements.where(F.size("tags") > 0).select(*keep, F.inline("tags"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import attach_group_figures
 from tallymill.operators.ranking import with_running_total
 from tallymill.operators.reshaping import finite_values
-from tallymill.session import small_table
+from tallymill.session import materialize, small_table
 
 # Makes the median absolute deviation estimate the standard deviation of normal data.
 MAD_SCALE = 1.4826
@@ -106,16 +106,18 @@ def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
     """
     groups = ["column_name", *by]
     ranked = ranked_values(finite_values(df, columns, by), groups)
-    centers = ranked.groupBy(*groups).agg(
-        size().alias("n"),
-        mean().alias("mean"),
-        quantile(0.5).alias("median"),
-        trimmed_mean(10).alias("trimmed_mean"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
+    centers = materialize(
+        ranked.groupBy(*groups).agg(
+            size().alias("n"),
+            mean().alias("mean"),
+            quantile(0.5).alias("median"),
+            trimmed_mean(10).alias("trimmed_mean"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
+        )
     )
-    deviations = attach_group_figures(ranked.drop("before", "total"), centers, groups).select(
-        *centers.columns,
+    deviations = attach_group_figures(ranked, centers, groups).select(
+        *groups,
         "weight",
         (F.col("value") - F.col("mean")).alias("from_mean"),
         F.abs(F.col("value") - F.col("median")).alias("value"),
@@ -125,12 +127,15 @@ def describe_by(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
     ]
     spreads = (
         with_running_total(deviations, groups, ["value"], "weight")
-        .groupBy(*centers.columns)
+        .groupBy(*groups)
         .agg((quantile(0.5) * MAD_SCALE).alias("mad"), *moments)
+        .withColumn("_group", F.struct(*groups))
+        .drop(*groups)
     )
     n = F.col("n")
     sd = F.sqrt(F.try_divide("m2", n - 1))
-    return spreads.select(
+    described = centers.withColumn("_group", F.struct(*groups)).join(spreads, "_group")
+    return described.select(
         *groups,
         "n",
         "mean",
@@ -170,7 +175,7 @@ def box_plots(df: DataFrame, groups: Sequence[str], value: str = "value") -> Dat
     low, high = F.col("value") < F.col("fence_low"), F.col("value") > F.col("fence_high")
     inside = F.when(~low & ~high, F.col("value"))
     return (
-        attach_group_figures(ranked.drop("before", "total"), boxes, groups)
+        attach_group_figures(ranked, boxes, groups)
         .groupBy(*boxes.columns)
         .agg(
             F.min(inside).alias("whisker_low"),

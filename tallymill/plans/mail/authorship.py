@@ -44,6 +44,20 @@ def weigh_corpus(mails: DataFrame, stop_words: DataFrame) -> WeightedCorpus:
     return WeightedCorpus(labels, sizes, vocabulary, weights)
 
 
+def run_label_attachment(spark: SparkSession, mail_folder: str, output_folder: str) -> DataFrame:
+    """Publish the labelled texts as one table, and say what is unmatched on either side."""
+    texts = read_table(spark, mail_folder, "mail_texts")
+    authors = read_table(spark, mail_folder, "mail_authors")
+    with releases.publishing(spark, output_folder) as release:
+        write_table(labelled_mails(texts, authors), release, "labelled_mails")
+    lengths = texts.select(KEY, F.length("body").alias("characters"), F.lit(True).alias("has_text"))
+    author = F.when(F.col("author").isin(*AUTHORS), F.col("author"))
+    status = F.when(F.isnull("has_text"), "no_text").when(author.isNull(), "unlabelled")
+    return lengths.join(authors, KEY, "full").select(
+        KEY, author.alias("author"), status.otherwise("labelled").alias("status"), "characters"
+    )
+
+
 def run_text_preprocessing(
     spark: SparkSession, mail_folder: str, output_folder: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -100,20 +114,8 @@ def run_author_scoring(spark: SparkSession, texts_table: str, model_folder: str)
 
 
 def mail_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document in either table: its author, and whether it lacks a text or a label.
-
-    Texts and labels are stored as one table on the way, partitioned by that status.
-    """
-    texts = read_table(spark, data_dir, "mail_texts").withColumn("has_text", F.lit(True))
-    author = F.when(F.col("author").isin(*AUTHORS), F.col("author"))
-    status = F.when(F.isnull("has_text"), "no_text").when(author.isNull(), "unlabelled")
-    aligned = texts.join(read_table(spark, data_dir, "mail_authors"), KEY, "full").select(
-        KEY, author.alias("author"), "body", status.otherwise("labelled").alias("status")
-    )
-    path = scratch_folder(spark, "labelled-mails")
-    aligned.write.partitionBy("status").parquet(path)
-    stored = spark.read.schema(aligned.schema).parquet(path)
-    return stored.select(KEY, "author", "status", F.length("body").alias("characters"))
+    """Per document in either table: its author, and whether it lacks a text or a label."""
+    return run_label_attachment(spark, data_dir, scratch_folder(spark, "labelled-mails"))
 
 
 def mail_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.tags import ENGLISH_NAME_KEY, NAME_KEY, TagRules
 from tallymill.operators.maps import audit, contributors, places, shaping, validation
 from tallymill.session import scratch_folder, spread
+from tallymill.sources import releases
 from tallymill.sources.tables import read_table, write_table
 from tallymill.sources.xml_files import count_element_names
 
@@ -39,10 +40,13 @@ def map_element_errors(spark: SparkSession, data_dir: str, strict: bool = False)
     return validation.list_violations(checked, ["element_no"])
 
 
-def map_name_tag_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_name_tag_dedupe(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """The name tags left once the elements are stored without names that only repeat."""
     cleaned = shaping.drop_duplicate_names(_elements(spark, data_dir))
-    stored = write_table(cleaned, scratch_folder(spark, "map-names"), "map_elements")
+    with releases.publishing(spark, output_folder or scratch_folder(spark, "map-names")) as release:
+        stored = write_table(cleaned, release, "map_elements")
     return (
         stored.select("element_no", F.inline(F.arrays_zip("tag_indexes", "tags")))
         .select("element_no", F.col("tag_indexes").alias("tag_index"), "tags.k", "tags.v")

@@ -33,6 +33,7 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_JOBS = 10
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,9 +62,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Passing the result in again writes nothing more.
+    """
+    if df not in _materialized:
+        shared_folder(df.sparkSession)
+        # Renaming gives the columns new identities, so the result can be joined with its source.
+        df = df.toDF(*df.columns).checkpoint()
+        _materialized.add(df)
+    return df
 
 
 @contextmanager

@@ -33,8 +33,13 @@ def write_tables(
 
 
 def recreate_catalog_table(df: DataFrame, table: str, location: str) -> None:
-    """Drop the catalog table ``table``, create it at the unused ``location`` and fill it."""
+    """Drop the catalog table ``table``, create it at the unused ``location`` and fill it.
+
+    A managed table of that name is refused, because dropping it would delete its files.
+    """
     spark = df.sparkSession
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; drop it yourself or use another database")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
     spark.catalog.createTable(table, files.qualified(spark, location), "parquet", df.schema)
     df.write.insertInto(table)

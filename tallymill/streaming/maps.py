@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.parsing import to_integer
 from tallymill.operators.maps.contributors import element_counts
-from tallymill.operators.maps.shaping import TABLE_COLUMNS, nodes_and_ways, typed_tables
+from tallymill.operators.maps.shaping import (
+    TABLE_COLUMNS,
+    nodes_and_ways,
+    typed_tables,
+    with_integers,
+)
 from tallymill.plans.maps.loading import TABLE_KINDS, by_file_id, count_per_file, export_documents
 from tallymill.session import cached, scratch_folder, small_table
 from tallymill.sources import releases, xml_files
@@ -82,11 +86,7 @@ def start_contributor_counts(
         contributor_counts(new_edits.sparkSession, output_folder).apply(counts, batch_id)
 
     elements = spark.readStream.schema(_EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    edits = (
-        nodes_and_ways(elements.parquet(inbox))
-        .withColumns({name: to_integer(name) for name in EDIT_NUMBERS})
-        .dropna()
-    )
+    edits = with_integers(nodes_and_ways(elements.parquet(inbox)), *EDIT_NUMBERS)
     return running.start(running.first_deliveries(edits), add, output_folder, interval, "update")
 
 

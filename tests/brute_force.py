@@ -37,13 +37,15 @@ def account_examples(data_dir, features, drop_blank=False):
 
 
 def f_scores(x: pd.DataFrame, y: pd.Series) -> pd.Series:
-    fitted = x.groupby(y).transform("mean")
-    return ((fitted - x.mean()) ** 2).sum() / ((x - fitted) ** 2).sum() * (len(x) - 2)
+    values, labels = x.to_numpy(), y[x.index].to_numpy(bool)
+    fitted = np.where(labels[:, None], values[labels].mean(axis=0), values[~labels].mean(axis=0))
+    between = pd.Series(((fitted - values.mean(axis=0)) ** 2).sum(axis=0), x.columns)
+    return between / ((values - fitted) ** 2).sum(axis=0) * (len(x) - 2)
 
 
 def best_features(x, y, k):
-    scores = f_scores(x, y).fillna(-1)
-    return sorted(x.columns, key=lambda name: (-float(f"{scores[name]:.7e}"), name))[:k]
+    scores = f_scores(x, y).fillna(-1).to_dict()
+    return sorted(scores, key=lambda name: (-float(f"{scores[name]:.7e}"), name))[:k]
 
 
 def minmax(x, training):

@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from tallymill.operators import splits
+from tallymill.plans.accounts.classifiers import poi_reduced_linear_svm, run_account_scoring
 from tallymill.plans.accounts.fields import FEATURES
 from tallymill.plans.accounts.presets import CANDIDATES, FINAL_FEATURES
 from tests import brute_force as plain
@@ -32,6 +33,7 @@ def masks(table):
 
 
 def final_scores(x, training, labels):
+    x, training = np.asarray(x), np.asarray(training)
     weights = plain.logistic(plain.standardize(training, training), labels, 1e-8)
     return plain.with_ones(plain.standardize(x, training)) @ weights
 
@@ -91,6 +93,12 @@ def test_logistic_regression_on_components(result, data_dir):
     np.testing.assert_allclose(result.frame("name")["probability"], expected, rtol=1e-10)
 
 
+def test_a_saved_model_scores_raw_records_the_same(spark, data_dir, tmp_path):
+    fitted = poi_reduced_linear_svm(spark, data_dir, model_folder=str(tmp_path))
+    later = run_account_scoring(spark, f"{data_dir}/accounts.parquet", str(tmp_path))
+    assert set(fitted.select("name", "score", "predicted").collect()) < set(later.collect())
+
+
 @reads("poi_reduced_linear_svm")
 def test_squared_hinge_reaches_the_minimum_of_gradient_descent(result, data_dir):
     x, y = plain.account_examples(data_dir, FEATURES)

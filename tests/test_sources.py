@@ -16,6 +16,7 @@ from tallymill.plans.studies.files import run_file_summary
 from tallymill.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, small_table
 from tallymill.sources import delimited, merged, releases
 from tallymill.sources.records import read_keyed_records, write_keyed_records
+from tallymill.sources.tables import recreate_catalog_table
 from tests.awkward import TRICKY_TEXT
 
 FIELDS = st.none() | st.text(' \t\r\n",\\#aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5)
@@ -66,6 +67,13 @@ def test_keyed_records_round_trip(spark, table, tmp_path):
     assert set(read.collect()) == set(records.collect())
 
 
+def test_a_managed_table_is_never_dropped(spark, tmp_path):
+    spark.range(3).write.saveAsTable("managed")
+    with pytest.raises(ValueError, match="managed table"):
+        recreate_catalog_table(spark.range(1), "managed", f"{tmp_path}/new")
+    assert spark.table("managed").count() == 3
+
+
 def test_only_finished_releases_are_seen(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         releases.current(spark, str(tmp_path))
