@@ -1,6 +1,6 @@
 """Jobs that turn map XML into tables."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from tallymill.operators.maps.shaping import (
     with_numbers,
 )
 from tallymill.operators.maps.validation import list_violations, require_valid, with_violations
-from tallymill.session import cached, run_together, scratch_folder
+from tallymill.session import run_together, scratch_folder
 from tallymill.sources import files, releases, xml_files
 from tallymill.sources.delimited import read_delimited, write_delimited_tables
 from tallymill.sources.map_dumps import read_map_dump
@@ -39,13 +39,13 @@ def run_xml_to_csv(
     schema fails the job before anything is published. Returns the written tables.
     """
     rules = TagRules(drop_duplicate_names=drop_duplicate_names)
-    with cached(_parse(spark, xml_folder, TABLE_KINDS)) as parsed:
-        elements = xml_files.elements_of(parsed)
-        if validate:
-            require_valid(with_violations(elements))
-        with releases.publishing(spark, output_folder) as release:
-            write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
-            write_delimited_tables(spark, shape_tables(elements, rules=rules), release)
+    parsed = _parse(spark, xml_folder, TABLE_KINDS)
+    elements = xml_files.elements_of(parsed)
+    if validate:
+        require_valid(with_violations(elements))
+    with releases.publishing(spark, output_folder) as release:
+        write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
+        write_delimited_tables(spark, shape_tables(elements, rules=rules), release)
     return read_csv_tables(spark, release)
 
 
@@ -56,29 +56,26 @@ def run_validated_load(
 
     With ``strict``, an invalid element fails the job instead. Returns what became of each file.
     """
-    with (
-        cached(with_violations(_parse(spark, xml_folder, xml_files.ELEMENT_KINDS))) as parsed,
-        releases.publishing(spark, output_folder) as release,
-    ):
-        if strict:
-            require_valid(parsed)
-        elements, kind = xml_files.elements_of(parsed), F.col("kind")
-        is_valid = F.size("violations") == 0
-        valid, rejected = elements.where(is_valid), elements.where(~is_valid)
-        outcomes = {
-            "nodes_loaded": valid.where(kind == "node"),
-            "ways_loaded": valid.where(kind == "way"),
-            "rejected": rejected,
-            "relations_skipped": elements.where(kind == "relation"),
-        }
-        report = write_table(count_per_file(xml_files.files_of(parsed), outcomes), release, "files")
-        quarantine = {
-            "rejected_elements": rejected,
-            "violations": list_violations(rejected, ["source_file", "element_no", "kind", "id"]),
-            "ill_formed_files": xml_files.ill_formed_files_of(parsed),
-        }
-        write_tables(spark, typed_tables(valid, ["source_file"]) | quarantine, release)
-    return report
+    parsed = _parse(spark, xml_folder, xml_files.ELEMENT_KINDS, with_violations)
+    if strict:
+        require_valid(parsed)
+    elements, kind = xml_files.elements_of(parsed), F.col("kind")
+    is_valid = F.size("violations") == 0
+    valid, rejected = elements.where(is_valid), elements.where(~is_valid)
+    outcomes = {
+        "nodes_loaded": valid.where(kind == "node"),
+        "ways_loaded": valid.where(kind == "way"),
+        "rejected": rejected,
+        "relations_skipped": elements.where(kind == "relation"),
+    }
+    outputs = typed_tables(valid, ["source_file"]) | {
+        "files": count_per_file(xml_files.files_of(parsed), outcomes),
+        "rejected_elements": rejected,
+        "violations": list_violations(rejected, ["source_file", "element_no", "kind", "id"]),
+        "ill_formed_files": xml_files.ill_formed_files_of(parsed),
+    }
+    with releases.publishing(spark, output_folder) as release:
+        return write_tables(spark, outputs, release)["files"]
 
 
 def run_nested_load(
@@ -88,12 +85,13 @@ def run_nested_load(
     kinds: Sequence[str] = xml_files.ELEMENT_KINDS,
 ) -> DataFrame:
     """Parse XML files once into a nested table of the wanted kinds of element, and return it."""
-    with (
-        cached(_parse(spark, xml_folder, kinds)) as parsed,
-        releases.publishing(spark, output_folder) as release,
-    ):
-        write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
-        return write_table(xml_files.elements_of(parsed), release, "map_elements")
+    parsed = _parse(spark, xml_folder, kinds)
+    outputs = {
+        "map_elements": xml_files.elements_of(parsed),
+        "ill_formed_files": xml_files.ill_formed_files_of(parsed),
+    }
+    with releases.publishing(spark, output_folder) as release:
+        return write_tables(spark, outputs, release)["map_elements"]
 
 
 def run_dump_load(
@@ -110,10 +108,10 @@ def run_dump_load(
 
 def run_overview(spark: SparkSession, xml_folder: str, output_folder: str) -> DataFrame:
     """From XML files to five stored, typed tables, and from those to the twelve answers."""
+    parsed = _parse(spark, xml_folder, TABLE_KINDS)
     with releases.publishing(spark, output_folder) as release:
-        with cached(_parse(spark, xml_folder, TABLE_KINDS)) as parsed:
-            write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
-            stored = write_tables(spark, typed_tables(xml_files.elements_of(parsed)), release)
+        write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
+        stored = write_tables(spark, typed_tables(xml_files.elements_of(parsed)), release)
         return write_table(answer_overview(stored), release, "overview")
 
 
@@ -238,5 +236,12 @@ def _exported(spark: SparkSession, data_dir: str) -> str:
     return xml_folder
 
 
-def _parse(spark: SparkSession, xml_folder: str, kinds: Collection[str]) -> DataFrame:
-    return xml_files.parse_map_documents(xml_files.read_documents(spark, xml_folder), kinds)
+def _parse(
+    spark: SparkSession,
+    xml_folder: str,
+    kinds: Collection[str],
+    then: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
+) -> DataFrame:
+    """Parse the files once into a scratch table, from which each output reads only its columns."""
+    parsed = xml_files.parse_map_documents(xml_files.read_documents(spark, xml_folder), kinds)
+    return write_table(then(parsed), scratch_folder(spark, "map-parsed"), "parsed")

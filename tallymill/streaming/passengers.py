@@ -15,6 +15,8 @@ from tallymill.sources.tables import read_table, write_table
 from tallymill.streaming import running
 
 _TEXT_SCHEMA = ", ".join(f"{header} string" for header in HEADERS.values())
+# The state is one count per bar of a chart, however many passengers there are.
+_STATE_PARTITIONS = 2
 
 
 def start_survival_shares(
@@ -33,7 +35,7 @@ def start_survival_shares(
 
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **reader_options("\t"))
     counts = count_for_charts(reader.csv(inbox, _TEXT_SCHEMA), ["sex", "pclass"])
-    return running.start(counts, publish, output_folder, interval, "complete")
+    return running.start(counts, publish, output_folder, interval, "complete", _STATE_PARTITIONS)
 
 
 def stream_survival_shares(spark: SparkSession, data_dir: str) -> DataFrame:

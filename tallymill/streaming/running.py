@@ -22,6 +22,7 @@ def start(
     output_folder: str,
     interval: str | None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream, to run every ``interval`` or else until it has caught up.
 
@@ -30,27 +31,33 @@ def start(
     """
     spark = stream.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    settings = {
+    defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
+    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with _defaults(spark, settings):
+    with _temporarily(spark, settings):
         return writer.start(checkpointLocation=f"{output_folder}/progress")
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
