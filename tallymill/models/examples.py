@@ -26,6 +26,10 @@ SAMPLE_ROWS = 512
 # The most partial sums of one model that a single task adds up.
 FAN_IN = 32
 MAX_LANES = 64
+# A pilot holds this share of a table's rows, up to a limit. One that is too small saves nothing.
+PILOT_SHARE = 0.05
+MIN_PILOT_ROWS = 25_000
+MAX_PILOT_ROWS = 2_000_000
 
 _PARTIAL_SCHEMA = "task long, slice long, payload binary"
 
@@ -75,6 +79,7 @@ class Examples:
         require_columns(df, [key, label, *features])
         self.spark = df.sparkSession
         self.features = tuple(features)
+        self._source = df, key, label, models
         ship_package(self.spark)
         self.size, self.positives = df.agg(F.count("*"), F.count_if(label)).first()
 
@@ -105,6 +110,16 @@ class Examples:
         first = self._packed.select("head").first()
         return pickle.loads(first["head"]) if first else self._no_rows()
 
+    @cached_property
+    def pilot(self) -> "Examples | None":
+        """A uniform part of a large table, on which models can get close to their solution."""
+        rows = min(self.size * PILOT_SHARE, MAX_PILOT_ROWS)
+        if rows < MIN_PILOT_ROWS:
+            return None
+        df, key, label, models = self._source
+        part = df.where(F.xxhash64(key) < int((2 * rows / self.size - 1) * (1 << 63)))
+        return Examples(part, key, label, self.features, models)
+
     def aggregate(
         self,
         tasks: Sequence[Task],

@@ -3,7 +3,8 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
-from typing import Any, Protocol
+from functools import partial
+from typing import Any, Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,14 @@ class Learner(Protocol):
         """Per model and row, whether the row is predicted positive."""
 
 
+@runtime_checkable
+class Resumable(Protocol):
+    """A learner whose result on some of the rows is a good start for all of them."""
+
+    def resume(self) -> None:
+        """Take up every model again from where it ended."""
+
+
 class Classifier(Protocol):
     """The settings of a kind of model, as a frozen dataclass."""
 
@@ -95,9 +104,9 @@ class Fit:
         """The learner's sums over the block's prepared training rows."""
         return self.learner.measure(self._prepared(block).where(~block.tested_by(self.split)))
 
-    def advanced(self, totals: np.ndarray) -> "Fit":
-        """This fit after one more pass."""
-        self.learner.advance(totals)
+    def advanced(self, totals: np.ndarray, weight: float) -> "Fit":
+        """This fit after one more pass, in which each row stood for ``weight`` rows."""
+        self.learner.advance(totals * weight)
         return self
 
     def confusion(self, block: Block) -> np.ndarray:
@@ -111,12 +120,17 @@ class Fit:
         return block._replace(x=self.prepare.apply(block.x))
 
 
+# The indexes of recipes, by their preparation and their classifier's family.
+_Kinds = dict[Preparation, dict[Classifier, list[int]]]
+
+
 class Training:
     """Every recipe fitted on the training rows of every split. No test row informs any stage.
 
     The number of passes is that of the slowest model, however many models there are. Recipes
     that come to the same thing, such as a variance fraction and the count that it resolves to,
-    are fitted once.
+    are fitted once. On a large table, iterative models first converge on a pilot, after which they
+    need only a few passes to converge on all rows.
     """
 
     def __init__(self, examples: Examples, recipes: Sequence[Recipe], splits: Sequence[Split]):
@@ -125,15 +139,17 @@ class Training:
         self._fits: list[Fit] = []
         # Per split and recipe: the index of its fit, and of its model within that fit.
         self._slots = np.empty((len(splits), len(recipes), 2), dtype=int)
-        kinds = defaultdict(lambda: defaultdict(list))
+        kinds: _Kinds = defaultdict(lambda: defaultdict(list))
         for index, recipe in enumerate(recipes):
             kinds[recipe.preparation][recipe.classifier.family].append(index)
         for split, moments, slots in zip(splits, self.moments, self._slots):
             self._start(split, moments, kinds, slots)
-        while pending := [index for index, fit in enumerate(self._fits) if not fit.learner.done]:
-            fits = [self._fits[index] for index in pending]
-            for index, fit in zip(pending, examples.aggregate(fits, Fit.measure, Fit.advanced)):
-                self._fits[index] = fit
+        resumable = [i for i, fit in enumerate(self._fits) if isinstance(fit.learner, Resumable)]
+        if resumable and examples.pilot:
+            self._converge(examples.pilot, resumable)
+            for index in resumable:
+                self._fits[index].learner.resume()
+        self._converge(examples, range(len(self._fits)))
 
     def learner_of(self, split: int, recipe: int) -> tuple[Learner, int]:
         """The learner that holds a recipe's model for a split, and the model's index in it."""
@@ -150,7 +166,16 @@ class Training:
         table = pa.table([*numbers, *counts.T], names=["split_no", "recipe_no", *COUNTS])
         return self.examples.spark.createDataFrame(table)
 
-    def _start(self, split: Split, moments: ClassMoments, kinds: dict, slots: np.ndarray) -> None:
+    def _converge(self, rows: Examples, indexes: Sequence[int]) -> None:
+        """Run passes over ``rows``, which stand for all the examples, until these fits are done."""
+        advanced = partial(Fit.advanced, weight=self.examples.size / max(rows.size, 1))
+        while pending := [index for index in indexes if not self._fits[index].learner.done]:
+            fits = [self._fits[index] for index in pending]
+            for index, fit in zip(pending, rows.aggregate(fits, Fit.measure, advanced)):
+                self._fits[index] = fit
+
+    def _start(self, split: Split, moments: ClassMoments, kinds: _Kinds, slots: np.ndarray) -> None:
+        """Add a fit for each distinct pair of prepared inputs and family, and fill in ``slots``."""
         alike = {}
         for preparation, families in kinds.items():
             prepare = preparation.fit(self.examples.features, moments).affine

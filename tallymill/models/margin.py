@@ -22,7 +22,7 @@ MAX_PASSES = 200
 # The hinge is rounded off over about this range of margins, to give it a second derivative.
 HINGE_WIDTH = 0.1
 _CAUTION_PER_PASS = 0.4
-_OBJECTIVE_NOISE = 1e-12
+_ROUNDING_NOISE = 1e-12
 
 
 def _logistic(margins: np.ndarray, caution: float) -> tuple[np.ndarray, ...]:
@@ -102,11 +102,16 @@ class Newton:
     def __init__(self, loss: str, basis: KernelBasis | None, costs: np.ndarray, size: int):
         self.loss, self.basis, self.costs = loss, basis, costs
         self.weights = np.zeros((len(costs), size))
-        self.step = np.zeros_like(self.weights)
-        self.objective = np.full(len(costs), np.inf)
-        self.promised = np.zeros(len(costs))
-        self.active = np.arange(len(costs))
         self.passes = 0
+        self.resume()
+
+    def resume(self) -> None:
+        """Take up every model from its present weights, forgetting how good they were."""
+        self.step = np.zeros_like(self.weights)
+        self.objective = np.full(len(self.costs), np.inf)
+        # How far the objective would fall along the step if its slope held.
+        self.promised = np.zeros(len(self.costs))
+        self.active = np.arange(len(self.costs))
 
     @property
     def done(self) -> bool:
@@ -156,7 +161,7 @@ class Newton:
         trial = self.weights[model] + self.step[model]
         objective = total[0] + trial @ trial / 2
         rise = objective - self.objective[model]
-        if rise > _OBJECTIVE_NOISE * objective:
+        if rise > _ROUNDING_NOISE * objective:
             # Go to the lowest point of the parabola that fits both ends of the step.
             shrink = max(self.promised[model] / (self.promised[model] + rise) / 2, 0.1)
             self.step[model] *= shrink
@@ -165,12 +170,13 @@ class Newton:
         gradient = total[1 : size + 1] + trial
         upper = np.zeros((size, size))
         upper[_upper_triangle(size)] = total[size + 1 :]
-        hessian = upper + upper.T + np.diag(1 - upper.diagonal())
+        # Against huge sums the penalty alone would vanish in rounding and leave this singular.
+        hessian = upper + upper.T + np.diag(1 - upper.diagonal() * (1 - _ROUNDING_NOISE))
         step = -np.linalg.solve(hessian, gradient)
         promised = -gradient @ step
         is_small = step @ step <= STEP_TOLERANCES[self.loss] ** 2 * (trial @ trial)
         # Where the minimum lies at zero weights, the steps shrink only as far as rounding noise.
-        converged = is_small or promised <= _OBJECTIVE_NOISE**2 * min(objective, objective**2)
+        converged = is_small or promised <= _ROUNDING_NOISE**2 * min(objective, objective**2)
         self.weights[model] = trial + step if converged else trial
         self.objective[model] = objective - promised / 2 if converged else objective
         self.step[model], self.promised[model] = step, promised

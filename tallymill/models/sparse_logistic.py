@@ -20,7 +20,7 @@ from tallymill.session import cached, materialize
 
 INTERCEPT = ""
 # Up to this many coefficients are broadcast as one vector. More than that stay in a table.
-MAX_BROADCAST_TERMS = 4_000_000
+MAX_BROADCAST_TERMS = 2_000_000
 MAX_ITERATIONS = 1000
 # The penalty makes the gradient's length a bound on the distance to the minimum. For documents of
 # unit length, this much leaves every probability within 0.004 of its exact value.

@@ -6,22 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.session import materialize, small_table
+from tallymill.session import broadcast_limit, materialize, small_table
 
 ROWS_PER_SALT = 100_000
 # Any key beyond these holds under a ten-thousandth of the rows, and is joined unsalted.
 MAX_SALTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
-MAX_BROADCAST_BYTES = 32 << 20
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``facts.join(lookup, key, how)``, with each hot key of ``facts`` divided among tasks.
 
@@ -31,7 +25,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
-    salts = _salts_of_hot_keys(facts, key, rows_per_salt)
+    salts = _salts_of_hot_keys(facts, key)
     if salts is None:
         return facts.join(lookup, key, how)
 
@@ -47,11 +41,11 @@ def salted_join(
     )
 
 
-def _salts_of_hot_keys(facts: DataFrame, key: str, rows_per_salt: int) -> DataFrame | None:
+def _salts_of_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     spark = facts.sparkSession
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / math.ceil(fraction * rows_per_salt)), F.lit(most_salts))
+    salts = F.least(F.ceil(F.col("count") / math.ceil(fraction * ROWS_PER_SALT)), F.lit(most_salts))
     hot = (
         facts.select(F.col(key).alias("_hot_key"))
         .sample(fraction, seed=0)
@@ -68,21 +62,17 @@ def _salts_of_hot_keys(facts: DataFrame, key: str, rows_per_salt: int) -> DataFr
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a lookup table that is usually small but has no bound, such as a vocabulary.
 
-    The table is computed once and measured. If it fits it is broadcast, and ``facts`` is not
-    shuffled at all; otherwise the join is a ``salted_join``.
+    Spark cannot foresee the size of an aggregate, so the table is computed once and measured.
+    Within the session's broadcast limit it is broadcast, and ``facts`` is not shuffled at all;
+    beyond that the join is a ``salted_join``.
     """
     lookup = materialize(lookup)
     measured = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (measured or 0) <= max_broadcast_bytes:
+    if (measured or 0) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, spread_by, how)
 

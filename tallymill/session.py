@@ -84,6 +84,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan with few partitions, ahead of costly per-row work.
 

@@ -5,9 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill import catalog
 from tallymill.operators import joins, quantiles, ranking
 from tallymill.session import small_table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, run_sql
+
+
+@pytest.fixture(autouse=True)
+def few_rows_make_a_key_hot(monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
 
 
 @pytest.fixture(scope="module")
@@ -54,23 +60,44 @@ def test_top_rows_per_group(rows, frame, limit):
 def test_salting_changes_no_result(rows, how):
     entries = [("hot", 1), ("hot", 2), ("b", 3), (None, 4), ("unused", 5)]
     lookup = small_table(rows.sparkSession, entries, "g string, extra int")
-    salted = joins.salted_join(rows, lookup, "g", ["id"], how, rows_per_salt=50)
+    salted = joins.salted_join(rows, lookup, "g", ["id"], how)
     assert_same_rows(salted.collect(), rows.join(lookup, "g", how).collect())
 
 
 def test_salting_divides_hot_and_null_keys_among_tasks(rows):
     lookup = small_table(rows.sparkSession, [("hot", 1)], "g string, extra int")
-    salted = joins.salted_join(rows, lookup, "g", ["id"], "left", rows_per_salt=50)
+    salted = joins.salted_join(rows, lookup, "g", ["id"], "left")
     per_task = salted.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(dict(per_task.collect()).values()) < 3000 / 4
 
 
-def test_a_lookup_is_broadcast_only_within_its_size_bound(rows):
-    lookup = rows.groupBy("g").count()
-    small = joins.lookup_join(rows, lookup, "g", ["id"])
-    large = joins.lookup_join(rows, lookup, "g", ["id"], max_broadcast_bytes=10)
-    assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
-    assert_same_rows(small.collect(), large.collect())
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, size, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    joined = joins.lookup_join(session.range(2000), session.range(size), "id", ["id"])
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert joined.count() == size
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "account_class_weights",
+        "account_watchlist_flags",
+        "mail_term_selection",
+        "map_amenity_tag_rankings",
+        "map_way_extents",
+        "passenger_age_density",
+        "passenger_value_counts",
+        "reaction_time_outliers",
+        "wine_describe_by_quality",
+    ],
+)
+def test_reports_are_right_when_their_joins_are_salted(scattered, data_dir, name):
+    report = catalog.reports()[name]
+    _, expected = run_sql(catalog.equivalent_sql(report), data_dir)
+    assert_same_rows(report(scattered, data_dir).collect(), expected)
 
 
 def test_patches_replace_whole_records(table):

@@ -46,9 +46,13 @@ def noisy(labelled):
     return labelled(POINTS[:, 0] + np.random.default_rng(4).normal(size=len(POINTS)) > 1.5)
 
 
-def test_many_slices_and_levels_of_sums_give_the_exact_minimum(noisy, monkeypatch):
+@pytest.mark.parametrize("min_pilot_rows", [10, 10_000])
+def test_slices_levels_of_sums_and_a_pilot_keep_the_minimum(noisy, min_pilot_rows, monkeypatch):
     monkeypatch.setattr(examples, "FAN_IN", 3)
-    (model,) = fit_models(Examples(noisy, *COLUMNS, max_slice_cells=700), [LOGISTIC])
+    monkeypatch.setattr(examples, "MIN_PILOT_ROWS", min_pilot_rows)
+    sliced = Examples(noisy, *COLUMNS, max_slice_cells=700)
+    assert (sliced.pilot is not None) == (min_pilot_rows == 10)
+    (model,) = fit_models(sliced, [LOGISTIC])
     frame = noisy.toPandas()
     x = frame[COLUMNS[2]]
     expected = plain.logistic(plain.standardize(x, x), frame["y"], 1.0)
