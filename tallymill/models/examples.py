@@ -128,7 +128,8 @@ class Examples:
     ) -> list:
         """For every task, ``finish`` of the sum of ``measure`` over all rows, in one Spark job.
 
-        A measurement must support ``+`` and have a size that does not depend on the rows.
+        The tasks are broadcast and the results collected, so neither may grow with the rows. A
+        measurement must support ``+``.
         """
         if not self.size:
             return [finish(task, measure(task, self._no_rows())) for task in tasks]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.session import broadcast_limit, materialize, small_table
+from tallymill.session import broadcast_limit, materialize, shuffle_partitions, small_table
 
 ROWS_PER_SALT = 100_000
 # Any key beyond these holds under a ten-thousandth of the rows, and is joined unsalted.
@@ -44,7 +44,7 @@ def salted_join(
 def _salts_of_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     spark = facts.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(spark)
     salts = F.least(F.ceil(F.col("count") / math.ceil(fraction * ROWS_PER_SALT)), F.lit(most_salts))
     hot = (
         facts.select(F.col(key).alias("_hot_key"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import with_row_number
 from tallymill.operators.selection import comparable, sparse_anova_scores
+from tallymill.session import shuffle_partitions
 
 # A term is a run of two or more letters, digits or underscores, in any script.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -47,7 +48,7 @@ def weigh_terms(
     """
     counts = (
         documents.select(key, *keep, text)
-        .repartition(key)
+        .repartition(shuffle_partitions(documents.sparkSession), key)
         .select(key, *keep, F.explode(terms_of(text)).alias("term"))
         .groupBy(key, *keep, "term")
         .agg(F.count("*").alias("term_count"))

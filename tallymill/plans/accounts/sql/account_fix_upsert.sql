@@ -20,7 +20,7 @@ compared AS (
     )
     GROUP BY name
 ),
-judged AS (
+decided AS (
     SELECT *, CASE WHEN name IN (FROM struck) THEN if(is_stored, 'removed', 'ignored')
                    WHEN fix_id IS NOT NULL THEN if(is_stored, 'replaced', 'inserted')
                    ELSE 'kept' END AS outcome
@@ -30,4 +30,4 @@ judged AS (
 SELECT name, outcome, if(outcome IN ('replaced', 'inserted'), fix_id, NULL) AS fix_id,
        if(outcome = 'replaced', changed, NULL)::INTEGER AS changed_features,
        if(outcome = 'replaced', blanked, NULL)::INTEGER AS blanked_features
-FROM judged
+FROM decided

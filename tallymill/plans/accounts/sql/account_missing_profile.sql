@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT field, poi,
            CASE WHEN coalesce(raw, '') = '' THEN 'blank'
                 WHEN raw = 'NaN' THEN 'marked'
@@ -13,4 +13,4 @@ SELECT field, count(*) FILTER (state = 'present') AS present,
        count(*) FILTER (state <> 'present') AS missing,
        count(*) FILTER (state <> 'present' AND poi) AS missing_poi,
        count(*) AS records, count(*) FILTER (poi) AS poi_records
-FROM judged GROUP BY field
+FROM classified GROUP BY field

@@ -11,7 +11,7 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.metrics import classification_report
 from tallymill.operators.splits import DEFAULT_SEED, hold_out
 from tallymill.operators.text import learn_vocabulary, select_terms, weigh_terms
-from tallymill.session import materialize, scratch_folder, small_table
+from tallymill.session import materialize, scratch_folder, small_table, spread
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table, write_table, write_tables
 
@@ -121,7 +121,8 @@ def mail_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sublinear TF-IDF weight of every term in every mail."""
     texts, stop_words = (read_table(spark, data_dir, name) for name in ("mail_texts", "stop_words"))
-    return weigh_terms(texts, KEY, "body", learn_vocabulary(texts, "body", stop_words))
+    vocabulary = learn_vocabulary(spread(texts, KEY), "body", stop_words)
+    return weigh_terms(texts, KEY, "body", vocabulary)
 
 
 def mail_term_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +144,8 @@ def mail_author_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, mail_folder: str) -> DataFrame:
-    tables = (read_table(spark, mail_folder, name) for name in ("mail_texts", "mail_authors"))
-    return labelled_mails(*tables)
+    texts = spread(read_table(spark, mail_folder, "mail_texts"), KEY)
+    return labelled_mails(texts, read_table(spark, mail_folder, "mail_authors"))
 
 
 def _split_corpus(spark: SparkSession, mail_folder: str, seed: int) -> WeightedCorpus:

@@ -109,10 +109,12 @@ def run_dump_load(
 def run_overview(spark: SparkSession, xml_folder: str, output_folder: str) -> DataFrame:
     """From XML files to five stored, typed tables, and from those to the twelve answers."""
     parsed = _parse(spark, xml_folder, TABLE_KINDS)
+    tables = typed_tables(xml_files.elements_of(parsed))
+    set_aside = {"ill_formed_files": xml_files.ill_formed_files_of(parsed)}
     with releases.publishing(spark, output_folder) as release:
-        write_table(xml_files.ill_formed_files_of(parsed), release, "ill_formed_files")
-        stored = write_tables(spark, typed_tables(xml_files.elements_of(parsed)), release)
-        return write_table(answer_overview(stored), release, "overview")
+        stored = write_tables(spark, tables | set_aside, release)
+        answers = answer_overview({name: stored[name] for name in tables})
+        return write_table(answers, release, "overview")
 
 
 def run_catalog_load(

@@ -1,4 +1,4 @@
-"""Folders of XML documents, each judged as a whole to be well-formed or not.
+"""Folders of XML documents, each of which counts only if it is well-formed as a whole.
 
 Spark lists the files and deals them out to tasks, where expat parses them. Spark's own XML
 parser is not used here because it accepts text after the root element, ignores the case of

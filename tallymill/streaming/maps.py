@@ -1,5 +1,6 @@
 """Map files and map elements as they arrive."""
 
+import itertools
 import math
 from functools import partial
 
@@ -37,15 +38,14 @@ def start_xml_ingest(
     Each batch is one release that holds its share of every table, so the tables always agree.
     Ill-formed files are set aside and do not end the stream.
     """
-    cores = spark.sparkContext.defaultParallelism
+    cores, batches_of_this_run = spark.sparkContext.defaultParallelism, itertools.count()
 
     def ingest(documents: DataFrame, batch_id: int) -> None:
         session = documents.sparkSession
-        empty = xml_files.empty_documents(session, inbox)
-        if batch_id and not empty.isEmpty():
-            known = read_ingested(session, output_folder, "ill_formed_files", batch_id)
-            empty = empty.join(known, "source_file", "left_anti")
-        arrived = documents.unionByName(empty).repartition(cores, "source_file")
+        # The inbox is searched as often as Spark lists it: once per run, or else every interval.
+        if next(batches_of_this_run) == 0 or interval:
+            documents = documents.union(_new_empty_files(session, inbox, output_folder, batch_id))
+        arrived = documents.repartition(cores, "source_file")
         parsed = xml_files.parse_map_documents(arrived, TABLE_KINDS)
         with cached(parsed), releases.publishing(session, output_folder, batch_id) as release:
             tables = _ingested_tables(parsed)
@@ -117,6 +117,16 @@ def stream_map_contributor_counts(spark: SparkSession, data_dir: str) -> DataFra
     return contributor_counts(spark, output).read()
 
 
+def _new_empty_files(
+    spark: SparkSession, inbox: str, output_folder: str, batch_id: int
+) -> DataFrame:
+    empty = xml_files.empty_documents(spark, inbox)
+    if batch_id == 0 or empty.isEmpty():
+        return empty
+    known = read_ingested(spark, output_folder, "ill_formed_files", batch_id)
+    return empty.join(known, "source_file", "left_anti")
+
+
 def _ingested_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     return typed_tables(xml_files.elements_of(parsed), ["source_file"]) | {
         "files": xml_files.files_of(parsed),

@@ -67,6 +67,19 @@ def principal_scores(x, training, size, whiten=False):
     return scores / (singular[:size] / math.sqrt(len(training))) if whiten else scores
 
 
+def log_evidence(spectrum, n, k):
+    """Minka's approximation to the evidence for ``k`` components, factor by factor."""
+    d, noise = len(spectrum), np.mean(spectrum[k:])
+    fitted = [*spectrum[:k], *[noise] * (d - k)]
+    total = -k * math.log(2) - n / 2 * sum(map(math.log, fitted)) - k / 2 * math.log(n)
+    total += (d * k - k * (k + 1) / 2 + k) / 2 * math.log(2 * math.pi)
+    for i in range(k):
+        total += math.log(math.gamma((d - i) / 2) * math.pi ** (-(d - i) / 2))
+        for j in range(i + 1, d):
+            total -= math.log((1 / fitted[j] - 1 / fitted[i]) * (spectrum[i] - spectrum[j]) * n) / 2
+    return total
+
+
 def with_ones(x):
     return np.column_stack([x, np.ones(len(x))])
 

@@ -129,7 +129,8 @@ def test_spectrum_has_the_covariance_eigenvalues(result, data_dir):
     found = result.frame("component")
     np.testing.assert_allclose(found["variance"], variances, atol=1e-12)
     np.testing.assert_allclose(found["cumulative_share"], variances.cumsum() / variances.sum())
-    assert found["kept"].is_monotonic_decreasing and 1 <= found["kept"].sum() <= 18
+    best = max(range(1, 19), key=lambda k: plain.log_evidence(variances, len(x), k))
+    assert (found["kept"] == (found.index <= best)).all()
 
 
 @reads("account_k_best_on_training")
@@ -218,7 +219,7 @@ def test_holdout_means_equal_a_thousand_separate_fits(result, data_dir, masks):
 
 
 @reads("poi_added_feature_effect")
-def test_added_features_are_judged_on_the_same_splits(result, data_dir, masks):
+def test_added_features_are_compared_on_the_same_splits(result, data_dir, masks):
     x, y = cleaned_accounts(data_dir)
     x = x[[*FINAL_FEATURES, "fraction_from_poi", "fraction_to_poi"]]
     x, y = x[y | x.any(axis=1)].to_numpy(), y[y | x.any(axis=1)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill import catalog
 from tallymill.operators import joins, quantiles, ranking
+from tallymill.operators.maps.audit import estimate_frequent_tags
 from tallymill.session import small_table
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -100,6 +101,15 @@ def test_reports_are_right_when_their_joins_are_salted(scattered, data_dir, name
     assert_same_rows(report(scattered, data_dir).collect(), expected)
 
 
+def test_frequent_tags_are_found_when_the_sketch_overflows(scattered):
+    number = F.col("id")
+    value = F.when(number % 3 == 0, "hot").when(number % 50 == 1, "warm").otherwise(F.hex(number))
+    tag = F.struct(F.lit("a:1").alias("k"), value.alias("v"))
+    elements = scattered.range(60_000).select(F.lit("node"), F.array(tag)).toDF("kind", "tags")
+    found = {row[:2]: row.estimate for row in estimate_frequent_tags(elements, 100).collect()}
+    assert found == pytest.approx({("a:1", "hot"): 20_075, ("a:1", "warm"): 875}, abs=75)
+
+
 def test_patches_replace_whole_records(table):
     records = table("k string, v int", [("a", 5), ("c", 7)])
     patched = joins.patch_records(records, table("v int, k string", [(None, "a"), (1, "b")]), "k")

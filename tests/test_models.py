@@ -125,6 +125,15 @@ def test_component_counts():
     assert [component_count(np.zeros(3), 9, size) for size in (0.5, "mle")] == [0, 1]
 
 
+@pytest.mark.parametrize("rows", [15, 30, 60, 200])
+def test_chosen_dimension_has_the_greatest_evidence(rows):
+    for seed in range(20):
+        x = np.random.default_rng(seed).normal(size=(rows, 8)) * np.geomspace(4, 1, 8)
+        spectrum = np.linalg.eigvalsh(np.cov(x.T))[::-1]
+        evidence = [plain.log_evidence(spectrum, rows, k) for k in range(1, 8)]
+        assert component_count(spectrum, rows, "mle") == 1 + np.argmax(evidence)
+
+
 def test_rows_set_aside_influence_no_score_and_no_winner(noisy):
     grids = {"only": expand_grid(LOGISTIC, {"k": [1, 3], "c": [1e-6]})}
     first = grid_search(noisy, *COLUMNS, grids, splits=3)
