@@ -18,25 +18,28 @@ from tallymill.models.rules import KernelBasis, KernelRule, LinearRule
 
 # A fit ends with a Newton step this small against the weights, which leaves about its square.
 STEP_TOLERANCES = {"logistic": 1e-4, "squared_hinge": 1e-4, "hinge": 3e-3}
-MAX_PASSES = 200
+MAX_PASSES = 500
 # The hinge is rounded off over about this range of margins, to give it a second derivative.
 HINGE_WIDTH = 0.1
-_CAUTION_PER_PASS = 0.4
+# Far from its corner the hinge has almost no curvature, and a plain Newton step overshoots. Each
+# model's caution adds curvature, and is multiplied by one of these after every trial.
+_CAUTION_AFTER_SUCCESS = 0.4
+_CAUTION_AFTER_FAILURE = 16.0
 _ROUNDING_NOISE = 1e-12
 
 
-def _logistic(margins: np.ndarray, caution: float) -> tuple[np.ndarray, ...]:
+def _logistic(margins: np.ndarray, caution: np.ndarray) -> tuple[np.ndarray, ...]:
     tail = np.exp(-np.abs(margins))
     wrong = np.where(margins > 0, tail, 1.0) / (1 + tail)
     return np.log1p(tail) - np.minimum(margins, 0), wrong, wrong * (1 - wrong)
 
 
-def _squared_hinge(margins: np.ndarray, caution: float) -> tuple[np.ndarray, ...]:
+def _squared_hinge(margins: np.ndarray, caution: np.ndarray) -> tuple[np.ndarray, ...]:
     shortfall = np.maximum(1 - margins, 0)
     return shortfall * shortfall, 2 * shortfall, 2.0 * (shortfall > 0)
 
 
-def _hinge(margins: np.ndarray, caution: float) -> tuple[np.ndarray, ...]:
+def _hinge(margins: np.ndarray, caution: np.ndarray) -> tuple[np.ndarray, ...]:
     """At ``caution`` 1 the curvature bounds the loss from above, and at 0 it is the true one."""
     shortfall = 1 - margins
     squared = shortfall * shortfall + HINGE_WIDTH**2
@@ -102,6 +105,7 @@ class Newton:
     def __init__(self, loss: str, basis: KernelBasis | None, costs: np.ndarray, size: int):
         self.loss, self.basis, self.costs = loss, basis, costs
         self.weights = np.zeros((len(costs), size))
+        self.caution = np.ones(len(costs))
         self.passes = 0
         self.resume()
 
@@ -123,7 +127,7 @@ class Newton:
         signed = self._inputs(block.x)
         signed *= np.where(block.y, 1.0, -1.0)
         trials = (self.weights + self.step)[self.active]
-        caution = _CAUTION_PER_PASS**self.passes
+        caution = self.caution[self.active, None]
         value, slope, curvature = LOSSES[self.loss](trials @ signed, caution)
         costs = self.costs[self.active].take(block.y.astype(np.intp), axis=1)
         return np.column_stack(
@@ -157,21 +161,18 @@ class Newton:
         return inputs
 
     def _step(self, model: int, total: np.ndarray) -> bool:
+        """Set a model's next trial, and say whether it needs one."""
         size = self.weights.shape[1]
         trial = self.weights[model] + self.step[model]
-        objective = total[0] + trial @ trial / 2
-        rise = objective - self.objective[model]
-        if rise > _ROUNDING_NOISE * objective:
-            # Go to the lowest point of the parabola that fits both ends of the step.
-            shrink = max(self.promised[model] / (self.promised[model] + rise) / 2, 0.1)
-            self.step[model] *= shrink
-            self.promised[model] *= shrink
-            return True
-        gradient = total[1 : size + 1] + trial
+        objective, gradient = total[0] + trial @ trial / 2, total[1 : size + 1] + trial
         upper = np.zeros((size, size))
         upper[_upper_triangle(size)] = total[size + 1 :]
         # Against huge sums the penalty alone would vanish in rounding and leave this singular.
         hessian = upper + upper.T + np.diag(1 - upper.diagonal() * (1 - _ROUNDING_NOISE))
+        rise = objective - self.objective[model]
+        if rise > _ROUNDING_NOISE * objective:
+            self._pull_back(model, rise, gradient, hessian)
+            return True
         step = -np.linalg.solve(hessian, gradient)
         promised = -gradient @ step
         is_small = step @ step <= STEP_TOLERANCES[self.loss] ** 2 * (trial @ trial)
@@ -180,8 +181,24 @@ class Newton:
         self.weights[model] = trial + step if converged else trial
         self.objective[model] = objective - promised / 2 if converged else objective
         self.step[model], self.promised[model] = step, promised
+        self.caution[model] *= _CAUTION_AFTER_SUCCESS
         return not converged
 
+    def _pull_back(
+        self, model: int, rise: float, gradient: np.ndarray, hessian: np.ndarray
+    ) -> None:
+        """Shorten a step that overshot, by a Newton step back along it from its far end.
+
+        If that would pass the start, go to the lowest point of a parabola through both ends.
+        """
+        step, promised = self.step[model], self.promised[model]
+        shrink = 1 - gradient @ step / (step @ hessian @ step)
+        if not 0 < shrink < 1:
+            shrink = max(promised / (promised + rise) / 2, 0.1)
+        self.step[model] *= shrink
+        self.promised[model] *= shrink
+        self.caution[model] = min(1.0, self.caution[model] * _CAUTION_AFTER_FAILURE)
+
 
 @cache
 def _upper_triangle(size: int) -> tuple[np.ndarray, np.ndarray]:

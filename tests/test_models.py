@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tallymill.models import examples, mllib, storage
 from tallymill.models.clusters import TwoMeans, classify_by_cluster
 from tallymill.models.evaluation import repeated_holdout
-from tallymill.models.examples import Examples
+from tallymill.models.examples import Block, Examples
 from tallymill.models.forest import Forest, tree_importances
 from tallymill.models.learning import Recipe
-from tallymill.models.margin import MarginClassifier
+from tallymill.models.margin import LOSSES, MarginClassifier, Newton
 from tallymill.models.model import fit_model, fit_models
 from tallymill.models.preparation import Preparation, component_count, fit_scalings
+from tallymill.models.rules import KernelBasis
 from tallymill.models.search import expand_grid, grid_search
 from tallymill.operators.splits import random_splits
 from tallymill.plans.accounts.evaluation import run_bundle_test
@@ -84,6 +85,17 @@ def test_kernel_scores_are_close_to_those_of_an_exact_svm(spark, labelled, tmp_p
     assert again.orderBy("id").toPandas()["score"].equals(scores)
 
 
+@pytest.mark.parametrize("loss", LOSSES)
+@pytest.mark.parametrize("threshold", [1, -99])
+def test_newton_converges_for_separable_or_single_classes_at_any_cost(loss, threshold):
+    x = POINTS[:200]
+    block, costs = Block(np.arange(len(x)), x[:, 0] > threshold, x), np.geomspace(1e-15, 1e9, 9)
+    newton = Newton(loss, KernelBasis.around(x[:32], 0.25), np.outer(costs, [1, 15]), size=33)
+    while not newton.done:
+        newton.advance(newton.measure(block))
+    assert (newton.predict(x)[-1] == block.y).all()
+
+
 def test_shared_pass_forests_are_as_accurate_as_those_of_mllib(labelled):
     df = labelled((POINTS[:, 0] > 0) & (POINTS[:, 1] < 0.5))
     recipes = {"forest": Recipe(Preparation(), Forest())}
