@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     function: Callable = arguments.pop("function")
     destination = arguments.pop("save", None)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = function(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -1,5 +1,6 @@
 """Training many recipes on many splits in shared passes over the examples."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
@@ -16,6 +17,8 @@ from tallymill.models.preparation import Affine, Preparation
 from tallymill.operators.metrics import COUNTS
 from tallymill.operators.splits import Split
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSummary:
@@ -171,6 +174,7 @@ class Training:
         advanced = partial(Fit.advanced, weight=self.examples.size / max(rows.size, 1))
         while pending := [index for index in indexes if not self._fits[index].learner.done]:
             fits = [self._fits[index] for index in pending]
+            logger.info("Passing over %d rows for %d unfinished fits", rows.size, len(fits))
             for index, fit in zip(pending, rows.aggregate(fits, Fit.measure, advanced)):
                 self._fits[index] = fit
 

@@ -1,5 +1,6 @@
 """Joins for keyed records and for keys that hold a large share of all rows."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
 
+logger = logging.getLogger(__name__)
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
@@ -58,6 +61,7 @@ def _salts_of_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     )
     # Collected, so that both sides of the join are sure to see the same sample.
     rows = hot.collect()
+    logger.info("Salting %d hot values of %s", len(rows), key)
     return small_table(spark, rows, hot.schema) if rows else None
 
 

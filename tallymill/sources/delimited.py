@@ -12,6 +12,8 @@ from tallymill.session import run_together
 
 # A file with line breaks inside fields cannot be split, so each is kept to one task's worth.
 RECORDS_PER_FILE = 1_000_000
+# Quotes are doubled. The second option defaults to NUL, which would then vanish from fields.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def reader_options(sep: str = ",", line_breaks: bool = True) -> dict[str, str]:
@@ -19,7 +21,7 @@ def reader_options(sep: str = ",", line_breaks: bool = True) -> dict[str, str]:
     return {
         "header": "true",
         "sep": sep,
-        "escape": '"',
+        **_QUOTING,
         "multiLine": str(line_breaks).lower(),
         "enforceSchema": "false",
         # Spark reads any field equal to this marker as null, so it must be one that never occurs.
@@ -38,10 +40,10 @@ def write_delimited(
     df.withColumnsRenamed(dict(headers or {})).write.options(
         header=True,
         sep=sep,
-        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
+        **_QUOTING,
     ).csv(path, mode="append" if append else "errorifexists")
 
 

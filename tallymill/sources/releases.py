@@ -7,6 +7,7 @@ keeps the scheme safe on object stores and for readers that are still on an olde
 One job at a time may publish to a folder.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from tallymill.sources import files
 
 MARKER = "_PUBLISHED"
 
+logger = logging.getLogger(__name__)
+
 
 def published(spark: SparkSession, root: str) -> dict[int, str]:
     """The folders of the complete releases below ``root``, by ascending number."""
@@ -45,3 +48,4 @@ def publishing(spark: SparkSession, root: str, number: int | None = None) -> Ite
     folder = f"{root}/{number:010d}-{uuid.uuid4().hex[:8]}"
     yield folder
     files.write_bytes(spark, f"{folder}/{MARKER}", b"")
+    logger.info("Published %s", folder)

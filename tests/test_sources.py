@@ -19,12 +19,12 @@ from tallymill.sources.records import read_keyed_records, write_keyed_records
 from tallymill.sources.tables import recreate_catalog_table
 from tests.awkward import TRICKY_TEXT
 
-FIELDS = st.none() | st.text(' \t\r\n",\\#aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5)
+FIELDS = st.none() | st.text(' \0\t\r\n",\\#aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5)
 
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(FIELDS, FIELDS), min_size=50), st.sampled_from(",\t"))
-@example([(None, None), ("", ""), (TRICKY_TEXT, "NaN"), ('""', "\\N")], "\t")
+@example([(None, None), ("", ""), (TRICKY_TEXT, "NaN"), ('""', "\\N"), ('"\0', "\0,")], "\t")
 def test_any_text_survives_a_delimited_round_trip(spark, rows, sep):
     path = scratch_folder(spark, "round-trip")
     delimited.write_delimited(small_table(spark, rows, "a string, b string"), path, sep)
