@@ -83,13 +83,9 @@ class Examples:
         ship_package(self.spark)
         self.size, self.positives = df.agg(F.count("*"), F.count_if(label)).first()
 
+        fewest = math.ceil(self.size * len(features) / max_slice_cells)
         cores = self.spark.sparkContext.defaultParallelism
-        self._slices = max(
-            math.ceil(self.size * len(features) / max_slice_cells),
-            min(cores, self.size // MIN_SLICE_ROWS),
-            1,
-        )
-        self._lanes = max(1, min(cores // self._slices, models, MAX_LANES))
+        self._slices, self._lanes = slices_and_lanes(self.size, fewest, models, cores)
         upper_bits = F.shiftright("key", 33) + (1 << 30)
         self._packed = materialize(
             df.select(
@@ -160,6 +156,15 @@ class Examples:
         return Block(np.empty(0, np.int64), np.empty(0, bool), np.empty((0, len(self.features))))
 
 
+def slices_and_lanes(rows: int, fewest_slices: int, models: int, cores: int) -> tuple[int, int]:
+    """A division of the work that fills the cores without making slices needlessly small."""
+    most_lanes = min(models, MAX_LANES)
+    worthwhile = max(rows // MIN_SLICE_ROWS, 1)
+    lanes_needed = min(math.ceil(cores / worthwhile), most_lanes)
+    slices = max(min(worthwhile, cores // lanes_needed), fewest_slices)
+    return slices, max(min(cores // slices, most_lanes), 1)
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("key")
     x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -177,13 +182,18 @@ def _partial(task: int, slice_number: int, value: Any) -> pa.RecordBatch:
     return pa.record_batch({"task": [task], "slice": [slice_number], "payload": [payload]})
 
 
+def _tasks_of_lane(tasks: int, lane: int, lanes: int) -> list[int]:
+    """Dealt from a fixed shuffle, since cheap and costly tasks tend to come in a regular order."""
+    return np.random.default_rng(0).permutation(tasks)[lane::lanes].tolist()
+
+
 def _measuring(shared, lanes: int, measure: Callable, finish: Callable | None) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed in (row for batch in batches for row in batch.to_pylist()):
             rows = pickle.loads(packed["payload"])
             starts = range(0, len(rows.y), BLOCK_ROWS)
             blocks = [rows.part(start, start + BLOCK_ROWS) for start in starts]
-            for index in range(packed["lane"], len(shared.value), lanes):
+            for index in _tasks_of_lane(len(shared.value), packed["lane"], lanes):
                 task = pickle.loads(shared.value[index])
                 total = reduce(add, (measure(task, block) for block in blocks))
                 yield _partial(index, packed["slice"], finish(task, total) if finish else total)

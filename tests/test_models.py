@@ -60,6 +60,13 @@ def test_slices_levels_of_sums_and_a_pilot_keep_the_minimum(noisy, min_pilot_row
     np.testing.assert_allclose([*model.rule.weights, model.rule.intercept], expected, atol=1e-7)
 
 
+def test_rows_are_copied_into_lanes_only_to_fill_idle_cores():
+    assert examples.slices_and_lanes(0, 0, models=1, cores=8) == (1, 1)
+    assert examples.slices_and_lanes(160_000, 1, models=1, cores=8) == (6, 1)
+    assert examples.slices_and_lanes(160_000, 1, models=500, cores=8) == (4, 2)
+    assert examples.slices_and_lanes(10**11, 400_000, models=500, cores=4000) == (400_000, 1)
+
+
 def test_a_penalised_intercept_still_flags_the_rare_class(table):
     df = table("x long, y boolean", [(x, x >= 8) for x in range(10)])
     model = fit_model(df, "x", "y", ["x"], LOGISTIC.with_parameters(c=1e-8))
