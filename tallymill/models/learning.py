@@ -22,14 +22,36 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSummary:
-    """What is known about a split's prepared training rows before the first pass."""
+    """What is known of a split's training rows before the first pass. The sample is prepared."""
 
-    negatives: int
-    positives: int
-    variances: np.ndarray
+    moments: ClassMoments
+    prepare: Affine
     sample: Block
     random: np.random.Generator
 
+    @property
+    def center(self) -> np.ndarray:
+        """The mean of the prepared features."""
+        return self.prepare.apply(self.moments.pooled.mean)
+
+    @property
+    def variances(self) -> np.ndarray:
+        """The variance of each prepared feature."""
+        return np.diag(self.prepare.matrix.T @ self.moments.pooled.covariance @ self.prepare.matrix)
+
+    def far_points(self, count: int) -> np.ndarray:
+        """The mean with one feature at its extreme, for the features that reach out farthest.
+
+        They point to outliers that are too rare to be in the sample.
+        """
+        pooled = self.moments.pooled
+        down, up = pooled.least - pooled.mean, pooled.greatest - pooled.mean
+        reaches = np.where(up > -down, up, down)
+        used = np.flatnonzero(self.prepare.matrix.any(axis=1))
+        in_variances = reaches[used] ** 2 / np.diag(pooled.covariance)[used]
+        farthest = used[np.argsort(-in_variances, kind="stable")[:count]]
+        return self.prepare.apply(pooled.mean + np.diag(reaches)[farthest])
+
     def spread_points(self, count: int) -> np.ndarray:
         """Up to ``count`` distinct sampled rows that cover the sample, by k-means++ seeding."""
         x, chosen = self.sample.x, []
@@ -192,11 +214,6 @@ class Training:
             for index in indexes:
                 model = members.setdefault(self.recipes[index].classifier, len(members))
                 slots[index] = len(self._fits), model
-            summary = TrainingSummary(
-                moments.negative.count,
-                moments.positive.count,
-                np.diag(prepare.matrix.T @ moments.pooled.covariance @ prepare.matrix),
-                sample._replace(x=prepare.apply(sample.x)),
-                np.random.default_rng(split.salt),
-            )
+            prepared = sample._replace(x=prepare.apply(sample.x))
+            summary = TrainingSummary(moments, prepare, prepared, np.random.default_rng(split.salt))
             self._fits.append(Fit(split, prepare, family.learner(list(members), summary)))

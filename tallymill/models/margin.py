@@ -90,7 +90,8 @@ class MarginClassifier:
         if self.gamma is not None:
             gamma = 1 / max(sample.shape[1], 1) if self.gamma == "auto" else self.gamma
             basis = KernelBasis.around(training.spread_points(self.landmarks), gamma)
-        costs = [member.costs(training.negatives, training.positives) for member in members]
+        sizes = training.moments.negative.count, training.moments.positive.count
+        costs = [member.costs(*sizes) for member in members]
         inputs = sample.shape[1] if basis is None else len(basis.whitening)
         return Newton(self.loss, basis, np.array(costs), inputs + 1)
 

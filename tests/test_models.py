@@ -128,6 +128,15 @@ def test_planted_clusters_are_found_and_one_cluster_predicts_nothing(labelled):
     assert set(alike.select("predicted", "distance").collect()) == {(False, 0)}
 
 
+def test_an_outlier_outside_the_sample_gets_the_cluster_that_it_deserves(labelled):
+    x = np.random.default_rng(6).normal(size=(20_000, 4))
+    x[0] = 300
+    df = labelled(x[:, 0] > 2, x)
+    assert Examples(df, *COLUMNS).sample.x.max() < 300
+    clustered = classify_by_cluster(df, *COLUMNS, Recipe(Preparation(), TwoMeans(tolerance=0.05)))
+    assert [row.id for row in clustered.where("predicted").take(2)] == [0]
+
+
 def test_constant_features_scale_to_zero(table):
     df = table("x double, flat double", [(1, 0.1), (2, 0.1), (3, 0.1)])
     scalings = fit_scalings(df, df.columns).values()
