@@ -9,9 +9,9 @@ One job at a time may publish to a folder.
 
 import logging
 import posixpath
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -41,11 +41,11 @@ def publishing(spark: SparkSession, root: str, number: int | None = None) -> Ite
     """Yield an unused folder that becomes a release if the block ends without an error.
 
     The release takes the next free number unless one is given, such as a stream's batch id. Of
-    several releases with one number readers see only one, so a repeated batch doubles nothing.
+    several releases with one number readers see the last, so a repeated batch doubles nothing.
     """
     if number is None:
         number = max(published(spark, root), default=-1) + 1
-    folder = f"{root}/{number:010d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root}/{number:010d}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     yield folder
     files.write_bytes(spark, f"{folder}/{MARKER}", b"")
     logger.info("Published %s", folder)

@@ -46,12 +46,13 @@ def test_xml_files_are_ingested_exactly_once(spark, folders, tmp_path, crash):
     (tmp_path / "inbox/empty.xml").touch()
     crash(maps.start_xml_ingest)
     (tmp_path / "inbox/b.xml").write_text('<map><node id="2"/></map>')
+    (tmp_path / "inbox/late.xml").touch()
     (tmp_path / "inbox/cut.xml").write_text('<map><node id="3"/>')
     maps.start_xml_ingest(spark, *folders).awaitTermination()
     nodes = maps.read_ingested(spark, folders[1], "nodes").select("id", "source_file")
     assert sorted(nodes.collect()) == [(1, "a.xml"), (2, "b.xml")]
     aside = maps.read_ingested(spark, folders[1], "ill_formed_files").collect()
-    assert sorted(row.source_file for row in aside) == ["cut.xml", "empty.xml"]
+    assert sorted(row.source_file for row in aside) == ["cut.xml", "empty.xml", "late.xml"]
 
 
 def test_an_edit_counts_once_across_batches_and_restarts(spark, table, folders, crash):
