@@ -23,10 +23,12 @@ def read_map_dump(
 ) -> DataFrame:
     """The elements of the wanted kinds in XML files of any size, plain or compressed.
 
-    No file is held in memory, but each is scanned once per kind, and an ill-formed file fails
-    the read instead of being set aside.
+    No file is held in memory. Each is scanned by one task per kind, so a dump needs several files
+    to be read in parallel, and an ill-formed file fails the read instead of being set aside.
+    ``element_no`` is unique, and follows the order of a file's elements of one kind.
     """
-    return reduce(DataFrame.unionByName, [_read_kind(spark, path, kind) for kind in kinds])
+    elements = reduce(DataFrame.unionByName, [_read_kind(spark, path, kind) for kind in kinds])
+    return elements.withColumn("element_no", F.monotonically_increasing_id())
 
 
 def _read_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:

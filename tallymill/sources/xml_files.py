@@ -115,7 +115,7 @@ def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_K
 
 
 def elements_of(parsed: DataFrame) -> DataFrame:
-    """The map elements, attributes as text and child lists in document order."""
+    """The map elements, with child lists in order. ``element_no`` counts within each file."""
     return parsed.where(F.col("kind").isNotNull()).drop("reason", "content")
 
 
