@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from tallymill.models.storage import load_model
 from tallymill.operators import splits
 from tallymill.plans.accounts.classifiers import poi_reduced_linear_svm, run_account_scoring
+from tallymill.plans.accounts.evaluation import run_logistic_search
 from tallymill.plans.accounts.fields import FEATURES
 from tallymill.plans.accounts.presets import CANDIDATES, FINAL_FEATURES
 from tests import brute_force as plain
@@ -258,6 +260,18 @@ def test_grid_points_equal_separate_fits_on_the_same_splits(result, data_dir, ma
         assert means[points[f"best_{metric}"]].tolist() == [means.max()]
 
 
+def test_saved_winners_have_the_parameters_of_the_best_points(spark, data_dir, tmp_path):
+    points = run_logistic_search(spark, f"{data_dir}/accounts.parquet", str(tmp_path)).collect()
+    winners = load_model(spark, str(tmp_path))["logistic"]
+    assert winners.keys() == {"precision", "recall", "f1"}
+    for metric, model in winners.items():
+        (best,) = (point for point in points if point[f"best_{metric}"])
+        stages, classifier = model.recipe.preparation, model.recipe.classifier
+        assert (stages.k, stages.whiten, classifier.c) == (best.k, best.whiten, best.c)
+        assert classifier.positive_weight == int(best.poi_weight)
+        assert len(model.rule.weights) == int(best.components)
+
+
 @reads("poi_svm_grid_search")
 def test_each_svm_grid_has_one_useful_winner_per_metric(result):
     grids = result.frame().groupby("preset")

@@ -55,6 +55,21 @@ def test_xml_files_are_ingested_exactly_once(spark, folders, tmp_path, crash):
     assert sorted(row.source_file for row in aside) == ["cut.xml", "empty.xml", "late.xml"]
 
 
+def test_a_stream_with_an_interval_keeps_watching(spark, folders, tmp_path):
+    settings = spark.conf.getAll
+    query = maps.start_xml_ingest(spark, *folders, interval="200 milliseconds")
+    try:
+        for name, text in {"a.xml": "<map/>", "empty.xml": ""}.items():
+            (tmp_path / name).write_text(text)
+            (tmp_path / name).rename(tmp_path / "inbox" / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    seen = maps.read_ingested(spark, folders[1], "files")
+    assert sorted(seen.collect()) == [("a.xml", True), ("empty.xml", False)]
+    assert spark.conf.getAll == settings
+
+
 def test_an_edit_counts_once_across_batches_and_restarts(spark, table, folders, crash):
     def deliver(*edits):
         schema = "kind string, id string, version string, uid string"
