@@ -58,16 +58,17 @@ def judge_urls(
         F.col(page_id).alias("page_id"), _lower(part(1)).alias("host"), part(2).alias("path")
     )
     address, keys = F.concat("host", "path"), addresses.columns
-    tokens = F.explode(F.array_append(_tokens(address, _TOKEN), _EVERY_URL))
-    probes = addresses.select("*", F.spark_partition_id().alias("origin"))
-    probes = probes.withColumn("token", tokens)
-    index = index_rules(rules, addresses.withColumn("token", tokens))
+    # The null token joins nothing, so each page leaves exactly one such row to be counted by.
+    tokens = F.concat(_tokens(address, _TOKEN), F.array(F.lit(_EVERY_URL), F.lit(None)))
+    probes = addresses.withColumn("origin", F.spark_partition_id())
+    probes = probes.withColumn("token", F.explode(tokens))
+    index = index_rules(rules, probes)
     fitting = F.when(F.regexp_like(address, F.col("expression")), F.col("outcome"))
     # Grouping by origin as well keeps the copies of a repeated page spread out.
     judged = (
         lookup_join(probes, index, "token", [*keys, "origin"], "left")
         .groupBy("origin", *keys)
-        .agg(F.max(fitting).alias("best"), F.count_if(F.col("token") == _EVERY_URL).alias("copies"))
+        .agg(F.max(fitting).alias("best"), F.count_if(F.isnull("token")).alias("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
     verdict = F.coalesce("best.action", F.lit(default)).alias("verdict")
