@@ -38,8 +38,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
     Words are runs of ASCII letters and digits and of any other characters than ASCII, with A to Z
     lower-cased. A detection names its ``rule`` by position, and gives its place in words and in
     characters, from 0. It is ``suppressed`` if it overlaps a standing detection of higher priority
-    or lies within one of the same; of two equal ones the earlier rule stands. The score is the
-    highest confidence among those that stand, or 0.
+    or lies within any of at least its own; of two equal ones the earlier rule stands. The score is
+    the highest confidence among those that stand, or 0.
 
     Whole texts are scanned, and a null one is empty. Every row is kept, repeated or not, and
     existing columns of these names are replaced.
@@ -111,7 +111,7 @@ class _Scanner:
             suppressed = bool(claimed[own].max() > rule.priority or claimed_until[first] >= end)
             if not suppressed:
                 claimed[own] = rule.priority
-                claimed_until[own] = np.maximum(claimed_until[own], end)
+            claimed_until[own] = np.maximum(claimed_until[own], end)
             place = first, end - first, spans[first, 0], spans[end - 1, 1] - spans[first, 0]
             detections[first, end, number] = number, rule.label, rule.confidence, *place, suppressed
         return [detections[match] for match in sorted(matches)]
