@@ -122,9 +122,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Train on a random sample of at most ``max_rows`` labelled documents; 1 is good and 0 bad.
 
-    Four fifths are divided into shards, each task fits its shard with the L2 ``penalty``, and the
-    weights are averaged. Platt scaling on the other fifth turns margins into probabilities. Texts
-    that the counts reject anyway are left out of both, so the model is spent on the others.
+    Four fifths are divided into shards, each task fits its shard with the L2 ``penalty`` and both
+    classes weighing the same, and the weights are averaged. Platt scaling on the other fifth turns
+    margins into probabilities. Texts that the counts reject anyway are left out of both, so the
+    model is spent on the others.
 
     Null ids and labels other than 0 or 1 are ignored. An id with several labels has their mean,
     and one with several texts is represented by the first in sort order. Without any labelled
@@ -151,10 +152,10 @@ def fit_quality_model(
 
     def fit_shard(table: pa.Table) -> pa.Table:
         table = table.filter(undecided(Words.split(table["text"].combine_chunks()))).sort_by("id")
-        cells = _feature_cells(table["text"].combine_chunks())
-        weights = _fit_logistic(
-            *cells, table["target"].to_numpy(), np.zeros(_INTERCEPT + 1), penalty
-        )
+        cells, targets = _feature_cells(table["text"].combine_chunks()), table["target"].to_numpy()
+        good = (targets >= 0.5).astype(int)
+        balance = len(table) / 2 / np.bincount(good)[good]
+        weights = _fit_logistic(*cells, targets, np.zeros(_INTERCEPT + 1), penalty, balance)
         sums = np.append(weights, 1) * len(table)
         return pa.table({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
 
@@ -239,8 +240,9 @@ def _fit_logistic(
     targets: np.ndarray,
     prior: np.ndarray,
     penalty: float,
+    costs: np.ndarray | float = 1.0,
 ) -> np.ndarray:
-    """Minimise the log loss plus an L2 pull towards ``prior``, by truncated Newton steps."""
+    """Minimise the weighted log loss plus an L2 pull to ``prior``, by truncated Newton steps."""
 
     def margins_of(weights: np.ndarray) -> np.ndarray:
         return sum_by(rows, values * weights[slots], len(targets))
@@ -250,13 +252,13 @@ def _fit_logistic(
 
     def loss(weights: np.ndarray, margins: np.ndarray) -> float:
         pull = penalty / 2 * np.square(weights - prior).sum()
-        return (np.logaddexp(0, margins) - targets * margins).sum() + pull
+        return (costs * (np.logaddexp(0, margins) - targets * margins)).sum() + pull
 
     weights, margins = prior, margins_of(prior)
     while True:
         chances = _sigmoid(margins)
-        gradient = weigh(chances - targets) + penalty * (weights - prior)
-        curvature = chances * (1 - chances)
+        gradient = weigh(costs * (chances - targets)) + penalty * (weights - prior)
+        curvature = costs * chances * (1 - chances)
         step = _solve(lambda v: weigh(curvature * margins_of(v)) + penalty * v, -gradient)
         before, change = loss(weights, margins), margins_of(step)
         if -gradient @ step <= 1e-4 * before:
