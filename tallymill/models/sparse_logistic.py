@@ -3,62 +3,148 @@
 It minimises ``(|w|^2 + b^2) / 2 + c * sum(ln(1 + exp(-y * (w . x + b))))``. The intercept is the
 coefficient of the empty term, which every document holds with weight 1. MLlib is not used because
 it rescales every column by its deviation, after which rare terms need hundreds of passes.
+
+The solver is vector-free BFGS (Chen et al., 2014). Every step is a combination of the gradients so
+far, so these stay in a table with one row per term, and only their dot products are collected.
 """
 
-import math
-from collections import deque
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
-from tallymill.operators.ranking import with_row_number
-from tallymill.session import cached, materialize
+from tallymill.operators.joins import lookup_join, salted_join
+from tallymill.session import broadcast_limit, cached, materialize
 
 INTERCEPT = ""
-# Up to this many coefficients are broadcast as one vector. More than that stay in a table.
-MAX_BROADCAST_TERMS = 2_000_000
-MAX_ITERATIONS = 1000
 # The penalty makes the gradient's length a bound on the distance to the minimum. For documents of
 # unit length, this much leaves every probability within 0.004 of its exact value.
 GRADIENT_TOLERANCE = 1e-2
-_REMEMBERED_STEPS = 10
-_SUMS = ("loss", "pull", "curvature")
+# After this many passes the search forgets its gradients and starts afresh from where it is.
+PASSES_PER_START = 40
+MAX_STARTS = 25
+_BYTES_PER_COEFFICIENT = 32
 
 
 def fit_coefficients(
-    documents: DataFrame,
-    weights: DataFrame,
-    key: str,
-    label: str,
-    c: float = 1.0,
-    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    documents: DataFrame, weights: DataFrame, key: str, label: str, c: float = 1.0
 ) -> DataFrame:
     """``term, coefficient`` from documents and their ``term, weight`` rows.
 
-    Both tables have ``key`` and the boolean ``label``. Documents without any term count too.
+    Both tables have ``key`` and the boolean ``label``. Documents without any term count too. A pass
+    stores one row per term, and shuffles no cell while the coefficients fit the broadcast limit.
     """
     # Times y, every row asks for a positive score, and the label is no longer needed.
     weight = F.when(F.col(label), F.col("weight")).otherwise(-F.col("weight")).alias("weight")
-    cells = _with_intercept(documents, weights, key, label).select(key, "term", weight)
-    terms = with_row_number(cells.select("term").distinct(), ["term"], "index", start=0)
-    width = terms.count()
-    if width <= max_broadcast_terms:
-        return _fit_with_broadcast(cells, terms, width, key, c)
-    with cached(cells.repartition(key)) as by_document:
-        return _fit_with_joins(by_document, key, c)
+    signed = _with_intercept(documents, weights, key, label).select(key, "term", weight)
+    with cached(signed.repartition(key).sortWithinPartitions(key)) as cells:
+        # Each term moves in steps scaled by its inverse curvature at the start.
+        scale = 1 / (1 + c * F.sum(F.col("weight") ** 2) / 4)
+        terms = materialize(
+            cells.groupBy("term").agg(scale.alias("scale"), F.lit(0.0).alias("coefficient"))
+        )
+        size = terms.agg(F.sum(F.octet_length("term") + _BYTES_PER_COEFFICIENT)).first()[0] or 0
+        objective = _Objective(cells, key, c, size <= broadcast_limit(cells.sparkSession))
+        for _ in range(MAX_STARTS):
+            terms, converged = _descend(objective, terms)
+            if converged:
+                return terms.select("term", "coefficient")
+    raise ArithmeticError(f"No convergence within {MAX_STARTS * PASSES_PER_START} passes")
 
 
 def predict_probabilities(
     documents: DataFrame, weights: DataFrame, coefficients: DataFrame, key: str
 ) -> DataFrame:
-    """Add to every document its ``probability`` of being positive."""
-    scores = _products(_with_intercept(documents, weights, key), coefficients, "coefficient", key)
-    probability = _sigmoid(F.zeroifnull("product")).alias("probability")
-    return documents.join(scores, key, "left").select(*documents.columns, probability)
+    """Add to every document its ``known_terms`` and its ``probability`` of being positive."""
+    cells = lookup_join(_with_intercept(documents, weights, key), coefficients, "term", [key])
+    score = F.sum(F.col("weight") * F.col("coefficient")).alias("score")
+    scores = cells.groupBy(key).agg(score, F.count_if(F.col("term") != INTERCEPT).alias("known"))
+    return documents.join(scores, key, "left").select(
+        *documents.columns,
+        F.zeroifnull("known").alias("known_terms"),
+        _sigmoid(F.zeroifnull("score")).alias("probability"),
+    )
+
+
+@dataclass(frozen=True)
+class _Objective:
+    cells: DataFrame
+    key: str
+    c: float
+    broadcast: bool
+
+    def measure(self, terms: DataFrame) -> tuple[DataFrame, float, float, np.ndarray]:
+        """One pass at the terms' ``coefficient``, which appends to their ``gradients``.
+
+        Also returns the objective, and the new gradient's length and scaled dot products.
+        """
+        trial, margin, weight = terms.select(
+            "term", "coefficient"
+        ), F.col("margin"), F.col("weight")
+        if self.broadcast:
+            joined = self.cells.join(F.broadcast(trial), "term")
+        else:
+            joined = salted_join(self.cells, trial, "term", [self.key])
+        loss = F.log1p(F.exp(-F.abs(margin))) - F.least(margin, F.lit(0))
+        sums = (
+            joined.withColumn(
+                "margin", F.sum(weight * F.col("coefficient")).over(Window.partitionBy(self.key))
+            )
+            .groupBy("term")
+            .agg(
+                F.sum(_sigmoid(-margin) * weight).alias("pull"),
+                F.sum(F.when(F.col("term") == INTERCEPT, loss).otherwise(0)).alias("loss"),
+            )
+        )
+        gradient = F.col("coefficient") - self.c * F.col("pull")
+        measured = terms.drop("pull", "loss").join(sums, "term")
+        measured = materialize(
+            measured.withColumn("gradients", F.array_append("gradients", gradient))
+        )
+        dots = (f"sum(scale * gradient * get(gradients, {n}))" for n in range(PASSES_PER_START))
+        totals = measured.withColumn("gradient", gradient).selectExpr(
+            f"sum({self.c} * loss + coefficient * coefficient / 2)",
+            "sqrt(sum(gradient * gradient))",
+            *dots,
+        )
+        value, length, *products = (total or 0.0 for total in totals.first())
+        return measured, value, length, np.array(products)
+
+
+def _descend(objective: _Objective, terms: DataFrame) -> tuple[DataFrame, bool]:
+    """One start of BFGS. Here a vector is the list of its factors on the stored gradients."""
+
+    def moved_to(position: np.ndarray) -> DataFrame:
+        parts = F.zip_with("gradients", F.lit(position), lambda a, b: F.zeroifnull(a * b))
+        offset = F.col("scale") * F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+        return terms.withColumn("coefficient", F.col("origin") + offset)
+
+    terms = terms.withColumns(
+        {"origin": F.col("coefficient"), "gradients": F.array().cast("array<double>")}
+    )
+    unit = np.eye(PASSES_PER_START)
+    dots, inverse_hessian, lowest = 0 * unit, unit, np.inf
+    position = step = gradient = np.zeros(PASSES_PER_START)
+    for number, latest in enumerate(unit):
+        terms, value, length, products = objective.measure(moved_to(position + step))
+        if length <= GRADIENT_TOLERANCE:
+            return terms, True
+        dots[number] = dots[:, number] = products
+        change = latest - gradient
+        if (curvature := step @ dots @ change) > 0:
+            turn = unit - np.outer(step, dots @ change) / curvature
+            back = unit - np.outer(change, dots @ step) / curvature
+            inverse_hessian = turn @ inverse_hessian @ back + np.outer(
+                step, dots @ step
+            ) / curvature
+        overshot = value > lowest and step @ dots @ latest > 0
+        if overshot:
+            step = step * -(step @ dots @ gradient) / curvature
+        else:
+            position, gradient, lowest = position + step, latest, value
+            step = -inverse_hessian @ gradient
+    return moved_to(position), False
 
 
 def _sigmoid(score: Column) -> Column:
@@ -68,126 +154,3 @@ def _sigmoid(score: Column) -> Column:
 def _with_intercept(documents: DataFrame, weights: DataFrame, *keep: str) -> DataFrame:
     constant = documents.select(*keep, F.lit(INTERCEPT).alias("term"), F.lit(1.0).alias("weight"))
     return weights.select(constant.columns).unionByName(constant)
-
-
-def _products(cells: DataFrame, per_term: DataFrame, column: str, key: str) -> DataFrame:
-    """Each document's dot ``product`` with a column of ``per_term``."""
-    joined = lookup_join(cells, per_term.select("term", column), "term", [key])
-    return joined.groupBy(key).agg(F.sum(F.col("weight") * F.col(column)).alias("product"))
-
-
-def _fit_with_broadcast(
-    cells: DataFrame, terms: DataFrame, width: int, key: str, c: float
-) -> DataFrame:
-    """L-BFGS with one pass over the documents per trial, and no shuffle of their terms."""
-    documents = materialize(
-        lookup_join(cells, terms, "term", [key])
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("index", "weight")).alias("entries"))
-        .select("entries.index", "entries.weight")
-    )
-    fitted, history = np.zeros(width), deque(maxlen=_REMEMBERED_STEPS)
-    objective, gradient, curvature = _derivatives(documents, fitted, c)
-    step = -gradient / curvature
-    for _ in range(MAX_ITERATIONS):
-        if np.linalg.norm(gradient) <= GRADIENT_TOLERANCE:
-            table = pa.table({"index": np.arange(width), "coefficient": fitted})
-            return terms.join(cells.sparkSession.createDataFrame(table), "index").drop("index")
-        new_objective, new_gradient, curvature = _derivatives(documents, fitted + step, c)
-        if new_objective > objective and new_gradient @ step > 0:
-            step *= gradient @ step / ((gradient - new_gradient) @ step)
-            continue
-        history.append((step, new_gradient - gradient))
-        fitted, objective, gradient = fitted + step, new_objective, new_gradient
-        step = _quasi_newton_step(gradient, curvature, history)
-    raise ArithmeticError(f"No convergence within {MAX_ITERATIONS} iterations")
-
-
-def _derivatives(
-    documents: DataFrame, coefficients: np.ndarray, c: float
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The objective, its gradient and the diagonal of its Hessian."""
-    width, shared = len(coefficients), documents.sparkSession.sparkContext.broadcast(coefficients)
-
-    def sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loss, pull, curvature = np.zeros((3, width))
-        for batch in filter(len, batches):
-            index, weight = (batch[name].flatten().to_numpy() for name in ("index", "weight"))
-            document = batch["index"].value_parent_indices().to_numpy()
-            margins = np.bincount(document, weight * shared.value[index])
-            wrong = np.exp(-np.logaddexp(0, margins))[document]
-            loss[index[0]] += np.logaddexp(0, -margins).sum()
-            np.add.at(pull, index, wrong * weight)
-            np.add.at(curvature, index, wrong * (1 - wrong) * weight * weight)
-        seen = np.flatnonzero(loss + np.abs(pull) + curvature)
-        yield pa.record_batch([seen, loss[seen], pull[seen], curvature[seen]], ["index", *_SUMS])
-
-    totals = (
-        documents.mapInArrow(sum_by_term, "index long, loss double, pull double, curvature double")
-        .groupBy("index")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
-        .toArrow()
-    )
-    shared.destroy()
-    sums = np.zeros((len(_SUMS), width))
-    sums[:, totals["index"].to_numpy()] = [totals[name].to_numpy() for name in _SUMS]
-    loss, pull, curvature = c * sums
-    return loss.sum() + coefficients @ coefficients / 2, coefficients - pull, 1 + curvature
-
-
-def _quasi_newton_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
-    """The two-loop recursion of L-BFGS, starting from the Hessian's diagonal."""
-    step, factors = -gradient, []
-    for moved, changed in reversed(history):
-        factors.append(moved @ step / (moved @ changed))
-        step -= factors[-1] * changed
-    moved, changed = history[-1]
-    step *= moved @ changed / (changed @ (changed / curvature)) / curvature
-    for (moved, changed), factor in zip(history, reversed(factors)):
-        step += (factor - changed @ step / (moved @ changed)) * moved
-    return step
-
-
-def _fit_with_joins(cells: DataFrame, key: str, c: float) -> DataFrame:
-    """Conjugate gradients, with one table per term and one per document instead of vectors."""
-    coefficient, direction, gradient = map(F.col, ("coefficient", "direction", "gradient"))
-    wrong, weight = _sigmoid(-F.col("margin")), F.col("weight")
-    scaled = gradient / F.col("curvature")
-    margins = cells.where(F.col("term") == INTERCEPT).select(key, F.lit(0.0).alias("margin"))
-    zeros = dict.fromkeys(("coefficient", "direction", "last_gradient"), F.lit(0.0))
-    state, last_size = cells.select("term").distinct().withColumns(zeros), math.inf
-    for _ in range(MAX_ITERATIONS):
-        derivatives = (
-            cells.join(margins, key)
-            .groupBy("term")
-            .agg(
-                (c * F.sum(wrong * weight)).alias("pull"),
-                (1 + c * F.sum(wrong * (1 - wrong) * weight * weight)).alias("curvature"),
-            )
-        )
-        state = materialize(
-            state.join(derivatives, "term").withColumn("gradient", coefficient - F.col("pull"))
-        )
-        length, size, overlap = state.agg(
-            F.sqrt(F.zeroifnull(F.sum(gradient * gradient))),
-            F.sum(scaled * gradient),
-            F.sum(scaled * F.col("last_gradient")),
-        ).first()
-        if length <= GRADIENT_TOLERANCE:
-            return state.select("term", "coefficient")
-        momentum, last_size = max(0.0, (size - overlap) / last_size), size
-        state = state.withColumn("direction", momentum * direction - scaled)
-        line = materialize(margins.join(_products(cells, state, "direction", key), key))
-        step = _step_length(state, line, c)
-        margins = line.select(key, (F.col("margin") + step * F.col("product")).alias("margin"))
-        moved = (coefficient + step * direction).alias("coefficient")
-        state = state.select("term", moved, "direction", gradient.alias("last_gradient"))
-    raise ArithmeticError(f"No convergence within {MAX_ITERATIONS} iterations")
-
-
-def _step_length(state: DataFrame, line: DataFrame, c: float) -> float:
-    """The step that minimises a quadratic upper bound along the line, and so never overshoots."""
-    direction, margin = F.col("direction"), F.col("margin")
-    slope, squared = state.agg(F.sum(F.col("gradient") * direction), F.sum(direction**2)).first()
-    bound = F.coalesce(F.try_divide(F.tanh(margin / 2), 2 * margin), F.lit(0.25))
-    return -slope / (squared + c * line.agg(F.sum(bound * F.col("product") ** 2)).first()[0])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import with_row_number
 from tallymill.operators.selection import comparable, sparse_anova_scores
-from tallymill.session import shuffle_partitions
+from tallymill.session import materialize, shuffle_partitions
 
 # A term is a run of two or more letters, digits or underscores, in any script.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -20,16 +20,40 @@ def terms_of(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
 
+def count_terms(documents: DataFrame, text: str) -> DataFrame:
+    """Replace each text by its distinct ``terms``, as ``(term, term_count)``, and store the result.
+
+    This is the only pass over the texts, and it needs no shuffle. Other columns are kept.
+    """
+    ordered, starts = F.col("_ordered"), F.col("_starts")
+    first_of_run = F.transform(
+        ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i)
+    )
+
+    def counted(start: Column, run: Column) -> Column:
+        end = F.coalesce(F.get(starts, run + 1), F.size(ordered))
+        return F.struct(
+            ordered[start].alias("term"), (end - start).cast("long").alias("term_count")
+        )
+
+    return materialize(
+        documents.withColumn("_ordered", F.sort_array(terms_of(text)))
+        .withColumn("_starts", F.array_compact(first_of_run))
+        .withColumn("terms", F.transform(starts, counted))
+        .drop(text, "_ordered", "_starts")
+    )
+
+
 def learn_vocabulary(
-    documents: DataFrame, text: str, stop_words: DataFrame, max_share: float = 0.5
+    counted: DataFrame, stop_words: DataFrame, max_share: float = 0.5
 ) -> DataFrame:
-    """``term, df, idf`` for the terms found in at most ``max_share`` of the documents.
+    """``term, df, idf`` for the terms found in at most ``max_share`` of the counted documents.
 
     ``stop_words`` has one column, of further terms to leave out.
     """
-    size = documents.count()
+    size = counted.count()
     return (
-        documents.select(F.explode(F.array_distinct(terms_of(text))).alias("term"))
+        counted.select(F.explode("terms.term").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("df"))
         .where(F.col("df") <= size * max_share)
@@ -39,20 +63,15 @@ def learn_vocabulary(
 
 
 def weigh_terms(
-    documents: DataFrame, key: str, text: str, vocabulary: DataFrame, keep: Sequence[str] = ()
+    counted: DataFrame, key: str, vocabulary: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``key, keep..., term, term_count, df, weight`` for known terms, each text at unit length.
 
-    Only whole texts are shuffled. Counting and normalising then happen in place, as long as the
-    vocabulary is small enough to be broadcast.
+    Each document is shuffled once, as one row of counts. Normalising then happens in place, as
+    long as the vocabulary is small enough to be broadcast.
     """
-    counts = (
-        documents.select(key, *keep, text)
-        .repartition(shuffle_partitions(documents.sparkSession), key)
-        .select(key, *keep, F.explode(terms_of(text)).alias("term"))
-        .groupBy(key, *keep, "term")
-        .agg(F.count("*").alias("term_count"))
-    )
+    by_key = counted.repartition(shuffle_partitions(counted.sparkSession), key)
+    counts = by_key.select(key, *keep, F.inline("terms"))
     raw = (1 + F.log("term_count")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
     known = lookup_join(counts, vocabulary.select("term", "df", "idf"), "term", [key])

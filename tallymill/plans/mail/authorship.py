@@ -10,10 +10,10 @@ from tallymill.models.sparse_logistic import fit_coefficients, predict_probabili
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.metrics import classification_report
 from tallymill.operators.splits import DEFAULT_SEED, hold_out
-from tallymill.operators.text import learn_vocabulary, select_terms, weigh_terms
+from tallymill.operators.text import count_terms, learn_vocabulary, select_terms, weigh_terms
 from tallymill.session import materialize, scratch_folder, small_table, spread
 from tallymill.sources import releases
-from tallymill.sources.tables import read_table, write_table, write_tables
+from tallymill.sources.tables import read_table, table_path, write_table, write_tables
 
 KEY = "doc_id"
 AUTHORS = (0, 1)
@@ -37,10 +37,11 @@ def labelled_mails(texts: DataFrame, authors: DataFrame) -> DataFrame:
 
 def weigh_corpus(mails: DataFrame, stop_words: DataFrame) -> WeightedCorpus:
     """Learn term weights from the mails that are not ``is_test``, and apply them to all."""
-    labels = materialize(mails.drop("body"))
+    counted = count_terms(mails, "body")
+    labels = counted.drop("terms")
     sizes = dict(_training(labels).groupBy("author").count().collect())
-    vocabulary = materialize(learn_vocabulary(_training(mails), "body", stop_words))
-    weights = materialize(weigh_terms(mails, KEY, "body", vocabulary, ["author", "is_test"]))
+    vocabulary = materialize(learn_vocabulary(_training(counted), stop_words))
+    weights = materialize(weigh_terms(counted, KEY, vocabulary, ["author", "is_test"]))
     return WeightedCorpus(labels, sizes, vocabulary, weights)
 
 
@@ -87,10 +88,14 @@ def run_text_preprocessing(
 
 
 def run_author_training(
-    spark: SparkSession, mail_folder: str, model_folder: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    mail_folder: str,
+    model_folder: str,
+    seed: int = DEFAULT_SEED,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Publish vocabulary, model, predictions and test metrics together. Returns the predictions."""
-    corpus = _split_corpus(spark, mail_folder, seed)
+    corpus = _split_corpus(spark, mail_folder, seed, test_share)
     training = (_with_label(_training(table)) for table in (corpus.mails, corpus.weights))
     with releases.publishing(spark, model_folder) as release:
         learned = {
@@ -99,18 +104,23 @@ def run_author_training(
         }
         model = write_tables(spark, learned, release)
         predicted = _predict(corpus.mails, corpus.weights, model["coefficients"])
-        predictions = write_table(predicted, release, "predictions")
+        predictions = write_table(predicted.drop("known_terms"), release, "predictions")
         tested = predictions.where("is_test").withColumn("flagged", F.col("predicted") == 1)
         report = classification_report(_with_label(tested), "by_second", "flagged")
         write_table(report, release, "test_metrics")
     return predictions
 
 
-def run_author_scoring(spark: SparkSession, texts_table: str, model_folder: str) -> DataFrame:
-    """Predict the author of every text in a Parquet table, by the model that was last published."""
-    texts, release = spark.read.parquet(texts_table), releases.current(spark, model_folder)
-    weights = weigh_terms(texts, KEY, "body", read_table(spark, release, "vocabulary"))
-    return _predict(texts.select(KEY), weights, read_table(spark, release, "coefficients"))
+def run_author_scoring(
+    spark: SparkSession, texts_table: str, model_folder: str, output_folder: str
+) -> DataFrame:
+    """Publish the likely author of every text in a Parquet table, by the last published model."""
+    model = releases.current(spark, model_folder)
+    counted = count_terms(spark.read.parquet(texts_table).select(KEY, "body"), "body")
+    weights = weigh_terms(counted, KEY, read_table(spark, model, "vocabulary"))
+    scores = _predict(counted.select(KEY), weights, read_table(spark, model, "coefficients"))
+    with releases.publishing(spark, output_folder) as release:
+        return write_table(scores, release, "scores")
 
 
 def mail_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,16 +131,16 @@ def mail_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sublinear TF-IDF weight of every term in every mail."""
     texts, stop_words = (read_table(spark, data_dir, name) for name in ("mail_texts", "stop_words"))
-    vocabulary = learn_vocabulary(spread(texts, KEY), "body", stop_words)
-    return weigh_terms(texts, KEY, "body", vocabulary)
+    counted = count_terms(spread(texts.select(KEY, "body"), KEY), "body")
+    return weigh_terms(counted, KEY, learn_vocabulary(counted, stop_words))
 
 
 def mail_term_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of the vocabulary that best tells the two authors apart."""
-    mails = _labelled(spark, data_dir)
+    mails = count_terms(_labelled(spark, data_dir), "body")
     sizes = dict(mails.groupBy("author").count().collect())
-    vocabulary = learn_vocabulary(mails, "body", read_table(spark, data_dir, "stop_words"))
-    return select_terms(weigh_terms(mails, KEY, "body", vocabulary, ["author"]), "author", sizes)
+    vocabulary = learn_vocabulary(mails, read_table(spark, data_dir, "stop_words"))
+    return select_terms(weigh_terms(mails, KEY, vocabulary, ["author"]), "author", sizes)
 
 
 def mail_text_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +153,27 @@ def mail_author_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_author_training(spark, data_dir, scratch_folder(spark, "mail-model"))
 
 
+def mail_unlabelled_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely author of every mail without one, by a saved model of all the labelled mails."""
+    folder = scratch_folder(spark, "mail-attribution")
+    run_author_training(spark, data_dir, f"{folder}/model", test_share=0)
+    texts, authors = (read_table(spark, data_dir, name) for name in ("mail_texts", "mail_authors"))
+    unknown = texts.join(authors.where(F.col("author").isin(*AUTHORS)), KEY, "left_anti")
+    write_table(unknown, folder, "unknown")
+    return run_author_scoring(
+        spark, table_path(folder, "unknown"), f"{folder}/model", f"{folder}/scores"
+    )
+
+
 def _labelled(spark: SparkSession, mail_folder: str) -> DataFrame:
     texts = spread(read_table(spark, mail_folder, "mail_texts"), KEY)
     return labelled_mails(texts, read_table(spark, mail_folder, "mail_authors"))
 
 
-def _split_corpus(spark: SparkSession, mail_folder: str, seed: int) -> WeightedCorpus:
-    mails = hold_out(_labelled(spark, mail_folder), KEY, None, TEST_SHARE, seed, math.ceil)
+def _split_corpus(
+    spark: SparkSession, mail_folder: str, seed: int, test_share: float = TEST_SHARE
+) -> WeightedCorpus:
+    mails = hold_out(_labelled(spark, mail_folder), KEY, None, test_share, seed, math.ceil)
     return weigh_corpus(mails, read_table(spark, mail_folder, "stop_words"))
 
 

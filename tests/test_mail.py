@@ -3,14 +3,16 @@
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallymill.models.sparse_logistic import fit_coefficients
+from tallymill.models import sparse_logistic
 from tallymill.operators import text
 from tallymill.plans.mail.authorship import run_author_scoring, run_author_training
+from tallymill.session import small_table
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table
 from tests import brute_force as plain
@@ -23,9 +25,13 @@ def dense_weights(data_dir, mails):
     bodies = texts.query("author in (0, 1)").set_index("doc_id").sort_index()["body"].fillna("")
     assert mails.index.equals(bodies.index)
     assert mails["is_test"].sum() == math.ceil(len(mails) / 10)
+    return weights_of(data_dir, bodies, ~mails["is_test"])
+
+
+def weights_of(data_dir, bodies, trained):
     counts = pd.DataFrame([Counter(re.findall(r"\w\w+", body.lower())) for body in bodies])
-    counts = counts.set_index(mails.index)
-    df, n = counts[~mails["is_test"]].count(), (~mails["is_test"]).sum()
+    counts = counts.set_index(bodies.index)
+    df, n = counts[trained].count(), trained.sum()
     df = df[df.between(1, n / 2) & ~df.index.isin(load(data_dir, "stop_words")["word"])]
     raw = (1 + np.log(counts[df.index])) * (1 + np.log((1 + n) / (1 + df)))
     return raw.div(np.sqrt((raw**2).sum(axis=1)), axis=0).fillna(0)
@@ -52,23 +58,40 @@ def test_author_model_is_at_its_minimum_and_reloads(spark, data_dir, tmp_path):
     scores = plain.with_ones(x) @ plain.logistic(x[trained], mails["author"][trained], 1.0)
     np.testing.assert_allclose(mails["probability"], 1 / (1 + np.exp(-scores)), atol=0.004)
 
-    again = run_author_scoring(spark, f"{data_dir}/mail_texts.parquet", str(tmp_path)).toPandas()
-    again = again.set_index("doc_id").loc[mails.index]
+    paths = f"{data_dir}/mail_texts.parquet", str(tmp_path), f"{tmp_path}/scores"
+    again = run_author_scoring(spark, *paths).toPandas().set_index("doc_id").loc[mails.index]
     np.testing.assert_allclose(again["probability"], mails["probability"])
     metrics = read_table(spark, releases.current(spark, str(tmp_path)), "test_metrics").first()
     assert metrics.accuracy == (mails["predicted"] == mails["author"])[~trained].mean()
 
 
-def test_coefficients_that_stay_in_a_table_reach_the_same_minimum(table):
+@reads("mail_unlabelled_scoring")
+def test_unlabelled_mails_are_scored_by_a_model_of_all_the_others(result, data_dir):
+    mails = load(data_dir, "mail_texts").merge(load(data_dir, "mail_authors"), "left")
+    mails, found = mails.set_index("doc_id").sort_index(), result.frame("doc_id")
+    trained = mails["author"].isin([0, 1])
+    weights = weights_of(data_dir, mails["body"].fillna(""), trained)
+    left, singular, _ = np.linalg.svd(weights, full_matrices=False)
+    x = left * singular
+    scores = plain.with_ones(x[~trained]) @ plain.logistic(
+        x[trained], mails["author"][trained], 1.0
+    )
+    assert found["known_terms"].equals((weights[~trained] > 0).sum(axis=1))
+    np.testing.assert_allclose(found["probability"], 1 / (1 + np.exp(-scores)), atol=0.004)
+    assert (found["predicted"] == (found["probability"] > 0.5)).all()
+
+
+def test_the_minimum_is_the_same_without_broadcasts_and_with_restarts(scattered, monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "PASSES_PER_START", 3)
+    table = partial(small_table, scattered)
     x = np.array([[1, 0, 0], [0.6, 0.8, 0], [0, 1, 0], [0, 0.6, 0.8], [0, 0, 0], [0, 0, 1]])
     y = [True, True, False, False, False, False]
     cells = [(row, y[row], "abc"[term], x[row, term]) for row, term in zip(*np.nonzero(x))]
-    fitted = fit_coefficients(
-        table("id long, y boolean", enumerate(y)),
-        table("id long, y boolean, term string, weight double", cells),
+    fitted = sparse_logistic.fit_coefficients(
+        table(enumerate(y), "id long, y boolean"),
+        table(cells, "id long, y boolean, term string, weight double"),
         "id",
         "y",
-        max_broadcast_terms=0,
     )
     expected = dict(zip(["a", "b", "c", ""], plain.logistic(x, y, 1.0)))
     assert dict(fitted.collect()) == pytest.approx(expected, abs=0.01)
@@ -76,9 +99,9 @@ def test_coefficients_that_stay_in_a_table_reach_the_same_minimum(table):
 
 def test_weights_of_a_worked_example(table):
     bodies = ["alpha Alpha beta common", "beta gamma common", "gamma common the", "delta"]
-    documents = table("id int, body string", enumerate(bodies))
-    vocabulary = text.learn_vocabulary(documents, "body", table("word string", [("the",)]))
-    weights = text.weigh_terms(documents, "id", "body", vocabulary).collect()
+    documents = text.count_terms(table("id int, body string", enumerate(bodies)), "body")
+    vocabulary = text.learn_vocabulary(documents, table("word string", [("the",)]))
+    weights = text.weigh_terms(documents, "id", vocabulary).collect()
     assert {row.term for row in weights} == {"alpha", "beta", "gamma", "delta"}
     first = {row.term: row.weight for row in weights if row.id == 0}
     assert first == pytest.approx({"alpha": 0.906537, "beta": 0.422127}, abs=1e-6)
