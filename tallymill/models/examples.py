@@ -3,35 +3,34 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 from operator import add
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.features import require_columns
 from tallymill.operators.splits import Split
-from tallymill.session import materialize, ship_package
+from tallymill.session import materialize, ship_package, shuffle_partitions
 
 Task = TypeVar("Task")
 
-# A slice is what one task holds in memory. A block is the part of it that fits a CPU cache.
-MIN_SLICE_ROWS = 25_000
+# A part is the rows of one Spark task, a slice is what it holds in memory at a time, and a block
+# is what fits a CPU cache.
+MIN_PART_ROWS = 25_000
 MAX_SLICE_CELLS = 5_000_000
 BLOCK_ROWS = 4096
-SAMPLE_ROWS = 512
+# A task keeps sums of up to this size while it goes through its slices.
+MAX_HELD_BYTES = 256 << 20
 # The most partial sums of one model that a single task adds up.
 FAN_IN = 32
 MAX_LANES = 64
-# A pilot holds this share of a table's rows, up to a limit. One that is too small saves nothing.
-PILOT_SHARE = 0.05
-MIN_PILOT_ROWS = 25_000
-MAX_PILOT_ROWS = 2_000_000
 
-_PARTIAL_SCHEMA = "task long, slice long, payload binary"
+_PARTIAL_SCHEMA = "task long, part long, payload binary"
 
 
 class Block(NamedTuple):
@@ -44,10 +43,6 @@ class Block(NamedTuple):
     y: np.ndarray
     x: np.ndarray
 
-    def part(self, start: int, stop: int) -> "Block":
-        """A range of the rows."""
-        return Block(self.key[start:stop], self.y[start:stop], self.x[start:stop].copy(order="F"))
-
     def where(self, mask: np.ndarray) -> "Block":
         """The rows at which ``mask`` is true."""
         rows = np.flatnonzero(mask)
@@ -59,12 +54,11 @@ class Block(NamedTuple):
 
 
 class Examples:
-    """A table with a unique key, a boolean label and finite features, checkpointed in slices.
+    """A table with a unique key, a boolean label and finite features, ready for many passes.
 
-    Rows go to slices of bounded size by the hash of their key, so neither a dominant class nor
-    the layout of the input unbalances the tasks. When there are more cores than slices, and
-    ``models`` says that there is work for them, each slice is copied into several lanes that
-    divide the models among themselves.
+    The rows are checkpointed where they are, unless ``stored`` is off, and are not shuffled. Only
+    if they are too few to occupy the cores, and ``models`` says that there is work for these, are
+    they copied into several lanes that divide the models among themselves.
     """
 
     def __init__(
@@ -75,46 +69,34 @@ class Examples:
         features: Sequence[str],
         models: int = 1,
         max_slice_cells: int = MAX_SLICE_CELLS,
+        stored: bool = True,
     ):
         require_columns(df, [key, label, *features])
         self.spark = df.sparkSession
         self.features = tuple(features)
-        self._source = df, key, label, models
         ship_package(self.spark)
-        self.size, self.positives = df.agg(F.count("*"), F.count_if(label)).first()
-
-        fewest = math.ceil(self.size * len(features) / max_slice_cells)
-        cores = self.spark.sparkContext.defaultParallelism
-        self._slices, self._lanes = slices_and_lanes(self.size, fewest, models, cores)
-        upper_bits = F.shiftright("key", 33) + (1 << 30)
-        self._packed = materialize(
-            df.select(
-                F.xxhash64(key).alias("key"),
-                F.col(label).alias("y"),
-                F.array(*features).cast("array<double>").alias("x"),
-            )
-            .withColumn("slice", F.shiftright(upper_bits * self._slices, 31).cast("int"))
-            .repartitionById(self._slices, "slice")
-            .groupBy("slice")
-            .applyInArrow(_pack, "slice int, head binary, payload binary")
-            .transform(self._into_lanes)
+        x = F.array(*features).cast("array<double>")
+        rows = df.select(F.col(key).alias("key"), F.col(label).alias("y"), x.alias("x"))
+        self.rows = materialize(rows) if stored else rows
+        self.size, self.positives = self.rows.agg(F.count("*"), F.count_if("y")).first()
+
+        self._slice_rows = max(1, max_slice_cells // max(1, len(features)))
+        cores, slices = self.spark.sparkContext.defaultParallelism, math.ceil(
+            self.size / self._slice_rows
         )
-
-    @cached_property
-    def sample(self) -> Block:
-        """A small uniform sample, from which models take their starting points."""
-        first = self._packed.select("head").first()
-        return pickle.loads(first["head"]) if first else self._no_rows()
-
-    @cached_property
-    def pilot(self) -> "Examples | None":
-        """A uniform part of a large table, on which models can get close to their solution."""
-        rows = min(self.size * PILOT_SHARE, MAX_PILOT_ROWS)
-        if rows < MIN_PILOT_ROWS:
-            return None
-        df, key, label, models = self._source
-        part = df.where(F.xxhash64(key) < int((2 * rows / self.size - 1) * (1 << 63)))
-        return Examples(part, key, label, self.features, models)
+        fewest_parts = min(slices, max(cores, shuffle_partitions(self.spark)))
+        self._parts, self._lanes = parts_and_lanes(self.size, fewest_parts, models, cores)
+        hashed = self.rows.withColumn("key", F.xxhash64("key"))
+        if models > 1 and self._parts * self._lanes > self.rows.rdd.getNumPartitions(
+            
+        ) or self._lanes > 1:
+            lanes = hashed.withColumn(
+                "lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
+            )
+            number = F.pmod("key", F.lit(self._parts)).cast("int") * self._lanes + F.col("lane")
+            self._laid_out = materialize(lanes.repartitionById(self._parts * self._lanes, number))
+        else:
+            self._laid_out = hashed.withColumn("lane", F.lit(0)).coalesce(self._parts)
 
     def aggregate(
         self,
@@ -125,61 +107,64 @@ class Examples:
         """For every task, ``finish`` of the sum of ``measure`` over all rows, in one Spark job.
 
         The tasks are broadcast and the results collected, so neither may grow with the rows. A
-        measurement must support ``+``.
+        measurement must support ``+``. Each part sends on one sum per task, however long it is.
         """
         if not self.size:
             return [finish(task, measure(task, self._no_rows())) for task in tasks]
         # Pickled one by one, so that each worker unpacks only the tasks that fall to it.
         shared = self.spark.sparkContext.broadcast([pickle.dumps(task) for task in tasks])
-        width = self._slices
-        measuring = _measuring(shared, self._lanes, measure, finish if width == 1 else None)
-        partials = self._packed.mapInArrow(measuring, _PARTIAL_SCHEMA)
-        while width > 1:
+        width, finished = self._parts, self._parts == 1 and self.size <= self._slice_rows
+        measuring = _measuring(
+            shared, self._lanes, self._slice_rows, measure, finish if finished else None
+        )
+        partials = self._laid_out.mapInArrow(measuring, _PARTIAL_SCHEMA)
+        while not finished:
             width = math.ceil(width / FAN_IN)
-            partials = (
-                partials.withColumn("slice", F.col("slice") % width)
-                .groupBy("task", "slice")
-                .applyInArrow(_adding(shared, finish if width == 1 else None), _PARTIAL_SCHEMA)
+            finished = width == 1
+            groups = partials.withColumn("group", F.col("part") % width).groupBy("task", "group")
+            partials = groups.applyInArrow(
+                _adding(shared, finish if finished else None), _PARTIAL_SCHEMA
             )
         results = {row.task: pickle.loads(row.payload) for row in partials.collect()}
         shared.destroy()
         return [results[index] for index in range(len(tasks))]
 
-    def _into_lanes(self, slices: DataFrame) -> DataFrame:
-        lanes = self._lanes
-        copies = slices.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        if lanes == 1:
-            return copies
-        return copies.repartitionById(self._slices * lanes, F.col("slice") * lanes + F.col("lane"))
-
     def _no_rows(self) -> Block:
         return Block(np.empty(0, np.int64), np.empty(0, bool), np.empty((0, len(self.features))))
 
 
-def slices_and_lanes(rows: int, fewest_slices: int, models: int, cores: int) -> tuple[int, int]:
-    """A division of the work that fills the cores without making slices needlessly small."""
+def parts_and_lanes(rows: int, fewest_parts: int, models: int, cores: int) -> tuple[int, int]:
+    """A division of the work that fills the cores without making parts needlessly small."""
     most_lanes = min(models, MAX_LANES)
-    worthwhile = max(rows // MIN_SLICE_ROWS, 1)
+    worthwhile = max(rows // MIN_PART_ROWS, 1)
     lanes_needed = min(math.ceil(cores / worthwhile), most_lanes)
-    slices = max(min(worthwhile, cores // lanes_needed), fewest_slices)
-    return slices, max(min(cores // slices, most_lanes), 1)
+    parts = max(min(worthwhile, cores // lanes_needed), fewest_parts)
+    return parts, max(min(cores // parts, most_lanes), 1)
+
 
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= size:
+            rows = pa.Table.from_batches(waiting)
+            yield rows[:size]
+            waiting = rows[size:].to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
 
-def _pack(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("key")
-    x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    if rows["y"].null_count or not np.isfinite(x).all():
-        raise ValueError("Every example needs a label and finite features")
-    block = Block(rows["key"].to_numpy(), rows["y"].to_numpy(), x.reshape(len(rows), -1))
-    head = block.part(0, SAMPLE_ROWS)
-    return pa.table(
-        {"slice": rows["slice"][:1], "head": [pickle.dumps(head)], "payload": [pickle.dumps(block)]}
-    )
 
+def _blocks(rows: pa.Table) -> Iterator[Block]:
+    for batch in rows.sort_by("key").to_batches(BLOCK_ROWS):
+        x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        if batch["y"].null_count or not np.isfinite(x).all():
+            raise ValueError("Every example needs a label and finite features")
+        y = batch["y"].to_numpy(zero_copy_only=False)
+        yield Block(batch["key"].to_numpy(), y, np.asfortranarray(x))
 
-def _partial(task: int, slice_number: int, value: Any) -> pa.RecordBatch:
-    payload = pickle.dumps(value)
-    return pa.record_batch({"task": [task], "slice": [slice_number], "payload": [payload]})
+
+def _partial(task: int, part: int, value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"task": [task], "part": [part], "payload": [pickle.dumps(value)]})
 
 
 def _tasks_of_lane(tasks: int, lane: int, lanes: int) -> list[int]:
@@ -187,26 +172,35 @@ def _tasks_of_lane(tasks: int, lane: int, lanes: int) -> list[int]:
     return np.random.default_rng(0).permutation(tasks)[lane::lanes].tolist()
 
 
-def _measuring(shared, lanes: int, measure: Callable, finish: Callable | None) -> Callable:
+def _measuring(
+    shared, lanes: int, slice_rows: int, measure: Callable, finish: Callable | None
+) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (row for batch in batches for row in batch.to_pylist()):
-            rows = pickle.loads(packed["payload"])
-            starts = range(0, len(rows.y), BLOCK_ROWS)
-            blocks = [rows.part(start, start + BLOCK_ROWS) for start in starts]
-            for index in _tasks_of_lane(len(shared.value), packed["lane"], lanes):
+        part, held, room = TaskContext.get().partitionId(), {}, MAX_HELD_BYTES
+        for rows in _slices(batches, slice_rows):
+            blocks = list(_blocks(rows))
+            for index in _tasks_of_lane(len(shared.value), rows["lane"][0].as_py(), lanes):
                 task = pickle.loads(shared.value[index])
                 total = reduce(add, (measure(task, block) for block in blocks))
-                yield _partial(index, packed["slice"], finish(task, total) if finish else total)
+                size = getattr(total, "nbytes", 0)
+                if index in held:
+                    held[index] = held[index] + total
+                elif finish or size > room:
+                    yield _partial(index, part, finish(task, total) if finish else total)
+                else:
+                    held[index], room = total, room - size
+        yield from (_partial(index, part, total) for index, total in held.items())
 
     return run
 
 
 def _adding(shared, finish: Callable | None) -> Callable:
-    def run(partials: pa.Table) -> pa.Table:
-        index, slice_number = partials["task"][0].as_py(), partials["slice"][0].as_py()
-        total = reduce(add, (pickle.loads(payload.as_py()) for payload in partials["payload"]))
-        if finish:
-            total = finish(pickle.loads(shared.value[index]), total)
-        return pa.table(_partial(index, slice_number, total))
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, group = (value.as_py() for value in key)
+        payloads = (payload for batch in batches for payload in batch.sort_by("part")["payload"])
+        total = reduce(add, (pickle.loads(payload.as_py()) for payload in payloads))
+        yield _partial(
+            index, group, finish(pickle.loads(shared.value[index]), total) if finish else total
+        )
 
     return run

@@ -1,159 +1,107 @@
-"""Forests of limited depth, grown a level per pass from class counts by node, feature and bin."""
+"""Random forests and the feature importances of fully grown trees, fitted by MLlib.
 
+The trees regress on the label as 0 or 1. Its variance is half the Gini impurity, so they split
+exactly as Gini trees do, and each leaf predicts its share of positives.
+"""
+
+import logging
 import math
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.models.examples import Examples
+from tallymill.models.preparation import FeatureMap
+from tallymill.models.rules import ForestRule
+from tallymill.operators.splits import DEFAULT_SEED
+from tallymill.session import MAX_CONCURRENT_JOBS, materialize, run_together, small_table
 
-from tallymill.functions.hashing import DRAW_RANGE, draws
-from tallymill.models.examples import Block, Examples
-from tallymill.models.learning import Recipe, Training, TrainingSummary
-from tallymill.models.preparation import Preparation
-from tallymill.operators.splits import DEFAULT_SEED, random_splits
-from tallymill.session import small_table
+# The deepest tree that MLlib can number the nodes of.
+FULL_DEPTH = 30
+_PARTITION_ROWS = 200_000
+_LEAVES_PER_BATCH = 200_000
+# MLlib looks for thresholds in a sample of maxBins squared rows, which must fit 32 bits.
+_MOST_BINS = 46_340
 
-# A row's number of copies in a bootstrap sample is Poisson with mean 1. This table turns 15
-# random bits into such a number, and one draw holds the bits for four trees.
-_BITS, _TREES_PER_DRAW = 15, 4
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
-_COPIES = _POISSON_CDF.searchsorted((np.arange(1 << _BITS) + 0.5) / (1 << _BITS)).astype(np.uint8)
-# A large forest is grown in groups of trees, each of which is summed by its own task.
-_TREES_PER_GROUP = 20
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Forest:
     """Trees that split by Gini impurity on a random subset of the features.
 
-    The subset is ``feature_share`` of them, by default their square root. With
-    ``random_thresholds`` each feature offers one random threshold instead of its best, as in
-    extremely randomised trees. A split needs ``min_split`` rows, and ``min_leaf`` on either side.
+    The subset is ``feature_share`` of them, by default their square root. A feature's thresholds
+    are its ``bins``-quantiles over all the rows, and a split leaves ``min_leaf`` on either side.
     """
 
     trees: int = 10
-    depth: int = 5
+    depth: int = FULL_DEPTH
     bins: int = 32
     bootstrap: bool = True
     feature_share: float | None = None
-    random_thresholds: bool = False
-    min_split: int = 2
     min_leaf: int = 1
 
     def __post_init__(self):
-        if not 2 <= self.bins <= 128:
-            raise ValueError("A feature needs between 2 and 128 bins")
-
-    @property
-    def family(self) -> "Forest":
-        """Each setting trains alone."""
-        return self
+        if self.bins < 2:
+            raise ValueError("A feature needs at least 2 bins")
 
     def features_per_split(self, features: int) -> int:
         """How many of so many features a split may choose from."""
         if self.feature_share is None:
             return math.isqrt(features)
-        return max(1, int(self.feature_share * features))
-
-    def learner(self, members: Sequence["Forest"], training: TrainingSummary) -> "Grower":
-        """The starting state, with quantiles of the sample's distinct values as thresholds."""
-        edges = np.zeros((training.sample.x.shape[1], self.bins - 1))
-        for feature, values in enumerate(map(np.unique, training.sample.x.T)):
-            if len(values):
-                edges[feature] = values[np.arange(self.bins - 1) * len(values) // (self.bins - 1)]
-        return Grower(self, edges, int(training.random.integers(DRAW_RANGE)))
-
-
-class Grower:
-    """One forest while it grows. A node that is not split sends all its rows to the left."""
-
-    def __init__(self, settings: Forest, edges: np.ndarray, salt: int):
-        self.settings, self.edges, self.salt = settings, edges, salt
-        self.random = np.random.default_rng(salt)
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        self.leaf_shares = np.zeros(settings.trees)
-        # Per tree and feature: the impurity that its splits have removed.
-        self.gains = np.zeros((settings.trees, len(edges)))
-        self.candidates = self._draw_candidates()
-
-    @property
-    def done(self) -> bool:
-        """Whether the trees have reached their depth, or have no feature to split on."""
-        return len(self.levels) == self.settings.depth or not len(self.edges)
-
-    def measure(self, block: Block) -> np.ndarray:
-        """Counts by candidate feature, node, bin and class."""
-        bins, nodes, size = self.settings.bins, self.candidates.shape[1], len(block.y)
-        trees, rows, weights = self._samples(block.key)
-        reached = self._descend(block.x, trees, rows)
-        passed = block.x.T[:, None] > self.edges[..., None]
-        cells = (2 * passed.view(np.uint8).sum(axis=1, dtype=np.uint8) + block.y).ravel()
-        starts = reached * (2 * bins)
-        counts = [
-            np.bincount(starts + cells[firsts[reached] + rows], weights, nodes * 2 * bins)
-            for firsts in self.candidates * size
-        ]
-        return np.array(counts, dtype=float).reshape(-1, nodes, bins, 2)
-
-    def advance(self, totals: np.ndarray) -> None:
-        """Split every node at the allowed threshold that lowers its impurity most."""
-        counts = totals.transpose(1, 0, 2, 3)
-        running = counts.cumsum(axis=2)
-        lefts, wholes = running[:, :, :-1], running[:, :, -1:]
-        gains = _purity(lefts) + _purity(wholes - lefts) - _purity(wholes)
-        gains[~self._allowed(counts[..., 0] + counts[..., 1])] = -np.inf
-
-        nodes, whole = np.arange(len(counts)), wholes[:, 0, 0]
-        candidate, edge = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), gains.shape[2])
-        gain, features = gains[nodes, candidate, edge], self.candidates[candidate, nodes]
-        is_split = np.isfinite(gain)
-        self.levels.append((features, np.where(is_split, self.edges[features, edge], np.inf)))
-        np.add.at(self.gains, (nodes * self.settings.trees // len(nodes), features), gain.clip(0))
-
-        left = np.where(is_split[:, None], lefts[nodes, candidate, edge], whole)
-        leaves = np.stack([left, whole - left], axis=1).reshape(-1, 2)
-        self.leaf_shares = leaves[:, 1] / np.maximum(leaves.sum(axis=1), 1)
-        self.candidates = self._draw_candidates()
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Whether the mean over trees of the share of positives in a row's leaf is above a half."""
-        shares = self.leaf_shares[self._descend(x, *np.indices((self.settings.trees, len(x))))]
-        return shares.mean(axis=0, keepdims=True) > 0.5
-
-    def _descend(self, x: np.ndarray, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The node that each of ``rows`` reaches in its tree, numbered across all trees."""
-        nodes, cells = trees, x.T.ravel()
-        for features, thresholds in self.levels:
-            nodes = 2 * nodes + (cells[(features * len(x))[nodes] + rows] > thresholds[nodes])
-        return nodes
-
-    def _samples(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-        """The pairs of a tree and a row in its sample, and how many copies each stands for."""
-        count = self.settings.trees
-        if not self.settings.bootstrap:
-            return *np.indices((count, len(keys))).reshape(2, -1), None
-        shifts = _BITS * np.arange(_TREES_PER_DRAW)[:, None]
-        salts = range(self.salt, self.salt + count, _TREES_PER_DRAW)
-        bits = np.vstack([draws(keys, salt) >> shifts for salt in salts])[:count]
-        copies = _COPIES[bits.ravel() & (len(_COPIES) - 1)]
-        drawn = np.flatnonzero(copies > 0)
-        trees = drawn // max(len(keys), 1)
-        return trees, drawn - trees * len(keys), copies[drawn].astype(float)
-
-    def _allowed(self, sizes: np.ndarray) -> np.ndarray:
-        """Per node, candidate feature and threshold, whether the node may be split there."""
-        left, whole = sizes[..., :-1].cumsum(axis=2), sizes.sum(axis=2, keepdims=True)
-        allowed = (sizes[..., :-1] > 0) & (whole >= self.settings.min_split)
-        allowed &= np.minimum(left, whole - left) >= self.settings.min_leaf
-        if self.settings.random_thresholds:
-            lots = self.random.random(allowed.shape) * allowed
-            allowed &= lots == lots.max(axis=2, keepdims=True)
-        return allowed
-
-    def _draw_candidates(self) -> np.ndarray:
-        shuffled = self.random.random((len(self.edges), len(self.leaf_shares))).argsort(axis=0)
-        return shuffled[: self.settings.features_per_split(len(self.edges))]
+        return math.ceil(self.feature_share * features)
+
+
+def find_thresholds(examples: Examples, bins: int) -> list[np.ndarray]:
+    """Each feature's distinct quantiles, from a sketch of all the examples.
+
+    A value that fills several quantiles also gets a threshold just below it, so that even the
+    rarest values on either side of it can be split off.
+    """
+    shares = F.lit(np.arange(1, bins) / bins)
+    columns = [F.percentile_approx(F.col("x")[n], shares) for n in range(len(examples.features))]
+    thresholds = []
+    for quantiles in examples.rows.agg(*columns).first():
+        values, counts = np.unique(quantiles or [0.0], return_counts=True)
+        common = values[counts > 1]
+        thresholds.append(np.union1d(values, common - 1e-12 * np.abs(common).clip(1e-200)))
+    return thresholds
+
+
+def bins_of(thresholds: Sequence[np.ndarray], places: Sequence[int]) -> Column:
+    """For the features at these places of ``x``, how many of its thresholds each exceeds."""
+    listed = (", ".join(f"{value!r}D" for value in thresholds[n].tolist()) for n in places)
+    counts = (f"size(filter(array({own}), t -> x[{n}] > t))" for n, own in zip(places, listed))
+    return F.expr(f"array({', '.join(counts)})")
+
+
+def fit_forest(
+    examples: Examples, feature_map: FeatureMap, settings: Forest, seed: int = DEFAULT_SEED
+) -> ForestRule:
+    """A forest on the features that the map selects. Scaling them would not change a tree."""
+    if feature_map.projection:
+        raise ValueError("A forest takes the features themselves, not principal components")
+    if not examples.size:
+        return ForestRule((0.0,))
+    kept, thresholds = feature_map.selection.kept.tolist(), find_thresholds(examples, settings.bins)
+    rows = _binned_rows(examples, thresholds, kept)
+    listing = _fit(rows, examples.size, len(kept), settings, settings.trees, seed).toDebugString
+    nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", listing))
+
+    def subtree() -> list | float:
+        feature, bin_edge, share = next(nodes)
+        if share:
+            return float(share)
+        place = kept[int(feature)]
+        return [place, float(thresholds[place][int(float(bin_edge))]), subtree(), subtree()]
+
+    return ForestRule(tuple(subtree() for _ in range(settings.trees)))
 
 
 def tree_importances(
@@ -164,22 +112,52 @@ def tree_importances(
     settings: Forest,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``feature, importance``: a feature's share of the impurity removed, averaged over trees."""
-    group = replace(settings, trees=math.gcd(settings.trees, _TREES_PER_GROUP))
-    draws_of_all_rows = random_splits(settings.trees // group.trees, test_share=0, seed=seed)
-    examples = Examples(df, key, label, features, models=len(draws_of_all_rows))
-    training = Training(examples, [Recipe(Preparation(), group)], draws_of_all_rows)
-    growers = (training.learner_of(index, 0)[0] for index in range(len(draws_of_all_rows)))
-    importances = _shares(sum(_shares(tree) for grower in growers for tree in grower.gains))
-    schema = "feature string, importance double"
-    return small_table(df.sparkSession, zip(features, importances), schema)
-
-
-def _shares(gains: np.ndarray) -> np.ndarray:
-    return gains / (gains.sum() or 1)
+    """``feature, importance``: a feature's share of the impurity removed, averaged over trees.
 
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """A node's size times one less its Gini impurity."""
-    negatives, positives = counts[..., 0], counts[..., 1]
-    return (negatives**2 + positives**2) / np.maximum(negatives + positives, 1)
+    The trees are fitted in batches, which get smaller as the trees get larger, and only their
+    importances are kept.
+    """
+    examples, total = Examples(df, key, label, features), np.zeros(len(features))
+    if examples.size:
+        rows = _binned_rows(
+            examples, find_thresholds(examples, settings.bins), range(len(features))
+        )
+        affordable = max(1, _LEAVES_PER_BATCH * settings.min_leaf // examples.size)
+        batch = min(affordable, math.ceil(settings.trees / MAX_CONCURRENT_JOBS))
+
+        def importances(first: int) -> np.ndarray:
+            trees = min(batch, settings.trees - first)
+            fitted = _fit(rows, examples.size, len(features), settings, trees, seed + first)
+            logger.info("Grew %d trees with %d nodes", trees, fitted.totalNumNodes)
+            return trees * fitted.featureImportances.toArray()
+
+        total = sum(run_together(examples.spark, importances, range(0, settings.trees, batch)))
+    shares = zip(features, total / (total.sum() or 1))
+    return small_table(examples.spark, shares, "feature string, importance double")
+
+
+def _binned_rows(
+    examples: Examples, thresholds: Sequence[np.ndarray], places: Sequence[int]
+) -> DataFrame:
+    """MLlib's draws depend on the layout of the rows, so it is made a function of their keys."""
+    return materialize(
+        examples.rows.repartition(math.ceil(examples.size / _PARTITION_ROWS), "key")
+        .sortWithinPartitions("key")
+        .select(F.col("y").cast("double"), array_to_vector(bins_of(thresholds, places)))
+        .toDF("label", "features")
+    )
+
+
+def _fit(
+    rows: DataFrame, size: int, features: int, settings: Forest, trees: int, seed: int
+) -> RandomForestRegressionModel:
+    return RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=settings.depth,
+        # The rows are binned already, so this adds no bins. It makes MLlib see all that occur.
+        maxBins=max(2 * settings.bins, min(math.isqrt(size) + 1, _MOST_BINS)),
+        bootstrap=settings.bootstrap,
+        featureSubsetStrategy=str(settings.features_per_split(features)),
+        minInstancesPerNode=settings.min_leaf,
+        seed=seed,
+    ).fit(rows)

@@ -4,30 +4,32 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
-from functools import partial
-from typing import Any, Protocol, runtime_checkable
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallymill.functions.hashing import DRAW_RANGE
 from tallymill.models.examples import Block, Examples
+from tallymill.models.lottery import Lottery
 from tallymill.models.moments import ClassMoments, training_moments
 from tallymill.models.preparation import Affine, Preparation
 from tallymill.operators.metrics import COUNTS
 from tallymill.operators.splits import Split
 
+Totals = np.ndarray | Lottery
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainingSummary:
-    """What is known of a split's training rows before the first pass. The sample is prepared."""
+    """What is known of a split's training rows before the first pass."""
 
     moments: ClassMoments
     prepare: Affine
-    sample: Block
-    random: np.random.Generator
+    salt: int
 
     @property
     def center(self) -> np.ndarray:
@@ -40,10 +42,7 @@ class TrainingSummary:
         return np.diag(self.prepare.matrix.T @ self.moments.pooled.covariance @ self.prepare.matrix)
 
     def far_points(self, count: int) -> np.ndarray:
-        """The mean with one feature at its extreme, for the features that reach out farthest.
-
-        They point to outliers that are too rare to be in the sample.
-        """
+        """The mean with one feature at its extreme, for the features that reach out farthest."""
         pooled = self.moments.pooled
         down, up = pooled.least - pooled.mean, pooled.greatest - pooled.mean
         reaches = np.where(up > -down, up, down)
@@ -52,17 +51,6 @@ class TrainingSummary:
         farthest = used[np.argsort(-in_variances, kind="stable")[:count]]
         return self.prepare.apply(pooled.mean + np.diag(reaches)[farthest])
 
-    def spread_points(self, count: int) -> np.ndarray:
-        """Up to ``count`` distinct sampled rows that cover the sample, by k-means++ seeding."""
-        x, chosen = self.sample.x, []
-        gaps = np.full(len(x), np.finfo(np.float32).max, dtype=float)
-        while len(chosen) < count and gaps.any():
-            reach = gaps.cumsum()
-            chosen.append(reach.searchsorted(self.random.random() * reach[-1], side="right"))
-            offsets = x - x[chosen[-1]]
-            gaps = np.minimum(gaps, np.einsum("ij,ij->i", offsets, offsets))
-        return x[chosen]
-
 
 class Learner(Protocol):
     """The state of one or more models that learn from sums over their training rows."""
@@ -71,24 +59,16 @@ class Learner(Protocol):
     def done(self) -> bool:
         """Whether no further pass is needed."""
 
-    def measure(self, block: Block) -> np.ndarray:
+    def measure(self, block: Block) -> Totals:
         """What the block's rows add to this pass's sums."""
 
-    def advance(self, totals: np.ndarray) -> None:
+    def advance(self, totals: Totals) -> None:
         """Update the models from the sums over all rows."""
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Per model and row, whether the row is predicted positive."""
 
 
-@runtime_checkable
-class Resumable(Protocol):
-    """A learner whose result on some of the rows is a good start for all of them."""
-
-    def resume(self) -> None:
-        """Take up every model again from where it ended."""
-
-
 class Classifier(Protocol):
     """The settings of a kind of model, as a frozen dataclass."""
 
@@ -125,13 +105,13 @@ class Fit:
     prepare: Affine
     learner: Learner
 
-    def measure(self, block: Block) -> np.ndarray:
+    def measure(self, block: Block) -> Totals:
         """The learner's sums over the block's prepared training rows."""
         return self.learner.measure(self._prepared(block).where(~block.tested_by(self.split)))
 
-    def advanced(self, totals: np.ndarray, weight: float) -> "Fit":
-        """This fit after one more pass, in which each row stood for ``weight`` rows."""
-        self.learner.advance(totals * weight)
+    def advanced(self, totals: Totals) -> "Fit":
+        """This fit after one more pass."""
+        self.learner.advance(totals)
         return self
 
     def confusion(self, block: Block) -> np.ndarray:
@@ -154,8 +134,7 @@ class Training:
 
     The number of passes is that of the slowest model, however many models there are. Recipes
     that come to the same thing, such as a variance fraction and the count that it resolves to,
-    are fitted once. On a large table, iterative models first converge on a pilot, after which they
-    need only a few passes to converge on all rows.
+    are fitted once.
     """
 
     def __init__(self, examples: Examples, recipes: Sequence[Recipe], splits: Sequence[Split]):
@@ -169,12 +148,11 @@ class Training:
             kinds[recipe.preparation][recipe.classifier.family].append(index)
         for split, moments, slots in zip(splits, self.moments, self._slots):
             self._start(split, moments, kinds, slots)
-        resumable = [i for i, fit in enumerate(self._fits) if isinstance(fit.learner, Resumable)]
-        if resumable and examples.pilot:
-            self._converge(examples.pilot, resumable)
-            for index in resumable:
-                self._fits[index].learner.resume()
-        self._converge(examples, range(len(self._fits)))
+        while pending := [index for index, fit in enumerate(self._fits) if not fit.learner.done]:
+            fits = [self._fits[index] for index in pending]
+            logger.info("Passing over %d rows for %d unfinished fits", examples.size, len(fits))
+            for index, fit in zip(pending, examples.aggregate(fits, Fit.measure, Fit.advanced)):
+                self._fits[index] = fit
 
     def learner_of(self, split: int, recipe: int) -> tuple[Learner, int]:
         """The learner that holds a recipe's model for a split, and the model's index in it."""
@@ -191,15 +169,6 @@ class Training:
         table = pa.table([*numbers, *counts.T], names=["split_no", "recipe_no", *COUNTS])
         return self.examples.spark.createDataFrame(table)
 
-    def _converge(self, rows: Examples, indexes: Sequence[int]) -> None:
-        """Run passes over ``rows``, which stand for all the examples, until these fits are done."""
-        advanced = partial(Fit.advanced, weight=self.examples.size / max(rows.size, 1))
-        while pending := [index for index in indexes if not self._fits[index].learner.done]:
-            fits = [self._fits[index] for index in pending]
-            logger.info("Passing over %d rows for %d unfinished fits", rows.size, len(fits))
-            for index, fit in zip(pending, rows.aggregate(fits, Fit.measure, advanced)):
-                self._fits[index] = fit
-
     def _start(self, split: Split, moments: ClassMoments, kinds: _Kinds, slots: np.ndarray) -> None:
         """Add a fit for each distinct pair of prepared inputs and family, and fill in ``slots``."""
         alike = {}
@@ -208,12 +177,11 @@ class Training:
             for family, indexes in families.items():
                 identity = family, *[part.tobytes() for part in prepare]
                 alike.setdefault(identity, (prepare, []))[1].extend(indexes)
-        sample = self.examples.sample.where(~self.examples.sample.tested_by(split))
+        salt = int(np.random.default_rng(split.salt).integers(DRAW_RANGE))
         for (family, *_), (prepare, indexes) in alike.items():
             members: dict[Classifier, int] = {}
             for index in indexes:
                 model = members.setdefault(self.recipes[index].classifier, len(members))
                 slots[index] = len(self._fits), model
-            prepared = sample._replace(x=prepare.apply(sample.x))
-            summary = TrainingSummary(moments, prepare, prepared, np.random.default_rng(split.salt))
+            summary = TrainingSummary(moments, prepare, salt)
             self._fits.append(Fit(split, prepare, family.learner(list(members), summary)))

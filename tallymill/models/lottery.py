@@ -1,0 +1,41 @@
+"""Weighted random draws from all training rows, as a sum that tasks can add up."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from tallymill.functions.hashing import DRAW_RANGE, draws
+from tallymill.models.examples import Block
+
+
+@dataclass(frozen=True)
+class Lottery:
+    """For each of several independent draws, the ``size`` rows with the lowest lots so far.
+
+    A lot is an exponential variate over the row's weight, so the winners are a weighted sample
+    without replacement (Efraimidis and Spirakis, 2006), however the rows are partitioned.
+    """
+
+    size: int
+    total_weight: float
+    lots: np.ndarray
+    keys: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def among(cls, block: Block, weights: np.ndarray, size: int, salt: int) -> "Lottery":
+        """The winners within a block, for one draw per row of ``weights``."""
+        uniform = np.array([draws(block.key, salt + n) for n in range(len(weights))]) / DRAW_RANGE
+        lots = np.full(weights.shape, np.inf)
+        np.divide(-np.log1p(-uniform), weights, out=lots, where=weights > 0)
+        best = lots.argsort(axis=1)[:, :size]
+        return cls(
+            size, weights.sum(), np.take_along_axis(lots, best, 1), block.key[best], block.x[best]
+        )
+
+    def __add__(self, other: "Lottery") -> "Lottery":
+        pairs = (self.lots, other.lots), (self.keys, other.keys), (self.points, other.points)
+        lots, keys, points = (np.concatenate(pair, axis=1) for pair in pairs)
+        best = np.arange(len(lots))[:, None], lots.argsort(axis=1)[:, : self.size]
+        weight = self.total_weight + other.total_weight
+        return Lottery(self.size, weight, lots[best], keys[best], points[best])

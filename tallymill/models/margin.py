@@ -13,39 +13,46 @@ from typing import Literal
 import numpy as np
 
 from tallymill.models.examples import Block
-from tallymill.models.learning import TrainingSummary
+from tallymill.models.learning import Totals, TrainingSummary
+from tallymill.models.lottery import Lottery
 from tallymill.models.rules import KernelBasis, KernelRule, LinearRule
 
 # A fit ends with a Newton step this small against the weights, which leaves about its square.
 STEP_TOLERANCES = {"logistic": 1e-4, "squared_hinge": 1e-4, "hinge": 3e-3}
 MAX_PASSES = 500
-# The hinge is rounded off over about this range of margins, to give it a second derivative.
+# The hinge is rounded off over this range of margins, to give it a second derivative.
 HINGE_WIDTH = 0.1
 # Far from its corner the hinge has almost no curvature, and a plain Newton step overshoots. Each
 # model's caution adds curvature, and is multiplied by one of these after every trial.
 _CAUTION_AFTER_SUCCESS = 0.4
 _CAUTION_AFTER_FAILURE = 16.0
 _ROUNDING_NOISE = 1e-12
+# Each pass adds half as many landmarks as there are, and at least this many.
+_LANDMARKS_PER_PASS = 32
 
 
-def _logistic(margins: np.ndarray, caution: np.ndarray) -> tuple[np.ndarray, ...]:
+def _logistic(margins: np.ndarray, *_) -> tuple[np.ndarray, ...]:
     tail = np.exp(-np.abs(margins))
     wrong = np.where(margins > 0, tail, 1.0) / (1 + tail)
     return np.log1p(tail) - np.minimum(margins, 0), wrong, wrong * (1 - wrong)
 
 
-def _squared_hinge(margins: np.ndarray, caution: np.ndarray) -> tuple[np.ndarray, ...]:
-    shortfall = np.maximum(1 - margins, 0)
-    return shortfall * shortfall, 2 * shortfall, 2.0 * (shortfall > 0)
+def _squared_hinge(margins: np.ndarray, _, leeway: np.ndarray) -> tuple[np.ndarray, ...]:
+    shortfall, stiffness = np.maximum(1 - margins, 0), 2 / (1 + 2 * leeway)
+    slope = stiffness * shortfall
+    return slope * shortfall / 2, slope, stiffness * (shortfall > 0)
 
 
-def _hinge(margins: np.ndarray, caution: np.ndarray) -> tuple[np.ndarray, ...]:
-    """At ``caution`` 1 the curvature bounds the loss from above, and at 0 it is the true one."""
-    shortfall = 1 - margins
-    squared = shortfall * shortfall + HINGE_WIDTH**2
-    root = np.sqrt(squared)
-    value = (shortfall + root) / 2
-    return value, value / root, (caution / 2 + (1 - caution) * HINGE_WIDTH**2 / 2 / squared) / root
+def _hinge(margins: np.ndarray, caution: np.ndarray, leeway: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hinge, with a parabola for its corner that is ``leeway`` longer for each row.
+
+    At ``caution`` 1 the curvature bounds the loss from above, and at 0 it is the true one.
+    """
+    shortfall, width = 1 + HINGE_WIDTH / 2 - margins, HINGE_WIDTH + leeway
+    slope = np.clip(shortfall / width, 0, 1)
+    span = np.abs(2 * shortfall - width)
+    curvature = np.where(span < width, 1, caution) / np.maximum(span, width)
+    return slope * (shortfall - slope * width / 2), slope, curvature
 
 
 # Each maps margins to the loss, its falling slope and its curvature.
@@ -58,14 +65,16 @@ class MarginClassifier:
 
     ``positive_weight`` weighs positive rows against 1 for the others; with ``"auto"`` each row
     weighs twice the other class's share. ``gamma`` turns the kernel on, ``"auto"`` being one over
-    the number of inputs, and ``landmarks`` sets how closely the kernel is approximated.
+    the number of inputs. The kernel is approximated from as many training rows as it takes to miss
+    at most ``kernel_error`` of a row's kernel on average, or else from exactly ``landmarks`` rows.
     """
 
     loss: Literal["logistic", "squared_hinge", "hinge"] = "logistic"
     c: float = 1.0
     positive_weight: float | Literal["auto"] = 1.0
     gamma: float | Literal["auto"] | None = None
-    landmarks: int = 128
+    kernel_error: float = 0.01
+    landmarks: int | None = None
 
     def __post_init__(self):
         if self.loss not in LOSSES:
@@ -86,14 +95,15 @@ class MarginClassifier:
 
     def learner(self, members: Sequence["MarginClassifier"], training: TrainingSummary) -> "Newton":
         """The starting state for ``members`` of this family."""
-        sample, basis = training.sample.x, None
-        if self.gamma is not None:
-            gamma = 1 / max(sample.shape[1], 1) if self.gamma == "auto" else self.gamma
-            basis = KernelBasis.around(training.spread_points(self.landmarks), gamma)
-        sizes = training.moments.negative.count, training.moments.positive.count
-        costs = [member.costs(*sizes) for member in members]
-        inputs = sample.shape[1] if basis is None else len(basis.whitening)
-        return Newton(self.loss, basis, np.array(costs), inputs + 1)
+        sizes, width = (
+            training.moments.negative.count, training.moments.positive.count
+        ), len(training.center)
+        costs = np.array([member.costs(*sizes) for member in members])
+        if self.gamma is None:
+            return Newton(self.loss, None, costs, width + 1)
+        gamma = 1 / max(width, 1) if self.gamma == "auto" else self.gamma
+        basis = KernelBasis(np.empty((0, width)), gamma)
+        return KernelNewton(self, basis, costs, sizes, training.salt)
 
 
 class Newton:
@@ -108,15 +118,11 @@ class Newton:
         self.weights = np.zeros((len(costs), size))
         self.caution = np.ones(len(costs))
         self.passes = 0
-        self.resume()
-
-    def resume(self) -> None:
-        """Take up every model from its present weights, forgetting how good they were."""
         self.step = np.zeros_like(self.weights)
-        self.objective = np.full(len(self.costs), np.inf)
+        self.objective = np.full(len(costs), np.inf)
         # How far the objective would fall along the step if its slope held.
-        self.promised = np.zeros(len(self.costs))
-        self.active = np.arange(len(self.costs))
+        self.promised = np.zeros(len(costs))
+        self.active = np.arange(len(costs))
 
     @property
     def done(self) -> bool:
@@ -128,9 +134,10 @@ class Newton:
         signed = self._inputs(block.x)
         signed *= np.where(block.y, 1.0, -1.0)
         trials = (self.weights + self.step)[self.active]
-        caution = self.caution[self.active, None]
-        value, slope, curvature = LOSSES[self.loss](trials @ signed, caution)
         costs = self.costs[self.active].take(block.y.astype(np.intp), axis=1)
+        caution = self.caution[self.active, None]
+        leeway = self._leeway(costs, signed[:-1])
+        value, slope, curvature = LOSSES[self.loss](trials @ signed, caution, leeway)
         return np.column_stack(
             [
                 np.einsum("ij,ij->i", costs, value),
@@ -156,6 +163,9 @@ class Newton:
         weights, intercept = self.weights[model, :-1], float(self.weights[model, -1])
         return self.basis.rule(weights, intercept) if self.basis else LinearRule(weights, intercept)
 
+    def _leeway(self, costs: np.ndarray, features: np.ndarray) -> np.ndarray | float:
+        return 0.0
+
     def _inputs(self, x: np.ndarray) -> np.ndarray:
         inputs = np.ones((self.weights.shape[1], len(x)))
         inputs[:-1] = self.basis.expand(x) if self.basis else x.T
@@ -201,15 +211,75 @@ class Newton:
         self.caution[model] = min(1.0, self.caution[model] * _CAUTION_AFTER_FAILURE)
 
 
+class KernelNewton(Newton):
+    """Newton iterations that are preceded by a few passes to draw the kernel's landmarks.
+
+    Each pass measures what the landmarks so far miss of every training row's kernel, and draws
+    more in proportion to that, the two classes of these ``sizes`` weighing the same. This is
+    randomly pivoted Cholesky (Chen et al., 2022) in batches.
+    """
+
+    def __init__(
+        self,
+        family: MarginClassifier,
+        basis: KernelBasis,
+        costs: np.ndarray,
+        sizes: Sequence[int],
+        salt: int,
+    ):
+        super().__init__(family.loss, basis, costs, 1)
+        self.wanted = min(family.landmarks or sum(sizes), sum(sizes))
+        self.tolerated = 0 if family.landmarks else family.kernel_error
+        self.shares = 1 / np.maximum(np.count_nonzero(sizes) * np.array(sizes), 1)
+        self.salt, self.drawn = salt, np.empty(0, np.int64)
+
+    def measure(self, block: Block) -> Totals:
+        """The block's candidates for landmarks, or once there are enough, its derivatives."""
+        have = len(self.drawn)
+        if have == self.wanted:
+            return super().measure(block)
+        missed = _missed(self.basis.expand(block.x)) + _ROUNDING_NOISE
+        missed *= self.shares[block.y.astype(np.intp)]
+        more = min(max(have // 2, _LANDMARKS_PER_PASS), self.wanted - have)
+        return Lottery.among(
+            block, missed[None] * ~np.isin(block.key, self.drawn), more, self.salt + have
+        )
+
+    def advance(self, totals: Totals) -> None:
+        """Add the drawn landmarks if they are needed, or take the next step."""
+        if not isinstance(totals, Lottery):
+            super().advance(totals)
+        elif totals.total_weight <= self.tolerated:
+            self.wanted = len(self.drawn)
+        else:
+            self.drawn = np.append(self.drawn, totals.keys)
+            basis = replace(self.basis, landmarks=np.vstack([self.basis.landmarks, *totals.points]))
+            super().__init__(self.loss, basis, self.costs, len(self.drawn) + 1)
+
+    def _leeway(self, costs: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """How far a row could raise its own margin with the part of its kernel that is missed.
+
+        An exact machine lets it, so the hinges charge only for the rest. Otherwise outliers would
+        drag the boundary along, and a search would rank that error instead of its settings.
+        """
+        return costs * _missed(features)
+
+
+def _missed(features: np.ndarray) -> np.ndarray:
+    """Per column of kernel features, by how much they fall short of its kernel with itself."""
+    return np.maximum(1 - np.einsum("ij,ij->j", features, features), 0)
+
+
 @cache
-def _upper_triangle(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.triu_indices(size)
+def _upper_triangle(size: int) -> np.ndarray:
+    return np.triu(np.ones((size, size), bool))
 
 
 def _weighted_products(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """Per row of ``weights``, the weighted sums of products of all pairs of inputs."""
     size = len(inputs)
     if 4 * len(weights) < size:
-        return np.array([((inputs * row) @ inputs.T)[_upper_triangle(size)] for row in weights])
+        scaled = (inputs * np.sqrt(row) for row in weights)
+        return np.array([(own @ own.T)[_upper_triangle(size)] for own in scaled])
     # With many models it is cheaper to form each product of two inputs once for all of them.
     return np.hstack([weights @ (inputs[first] * inputs[first:]).T for first in range(size)])

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.models.examples import Examples
+from tallymill.models.forest import Forest, fit_forest
 from tallymill.models.learning import Recipe, Training
-from tallymill.models.margin import MarginClassifier
+from tallymill.models.margin import MarginClassifier, Newton
 from tallymill.models.moments import training_moments
 from tallymill.models.preparation import FeatureMap, Preparation
-from tallymill.models.rules import KernelRule, LinearRule
+from tallymill.models.rules import CenterRule, ForestRule, KernelRule, LinearRule
 from tallymill.operators.features import require_columns
 from tallymill.operators.splits import NO_TEST_ROWS
 from tallymill.session import ship_package
@@ -19,12 +20,12 @@ from tallymill.session import ship_package
 
 @dataclass(frozen=True)
 class Model:
-    """A recipe with its fitted stages and the value of the objective that it minimised."""
+    """A recipe with its fitted stages and, for a margin model, the objective it minimised."""
 
     recipe: Recipe
     feature_map: FeatureMap
-    rule: LinearRule | KernelRule
-    objective: float
+    rule: LinearRule | KernelRule | CenterRule | ForestRule
+    objective: float | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -32,30 +33,35 @@ class Model:
         return self.feature_map.scaling.features
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``score`` and ``predicted``, and for a logistic model ``probability``.
+        """Add ``score`` and ``predicted``, and for logistic models and forests ``probability``.
 
         Scoring is row by row, so ``df`` may be a stream.
         """
         require_columns(df, self.features)
         ship_package(df.sparkSession)
         scored = df.withColumn("score", self.rule.score(self.feature_map.affine, self.features))
-        if self.recipe.classifier.loss == "logistic":
+        classifier = self.recipe.classifier
+        if isinstance(classifier, Forest):
+            scored = scored.withColumn("probability", F.col("score") + 0.5)
+        elif isinstance(classifier, MarginClassifier) and classifier.loss == "logistic":
             scored = scored.withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))
         return scored.withColumn("predicted", F.col("score") > 0)
 
 
 def fit_models(examples: Examples, recipes: Sequence[Recipe]) -> list[Model]:
-    """Fit each recipe, whose classifier must be a ``MarginClassifier``, on all the examples."""
-    if not all(isinstance(recipe.classifier, MarginClassifier) for recipe in recipes):
-        raise TypeError("For a single forest see models.mllib, and for k-means models.clusters")
-    training = Training(examples, recipes, [NO_TEST_ROWS])
-    models = []
-    for index, recipe in enumerate(recipes):
-        learner, place = training.learner_of(0, index)
+    """Fit each recipe on all the examples."""
+    iterative = [recipe for recipe in recipes if not isinstance(recipe.classifier, Forest)]
+    training = Training(examples, iterative, [NO_TEST_ROWS])
+
+    def fitted(recipe: Recipe) -> Model:
         feature_map = recipe.preparation.fit(examples.features, training.moments[0])
-        objective = float(learner.objective[place])
-        models.append(Model(recipe, feature_map, learner.rule(place), objective))
-    return models
+        if recipe not in iterative:
+            return Model(recipe, feature_map, fit_forest(examples, feature_map, recipe.classifier))
+        learner, place = training.learner_of(0, iterative.index(recipe))
+        objective = float(learner.objective[place]) if isinstance(learner, Newton) else None
+        return Model(recipe, feature_map, learner.rule(place), objective)
+
+    return list(map(fitted, recipes))
 
 
 def fit_model(
@@ -69,5 +75,5 @@ def fit_feature_map(
     df: DataFrame, key: str, label: str, features: Sequence[str], preparation: Preparation
 ) -> FeatureMap:
     """Fit only the stages ahead of a classifier, on all rows of ``df``."""
-    (moments,) = training_moments(Examples(df, key, label, features), [NO_TEST_ROWS])
+    (moments,) = training_moments(Examples(df, key, label, features, stored=False), [NO_TEST_ROWS])
     return preparation.fit(features, moments)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymill.models.preparation import Affine
 
-# Directions of the landmarks' kernel matrix that are weaker than this are rounding noise.
-_SPECTRUM_FLOOR = 1e-13
+# Added to the diagonal of the landmarks' kernel matrix, which may otherwise be singular.
+_JITTER = 1e-10
 
 
 @dataclass(frozen=True)
@@ -54,23 +55,63 @@ class KernelRule:
         return kernel_score(F.struct(*features))
 
 
+@dataclass(frozen=True)
+class CenterRule:
+    """The distance to the first of two centres, less that to the second."""
+
+    centers: np.ndarray
+
+    def score(self, prepare: Affine, features: Sequence[str]) -> Column:
+        """The score as an expression over the raw feature columns."""
+        point = F.array(*prepare.columns(features))
+        return distance(point, self.centers[0]) - distance(point, self.centers[1])
+
+
+@dataclass(frozen=True)
+class ForestRule:
+    """The mean over trees of the share of positives in a row's leaf, less one half.
+
+    A leaf is that share. Any other node lists the place of a raw feature, a threshold, and the
+    subtrees for the values up to and above it.
+    """
+
+    trees: tuple[list | float, ...]
+
+    def score(self, prepare: Affine, features: Sequence[str]) -> Column:
+        """The score as an expression over the raw feature columns, which need no preparing."""
+
+        def as_sql(node: list | float) -> str:
+            if isinstance(node, float):
+                return f"{node!r}D"
+            place, threshold, low, high = node
+            name = features[place].replace("`", "``")
+            return f"IF(`{name}` > {float(threshold)!r}D, {as_sql(high)}, {as_sql(low)})"
+
+        shares = F.array(*(F.expr(as_sql(tree)) for tree in self.trees))
+        total = F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
+        return total / len(self.trees) - 0.5
+
+
 @dataclass(frozen=True)
 class KernelBasis:
     """Nystroem features, whose dot products approximate a Gaussian kernel.
 
-    They turn a kernel machine, whose cost is quadratic in the rows, into a linear model.
+    They turn a kernel machine, whose cost is quadratic in the rows, into a linear model, and are
+    exact wherever one of the two points is a landmark.
     """
 
     landmarks: np.ndarray
     gamma: float
-    whitening: np.ndarray
 
-    @classmethod
-    def around(cls, landmarks: np.ndarray, gamma: float) -> "KernelBasis":
-        """The basis that is exact wherever one of the two points is a landmark."""
-        spectrum, directions = np.linalg.eigh(_gaussian(landmarks, landmarks, gamma))
-        strong = spectrum > _SPECTRUM_FLOOR * spectrum.max(initial=0)
-        return cls(landmarks, gamma, (directions[:, strong] / np.sqrt(spectrum[strong])).T)
+    def __reduce__(self) -> tuple:
+        """The whitening is far larger than the landmarks, and cheaper to redo than to send."""
+        return KernelBasis, (self.landmarks, self.gamma)
+
+    @cached_property
+    def whitening(self) -> np.ndarray:
+        """What turns a row's kernel values at the landmarks into its features."""
+        kernel = _gaussian(self.landmarks, self.landmarks, self.gamma)
+        return np.linalg.inv(np.linalg.cholesky(kernel + _JITTER * np.eye(len(kernel))))
 
     def expand(self, x: np.ndarray) -> np.ndarray:
         """The features of the rows of ``x``, one column per row."""
@@ -81,6 +122,12 @@ class KernelBasis:
         return KernelRule(self.landmarks, self.gamma, weights @ self.whitening, intercept)
 
 
+def distance(point: Column, center: Sequence[float]) -> Column:
+    """The Euclidean distance from an array column to a fixed point."""
+    squares = F.zip_with(point, F.lit(np.array(center, float)), lambda x, mean: (x - mean) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
 def _gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
     exponent = (2 * gamma * left) @ right.T
     exponent -= gamma * np.einsum("ij,ij->i", left, left)[:, None]

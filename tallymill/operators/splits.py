@@ -87,10 +87,14 @@ def exact_splits(
 
 def assign_splits(df: DataFrame, splits: Sequence[Split], key: str, label: str | None) -> DataFrame:
     """Repeat every row once per split, adding ``split_no`` and ``is_test``."""
-    salt, negative, positive = (F.get(long_array(part), "split_no") for part in zip(*splits))
     numbered = df.withColumn("split_no", F.explode(F.sequence(F.lit(0), F.lit(len(splits) - 1))))
-    cutoff = F.when(_class(label), positive).otherwise(negative)
-    return numbered.withColumn("is_test", draw(key, salt) < cutoff)
+    return numbered.withColumn("is_test", is_tested(splits, key, label))
+
+
+def is_tested(splits: Sequence[Split], key: str, label: str | None) -> Column:
+    """Whether a row is in the test set of the split that its ``split_no`` names."""
+    salt, negative, positive = (F.get(long_array(part), "split_no") for part in zip(*splits))
+    return draw(key, salt) < F.when(_class(label), positive).otherwise(negative)
 
 
 def hold_out(

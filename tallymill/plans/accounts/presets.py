@@ -26,9 +26,7 @@ FINAL_FEATURES = (
 FINAL_MODEL = Recipe(Preparation("standard", k=10), MarginClassifier("logistic", c=1e-8))
 TWO_MEANS = Recipe(Preparation(k=10), TwoMeans())
 KERNEL_SVM = Recipe(
-    Preparation(k=10),
-    # So wide a kernel is nearly linear, and a few landmarks already represent it.
-    MarginClassifier("hinge", c=1000, positive_weight="auto", gamma=1e-4, landmarks=32),
+    Preparation(k=10), MarginClassifier("hinge", c=1000, positive_weight="auto", gamma=1e-4)
 )
 RANDOM_FOREST = Recipe(Preparation(k=10), Forest(trees=10, depth=5))
 CANDIDATES = {
@@ -38,17 +36,8 @@ CANDIDATES = {
     "random_forest": RANDOM_FOREST,
 }
 
-# Extremely randomised trees that rank features. A fully grown tree is as large as its data, so
-# their depth is limited.
-RANKING_TREES = Forest(
-    trees=2000,
-    depth=8,
-    bootstrap=False,
-    feature_share=0.1,
-    random_thresholds=True,
-    min_split=10,
-    min_leaf=2,
-)
+# Trees that rank features. They grow until a node has fewer than ten rows to divide.
+RANKING_TREES = Forest(trees=2000, bootstrap=False, feature_share=0.1, min_leaf=5)
 SELECTING_TREES = replace(RANKING_TREES, trees=500)
 
 # Classifiers on principal components, with their tuned settings.
@@ -86,7 +75,6 @@ UNSELECTED_KERNEL_SVM_GRID = {
     "whiten": (True, False),
     "c": (1e-5, 1e-2, 1e-1, 1, 10, 100),
     "positive_weight": (1, 8, 10, 12, 15, 20, "auto"),
-    "landmarks": (32,),
 }
 KERNEL_SVM_GRID = UNSELECTED_KERNEL_SVM_GRID | {
     "k": (9, 15, 17, 21),
@@ -97,5 +85,4 @@ FIXED_WIDTH_KERNEL_SVM_GRID = {
     "components": (0.25, 0.5),
     "gamma": (0.1,),
     "positive_weight": (3, 4, 7, 11, "auto"),
-    "landmarks": (32,),
 }

@@ -95,6 +95,51 @@ def logistic(x, y, costs):
     return weights
 
 
+def kernel_svm_scores(x, training, y, costs):
+    """The scores of an exact Gaussian-kernel SVM with a penalised intercept, from its dual."""
+    x, training, signs = np.asarray(x), np.asarray(training), np.where(y, 1.0, -1.0)
+
+    def kernel(points):
+        return np.exp(-((points[:, None] - training) ** 2).mean(axis=2)) + 1
+
+    products, duals, shortfalls = kernel(training) * np.outer(signs, signs), 0 * signs, signs**2
+    while (moves := np.clip(duals + shortfalls / 2, 0, costs) - duals).any():
+        row = np.abs(moves).argmax()
+        if abs(moves[row]) < 1e-3:
+            break
+        duals[row] += moves[row]
+        shortfalls -= moves[row] * products[row]
+    return kernel(x) @ (duals * signs)
+
+
+def gini_importances(x, y, trees, tried, min_leaf):
+    """Mean shares of the impurity that fully grown trees remove, trying every threshold."""
+    x, y, random = np.asarray(x), np.asarray(y), np.random.default_rng(0)
+
+    def impurity(positives, size):
+        return 2 * positives * (size - positives) / size
+
+    def grow(rows, gains):
+        size, positives, best = len(rows), y[rows].sum(), (0, None, None, None)
+        cuts = np.arange(min_leaf, size - min_leaf + 1)
+        for feature in random.choice(x.shape[1], tried, replace=False) if len(cuts) else []:
+            order = rows[x[rows, feature].argsort()]
+            left = y[order].cumsum()[cuts - 1]
+            gain = impurity(positives, size) - impurity(left, cuts)
+            gain -= impurity(positives - left, size - cuts)
+            gain *= x[order[cuts - 1], feature] < x[order[cuts], feature]
+            if gain.max() > best[0] + 1e-12:
+                best = gain.max(), feature, *np.split(order, [cuts[gain.argmax()]])
+        if best[0]:
+            gains[best[1]] += best[0]
+            grow(best[2], gains)
+            grow(best[3], gains)
+        return gains
+
+    grown = [grow(np.arange(len(y)), np.zeros(x.shape[1])) for _ in range(trees)]
+    return np.mean([gains / gains.sum() for gains in grown if gains.any()], axis=0)
+
+
 def balancing_weights(y):
     return np.where(y, 2 * (1 - y.mean()), 2 * y.mean())
 

@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from tallymill.models.evaluation import repeated_holdout
 from tallymill.models.storage import load_model
 from tallymill.operators import splits
+from tallymill.plans.accounts import presets
 from tallymill.plans.accounts.classifiers import poi_reduced_linear_svm, run_account_scoring
 from tallymill.plans.accounts.evaluation import run_logistic_search
-from tallymill.plans.accounts.fields import FEATURES
+from tallymill.plans.accounts.fields import FEATURES, KEY, LABEL, read_examples
 from tallymill.plans.accounts.presets import CANDIDATES, FINAL_FEATURES
 from tests import brute_force as plain
 from tests.support import load, reads
@@ -237,7 +239,9 @@ def test_fixed_model_is_scored_on_each_test_set(result, data_dir, masks):
     x, y = plain.account_examples(data_dir, FINAL_FEATURES, drop_blank=True)
     flagged, sets = final_scores(x, x, y) > 0, masks(y, 1000, 0.1)
     _, precision, recall, f1 = plain.mean_metrics([plain.confusion(y[s], flagged[s]) for s in sets])
-    assert tuple(*result.rows) == approx((1000, sets[0].sum(), f1, precision, recall))
+    # Two independent sets of 1,000 splits differ by about a quarter of this.
+    noise = 0.3 / math.sqrt(y.sum())
+    assert tuple(*result.rows) == approx((1000, sets[0].sum(), f1, precision, recall), abs=noise)
 
 
 @reads("poi_grid_search")
@@ -284,6 +288,40 @@ def test_each_svm_grid_has_one_useful_winner_per_metric(result):
             assert means.max() > 0.3
 
 
+def test_kernel_grid_points_agree_with_an_exact_dual_solve(spark, larger_dir, masks):
+    x, y = plain.account_examples(larger_dir, FEATURES, drop_blank=True)
+    points = [(0.9, True, 10), (0.9, True, 100), (0.9, False, 10), (3, True, 1)]
+    tuned = presets.REDUCED_KERNEL_SVM.with_parameters(positive_weight=8)
+    recipes = {
+        str(number): tuned.with_parameters(components=size, whiten=whiten, c=c)
+        for number, (size, whiten, c) in enumerate(points)
+    }
+    examples, sets = read_examples(spark, larger_dir, drop_blank=True), masks(y, 4, 0.3, False)
+    found = sorted(repeated_holdout(examples, KEY, LABEL, FEATURES, recipes, len(sets)).collect())
+    for row, (size, whiten, c) in zip(found, points, strict=True):
+        counts = []
+        for tested in sets:
+            inputs, costs = reduced(x, y, ~tested, 17, size, whiten), c * np.where(y[~tested], 8, 1)
+            scores = plain.kernel_svm_scores(inputs[tested], inputs[~tested], y[~tested], costs)
+            counts.append(plain.confusion(y[tested], scores > 0))
+        assert row[-3:] == approx(plain.mean_metrics(counts)[:3], abs=0.05)
+
+
+@reads("poi_bundle_forest_kmeans", larger=True)
+def test_forest_and_clusters_score_the_same_after_reloading(result, larger_dir):
+    x, y = plain.account_examples(larger_dir, FINAL_FEATURES)
+    found, trained = result.frame("model", "name"), y | x.any(axis=1)
+    assert found["score"].equals(found["fitted_score"]) and len(found) == 2 * len(x)
+    assert found["predicted"].equals(found["score"] > 0)
+    best_single = x[trained].apply(plain.roc_area, truth=y[trained]).max()
+    assert plain.roc_area(found.loc["forest"]["score"][trained], y[trained]) > best_single
+    points, sides = plain.minmax(x, x[trained]), found.loc["kmeans"]["predicted"]
+    poorer, richer = points[trained].groupby(sides).mean().to_numpy()
+    expected = np.linalg.norm(points - poorer, axis=1) - np.linalg.norm(points - richer, axis=1)
+    np.testing.assert_allclose(found.loc["kmeans"]["score"], expected, atol=0.005)
+    assert y[trained & sides].mean() > y[trained & ~sides].mean()
+
+
 @reads("poi_model_comparison")
 def test_every_candidate_beats_guessing(result):
     models = result.frame("model")
@@ -301,6 +339,14 @@ def test_important_features_also_separate_the_classes(result, data_dir):
     assert set(separating) <= set(ranked["feature"])
 
 
+@reads("account_tree_importances")
+def test_importances_match_trees_that_try_every_threshold(result, data_dir):
+    x, y = plain.account_examples(data_dir, FEATURES, drop_blank=True)
+    expected = pd.Series(plain.gini_importances(x, y, trees=2000, tried=2, min_leaf=5), FEATURES)
+    found = result.frame("feature")["importance"]
+    np.testing.assert_allclose(found, expected[found.index], atol=0.015)
+
+
 @reads("account_tree_selection", larger=True)
 def test_trees_select_from_raw_and_engineered_features(result, larger_dir):
     chosen = set(result.frame()["feature"])

@@ -3,32 +3,36 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import examples, mllib, storage
+from tallymill.models import examples, storage
 from tallymill.models.clusters import TwoMeans, classify_by_cluster
 from tallymill.models.evaluation import repeated_holdout
 from tallymill.models.examples import Block, Examples
 from tallymill.models.forest import Forest, tree_importances
-from tallymill.models.learning import Recipe
-from tallymill.models.margin import LOSSES, MarginClassifier, Newton
+from tallymill.models.learning import Recipe, Training
+from tallymill.models.margin import LOSSES, KernelNewton, MarginClassifier, Newton
 from tallymill.models.model import fit_model, fit_models
 from tallymill.models.preparation import Preparation, component_count, fit_scalings
 from tallymill.models.rules import KernelBasis
 from tallymill.models.search import expand_grid, grid_search
-from tallymill.operators.splits import random_splits
+from tallymill.operators.splits import NO_TEST_ROWS, random_splits
 from tallymill.plans.accounts.evaluation import run_bundle_test
 from tallymill.plans.accounts.presets import RANKING_TREES
 from tallymill.session import small_table
 from tallymill.sources import files
 from tests import brute_force as plain
+from tests.support import plan_of
 
 SCHEMA = "id long, y boolean, a double, b double, c double, d double"
 COLUMNS = "id", "y", ["a", "b", "c", "d"]
 POINTS = np.random.default_rng(3).normal(size=(1200, 4))
 LOGISTIC = Recipe(Preparation("standard"), MarginClassifier())
 KERNEL = LOGISTIC.with_parameters(loss="hinge", gamma="auto")
+FOREST = Recipe(Preparation(), Forest(depth=5))
+CLUSTERS = Recipe(Preparation(), TwoMeans())
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +51,11 @@ def noisy(labelled):
     return labelled(POINTS[:, 0] + np.random.default_rng(4).normal(size=len(POINTS)) > 1.5)
 
 
-@pytest.mark.parametrize("min_pilot_rows", [10, 10_000])
-def test_slices_levels_of_sums_and_a_pilot_keep_the_minimum(noisy, min_pilot_rows, monkeypatch):
+@pytest.mark.parametrize("held_bytes", [0, 10**6])
+def test_slices_and_levels_of_sums_keep_the_minimum(noisy, held_bytes, monkeypatch):
     monkeypatch.setattr(examples, "FAN_IN", 3)
-    monkeypatch.setattr(examples, "MIN_PILOT_ROWS", min_pilot_rows)
-    sliced = Examples(noisy, *COLUMNS, max_slice_cells=700)
-    assert (sliced.pilot is not None) == (min_pilot_rows == 10)
+    monkeypatch.setattr(examples, "MAX_HELD_BYTES", held_bytes)
+    sliced = Examples(noisy.repartition(7), *COLUMNS, max_slice_cells=300)
     (model,) = fit_models(sliced, [LOGISTIC])
     frame = noisy.toPandas()
     x = frame[COLUMNS[2]]
@@ -60,11 +63,38 @@ def test_slices_levels_of_sums_and_a_pilot_keep_the_minimum(noisy, min_pilot_row
     np.testing.assert_allclose([*model.rule.weights, model.rule.intercept], expected, atol=1e-7)
 
 
+def test_every_learner_gives_the_same_model_from_many_slices_as_from_one(noisy):
+    recipes = [LOGISTIC, LOGISTIC.with_parameters(loss="squared_hinge"), KERNEL, CLUSTERS, FOREST]
+    whole = fit_models(Examples(noisy, *COLUMNS), recipes)
+    sliced = fit_models(Examples(noisy.repartition(5), *COLUMNS, max_slice_cells=300), recipes)
+    for pair in zip(whole, sliced):
+        np.testing.assert_allclose(
+            *(m.transform(noisy).toPandas()["score"] for m in pair), atol=1e-6
+        )
+
+
+def test_a_task_adds_up_its_slices_before_the_shuffle_and_no_row_moves(noisy, monkeypatch):
+    def count_partials(*_):
+        return lambda rows: pa.table(examples._partial(0, 0, len(rows)))
+
+    monkeypatch.setattr(examples, "_adding", count_partials)
+    sliced = Examples(noisy.repartition(3), *COLUMNS, max_slice_cells=100)
+    assert sliced.aggregate([None], lambda task, block: len(block.y)) == [3]
+    assert "Exchange" not in plan_of(sliced._laid_out)
+
+
+def test_as_many_landmarks_are_drawn_as_were_asked_for(labelled):
+    x = np.random.default_rng(7).normal(size=(1600, 4))
+    recipe = KERNEL.with_parameters(landmarks=1500, c=1e-6)
+    training = Training(Examples(labelled(x[:, 0] > 1, x), *COLUMNS), [recipe], [NO_TEST_ROWS])
+    assert len(np.unique(training.learner_of(0, 0)[0].basis.landmarks, axis=0)) == 1500
+
+
 def test_rows_are_copied_into_lanes_only_to_fill_idle_cores():
-    assert examples.slices_and_lanes(0, 0, models=1, cores=8) == (1, 1)
-    assert examples.slices_and_lanes(160_000, 1, models=1, cores=8) == (6, 1)
-    assert examples.slices_and_lanes(160_000, 1, models=500, cores=8) == (4, 2)
-    assert examples.slices_and_lanes(10**11, 400_000, models=500, cores=4000) == (400_000, 1)
+    assert examples.parts_and_lanes(0, 0, models=1, cores=8) == (1, 1)
+    assert examples.parts_and_lanes(160_000, 1, models=1, cores=8) == (6, 1)
+    assert examples.parts_and_lanes(160_000, 1, models=500, cores=8) == (4, 2)
+    assert examples.parts_and_lanes(10**11, 400_000, models=500, cores=4000) == (400_000, 1)
 
 
 def test_a_penalised_intercept_still_flags_the_rare_class(table):
@@ -97,27 +127,46 @@ def test_kernel_scores_are_close_to_those_of_an_exact_svm(spark, labelled, tmp_p
 def test_newton_converges_for_separable_or_single_classes_at_any_cost(loss, threshold):
     x = POINTS[:200]
     block, costs = Block(np.arange(len(x)), x[:, 0] > threshold, x), np.geomspace(1e-15, 1e9, 9)
-    newton = Newton(loss, KernelBasis.around(x[:32], 0.25), np.outer(costs, [1, 15]), size=33)
+    newton = Newton(loss, KernelBasis(x[:32], 0.25), np.outer(costs, [1, 15]), size=33)
     while not newton.done:
         newton.advance(newton.measure(block))
     assert (newton.predict(x)[-1] == block.y).all()
 
 
-def test_shared_pass_forests_are_as_accurate_as_those_of_mllib(labelled):
-    df = labelled((POINTS[:, 0] > 0) & (POINTS[:, 1] < 0.5))
-    recipes = {"forest": Recipe(Preparation(), Forest())}
-    shared = repeated_holdout(df, *COLUMNS, recipes, trials=10).first().mean_accuracy
-    is_test = random_splits(1, 0.3)[0].is_test("id")
-    scored = mllib.forest_probabilities(df.where(~is_test), df.where(is_test), *COLUMNS, Forest())
-    single = np.mean([row.y == (row.probability > 0.5) for row in scored.collect()])
-    assert shared > 0.97 and shared == pytest.approx(single, abs=0.02)
+@pytest.mark.parametrize("loss", LOSSES)
+@pytest.mark.parametrize("error, mistakes", [(0.01, 0.02), (1e-6, 0)])
+def test_landmarks_reach_the_kernel_error_and_fits_converge_at_any_cost(loss, error, mistakes):
+    x, family = POINTS[:200], MarginClassifier(loss, kernel_error=error)
+    block, costs = Block(np.arange(len(x)), x[:, 0] > 1, x), np.geomspace(1e-15, 1e9, 9)
+    costs, sizes = np.outer(costs, [1, 15]), np.bincount(block.y)
+    newton = KernelNewton(family, KernelBasis(x[:0], 0.25), costs, sizes, salt=0)
+    while not newton.done:
+        newton.advance(newton.measure(block))
+    missed = 1 - np.square(newton.basis.expand(x)).sum(axis=0)
+    assert (missed[block.y].mean() + missed[~block.y].mean()) / 2 <= error
+    assert len(newton.drawn) < len(x) or not mistakes
+    assert (newton.predict(x)[-1] != block.y).mean() <= mistakes
+
+
+def test_forests_grown_side_by_side_match_those_of_mllib(labelled):
+    x = np.random.default_rng(8).normal(size=(6000, 4))
+    df = labelled((x[:, 0] > 0) & (x[:, 1] < 0.5) | (np.arange(len(x)) % 20 == 0), x)
+    shared = repeated_holdout(df, *COLUMNS, {"forest": FOREST}, trials=3).first()
+    counts = []
+    for is_test in (split.is_test("id") for split in random_splits(3, 0.3)):
+        scored = fit_model(df.where(~is_test), *COLUMNS, FOREST).transform(df.where(is_test))
+        counts.append(plain.confusion(*scored.select("y", "predicted").toPandas().to_numpy().T))
+    assert shared.mean_accuracy > 0.94
+    assert shared[-3:] == pytest.approx(plain.mean_metrics(counts)[:3], abs=0.01)
 
 
-def test_a_planted_signal_is_the_most_important_feature(labelled):
-    trees = replace(RANKING_TREES, trees=50)
-    importances = dict(tree_importances(labelled(POINTS[:, 2] > 1), *COLUMNS, trees).collect())
-    assert max(importances, key=importances.get) == "c"
-    assert sum(importances.values()) == pytest.approx(1)
+@pytest.mark.parametrize("mark", [1, -1])
+def test_a_feature_that_marks_one_row_in_two_thousand_is_the_most_important(spark, mark):
+    marked, noise = F.col("id") % 2000 == 0, {n: F.xxhash64("id", F.lit(n)) / 1e19 for n in "abd"}
+    df = spark.range(200_000).withColumns({"y": marked, "c": marked.cast("int") * mark, **noise})
+    trees = replace(RANKING_TREES, trees=4, feature_share=0.5)
+    importances = dict(tree_importances(df, *COLUMNS, trees).collect())
+    assert importances["c"] > 0.95 and sum(importances.values()) == pytest.approx(1)
 
 
 def test_planted_clusters_are_found_and_one_cluster_predicts_nothing(labelled):
@@ -128,11 +177,10 @@ def test_planted_clusters_are_found_and_one_cluster_predicts_nothing(labelled):
     assert set(alike.select("predicted", "distance").collect()) == {(False, 0)}
 
 
-def test_an_outlier_outside_the_sample_gets_the_cluster_that_it_deserves(labelled):
+def test_a_single_outlier_gets_the_cluster_that_it_deserves(labelled):
     x = np.random.default_rng(6).normal(size=(20_000, 4))
     x[0] = 300
     df = labelled(x[:, 0] > 2, x)
-    assert Examples(df, *COLUMNS).sample.x.max() < 300
     clustered = classify_by_cluster(df, *COLUMNS, Recipe(Preparation(), TwoMeans(tolerance=0.05)))
     assert [row.id for row in clustered.where("predicted").take(2)] == [0]
 
