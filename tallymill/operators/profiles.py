@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tallymill.functions.parsing import INTEGER_TEXT, finite, named, non_empty
+from tallymill.functions.parsing import finite, named, non_empty
 
+DIGITS_TEXT = r"\A-?[0-9]+\z"
 NUMBER_TEXT = r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
-SPARK_TYPES = {"integer": "long", "decimal": "double", "text": "string"}
+_MAX_DECIMAL_DIGITS = 38
 
 
 def normalize_missing(df: DataFrame) -> DataFrame:
@@ -38,19 +39,25 @@ def profile_text_fields(fields: DataFrame) -> DataFrame:
     """Per text column: its 1-based place, its non-empty and empty fields, and what they hold.
 
     ``type_class`` is ``integer`` or ``decimal`` if every non-empty field is such a number, and
-    otherwise ``text``, also for a column without any.
+    otherwise ``text``, also for a column without any. ``spark_type`` is the type that holds them:
+    integers beyond 64 bits are decimals, and beyond 38 digits doubles.
     """
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             F.count(non_empty(named(name))).alias("present"),
-            F.count_if(named(name).rlike(INTEGER_TEXT)).alias("integers"),
+            F.count_if(named(name).rlike(DIGITS_TEXT)).alias("integers"),
+            F.count(
+                F.when(named(name).rlike(DIGITS_TEXT), named(name).try_cast("long"))
+            ).alias("longs"),
+            F.max(F.length(F.ltrim(named(name), F.lit("-0")))).alias("digits"),
             F.count_if(named(name).rlike(NUMBER_TEXT)).alias("numbers"),
         )
         for ordinal, name in enumerate(fields.columns, start=1)
     ]
     present = F.col("present")
+    is_text, is_decimal = (present == 0) | (F.col("numbers") < present), F.col("integers") < present
     return (
         fields.agg(F.array(*summaries).alias("columns"), F.count("*").alias("rows"))
         .select(F.inline("columns"), "rows")
@@ -59,19 +66,24 @@ def profile_text_fields(fields: DataFrame) -> DataFrame:
             "ordinal",
             "present",
             (F.col("rows") - present).alias("missing"),
-            F.when((present == 0) | (F.col("numbers") < present), "text")
-            .when(F.col("integers") < present, "decimal")
+            F.when(is_text, "text")
+            .when(is_decimal, "decimal")
             .otherwise("integer")
             .alias("type_class"),
+            F.when(is_text, "string")
+            .when(is_decimal | (F.col("digits") > _MAX_DECIMAL_DIGITS), "double")
+            .when(F.col("longs") < present, f"decimal({_MAX_DECIMAL_DIGITS}, 0)")
+            .otherwise("long")
+            .alias("spark_type"),
         )
     )
 
 
 def with_inferred_types(fields: DataFrame, profile: DataFrame) -> DataFrame:
     """Give each text column the type that its row of ``profile_text_fields`` found."""
-    columns = profile.select("column_name", "type_class").collect()
+    columns = profile.select("column_name", "spark_type").collect()
     return fields.withColumns(
-        {name: non_empty(named(name)).cast(SPARK_TYPES[kind]) for name, kind in columns}
+        {name: non_empty(named(name)).cast(kind) for name, kind in columns}
     )
 
 

@@ -51,9 +51,15 @@ def flag_watched(accounts: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def run_csv_import(spark: SparkSession, csv_file: str, output_folder: str) -> DataFrame:
-    """Publish the accounts in a CSV file, whatever its column order, as a table of raw records."""
+    """Publish the accounts in a CSV file, whatever its column order, as a typed table.
+
+    Missing and garbled fields become null, and a column that the header lacks fails the job. The
+    records as they were written are published too, as ``raw_accounts``, which other jobs read.
+    """
+    records = read_delimited(spark, csv_file, fields.RAW_SCHEMA)
     with releases.publishing(spark, output_folder) as release:
-        return write_table(read_delimited(spark, csv_file, fields.RAW_SCHEMA), release, "accounts")
+        raw = write_table(records, release, "raw_accounts")
+        return write_table(fields.parse(raw), release, "accounts")
 
 
 def run_csv_export(spark: SparkSession, accounts_table: str, output_folder: str) -> DataFrame:
@@ -82,6 +88,14 @@ def run_records_export(spark: SparkSession, accounts_table: str, output_folder:
     return read_keyed_records(spark, f"{release}/records", records.schema, KEY)
 
 
+def account_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account as numbers, imported from a CSV file that has its columns in another order."""
+    path, label = scratch_folder(spark, "account-csv"), F.initcap(F.col(LABEL).cast("string"))
+    accounts = read_table(spark, data_dir, "accounts").withColumn(LABEL, label)
+    write_delimited(accounts.select(KEY, *sorted(fields.COLUMNS[1:])), path)
+    return run_csv_import(spark, path, scratch_folder(spark, "accounts"))
+
+
 def account_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field of the raw accounts: its present, marked, blank and garbled values."""
     return profile_accounts(read_table(spark, data_dir, "accounts"))

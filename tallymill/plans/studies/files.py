@@ -1,20 +1,41 @@
 """A first look at a delimited file of unknown layout."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.operators.profiles import profile_text_fields, with_inferred_types
+from tallymill.operators.profiles import normalize_missing, profile_text_fields, with_inferred_types
 from tallymill.operators.quantiles import summarize_columns
-from tallymill.session import materialize
-from tallymill.sources.delimited import read_text_fields
+from tallymill.session import materialize, run_together, scratch_folder
+from tallymill.sources import releases
+from tallymill.sources.delimited import read_text_fields, write_delimited
+from tallymill.sources.tables import read_table, write_table
 
+FIGURES = ("minimum", "q1", "median", "mean", "q3", "maximum")
 
-def run_file_summary(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Give each column's inferred type and missing fields, and the quartiles of numeric ones."""
+
+def run_file_summary(
+    spark: SparkSession, path: str, output_folder: str, sep: str = ","
+) -> DataFrame:
+    """Publish a file as a typed table, with each column's type, missing fields and quartiles."""
     fields = read_text_fields(spark, path, sep)
     profile = materialize(profile_text_fields(fields))
-    typed = with_inferred_types(fields, profile)
-    numeric = [name for name, kind in typed.dtypes if kind != "string"]
-    if not numeric:
-        return profile
-    summary = summarize_columns(typed, numeric).drop("n", "missing")
-    return profile.join(summary, "column_name", "left").orderBy("ordinal")
+    with releases.publishing(spark, output_folder) as release:
+        typed = write_table(with_inferred_types(fields, profile), release, "typed")
+        if numeric := [name for name, kind in typed.dtypes if kind != "string"]:
+            figures = summarize_columns(typed, numeric).select("column_name", *FIGURES)
+            summary = profile.join(figures, "column_name", "left")
+        else:
+            summary = profile.withColumns(dict.fromkeys(FIGURES, F.lit(None).cast("double")))
+        return write_table(summary.drop("spark_type"), release, "summary").orderBy("ordinal")
+
+
+def csv_typed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the passenger and wine files are found to hold when they are read without a schema."""
+
+    def summarize(source: str) -> DataFrame:
+        folder = scratch_folder(spark, source)
+        write_delimited(normalize_missing(read_table(spark, data_dir, source)), f"{folder}/csv")
+        summary = run_file_summary(spark, f"{folder}/csv", f"{folder}/summary")
+        return summary.select(F.lit(source).alias("source"), "*")
+
+    return DataFrame.unionByName(*run_together(spark, summarize, ["passengers", "wine_samples"]))

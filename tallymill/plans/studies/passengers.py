@@ -29,7 +29,7 @@ def passenger_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "passenger-csv")
     passengers = normalize_missing(read_table(spark, data_dir, "passengers"))
     write_delimited(passengers.select(*HEADERS), path, headers=HEADERS)
-    return profile_text_fields(read_text_fields(spark, path))
+    return profile_text_fields(read_text_fields(spark, path)).drop("spark_type")
 
 
 def passenger_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tallymill.sources import delimited, merged, releases
 from tallymill.sources.records import read_keyed_records, write_keyed_records
 from tallymill.sources.tables import recreate_catalog_table
 from tests.awkward import TRICKY_TEXT
+from tests.support import load, reads
 
 FIELDS = st.none() | st.text(' \0\t\r\n",\\#aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5)
 
@@ -46,7 +47,9 @@ def test_columns_are_picked_by_header_or_inferred(spark, tmp_path):
 
 def test_a_file_of_unknown_layout_is_profiled_and_summarised(spark, tmp_path):
     (tmp_path / "unknown.csv").write_text("name;net.weight\na;1\nb;4\n;\n")
-    name, weight = sorted(run_file_summary(spark, f"{tmp_path}/unknown.csv", ";").collect())
+    name, weight = sorted(
+        run_file_summary(spark, f"{tmp_path}/unknown.csv", f"{tmp_path}/out", ";").collect()
+    )
     assert name == ("name", 1, 2, 1, "text", *[None] * 6)
     assert weight == ("net.weight", 2, 2, 1, "integer", 1, 1.75, 2.5, 2.5, 3.25, 4)
 
@@ -56,7 +59,38 @@ def test_exported_accounts_import_with_the_same_values(spark, data_dir, tmp_path
     exported = f"{releases.current(spark, f'{tmp_path}/csv')}/accounts"
     imported = run_csv_import(spark, exported, f"{tmp_path}/table")
     original = spark.read.parquet(f"{data_dir}/accounts.parquet")
-    assert set(fields.parse(imported).collect()) == set(fields.parse(original).collect())
+    assert set(imported.collect()) == set(fields.parse(original).collect())
+
+
+def test_an_import_names_the_column_that_the_header_lacks(spark, tmp_path):
+    (tmp_path / "short.csv").write_text(",".join(n for n in fields.COLUMNS if n != "bonus"))
+    with pytest.raises(AnalysisException, match="name `bonus`"):
+        run_csv_import(spark, f"{tmp_path}/short.csv", f"{tmp_path}/table")
+
+
+def test_integers_of_any_length_are_integers(spark, tmp_path):
+    numbers = 2**62, -(10**37), 10**50
+    (tmp_path / "wide.csv").write_text("a,b,c\n" + ",".join(map(str, numbers)))
+    summary = run_file_summary(spark, f"{tmp_path}/wide.csv", f"{tmp_path}/out").collect()
+    assert [
+        (row.type_class, row.median) for row in summary
+    ] == [("integer", float(n)) for n in numbers]
+    assert delimited.read_inferred(spark, f"{tmp_path}/wide.csv").first() == (*numbers[:2], 1e50)
+
+
+@reads("csv_typed_summary")
+def test_summaries_from_files_equal_those_of_their_tables(result, data_dir):
+    tables = {name: load(data_dir, name) for name in ("passengers", "wine_samples")}
+    assert len(result.rows) == sum(len(table.columns) for table in tables.values())
+    for row in result.rows:
+        column = tables[row.source].iloc[:, row.ordinal - 1]
+        present = column[column != ""].dropna()
+        assert row[1:5] == (column.name, row.ordinal, len(present), len(column) - len(present))
+        if column.dtype == object:
+            assert row[5:] == ("text", *[None] * 6)
+        else:
+            figures = present.describe()[["min", "25%", "50%", "mean", "75%", "max"]]
+            assert row.type_class != "text" and row[6:] == pytest.approx(figures.tolist())
 
 
 def test_keyed_records_round_trip(spark, table, tmp_path):
