@@ -19,7 +19,7 @@ from tallymill.operators.maps.validation import list_violations, require_valid,
 from tallymill.session import run_together, scratch_folder
 from tallymill.sources import files, releases, xml_files
 from tallymill.sources.delimited import read_delimited, write_delimited_tables
-from tallymill.sources.map_dumps import read_map_dump
+from tallymill.sources.map_dumps import read_map_dump, write_map_dump
 from tallymill.sources.tables import read_table, recreate_catalog_table, write_table, write_tables
 
 TABLE_KINDS = ("node", "way")
@@ -100,10 +100,14 @@ def run_dump_load(
     output_folder: str,
     kinds: Sequence[str] = xml_files.ELEMENT_KINDS,
 ) -> dict[str, DataFrame]:
-    """Publish the nested elements and the five typed tables of XML dumps of any size."""
+    """Publish the nested elements and the five typed tables of one XML dump of any size.
+
+    A dump that is not well-formed fails the job before anything is published.
+    """
+    elements = read_map_dump(spark, dump_path, kinds)
     with releases.publishing(spark, output_folder) as release:
-        elements = write_table(read_map_dump(spark, dump_path, kinds), release, "map_elements")
-        return write_tables(spark, typed_tables(elements), release)
+        stored = write_tables(spark, typed_tables(elements) | {"map_elements": elements}, release)
+    return {name: stored[name] for name in TABLE_COLUMNS}
 
 
 def run_overview(spark: SparkSession, xml_folder: str, output_folder: str) -> DataFrame:
@@ -232,6 +236,23 @@ def map_csv_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_catalog_load(spark, csv_folder, scratch_folder(spark, "map-catalog"))
 
 
+def map_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node and way id: its rows in the five tables, after the map was loaded from one dump."""
+    dump = f"{scratch_folder(spark, 'map-dump')}/map.xml"
+    write_map_dump(read_table(spark, data_dir, "map_elements"), dump)
+    tables = run_dump_load(spark, dump, scratch_folder(spark, "map-tables"), TABLE_KINDS)
+    named = [rows.withColumn("table", F.lit(name)) for name, rows in tables.items()]
+    wide = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    table = F.col("table")
+    kind = F.when(table.startswith("nodes"), "node").otherwise("way").alias("kind")
+    return wide.groupBy(kind, "id").agg(
+        F.count_if(table.isin("nodes", "ways")).alias("element_rows"),
+        F.count_if(table.endswith("_tags")).alias("tag_rows"),
+        F.count_if(table == "ways_nodes").alias("member_rows"),
+        F.zeroifnull(F.sum(F.length("value"))).alias("value_characters"),
+    )
+
+
 def _exported(spark: SparkSession, data_dir: str) -> str:
     xml_folder = scratch_folder(spark, "map-xml")
     export_documents(read_table(spark, data_dir, "map_files"), xml_folder)

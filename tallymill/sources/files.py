@@ -1,9 +1,11 @@
 """Small files and listings on whichever file system the Spark session is set up for."""
 
 import json
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -23,6 +25,33 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match ``pattern`` from last to first, fetched only as far as they are used."""
+    file_system, location = _resolve(spark, pattern)
+    statuses = file_system.globStatus(location) or []
+    return (statuses[place].getPath().toString() for place in reversed(range(len(statuses))))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def listing_of(scan: DataFrame) -> tuple[DataFrame, int, int]:
+    """The ``uri`` of every file that Spark has listed for a scan, their number and their bytes.
+
+    Nothing is listed again, and the names never enter Python.
+    """
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    names = spark._jsparkSession.createDataset(
+        getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris),
+        getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
+    )
+    total = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return DataFrame(names.toDF(), spark).toDF("uri"), len(uris), int(str(total))
+
+
 def count(spark: SparkSession, pattern: str) -> int:
     """How many paths match ``pattern``."""
     file_system, location = _resolve(spark, pattern)
@@ -45,6 +74,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, pattern: str, path: str, header: bytes, footer: bytes) -> None:
+    """Create a file from the numbered parts that match ``pattern``, streaming them in order."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        target.write(header)
+        for part in sorted(glob(spark, pattern), key=len):
+            part_system, part_location = _resolve(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                source.transferTo(target)
+        target.write(footer)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _resolve(spark, path)

@@ -1,45 +1,166 @@
-"""Large map dumps, read one element at a time by Spark's XML source."""
+"""One large XML dump of a map, read by many tasks at once.
 
-from collections.abc import Sequence
-from functools import reduce
+The file is cut where an element seems to begin, and each task parses the bytes between two cuts as
+if they stood alone below a root. If every range is well-formed then so is the dump, with the same
+elements. A cut that fell inside a comment or a nested element leaves its range unfinished, and is
+then given up.
+"""
+
+import re
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import suppress
+from itertools import pairwise
+from xml.parsers import expat
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallymill.session import scratch_folder, ship_package, small_table
+from tallymill.sources import files, xml_files
+from tallymill.sources.tables import write_table
 
-from tallymill.sources.xml_files import ATTRIBUTE_COLUMNS, ELEMENT_KINDS
+MIN_RANGE_BYTES, MAX_RANGE_BYTES = 1 << 20, 128 << 20
 
+_READ_BYTES = 1 << 20
+_ELEMENT_START = re.compile(rb"<(?:node|way|relation)[\s/>]")
 _ATTRIBUTES = ("id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp")
-# Attributes are declared as text, because one bad number would otherwise fail the whole read.
-_ELEMENT_SCHEMA = f"""
-    {", ".join(f"_{name} string" for name in _ATTRIBUTES)},
-    tag array<struct<_k: string, _v: string>>,
-    nd array<struct<_ref: string>>,
-    member array<struct<_type: string, _ref: string, _role: string>>
-"""
+_FORBIDDEN = r"[^\t\n\r\x20-퟿-�\x{10000}-\x{10FFFF}]"
+# White space is escaped too, because a parser turns it into plain spaces inside attributes.
+_ESCAPES = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
+_UNFINISHED = "unfinished"
+
+
+class IllFormedDumpError(ValueError):
+    """The dump is not well-formed XML."""
 
 
 def read_map_dump(
-    spark: SparkSession, path: str, kinds: Sequence[str] = ELEMENT_KINDS
+    spark: SparkSession,
+    path: str,
+    kinds: Collection[str] = xml_files.ELEMENT_KINDS,
+    range_bytes: int | None = None,
 ) -> DataFrame:
-    """The elements of the wanted kinds in XML files of any size, plain or compressed.
+    """The elements of the wanted kinds in a UTF-8 file of any size and line layout.
+
+    They are parsed once, into a scratch table. ``element_no`` is the byte at which an element
+    begins. A ``.gz``, ``.bz2`` or ``.zst`` file cannot be cut, and streams through one task.
+    """
+    ship_package(spark)
+    uri, size = files.qualified(spark, path), files.size(spark, path)
+    share = size // spark.sparkContext.defaultParallelism + 1
+    step = range_bytes or min(max(share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+    cuts = [] if path.endswith((".gz", ".bz2", ".zst")) else list(range(step, size, step))
+    schema = StructType.fromDDL(xml_files.PARSED_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bounds in (row for batch in batches for row in batch.to_pylist()):
+            for rows in _parse_range(uri, kinds, **bounds):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    while True:
+        ranges = small_table(spark, pairwise([0, *cuts, None]), "start long, end long")
+        spread = ranges.repartitionById(size // step + 1, F.expr(f"int(start div {step})"))
+        parsed = write_table(
+            spread.mapInArrow(parse, schema), scratch_folder(spark, "map-dump"), "parsed"
+        )
+        faults = sorted(parsed.where("reason IS NOT NULL").select("element_no", "reason").collect())
+        if not faults:
+            return xml_files.elements_of(parsed.withColumnsRenamed(xml_files.ATTRIBUTE_COLUMNS))
+        # Only the first fault is certain, since later ranges may have begun at a false cut.
+        if faults[0].reason != _UNFINISHED:
+            raise IllFormedDumpError(f"{path}: {faults[0].reason}")
+        unfinished = {start for start, reason in faults if reason == _UNFINISHED}
+        cuts = [end for start, end in pairwise([0, *cuts]) if start not in unfinished]
+
+
+def write_map_dump(elements: DataFrame, path: str) -> None:
+    """Store elements as one UTF-8 document, in the order of their ``element_no``.
 
-    No file is held in memory. Each is scanned by one task per kind, so a dump needs several files
-    to be read in parallel, and an ill-formed file fails the read instead of being set aside.
-    ``element_no`` is unique, and follows the order of a file's elements of one kind.
+    Tasks format and sort the parts. Only joining these into a single file is serial.
     """
-    elements = reduce(DataFrame.unionByName, [_read_kind(spark, path, kind) for kind in kinds])
-    return elements.withColumn("element_no", F.monotonically_increasing_id())
-
-
-def _read_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    reader = spark.read.options(rowTag=kind, ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return reader.xml(path, schema=_ELEMENT_SCHEMA).select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.lit(kind).alias("kind"),
-        *[F.col(f"_{name}").alias(ATTRIBUTE_COLUMNS.get(name, name)) for name in _ATTRIBUTES],
-        F.col("tag").cast("array<struct<k: string, v: string>>").alias("tags"),
-        F.col("nd._ref").alias("nd_refs"),
-        F.col("member")
-        .cast("array<struct<type: string, ref: string, role: string>>")
-        .alias("members"),
+
+    def attributes(values: Mapping[str, Column]) -> Column:
+        pairs = []
+        for name, value in values.items():
+            value = F.regexp_replace(value, _FORBIDDEN, "�")
+            for char, escape in _ESCAPES.items():
+                value = F.replace(value, F.lit(char), F.lit(escape))
+            pairs.append(F.concat(F.lit(f' {name}="'), value, F.lit('"')))
+        return F.concat_ws("", *pairs)
+
+    def child(name: str, **values: Column) -> Column:
+        return F.concat(F.lit(f"<{name}"), attributes(values), F.lit("/>"))
+
+    own = attributes(
+        {name: F.col(xml_files.ATTRIBUTE_COLUMNS.get(name, name)) for name in _ATTRIBUTES}
     )
+    children = F.concat_ws(
+        "",
+        F.transform("nd_refs", lambda ref: child("nd", ref=ref)),
+        F.transform("tags", lambda tag: child("tag", k=tag.k, v=tag.v)),
+    )
+    spark, line = elements.sparkSession, F.format_string(
+        "<%1$s%2$s>%3$s</%1$s>", "kind", own, children
+    )
+    parts = scratch_folder(spark, "map-dump-parts")
+    mapped = elements.where(F.col("kind").isin(*xml_files.ELEMENT_KINDS))
+    mapped.orderBy("element_no").select(line).write.text(parts)
+    header = b'<?xml version="1.0" encoding="UTF-8"?>\n<map>\n'
+    files.concatenate(spark, f"{parts}/part-*", path, header, b"</map>\n")
+
+
+def _parse_range(
+    uri: str, kinds: Collection[str], start: int, end: int | None
+) -> Iterator[list[dict]]:
+    """Lists of the elements between two cuts. A fault is a row with ``start`` and a ``reason``."""
+    file_system, path = xml_files.arrow_location(uri)
+    with file_system.open_input_file(path) as file:
+        first, last = _next_element(file, start) if start else 0, end and _next_element(file, end)
+        opening, closing = _frame(file) if start or end else (b"", b"")
+        if first == last or start and first == file.size():
+            return
+        opening, closing = opening if start else b"", closing if end and last < file.size() else b""
+        reader = xml_files.ElementReader(path.rpartition("/")[2], kinds, first - len(opening))
+        if start or end:
+            stream = file.get_stream(first, (last or file.size()) - first)
+        else:
+            stream = file_system.open_input_stream(path, compression="detect")
+        at_cut = False
+        try:
+            reader.parser.Parse(opening)
+            while data := stream.read(_READ_BYTES):
+                reader.parser.Parse(data)
+                yield reader.take_finished()
+            at_cut = bool(closing)
+            reader.parser.Parse(closing, True)
+            yield reader.take_finished()
+        except expat.ExpatError as error:
+            place = first - len(opening) + max(reader.parser.ErrorByteIndex, 0)
+            reason = _UNFINISHED if at_cut else f"{expat.ErrorString(error.code)} at byte {place}"
+            yield [{"element_no": start, "reason": reason}]
+
+
+def _next_element(file: pa.NativeFile, offset: int) -> int:
+    """Where the next start tag of a map element seems to be, or else the end of the file."""
+    for start in range(offset, file.size(), _READ_BYTES):
+        if found := _ELEMENT_START.search(file.read_at(_READ_BYTES + len("<relation "), start)):
+            return start + found.start()
+    return file.size()
+
+
+def _frame(file: pa.NativeFile) -> tuple[bytes, bytes]:
+    """What precedes the root's first child, declarations included, and the root's end tag."""
+    parser, starts = expat.ParserCreate("utf-8"), []
+    parser.StartElementHandler = lambda name, _: starts.append((name, parser.CurrentByteIndex))
+    file.seek(0)
+    # The range that holds a fault reports it.
+    with suppress(expat.ExpatError):
+        while len(starts) < 2 and (data := file.read(_READ_BYTES >> 6)):
+            parser.Parse(data)
+    if len(starts) < 2:
+        return b"<map>", b"</map>"
+    return file.read_at(starts[1][1], 0), f"</{starts[0][0]}>".encode()

@@ -53,10 +53,10 @@ class MergedTable:
     def _parts(self, before: int | None = None) -> list[str]:
         """The path of the newest snapshot, followed by those of the later changes."""
         waiting = []
-        for number, release in reversed(releases.published(self.spark, self.folder).items()):
+        for number, release in releases.newest_first(self.spark, self.folder):
             if before is not None and number >= before:
                 continue
-            if files.glob(self.spark, table_path(release, "snapshot")):
+            if files.exists(self.spark, table_path(release, "snapshot")):
                 return [table_path(release, "snapshot"), *waiting]
             waiting.append(table_path(release, "changes"))
         return []

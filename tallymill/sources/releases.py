@@ -25,15 +25,23 @@ logger = logging.getLogger(__name__)
 def published(spark: SparkSession, root: str) -> dict[int, str]:
     """The folders of the complete releases below ``root``, by ascending number."""
     folders = map(posixpath.dirname, files.glob(spark, f"{root}/[0-9]*-*/{MARKER}"))
-    return {int(posixpath.basename(folder).split("-")[0]): folder for folder in folders}
+    return {_number(folder): folder for folder in folders}
+
+
+def newest_first(spark: SparkSession, root: str) -> Iterator[tuple[int, str]]:
+    """The numbers and folders of ``published`` in reverse, each examined only on demand."""
+    last = None
+    for folder in files.glob_backwards(spark, f"{root}/[0-9]*-*"):
+        if _number(folder) != last and files.exists(spark, f"{folder}/{MARKER}"):
+            last = _number(folder)
+            yield last, folder
 
 
 def current(spark: SparkSession, root: str) -> str:
     """The folder of the newest complete release below ``root``."""
-    releases = published(spark, root)
-    if not releases:
-        raise FileNotFoundError(f"Nothing has been published in {root}")
-    return releases[max(releases)]
+    for _, folder in newest_first(spark, root):
+        return folder
+    raise FileNotFoundError(f"Nothing has been published in {root}")
 
 
 @contextmanager
@@ -44,8 +52,12 @@ def publishing(spark: SparkSession, root: str, number: int | None = None) -> Ite
     several releases with one number readers see the last, so a repeated batch doubles nothing.
     """
     if number is None:
-        number = max(published(spark, root), default=-1) + 1
+        number = next((newest + 1 for newest, _ in newest_first(spark, root)), 0)
     folder = f"{root}/{number:010d}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     yield folder
     files.write_bytes(spark, f"{folder}/{MARKER}", b"")
     logger.info("Published %s", folder)
+
+
+def _number(folder: str) -> int:
+    return int(posixpath.basename(folder).split("-")[0])

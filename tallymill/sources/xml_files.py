@@ -8,7 +8,7 @@ names and does not say why a document is broken. For a dump too large to be one
 
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from urllib.parse import quote
 from xml.parsers import expat
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.session import ship_package, small_table, spread
+from tallymill.session import ship_package, spread
 from tallymill.sources import files
 
 ELEMENT_KINDS = ("node", "way", "relation")
@@ -27,7 +27,7 @@ ATTRIBUTE_COLUMNS = {"user": "user_name", "timestamp": "edited_at"}
 DOCUMENT_SCHEMA = "source_file string, content binary"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_PARSED_SCHEMA = """
+PARSED_SCHEMA = """
     source_file string, element_no long, kind string,
     id string, lat string, lon string, user string, uid string,
     version string, changeset string, timestamp string,
@@ -51,7 +51,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     target = files.qualified(documents.sparkSession, folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _arrow_location(target)
+        file_system, path = arrow_location(target)
         for batch in batches:
             for row in batch.to_pylist():
                 draft = f"{path}/.{uuid.uuid4().hex}"
@@ -60,7 +60,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
                 file_system.move(draft, f"{path}/{quote(row['source_file'], safe='')}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    file_system, path = _arrow_location(target)
+    file_system, path = arrow_location(target)
     file_system.create_dir(path)
     spread(documents, "source_file").mapInArrow(store, "files long").count()
 
@@ -71,11 +71,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     Spark gives a task only a few dozen files, however small. Small files are therefore regrouped,
     or every table made from them would consist of tiny files too.
     """
-    sizes = _file_sizes(spark, folder)
     scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    documents = _by_file_name(scan).unionByName(_empty_documents(spark, sizes))
-    total = sum(sizes.values())
-    if total >= _SMALL_FILE_BYTES * len(sizes):
+    listed, count, total = files.listing_of(scan)
+    documents = with_empty_files(_by_file_name(scan), listed)
+    if total >= _SMALL_FILE_BYTES * count:
         return documents
     tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
     return documents.repartition(tasks, "source_file")
@@ -87,9 +86,11 @@ def watch_documents(spark: SparkSession, folder: str, files_per_batch: int) -> D
     return _by_file_name(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
-def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows for the zero-byte files in ``folder``, which Spark's scans pass over in silence."""
-    return _empty_documents(spark, _file_sizes(spark, folder))
+def with_empty_files(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add a row for each listed ``uri`` that gave none, as Spark's scans skip zero-byte files."""
+    encoded = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    names = listed.select(F.url_decode(encoded).alias("source_file"), F.lit(b"").alias("content"))
+    return documents.union(names.join(documents.select("source_file"), "source_file", "left_anti"))
 
 
 def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_KINDS) -> DataFrame:
@@ -98,7 +99,7 @@ def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_K
     Take the result apart with ``elements_of``, ``files_of`` and ``ill_formed_files_of``.
     """
     ship_package(documents.sparkSession)
-    schema = StructType.fromDDL(_PARSED_SCHEMA)
+    schema = StructType.fromDDL(PARSED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,33 +135,57 @@ def count_element_names(documents: DataFrame) -> DataFrame:
     """Per element name at any depth: its occurrences and the well-formed files that hold it."""
     ship_package(documents.sparkSession)
 
-    @F.udf("map<string, long>", useArrow=True)
-    def occurrences(content: bytes) -> dict[str, int]:
-        names = []
-        reason = _parse(content, lambda name, _: names.append(name))
-        return {} if reason else dict(Counter(names))
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        elements, holders = Counter(), Counter()
+        for batch in batches:
+            for content in batch["content"]:
+                names = _element_names(content.as_py())
+                elements.update(names)
+                holders.update(set(names))
+        if elements:
+            columns = [list(elements), list(elements.values()), list(map(holders.get, elements))]
+            yield pa.record_batch(columns, ["element_name", "elements", "files"])
 
     return (
-        documents.select(F.explode_outer(occurrences("content")).alias("element_name", "num"))
-        .where(F.col("element_name").isNotNull())
+        documents.mapInArrow(count_partition, "element_name string, elements long, files long")
         .groupBy("element_name")
-        .agg(F.sum("num").alias("elements"), F.count("*").alias("files"))
+        .agg(F.sum("elements").alias("elements"), F.sum("files").alias("files"))
     )
 
 
-def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    file_system, path = _arrow_location(files.qualified(spark, folder))
-    itself = file_system.get_file_info(path)
-    listed = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(path))
-    return {
-        info.base_name: info.size
-        for info in listed
-        if info.is_file and not info.base_name.startswith(("_", "."))
-    }
+class ElementReader:
+    """Collects the wanted children of a UTF-8 document's root while its ``parser`` is fed.
 
+    They are numbered from 1, or given a ``first_byte``, by the byte at which they begin.
+    """
 
-def _empty_documents(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    return small_table(spark, [(name, b"") for name in sizes if not sizes[name]], DOCUMENT_SCHEMA)
+    def __init__(self, source_file: str, kinds: Collection[str], first_byte: int | None = None):
+        self.parser = parser = expat.ParserCreate("utf-8")
+        self._rows, self._parents = rows, parents = [], []
+
+        def start(name: str, attributes: dict) -> None:
+            if len(parents) == 1 and name in kinds:
+                in_bytes = first_byte is not None
+                number = first_byte + parser.CurrentByteIndex if in_bytes else len(rows) + 1
+                attributes.update(source_file=source_file, element_no=number, kind=name)
+                attributes.update(tags=[], nd_refs=[], members=[], reason=None, content=None)
+                rows.append(attributes)
+            elif len(parents) == 2 and parents[1] in kinds:
+                if name == "tag":
+                    rows[-1]["tags"].append(attributes)
+                elif name == "nd":
+                    rows[-1]["nd_refs"].append(attributes.get("ref"))
+                elif name == "member":
+                    rows[-1]["members"].append(attributes)
+            parents.append(name)
+
+        parser.StartElementHandler, parser.EndElementHandler = start, lambda _: parents.pop()
+
+    def take_finished(self) -> list[dict]:
+        """Hand over the elements so far, except one that may still get children."""
+        finished = self._rows[: -1 if len(self._parents) > 1 else None]
+        del self._rows[: len(finished)]
+        return finished
 
 
 def _by_file_name(scan: DataFrame) -> DataFrame:
@@ -168,17 +193,15 @@ def _by_file_name(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("length") > 0).select(name, "content")
 
 
-def _arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _parse(content: bytes, on_start, on_end=None) -> str | None:
-    """Run the handlers over a UTF-8 document and return why it is ill-formed, if it is."""
-    parser = expat.ParserCreate("utf-8")
-    parser.StartElementHandler, parser.EndElementHandler = on_start, on_end
+def _parse(parser: expat.XMLParserType, content: bytes) -> str | None:
+    """Run a parser over a whole document and return why it is ill-formed, if it is."""
     try:
         parser.Parse(content, True)
     except expat.ExpatError as error:
@@ -186,23 +209,14 @@ def _parse(content: bytes, on_start, on_end=None) -> str | None:
     return None
 
 
+def _element_names(content: bytes) -> list[str]:
+    parser, names = expat.ParserCreate("utf-8"), []
+    parser.StartElementHandler = lambda name, _: names.append(name)
+    return [] if _parse(parser, content) else names
+
+
 def _document_rows(source_file: str, content: bytes, kinds: Collection[str]) -> list[dict]:
-    rows = [{"source_file": source_file}]
-    parents = []
-
-    def start(name: str, attributes: dict) -> None:
-        if len(parents) == 1 and name in kinds:
-            attributes.update(source_file=source_file, element_no=len(rows), kind=name)
-            attributes.update(tags=[], nd_refs=[], members=[], reason=None, content=None)
-            rows.append(attributes)
-        elif len(parents) == 2 and parents[1] in kinds:
-            if name == "tag":
-                rows[-1]["tags"].append(attributes)
-            elif name == "nd":
-                rows[-1]["nd_refs"].append(attributes.get("ref"))
-            elif name == "member":
-                rows[-1]["members"].append(attributes)
-        parents.append(name)
-
-    reason = _parse(content, start, lambda _: parents.pop())
-    return [{"source_file": source_file, "reason": reason, "content": content}] if reason else rows
+    reader = ElementReader(source_file, kinds)
+    if reason := _parse(reader.parser, content):
+        return [{"source_file": source_file, "reason": reason, "content": content}]
+    return [{"source_file": source_file}, *reader.take_finished()]

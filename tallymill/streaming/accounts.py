@@ -86,5 +86,5 @@ def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _watch_fixes(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(fields.FIX_SCHEMA)
+    reader = running.own_session(spark).readStream.schema(fields.FIX_SCHEMA)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

@@ -1,7 +1,5 @@
 """Map files and map elements as they arrive."""
 
-import itertools
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,30 +36,26 @@ def start_xml_ingest(
     Each batch is one release that holds its share of every table, so the tables always agree.
     Ill-formed files are set aside and do not end the stream.
     """
-    cores, batches_of_this_run = spark.sparkContext.defaultParallelism, itertools.count()
+    cores = spark.sparkContext.defaultParallelism
 
     def ingest(documents: DataFrame, batch_id: int) -> None:
         session = documents.sparkSession
-        # The inbox is searched as often as Spark lists it: once per run, or else every interval.
-        if next(batches_of_this_run) == 0 or interval:
-            documents = documents.union(_new_empty_files(session, inbox, output_folder, batch_id))
-        arrived = documents.repartition(cores, "source_file")
+        listed = running.files_of_batch(session, output_folder, batch_id)
+        arrived = xml_files.with_empty_files(documents, listed).repartition(cores, "source_file")
         parsed = xml_files.parse_map_documents(arrived, TABLE_KINDS)
         with cached(parsed), releases.publishing(session, output_folder, batch_id) as release:
             tables = _ingested_tables(parsed)
             write_table(tables.pop("files"), release, "files")
             write_tables(session, tables, release)
 
-    documents = xml_files.watch_documents(spark, inbox, files_per_batch)
+    documents = xml_files.watch_documents(running.own_session(spark), inbox, files_per_batch)
     return running.start(documents, ingest, output_folder, interval)
 
 
-def read_ingested(
-    spark: SparkSession, output_folder: str, table: str, before_batch: float = math.inf
-) -> DataFrame:
+def read_ingested(spark: SparkSession, output_folder: str, table: str) -> DataFrame:
     """One of the five tables, ``files`` or ``ill_formed_files``, over all complete batches."""
     batches = releases.published(spark, output_folder)
-    paths = [table_path(batches[number], table) for number in batches if number < before_batch]
+    paths = [table_path(batch, table) for batch in batches.values()]
     if paths:
         return spark.read.parquet(*paths)
     nothing = small_table(spark, [], xml_files.DOCUMENT_SCHEMA)
@@ -85,8 +79,8 @@ def start_contributor_counts(
         counts = new_edits.groupBy("uid").agg(*element_counts())
         contributor_counts(new_edits.sparkSession, output_folder).apply(counts, batch_id)
 
-    elements = spark.readStream.schema(_EDIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    edits = with_integers(nodes_and_ways(elements.parquet(inbox)), *EDIT_NUMBERS)
+    reader = running.own_session(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    edits = with_integers(nodes_and_ways(reader.schema(_EDIT_SCHEMA).parquet(inbox)), *EDIT_NUMBERS)
     return running.start(running.first_deliveries(edits), add, output_folder, interval, "update")
 
 
@@ -117,16 +111,6 @@ def stream_map_contributor_counts(spark: SparkSession, data_dir: str) -> DataFra
     return contributor_counts(spark, output).read()
 
 
-def _new_empty_files(
-    spark: SparkSession, inbox: str, output_folder: str, batch_id: int
-) -> DataFrame:
-    empty = xml_files.empty_documents(spark, inbox)
-    if batch_id == 0 or empty.isEmpty():
-        return empty
-    known = read_ingested(spark, output_folder, "ill_formed_files", batch_id)
-    return empty.join(known, "source_file", "left_anti")
-
-
 def _ingested_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     return typed_tables(xml_files.elements_of(parsed), ["source_file"]) | {
         "files": xml_files.files_of(parsed),

@@ -33,9 +33,10 @@ def start_survival_shares(
         with releases.publishing(counts.sparkSession, output_folder, batch_id) as release:
             write_table(shares.drop("order", "group_size"), release, "shares")
 
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **reader_options("\t"))
+    session = running.own_session(spark, _STATE_PARTITIONS)
+    reader = session.readStream.options(maxFilesPerTrigger=files_per_batch, **reader_options("\t"))
     counts = count_for_charts(reader.csv(inbox, _TEXT_SCHEMA), ["sex", "pclass"])
-    return running.start(counts, publish, output_folder, interval, "complete", _STATE_PARTITIONS)
+    return running.start(counts, publish, output_folder, interval, "complete")
 
 
 def stream_survival_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Starting a stream from its saved progress, and backfilling one from a stored table."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,48 +15,44 @@ FILES_PER_BATCH = 1000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    output_folder: str,
-    interval: str | None,
-    mode: str = "append",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start or resume a stream, to run every ``interval`` or else until it has caught up.
+def own_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session to build one stream on, so that its settings reach no other query.
 
-    Unless the session says otherwise, state is kept on disk, and a batch's files are looked up by
-    one task per core rather than one per file.
+    It has the settings of ``spark``. Unless these say otherwise, state is kept on disk, and a
+    batch's files are looked up by one task per core rather than one per file.
     """
-    spark = stream.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        **spark.conf.getAll,
     }
-    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def start(
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
+    output_folder: str,
+    interval: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start or resume a stream, to run every ``interval`` or else until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(**trigger)
-    # A stream copies the session's settings as it starts.
-    with _temporarily(spark, settings):
-        return writer.start(checkpointLocation=f"{output_folder}/progress")
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return writer.start(checkpointLocation=f"{output_folder}/progress")
+
+
+def files_of_batch(spark: SparkSession, output_folder: str, batch_id: int) -> DataFrame:
+    """The ``uri`` of each file in a batch of a stateless stream, from the stream's own log."""
+    entry = f"{output_folder}/progress/sources/0/{batch_id}"
+    entry = entry if files.exists(spark, entry) else f"{entry}.compact"
+    logged = spark.read.json(entry, "path string, batchId long")
+    return logged.where(F.col("batchId") == batch_id).select(F.col("path").alias("uri"))
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

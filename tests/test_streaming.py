@@ -10,6 +10,7 @@ from tallymill.plans.accounts.fields import FIX_SCHEMA, RAW_SCHEMA
 from tallymill.plans.studies.passenger_lists import HEADERS
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table
+from tallymill.sources.xml_files import read_documents
 from tallymill.streaming import accounts, maps, passengers
 from tallymill.streaming.running import append_parquet
 from tests.awkward import fix
@@ -70,6 +71,28 @@ def test_a_stream_with_an_interval_keeps_watching(spark, folders, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_empty_files_are_reported_in_their_own_batch_across_log_compactions(
+    spark, folders, tmp_path
+):
+    session, names = spark.newSession(), ["a b+%.xml", "c.xml", "é.xml"]
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    for name in names:
+        (tmp_path / "inbox" / name).touch()
+    (tmp_path / "inbox/é b+%.xml").write_text("<map/>")
+    maps.start_xml_ingest(session, *folders, files_per_batch=2).awaitTermination()
+    seen = maps.read_ingested(spark, folders[1], "files").collect()
+    assert sorted(seen) == sorted([*((name, False) for name in names), ("é b+%.xml", True)])
+    assert read_table(spark, releases.current(spark, folders[1]), "files").count() == 2
+    assert sorted(
+        row[0] for row in read_documents(spark, folders[0]).collect()
+    ) == sorted(dict(seen))
+
+
+def test_starting_a_stream_never_touches_the_callers_settings(spark, folders, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    passengers.start_survival_shares(spark, *folders).awaitTermination()
+
+
 def test_an_edit_counts_once_across_batches_and_restarts(spark, table, folders, crash):
     def deliver(*edits):
         schema = "kind string, id string, version string, uid string"
