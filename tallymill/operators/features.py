@@ -13,6 +13,7 @@ from tallymill.operators.joins import attach_group_figures
 from tallymill.operators.ranking import with_row_number
 
 ZERO_RULES = ("keep_all", "drop_all_zero", "drop_any_zero")
+_MAX_FILTERED_COLUMNS = 6
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
@@ -35,7 +36,9 @@ def drop_zero_rows(df: DataFrame, columns: Sequence[str], rule: str = "drop_all_
         return df
     filled = [F.col(name).cast("boolean") for name in columns]
     kept = reduce(or_ if rule == "drop_all_zero" else and_, filled)
-    # A filter would be planned in time exponential in the columns, because Spark infers one
+    if len(columns) <= _MAX_FILTERED_COLUMNS:
+        return df.where(kept)
+    # A longer filter is planned in time exponential in the columns, because Spark infers one
     # constraint for every way of naming them by their aliases. Exploding null drops the row too.
     return df.withColumn("_kept", F.explode(F.when(kept, F.array(F.lit(True))))).drop("_kept")
 

@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.maps.places import count_details
 from tallymill.operators.reshaping import stack
-from tallymill.session import materialize
 
 TOP_USERS = 10
 TOP_AMENITIES = 10
@@ -30,17 +28,15 @@ def answer_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     tags = tables["nodes_tags"].where(F.col("value").isNotNull())
     amenities = tags.where(F.col("key") == "amenity").groupBy("value").agg(num)
-    markers, keys, _ = zip(*DETAIL_QUESTIONS.values())
-    marked = tags.where(F.col("value").isin(*markers)).select("id", F.col("value").alias("amenity"))
-    details = materialize(count_details(tags, marked, keys))
 
     answers = [_totals(table.agg(F.count("*").alias(name))) for name, table in tables.items()]
     answers.append(_totals(user_totals))
     answers.append(_ranking("top_users", contributors, "uid", TOP_USERS))
     answers.append(_ranking("amenities", amenities, "value", TOP_AMENITIES))
     for question, (marker, key, limit) in DETAIL_QUESTIONS.items():
-        asked = details.where((F.col("amenity") == marker) & (F.col("key") == key))
-        answers.append(_ranking(question, asked, "value", limit))
+        marked = tags.where(F.col("value") == marker).select("id")
+        asked = tags.where(F.col("key") == key).join(marked, "id", "left_semi")
+        answers.append(_ranking(question, asked.groupBy("value").agg(num), "value", limit))
     return reduce(DataFrame.unionByName, answers).select("question", "item", "num")
 
 
