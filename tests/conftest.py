@@ -62,8 +62,14 @@ def larger_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def started_reports() -> dict:
+    """The reports that any module has started, so that each runs only once."""
+    return {}
+
+
 @pytest.fixture(scope="module")
-def running_reports(request, spark, data_dir, larger_dir):
+def running_reports(request, spark, data_dir, larger_dir, started_reports):
     """Starts the reports that the module's selected tests read, a few at a time."""
     reports = catalog.reports()
 
@@ -74,7 +80,10 @@ def running_reports(request, spark, data_dir, larger_dir):
     tests = [item for item in request.session.items if item.module is request.module]
     wanted = [item.callspec.params["result"] for item in tests if "result" in item.fixturenames]
     pool = ThreadPoolExecutor(REPORTS_AT_ONCE)
-    yield {report: pool.submit(run, *report) for report in dict.fromkeys(wanted)}
+    for report in wanted:
+        if report not in started_reports:
+            started_reports[report] = pool.submit(run, *report)
+    yield started_reports
     pool.shutdown(cancel_futures=True)
 
 
