@@ -61,8 +61,8 @@ def mix_sources(
     if block_size < 1:
         raise ValueError("The block size must be positive")
     spark, tag = docs.sparkSession, uuid.uuid4().hex
-    name, draw, bucket, units, before, share, turn, phase = (
-        f"_{role}_{tag}" for role in "name draw bucket units before share turn phase".split()
+    name, draw, bucket, units, before, phases = (
+        f"_{role}_{tag}" for role in "name draw bucket units before phases".split()
     )
     # Ranges of the hash divide a source among tasks. A struct lets a null source join.
     bucket_bits = (4 * shuffle_partitions(spark)).bit_length()
@@ -91,22 +91,16 @@ def mix_sources(
     placed = rows.join(bucket_starts, [name, bucket]).withColumn(
         before, F.col(before) + earlier(Window.partitionBy(name, bucket).orderBy(draw, units))
     )
-    named = f"{name} struct<source: string>"
-    shares = [((group,), len(slots)) for group, slots in calendar.items()]
-    turns = [((group,), *entry) for group, slots in calendar.items() for entry in enumerate(slots)]
+    entries = [((group,), slots) for group, slots in calendar.items()]
+    schedule = small_table(spark, entries, f"{name} struct<source: string>, {phases} array<int>")
+    share = f"array_size({phases})"
     reached = f"sequence({before} div {block_size}, ({before} + {units} - 1) div {block_size})"
     first = F.greatest(before, F.col("block") * block_size)
     last = F.least(F.col(before) + F.col(units), (F.col("block") + 1) * block_size)
-    slot = F.expr(f"block div {share} * {period} + {phase}")
+    slot = F.expr(f"block div {share} * {period} + {phases}[int(block % {share})]")
     return (
         placed.withColumn("block", F.explode(F.expr(reached)))
-        .join(F.broadcast(small_table(spark, shares, f"{named}, {share} long")), name, "left")
-        .withColumn(turn, F.col("block") % F.col(share))
-        .join(
-            F.broadcast(small_table(spark, turns, f"{named}, {turn} long, {phase} long")),
-            [name, turn],
-            "left",
-        )
+        .join(F.broadcast(schedule), name, "left")
         .withColumns(
             {
                 "span_start": first - F.col(before),
@@ -118,7 +112,7 @@ def mix_sources(
                 "in_mix": F.coalesce(slot < end, F.lit(False)),
             }
         )
-        .drop(name, draw, bucket, units, before, share, turn, phase)
+        .drop(name, draw, bucket, units, before, phases)
     )
 
 
