@@ -58,6 +58,8 @@ _SHAPES = {
 _CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format("|".join(_SHAPES.values()))
 _CONTEXT_CHARS = 48
 _BLOCK = 512
+# MLlib's draws depend on the layout of the rows, so the bounded sample gets a fixed one.
+_TRAINING_TASKS = 4
 # The shares of a candidate that these match are features.
 _SHARES = (
     "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+",
@@ -116,11 +118,11 @@ def fit_secret_forest(
         .withColumn("draw", F.xxhash64(*columns, "label", F.lit(seed)))
         .orderBy("draw")
         .limit(max_rows)
-        .repartition(4, "draw")
+        .repartition(_TRAINING_TASKS, "draw")
         .sortWithinPartitions("draw")
     )
-    features = array_to_vector(_features(*map(F.col, columns), dictionary)).alias("features")
-    with cached(sample.select(features, "label").coalesce(4)) as examples:
+    features = array_to_vector(_features(F.struct(*columns), F.col("path"), dictionary))
+    with cached(sample.select(features.alias("features"), "label")) as examples:
         if examples.count() == 0:
             return SecretForest(("1",), tuple(dictionary))
         learner = RandomForestClassifier(
@@ -164,11 +166,7 @@ def scan_secrets(
     steps = {
         values: F.regexp_extract_all(F.coalesce(source, F.lit("")), F.lit(_CANDIDATE), 0),
         gaps: F.when(count > 0, F.split(source, _CANDIDATE)).otherwise(nothing),
-        features: F.transform(
-            neighbours, lambda c: _features(
-                c["value"], c["before"], c["after"], where, forest.dictionary
-            )
-        ),
+        features: F.transform(neighbours, lambda one: _features(one, where, forest.dictionary)),
         scores: F.expr(f"transform({features}, f -> ({votes}) / {len(forest.trees)})"),
         strides: F.zip_with(
             F.slice(gaps, 1, count), values, lambda a, b: F.length(a) + F.length(b)
@@ -201,11 +199,11 @@ def _joined(first: Column, second: Column) -> Column:
     return F.concat_ws("", first, second)
 
 
-def _features(
-    value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]
-) -> Column:
-    length, before = F.length(value), F.right(before, F.lit(_CONTEXT_CHARS))
-    nearby = F.concat_ws(" ", before, F.left(after, F.lit(_CONTEXT_CHARS)))
+def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Column:
+    """The numbers that describe a struct of a ``value`` and the text ``before`` and ``after``."""
+    value, length = candidate["value"], F.length(candidate["value"])
+    before = F.right(candidate["before"], F.lit(_CONTEXT_CHARS))
+    nearby = F.concat_ws(" ", before, F.left(candidate["after"], F.lit(_CONTEXT_CHARS)))
     words = "(?i)" + "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
     features = [
         length,

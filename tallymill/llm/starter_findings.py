@@ -23,89 +23,110 @@ _ORDINARY_PATHS = "", "", "", "web", "src/client.py", "app/main.js", ".env", "co
 _SAMPLE_PATHS = "tests/test_login.py", "docs/setup.md", "examples/demo.js"
 _GENERATED_PATHS = "package-lock.json", "go.sum", "static/logo.svg"
 
+_FINDING = "struct<value: string, before: string, path: string, after: string, is_secret: boolean>"
+# A kind of finding draws its value, what precedes it and its path from among these columns.
+_ANYWHERE = "prose prose secret_name other_name"
+_UNSUSPECTED = "prose prose harmless_name other_name"
+_RANDOM_KEY = "hexadecimal hexadecimal scrambled random_password"
+_SECRETS = (
+    (_RANDOM_KEY, "secret_name", "any_path"),
+    ("short_hexadecimal", "secret_name", "any_path"),
+    ("chosen_password", "secret_name", "any_path"),
+    (f"{_RANDOM_KEY} chosen_password", "url_user", "any_path"),
+    ("scrambled", "prose header", "any_path"),
+    ("access_key", _ANYWHERE, "any_path"),
+    ("issued_key", _ANYWHERE, "any_path"),
+    ("web_token key_block", _ANYWHERE, "any_path"),
+)
+_LOOK_ALIKES = (
+    ("hexadecimal", _UNSUSPECTED, "any_path"),
+    ("scrambled", "harmless_name", "any_path"),
+    ("scrambled", _UNSUSPECTED, "generated_path"),
+    ("unique_id number", _UNSUSPECTED, "any_path"),
+    ("long_word", _UNSUSPECTED, "any_path"),
+    ("identifier", _ANYWHERE, "any_path"),
+    ("placeholder placeholder masked", "secret_name", "any_path"),
+    (_RANDOM_KEY, "example_name", "sample_path"),
+)
+
 
 def starter_findings(spark: SparkSession, per_kind: int = 400, seed: int = 0) -> DataFrame:
     """``per_kind`` findings of each kind, in the layout that ``fit_secret_forest`` takes."""
     draw = _Draws(seed)
-    word, second, third = (draw.choice(DICTIONARY) for _ in range(3))
-    prose = F.concat(
-        draw.choice(DICTIONARY[:40]), F.lit(" "), draw.run(_SYLLABLES.split(), 1, 4), F.lit(" ")
-    )
-    assignment = draw.choice(_ASSIGNMENTS)
-    secret_name = F.concat(prose, draw.any_case(draw.choice(_SECRET_NAMES.split())), assignment)
-    harmless_name = F.concat(
-        prose, draw.choice(_HARMLESS_NAMES.split()), draw.choice([assignment, " "])
-    )
-    other_name = F.concat(F.rtrim(prose), assignment)
-    not_secret_name = draw.choice([prose, prose, harmless_name, other_name])
-    anywhere = draw.choice([prose, prose, secret_name, other_name])
-
-    hexadecimal = draw.any_case(draw.run(_HEX, 12, 64))
-    scrambled = draw.choice([draw.run(_BASE62, 20, 64), draw.run(_BASE62 + "+/", 24, 88)])
-    random_key = draw.choice(
-        [hexadecimal, hexadecimal, scrambled, draw.run(_BASE62 + "!#%*", 8, 20)]
-    )
-    access_key = F.concat(draw.choice(ISSUER_PREFIXES[:2]), F.upper(draw.run(_BASE62, 16, 16)))
-    issued_key = F.concat(draw.choice(ISSUER_PREFIXES[2:]), draw.choice([scrambled, hexadecimal]))
-    chosen_password = F.concat(
-        F.initcap(
-            draw.run(_SYLLABLES.split(), 2, 4)
-        ), draw.run(string.digits, 2, 4), draw.run("!#*", 1, 1)
-    )
-    web_token = F.concat_ws(
-        ".", F.concat(F.lit("eyJ"), draw.run(_BASE62, 20, 40)), draw.run(_BASE62, 60, 160)
-    )
-    key_block = F.format_string(
-        "-----%s PRIVATE KEY-----\n%s\n-----%s PRIVATE KEY-----",
-        F.lit("BEGIN"),
-        draw.run(_BASE62 + "+/", 20, 300),
-        F.lit("END"),
-    )
-    identifier = draw.choice(
-        [
-            draw.any_case(F.concat_ws("_", word, second, third)),
-            F.concat(word, F.initcap(second), F.initcap(third), draw.choice(["", "2", "64"])),
-            F.concat_ws("/", word, second, F.concat(third, draw.run(string.digits, 1, 4))),
-            F.concat_ws("-", word, draw.run(_SYLLABLES.split(), 2, 4), third),
-        ]
-    )
-    named = draw.any_case(
-        draw.choice([word, F.concat(word, second), F.concat_ws("_", word, second)])
-    )
-    placeholder = F.replace(draw.choice(_PLACEHOLDERS), F.lit("%s"), named)
-    masked = F.repeat(draw.choice("xX*0"), draw.below(24) + 6)
-    unique_id = F.concat_ws("-", *(draw.run(_HEX, length, length) for length in (8, 4, 4, 4, 12)))
-    long_word = draw.run(_SYLLABLES.split(), 3, 12)
-    path = draw.choice([*_ORDINARY_PATHS, draw.choice(_SAMPLE_PATHS)])
+    rows = spark.range(0, per_kind, 1, 1).withColumns(_raw_material(draw))
+    rows = rows.withColumns(_values(draw) | _surroundings(draw))
+
+    def one_of(names: str) -> Column:
+        return draw.choice(list(map(F.col, names.split())))
 
     kinds = [
-        (True, random_key, secret_name, path),
-        (True, draw.any_case(draw.run(_HEX, 12, 40)), secret_name, path),
-        (True, chosen_password, secret_name, path),
-        (True, draw.choice([random_key, chosen_password]), F.format_string("db://%s:", word), path),
-        (True, scrambled, draw.choice([prose, "Authorization: Bearer "]), path),
-        (True, access_key, anywhere, path),
-        (True, issued_key, anywhere, path),
-        (True, draw.choice([web_token, key_block]), anywhere, path),
-        (False, hexadecimal, not_secret_name, path),
-        (False, scrambled, harmless_name, path),
-        (False, scrambled, not_secret_name, draw.choice(_GENERATED_PATHS)),
-        (False, draw.choice([unique_id, draw.run(string.digits, 6, 24)]), not_secret_name, path),
-        (False, draw.choice([long_word, F.upper(long_word)]), not_secret_name, path),
-        (False, identifier, anywhere, path),
-        (False, draw.choice([placeholder, placeholder, masked]), secret_name, path),
-        (False, random_key, F.concat(F.lit("example "), secret_name), draw.choice(_SAMPLE_PATHS)),
+        F.struct(*map(one_of, columns), F.col("prose"), F.lit(label)).cast(_FINDING)
+        for label, listed in ((True, _SECRETS), (False, _LOOK_ALIKES))
+        for columns in listed
     ]
-    rows = [
-        F.struct(
-            value.alias("value"),
-            before.alias("before"),
-            where.alias("path"),
-            F.lit(label).alias("is_secret"),
-        )
-        for label, value, before, where in kinds
+    return rows.select(F.inline(F.array(*kinds)))
+
+
+def _raw_material(draw: "_Draws") -> dict[str, Column]:
+    syllables = _SYLLABLES.split()
+    return {
+        **{name: draw.choice(DICTIONARY) for name in ("word", "second", "third")},
+        "short_word": draw.run(syllables, 2, 4),
+        "long_word": draw.any_case(draw.run(syllables, 3, 12)),
+        "prose": F.format_string("%s %s ", draw.choice(DICTIONARY[:40]), draw.run(syllables, 1, 4)),
+        "assignment": draw.choice(_ASSIGNMENTS),
+        "hexadecimal": draw.any_case(draw.run(_HEX, 12, 64)),
+        "short_hexadecimal": draw.any_case(draw.run(_HEX, 12, 40)),
+        "scrambled": draw.choice([draw.run(_BASE62, 20, 64), draw.run(_BASE62 + "+/", 24, 88)]),
+        "random_password": draw.run(_BASE62 + "!#%*", 8, 20),
+        "number": draw.run(string.digits, 6, 24),
+    }
+
+
+def _values(draw: "_Draws") -> dict[str, Column]:
+    word, digits = F.col("word"), draw.run(string.digits, 2, 4)
+    name = draw.choice([word, F.concat(word, "second"), F.concat_ws("_", word, "second")])
+    key_body = draw.choice([F.col("scrambled"), F.col("hexadecimal")])
+    key_frame = "-----{} PRIVATE KEY-----".format
+    identifiers = [
+        draw.any_case(F.concat_ws("_", word, "second", "third")),
+        F.concat(word, F.initcap("second"), F.initcap("third"), draw.choice(["", "2", "64"])),
+        F.concat_ws("/", word, "second", F.concat("third", digits)),
+        F.concat_ws("-", word, "short_word", "third"),
     ]
-    return spark.range(0, per_kind, 1, 1).select(F.inline(F.array(*rows)), prose.alias("after"))
+    return {
+        "access_key": F.concat(
+            draw.choice(ISSUER_PREFIXES[:2]), F.upper(draw.run(_BASE62, 16, 16))
+        ),
+        "issued_key": F.concat(draw.choice(ISSUER_PREFIXES[2:]), key_body),
+        "chosen_password": F.concat(F.initcap("short_word"), digits, draw.choice("!#*")),
+        "web_token": F.format_string(
+            "eyJ%s.%s", draw.run(_BASE62, 20, 40), draw.run(_BASE62, 60, 160)
+        ),
+        "key_block": F.format_string(
+            f"{key_frame('BEGIN')}\n%s\n{key_frame('END')}", draw.run(_BASE62 + "+/", 20, 300)
+        ),
+        "identifier": draw.choice(identifiers),
+        "placeholder": F.replace(draw.choice(_PLACEHOLDERS), F.lit("%s"), draw.any_case(name)),
+        "masked": F.repeat(draw.choice("xX*0"), draw.below(24) + 6),
+        "unique_id": F.concat_ws("-", *(draw.run(_HEX, n, n) for n in (8, 4, 4, 4, 12))),
+    }
+
+
+def _surroundings(draw: "_Draws") -> dict[str, Column]:
+    secret_name = draw.any_case(draw.choice(_SECRET_NAMES.split()))
+    joint = draw.choice([F.col("assignment"), " "])
+    return {
+        "secret_name": F.concat("prose", secret_name, "assignment"),
+        "example_name": F.concat(F.lit("example "), "prose", secret_name, "assignment"),
+        "harmless_name": F.concat("prose", draw.choice(_HARMLESS_NAMES.split()), joint),
+        "other_name": F.concat(F.rtrim("prose"), "assignment"),
+        "url_user": F.format_string("db://%s:", "word"),
+        "header": F.lit("Authorization: Bearer "),
+        "any_path": draw.choice([*_ORDINARY_PATHS, draw.choice(_SAMPLE_PATHS)]),
+        "sample_path": draw.choice(_SAMPLE_PATHS),
+        "generated_path": draw.choice(_GENERATED_PATHS),
+    }
 
 
 class _Draws:
