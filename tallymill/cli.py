@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,11 +15,14 @@ from tallymill.session import build_session
 SHOWN_ROWS = 50
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Required parameters become positional arguments, and the others options."""
+def build_parser(functions: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """Required parameters become positional arguments, and the others options.
+
+    The commands are the library's jobs and reports, unless other ``functions`` are given.
+    """
     parser = argparse.ArgumentParser("tallymill", description="Run a job, a stream or a report.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in (catalog.jobs() | catalog.reports()).items():
+    for name, function in (functions or catalog.jobs() | catalog.reports()).items():
         summary = inspect.getdoc(function).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=function.__doc__)
         command.set_defaults(function=function)
@@ -31,9 +34,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None
+) -> None:
     """Run one command. A table that it returns is saved if asked, and otherwise previewed."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(functions).parse_args(argv))
     function: Callable = arguments.pop("function")
     destination = arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
