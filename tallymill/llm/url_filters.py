@@ -92,9 +92,9 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
     literals = _tokens(F.concat(host, F.lit("^"), path, F.lit("*")), _WHOLE_TOKEN)
     choices = rules.where(F.col("action").isNotNull()).select(
-        expression.alias(
-            "expression"
-        ), outcome.alias("outcome"), F.explode_outer(literals).alias("token")
+        expression.alias("expression"),
+        outcome.alias("outcome"),
+        F.explode_outer(literals).alias("token"),
     )
     wanted = choices.select("token").distinct()
     seen = lookup_join(url_tokens, wanted, "token", url_tokens.columns).groupBy("token").count()

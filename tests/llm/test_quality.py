@@ -24,9 +24,8 @@ def direct_counts(text: str) -> tuple:
     }
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len(
-        "".join(words)
-    ), symbols, len(lines) - len({*lines}), len(repeated), failed
+    duplicate_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicate_lines, len(repeated), failed
 
 
 def test_report_counts_whole_texts(spark, corpus_dir, documents):

@@ -60,9 +60,8 @@ def test_report_counts_whole_texts_without_a_shuffle(spark, corpus_dir, document
 def test_stored_tables_answer_budget_questions(table, tokenizer):
     texts = [None, "", "internationalization matters", prose(1, 30)]
     docs = table("text string", [(text,) for text in texts])
-    stored, prefixes = token_counts.count_tokens(
-        docs, tokenizer, 2, keep_prefixes=True
-    ), F.col("prefix_tokens")
+    stored = token_counts.count_tokens(docs, tokenizer, 2, keep_prefixes=True)
+    prefixes = F.col("prefix_tokens")
     answers = stored.select(
         "fit_chars",
         token_counts.longest_prefix_within(prefixes, F.lit(2)),
