@@ -30,10 +30,7 @@ _LONGEST_WORD = 100
 
 # How a tokenizer with word ends splits text; plain byte-level ones have a like pattern built in.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_OTHER, _BLANK, _WIDE_BLANK, _ALPHANUMERIC, _PUNCTUATION = range(5)
-_CUT_BETWEEN = np.zeros((5, 5), bool)
-_CUT_BETWEEN[[_OTHER, _ALPHANUMERIC, _PUNCTUATION], _BLANK] = True
-_CUT_BETWEEN[_ALPHANUMERIC, _PUNCTUATION] = _CUT_BETWEEN[_PUNCTUATION, _ALPHANUMERIC] = True
+_OTHER, _BLANK, _WIDE_BLANK, _LETTER, _DIGIT, _SIGN, _APOSTROPHE = _KINDS = range(7)
 _BASIC_PLANE = 0x10000
 
 
@@ -72,11 +69,11 @@ class BpeTokenizer:
         return [token.content for token in self.library.get_added_tokens_decoder().values()]
 
     def segments(self, texts: pa.Array) -> Words:
-        """Whole texts as words and runs of punctuation, each with the white space before it."""
+        """Whole texts as words, numbers and runs of signs, each with the blanks before it."""
         points, text_starts = code_points(texts)
         kinds = self._kinds.take(points, mode="clip")
         cuts = np.ones(len(points) + 1, bool)
-        cuts[1:-1] = _CUT_BETWEEN.take(kinds[:-1] * len(_CUT_BETWEEN) + kinds[1:])
+        cuts[1:-1] = self._cut_between.take(kinds[:-1] * len(_KINDS) + kinds[1:])
         cuts[text_starts] = True
         data, text_offsets = utf8_bytes(texts)
         byte_cuts = np.append(data & 0xC0 != 0x80, True)
@@ -179,18 +176,32 @@ class BpeTokenizer:
     @cached_property
     def _kinds(self) -> np.ndarray:
         """The kind of each character of the basic plane, then one entry for all others."""
-        binding = set("'").union(*self.special_strings)
+        in_special_strings = set().union(*self.special_strings)
 
         def kind(char: str) -> int:
             if char.isspace():
                 return _BLANK if char in string.whitespace else _WIDE_BLANK
-            if char in string.digits or unicodedata.normalize("NFC", char).lower().isalpha():
-                return _ALPHANUMERIC
-            punctuation = char in string.punctuation or unicodedata.category(char)[0] == "P"
-            return _PUNCTUATION if punctuation and char not in binding else _OTHER
+            if unicodedata.normalize("NFC", char).lower().isalpha() and char.isalpha():
+                return _LETTER
+            if char in in_special_strings:
+                return _OTHER
+            if char in "'0123456789":
+                return _DIGIT if char.isdigit() else _APOSTROPHE
+            return _SIGN if unicodedata.category(char)[0] in "PS" else _OTHER
 
         return np.array([*map(kind, map(chr, range(_BASIC_PLANE))), _OTHER], np.uint8)
 
+    @cached_property
+    def _cut_between(self) -> np.ndarray:
+        """Whether a piece always ends between a character of one kind and one of another."""
+        cut = np.zeros((len(_KINDS), len(_KINDS)), bool)
+        cut[[_OTHER, _LETTER, _DIGIT, _SIGN, _APOSTROPHE], _BLANK] = True
+        cut[_LETTER, [_DIGIT, _SIGN, _APOSTROPHE]] = True
+        cut[_DIGIT, [_LETTER, _SIGN, _APOSTROPHE]] = True
+        cut[_SIGN, [_LETTER, _DIGIT]] = True
+        cut[_DIGIT, _DIGIT] = len(self.pieces("00")) == 2
+        return cut
+
 
 def remembered(compute: Callable[[str], list[int]]) -> Callable[[str], bytes]:
     """``compute`` with its integers as bytes, and a bounded memory of short segments."""

@@ -44,6 +44,18 @@ def test_every_prefix_and_every_id_matches_the_library(spark, name):
     check()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_no_character_of_the_basic_plane_is_cut_from_its_piece(spark, name):
+    tokenizer = load_tokenizer(spark, name)
+    chars = [
+        chr(code) for code in (*range(0x3400), *range(0xA000, 0xAC80), *range(0xF900, 0x10000))
+    ]
+    texts = [f"a{char}{char}b {char}!{char}1{char}'s{char} {char}" for char in chars]
+    ids, offsets = tokenizer.encode(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert ids[offsets[row] : offsets[row + 1]].tolist() == tokenizer.library.encode(text).ids
+
+
 def test_report_counts_whole_texts_without_a_shuffle(spark, corpus_dir, documents, tokenizer):
     result = reports.token_counts(spark, corpus_dir)
     rows = result.collect()
