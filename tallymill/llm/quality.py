@@ -132,14 +132,16 @@ def fit_quality_model(
     text the probability is always one half, so that the counts alone decide.
     """
     ship_package(docs.sparkSession)
-    chosen = (
+    targets = (
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("target"))
         .where("id IS NOT NULL AND target IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("target").alias("target"))
-        .orderBy(F.xxhash64("id", F.lit("sample")), "id")
-        .limit(max_rows)
     )
+    # Only about twice the rows wanted get as far as being sorted.
+    draw = F.xxhash64("id", F.lit("sample")) / 2.0**64 + 0.5
+    likely = targets.where(draw <= 2 * max_rows / max(1, targets.count()))
+    chosen = likely.orderBy(draw, "id").limit(max_rows)
     sample = materialize(
         docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text"))
         .join(F.broadcast(chosen), "id")
@@ -152,10 +154,10 @@ def fit_quality_model(
 
     def fit_shard(table: pa.Table) -> pa.Table:
         table = table.filter(undecided(Words.split(table["text"].combine_chunks()))).sort_by("id")
-        cells, targets = _feature_cells(table["text"].combine_chunks()), table["target"].to_numpy()
-        good = (targets >= 0.5).astype(int)
+        cells, wanted = _feature_cells(table["text"].combine_chunks()), table["target"].to_numpy()
+        good = (wanted >= 0.5).astype(int)
         balance = len(table) / 2 / np.bincount(good)[good]
-        weights = _fit_logistic(*cells, targets, np.zeros(_INTERCEPT + 1), penalty, balance)
+        weights = _fit_logistic(*cells, wanted, np.zeros(_INTERCEPT + 1), penalty, balance)
         sums = np.append(weights, 1) * len(table)
         return pa.table({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
 
