@@ -81,20 +81,14 @@ class Examples:
         self.size, self.positives = self.rows.agg(F.count("*"), F.count_if("y")).first()
 
         self._slice_rows = max(1, max_slice_cells // max(1, len(features)))
-        cores, slices = self.spark.sparkContext.defaultParallelism, math.ceil(
-            self.size / self._slice_rows
-        )
-        fewest_parts = min(slices, max(cores, shuffle_partitions(self.spark)))
+        cores = self.spark.sparkContext.defaultParallelism
+        most_parts = max(cores, shuffle_partitions(self.spark))
+        fewest_parts = min(math.ceil(self.size / self._slice_rows), most_parts)
         self._parts, self._lanes = parts_and_lanes(self.size, fewest_parts, models, cores)
         hashed = self.rows.withColumn("key", F.xxhash64("key"))
-        if models > 1 and self._parts * self._lanes > self.rows.rdd.getNumPartitions(
-            
-        ) or self._lanes > 1:
-            lanes = hashed.withColumn(
-                "lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
-            )
-            number = F.pmod("key", F.lit(self._parts)).cast("int") * self._lanes + F.col("lane")
-            self._laid_out = materialize(lanes.repartitionById(self._parts * self._lanes, number))
+        too_few_partitions = models > 1 and self.rows.rdd.getNumPartitions() < self._parts
+        if self._lanes > 1 or too_few_partitions:
+            self._laid_out = materialize(in_lanes(hashed, self._parts, self._lanes))
         else:
             self._laid_out = hashed.withColumn("lane", F.lit(0)).coalesce(self._parts)
 
@@ -142,6 +136,13 @@ def parts_and_lanes(rows: int, fewest_parts: int, models: int, cores: int) -> tu
     return parts, max(min(cores // parts, most_lanes), 1)
 
 
+def in_lanes(rows: DataFrame, parts: int, lanes: int) -> DataFrame:
+    """A copy of the rows for each ``lane``, divided by ``key`` into one partition per part."""
+    copies = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    part = F.pmod(F.hash("key"), F.lit(parts))
+    return copies.repartitionById(parts * lanes, part * lanes + F.col("lane"))
+
+
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:

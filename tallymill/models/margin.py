@@ -95,9 +95,8 @@ class MarginClassifier:
 
     def learner(self, members: Sequence["MarginClassifier"], training: TrainingSummary) -> "Newton":
         """The starting state for ``members`` of this family."""
-        sizes, width = (
-            training.moments.negative.count, training.moments.positive.count
-        ), len(training.center)
+        sizes = training.moments.negative.count, training.moments.positive.count
+        width = len(training.center)
         costs = np.array([member.costs(*sizes) for member in members])
         if self.gamma is None:
             return Newton(self.loss, None, costs, width + 1)

@@ -79,9 +79,8 @@ class _Objective:
 
         Also returns the objective, and the new gradient's length and scaled dot products.
         """
-        trial, margin, weight = terms.select(
-            "term", "coefficient"
-        ), F.col("margin"), F.col("weight")
+        trial = terms.select("term", "coefficient")
+        margin, weight = F.col("margin"), F.col("weight")
         if self.broadcast:
             joined = self.cells.join(F.broadcast(trial), "term")
         else:
@@ -135,9 +134,8 @@ def _descend(objective: _Objective, terms: DataFrame) -> tuple[DataFrame, bool]:
         if (curvature := step @ dots @ change) > 0:
             turn = unit - np.outer(step, dots @ change) / curvature
             back = unit - np.outer(change, dots @ step) / curvature
-            inverse_hessian = turn @ inverse_hessian @ back + np.outer(
-                step, dots @ step
-            ) / curvature
+            inverse_hessian = turn @ inverse_hessian @ back
+            inverse_hessian += np.outer(step, dots @ step) / curvature
         overshot = value > lowest and step @ dots @ latest > 0
         if overshot:
             step = step * -(step @ dots @ gradient) / curvature

@@ -72,9 +72,8 @@ def test_integers_of_any_length_are_integers(spark, tmp_path):
     numbers = 2**62, -(10**37), 10**50
     (tmp_path / "wide.csv").write_text("a,b,c\n" + ",".join(map(str, numbers)))
     summary = run_file_summary(spark, f"{tmp_path}/wide.csv", f"{tmp_path}/out").collect()
-    assert [
-        (row.type_class, row.median) for row in summary
-    ] == [("integer", float(n)) for n in numbers]
+    assert [row.type_class for row in summary] == ["integer"] * 3
+    assert [row.median for row in summary] == list(map(float, numbers))
     assert delimited.read_inferred(spark, f"{tmp_path}/wide.csv").first() == (*numbers[:2], 1e50)
 
 

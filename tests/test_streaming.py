@@ -83,9 +83,8 @@ def test_empty_files_are_reported_in_their_own_batch_across_log_compactions(
     seen = maps.read_ingested(spark, folders[1], "files").collect()
     assert sorted(seen) == sorted([*((name, False) for name in names), ("é b+%.xml", True)])
     assert read_table(spark, releases.current(spark, folders[1]), "files").count() == 2
-    assert sorted(
-        row[0] for row in read_documents(spark, folders[0]).collect()
-    ) == sorted(dict(seen))
+    listed = read_documents(spark, folders[0]).collect()
+    assert sorted(row.source_file for row in listed) == sorted(dict(seen))
 
 
 def test_starting_a_stream_never_touches_the_callers_settings(spark, folders, monkeypatch):
