@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from tallymill.models.examples import Examples
 from tallymill.models.preparation import FeatureMap
 from tallymill.models.rules import ForestRule
+from tallymill.operators.features import label_and_vector
 from tallymill.operators.splits import DEFAULT_SEED
 from tallymill.session import MAX_CONCURRENT_JOBS, materialize, run_together, small_table
 
@@ -74,22 +74,30 @@ def find_thresholds(examples: Examples, bins: int) -> list[np.ndarray]:
     return thresholds
 
 
-def bins_of(thresholds: Sequence[np.ndarray], places: Sequence[int]) -> Column:
+def bins_of(thresholds: Sequence[np.ndarray], places: Sequence[int]) -> list[Column]:
     """For the features at these places of ``x``, how many of its thresholds each exceeds."""
-    listed = (", ".join(f"{value!r}D" for value in thresholds[n].tolist()) for n in places)
-    counts = (f"size(filter(array({own}), t -> x[{n}] > t))" for n, own in zip(places, listed))
-    return F.expr(f"array({', '.join(counts)})")
+
+    def bin_of(place: int) -> Column:
+        listed = ", ".join(f"{value!r}D" for value in thresholds[place].tolist())
+        return F.expr(f"size(filter(array({listed}), edge -> x[{place}] > edge)) AS bin_{place}")
+
+    return list(map(bin_of, places))
+
+
+def raw_places(feature_map: FeatureMap) -> list[int]:
+    """The places of the features that a map selects. Scaling them would not change a tree."""
+    if feature_map.projection:
+        raise ValueError("A forest takes the features themselves, not principal components")
+    return feature_map.selection.kept.tolist()
 
 
 def fit_forest(
     examples: Examples, feature_map: FeatureMap, settings: Forest, seed: int = DEFAULT_SEED
 ) -> ForestRule:
-    """A forest on the features that the map selects. Scaling them would not change a tree."""
-    if feature_map.projection:
-        raise ValueError("A forest takes the features themselves, not principal components")
+    """A forest on the features that the map selects, in a form that can be saved as JSON."""
     if not examples.size:
         return ForestRule((0.0,))
-    kept, thresholds = feature_map.selection.kept.tolist(), find_thresholds(examples, settings.bins)
+    kept, thresholds = raw_places(feature_map), find_thresholds(examples, settings.bins)
     rows = _binned_rows(examples, thresholds, kept)
     listing = _fit(rows, examples.size, len(kept), settings, settings.trees, seed).toDebugString
     nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", listing))
@@ -140,12 +148,9 @@ def _binned_rows(
     examples: Examples, thresholds: Sequence[np.ndarray], places: Sequence[int]
 ) -> DataFrame:
     """MLlib's draws depend on the layout of the rows, so it is made a function of their keys."""
-    return materialize(
-        examples.rows.repartition(math.ceil(examples.size / _PARTITION_ROWS), "key")
-        .sortWithinPartitions("key")
-        .select(F.col("y").cast("double"), array_to_vector(bins_of(thresholds, places)))
-        .toDF("label", "features")
-    )
+    by_key = examples.rows.repartition(math.ceil(examples.size / _PARTITION_ROWS), "key")
+    binned = by_key.sortWithinPartitions("key").select("y", *bins_of(thresholds, places))
+    return materialize(label_and_vector(binned, binned.columns))
 
 
 def _fit(

@@ -243,3 +243,13 @@ def test_bundles_are_whole_or_absent_and_are_checked(spark, noisy, tmp_path, mon
     storage.save_bundle(replace(bundle, dataset=noisy.drop("d")), str(tmp_path))
     with pytest.raises(ValueError, match="Unknown fields: d"):
         run_bundle_test(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("recipe", [FOREST.with_parameters(depth=2), CLUSTERS])
+def test_any_bundle_scores_the_same_and_can_be_retested(spark, noisy, tmp_path, recipe):
+    model = fit_model(noisy, *COLUMNS, recipe)
+    storage.save_bundle(storage.Bundle(model, noisy, "id", ["y", *COLUMNS[2]]), str(tmp_path))
+    reloaded = storage.load_bundle(spark, str(tmp_path)).model
+    assert reloaded.transform(noisy).collect() == model.transform(noisy).collect()
+    tested = sum((size + 5) // 10 for _, size in noisy.groupBy("y").count().collect())
+    assert run_bundle_test(spark, str(tmp_path), splits=3).first()[:2] == (3, 3 * tested)
