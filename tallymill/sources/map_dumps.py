@@ -119,23 +119,25 @@ def _parse_range(
     """Lists of the elements between two cuts. A fault is a row with ``start`` and a ``reason``."""
     file_system, path = xml_files.arrow_location(uri)
     with file_system.open_input_file(path) as file:
-        first, last = _next_element(file, start) if start else 0, end and _next_element(file, end)
-        opening, closing = _frame(file) if start or end else (b"", b"")
-        if first == last or start and first == file.size():
+        first = _next_element(file, start) if start else 0
+        last = _next_element(file, end) if end else file.size()
+        if file.size() and first == last:
             return
-        opening, closing = opening if start else b"", closing if end and last < file.size() else b""
-        reader = xml_files.ElementReader(path.rpartition("/")[2], kinds, first - len(opening))
-        if start or end:
-            stream = file.get_stream(first, (last or file.size()) - first)
+        cut_before, cut_after = first > 0, last < file.size()
+        opening = _frame(file)[0] if cut_before else b""
+        closing = _frame(file)[1] if cut_after else b""
+        if cut_before or cut_after:
+            stream = file.get_stream(first, last - first)
         else:
             stream = file_system.open_input_stream(path, compression="detect")
+        reader = xml_files.ElementReader(path.rpartition("/")[2], kinds, first - len(opening))
         at_cut = False
         try:
             reader.parser.Parse(opening)
             while data := stream.read(_READ_BYTES):
                 reader.parser.Parse(data)
                 yield reader.take_finished()
-            at_cut = bool(closing)
+            at_cut = cut_after
             reader.parser.Parse(closing, True)
             yield reader.take_finished()
         except expat.ExpatError as error:

@@ -73,11 +73,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
     listed, count, total = files.listing_of(scan)
-    documents = with_empty_files(_by_file_name(scan), listed)
-    if total >= _SMALL_FILE_BYTES * count:
-        return documents
-    tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
-    return documents.repartition(tasks, "source_file")
+    documents = _by_file_name(scan)
+    if total < _SMALL_FILE_BYTES * count:
+        tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+        return regroup(documents, listed, tasks)
+    names = documents.select("source_file")
+    return documents.union(_as_empty(listed).join(names, "source_file", "left_anti"))
 
 
 def watch_documents(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -86,11 +87,10 @@ def watch_documents(spark: SparkSession, folder: str, files_per_batch: int) -> D
     return _by_file_name(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
-def with_empty_files(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add a row for each listed ``uri`` that gave none, as Spark's scans skip zero-byte files."""
-    encoded = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    names = listed.select(F.url_decode(encoded).alias("source_file"), F.lit(b"").alias("content"))
-    return documents.union(names.join(documents.select("source_file"), "source_file", "left_anti"))
+def regroup(documents: DataFrame, listed: DataFrame, tasks: int) -> DataFrame:
+    """Deal documents out to tasks, and add an empty one for each listed ``uri`` that gave none."""
+    both = documents.union(_as_empty(listed)).repartition(tasks, "source_file")
+    return both.groupBy("source_file").agg(F.max("content").alias("content"))
 
 
 def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_KINDS) -> DataFrame:
@@ -188,12 +188,19 @@ class ElementReader:
         return finished
 
 
+def _as_empty(listed: DataFrame) -> DataFrame:
+    """Stand-ins for the zero-byte files, which Spark lists but its scans pass over in silence."""
+    encoded = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    return listed.select(F.url_decode(encoded).alias("source_file"), F.lit(b"").alias("content"))
+
+
 def _by_file_name(scan: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1).alias("source_file")
     return scan.where(F.col("length") > 0).select(name, "content")
 
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a path that Spark has qualified."""
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), rest

@@ -41,7 +41,7 @@ def start_xml_ingest(
     def ingest(documents: DataFrame, batch_id: int) -> None:
         session = documents.sparkSession
         listed = running.files_of_batch(session, output_folder, batch_id)
-        arrived = xml_files.with_empty_files(documents, listed).repartition(cores, "source_file")
+        arrived = xml_files.regroup(documents, listed, cores)
         parsed = xml_files.parse_map_documents(arrived, TABLE_KINDS)
         with cached(parsed), releases.publishing(session, output_folder, batch_id) as release:
             tables = _ingested_tables(parsed)

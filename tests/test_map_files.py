@@ -10,7 +10,7 @@ import pytest
 from tallymill.operators.maps.validation import InvalidElementError
 from tallymill.plans.maps import loading
 from tallymill.plans.maps.reports import map_element_errors
-from tallymill.sources import releases
+from tallymill.sources import releases, xml_files
 from tallymill.sources.tables import read_table
 from tests.awkward import DOCUMENTS
 from tests.brute_force import integer
@@ -208,6 +208,17 @@ def test_a_single_file_loads_and_can_lose_its_duplicate_names(spark, tmp_path):
     assert tables["nodes_tags"].collect() == [("1", "english", "A", "name")]
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20])
+def test_empty_files_are_read_among_small_and_large_ones(
+    spark, xml_folder, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr(xml_files, "_SMALL_FILE_BYTES", small_file_bytes)
+    documents = sorted(xml_files.read_documents(spark, xml_folder).collect())
+    assert documents == [
+        ("cut.xml", b"<map><no"), ("empty.xml", b""), ("good.xml", DOCUMENTS[-1].encode())
+    ]
+
+
 def test_nested_load_reads_only_the_wanted_kinds(spark, xml_folder, tmp_path):
     (relation,) = loading.run_nested_load(spark, xml_folder, str(tmp_path), ["relation"]).collect()
     assert (relation.id, relation.members, relation.tags) == ("7", [("way", "5", "")], [("a", "b")])
