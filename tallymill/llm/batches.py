@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from tallymill.session import ship_package
 
 CHUNK_BYTES = 4 << 20
 _HISTOGRAM_BINS = 16_384
+_SHARDS_PER_TASK = 16
+_TASKS_PER_CORE = 32
 
 
 def text_of(column: str) -> Column:
@@ -80,3 +82,13 @@ def even_shards(
         salted = F.xxhash64(key, F.spark_partition_id(), *salt)
         key = F.when(bin_of_row.isin(hot), salted).otherwise(key)
     return F.pmod(key, F.lit(count)).cast("int"), count
+
+
+def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group rows by a shard number below ``count``, dealing the shards to tasks in turn.
+
+    Unlike a hash, that loads all tasks alike, and their number follows the size of the data.
+    """
+    enough = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, enough), math.ceil(count / _SHARDS_PER_TASK))
+    return rows.repartitionById(tasks, column).groupBy(column)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import chunks, even_shards, text_of
+from tallymill.llm.batches import by_number, chunks, even_shards, text_of
 from tallymill.llm.tokenizer import BpeTokenizer
 from tallymill.llm.words import binaries_from, offsets_of
 from tallymill.session import ship_package
@@ -76,9 +76,11 @@ def pack_documents(
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    shard, _ = even_shards(rows, F.col("draw"), F.octet_length("text") + _ROW_BYTES, shard_bytes)
+    size = F.octet_length("text") + _ROW_BYTES
+    shard, shards = even_shards(rows, F.col("draw"), size, shard_bytes)
     schema = ", ".join([f"{name} long" for name in ["doc_id", *_COLUMNS]] + ["ids binary"])
-    return rows.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, schema)
+    sharded = by_number(rows.withColumn("shard", shard), "shard", shards)
+    return sharded.applyInArrow(pack_shard, schema)
 
 
 def plan_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
