@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.batches import even_shards, text_of
+from tallymill.llm.batches import by_number, even_shards, text_of
 from tallymill.llm.signatures import Similarity, frequency_grades
 from tallymill.llm.words import Words, binaries_from, offsets_of, utf8_bytes
 from tallymill.session import materialize, ship_package
@@ -61,7 +61,7 @@ def index_shingles(
         tokens, _ = _shingle_sets(_distinct_texts(table).dictionary, similarity.width)
         distinct, counts = np.unique(tokens, return_counts=True)
         hash_range = (distinct >> np.uint64(32)) * np.uint64(hash_ranges) >> np.uint64(32)
-        asked, lengths = np.unique(hash_range.view(np.int64), return_counts=True)
+        asked, lengths = np.unique(hash_range.astype(np.int32), return_counts=True)
         packed = [
             binaries_from(values.astype(np.uint32), offsets_of(lengths)).cast(pa.binary())
             for values in (distinct, counts)
@@ -70,17 +70,13 @@ def index_shingles(
         return pa.table([pa.repeat(key[0], len(asked)), asked, *packed], names)
 
     # Both readers take every column, so that Spark shuffles the texts only once.
-    sharded = rows.withColumn("shard", shard)
-    answers = (
-        sharded.groupBy("shard")
-        .applyInArrow(ask, "shard int, hash_range long, tails binary, counts binary")
-        .groupBy("hash_range")
-        .applyInArrow(_answer, "shard int, hash_range long, grades binary")
+    sharded = by_number(rows.withColumn("shard", shard), "shard", shards)
+    questions = sharded.applyInArrow(ask, "shard int, hash_range int, tails binary, counts binary")
+    answers = by_number(questions, "hash_range", hash_ranges).applyInArrow(
+        _answer, "shard int, hash_range int, grades binary"
     )
     return materialize(
-        sharded.groupBy("shard")
-        .cogroup(answers.groupBy("shard"))
-        .applyInArrow(
+        sharded.cogroup(by_number(answers, "shard", shards)).applyInArrow(
             lambda table, answered: _sign(table, answered, similarity), from_arrow_schema(_INDEX)
         )
     )
