@@ -108,7 +108,7 @@ class JaccardJoin:
             postings = _open_postings(_labelled(postings, labels))
             partners = F.when(~F.col("leading"), F.col("crowd")).otherwise(0)
             left, pairs = postings.agg(F.count("*"), F.sum(partners)).first()
-            if not left:
+            if not pairs:
                 break
             if pairs <= _AFFORDABLE_PAIRS_PER_POSTING * left or pairs > pairs_before / 2:
                 labels = self._merged(labels, self._all_pairs(postings))
@@ -195,18 +195,25 @@ def _open_postings(postings: DataFrame) -> DataFrame:
     """The postings of signatures that several components share, stored.
 
     Each knows its signature's ``crowd`` of postings, and whether it is in the ``leading``
-    component, which has most of them.
+    component, which has most of them. Those that no size in their crowd suits are left out, which
+    disposes of the many texts that have nothing in common but a long template.
     """
+    smallest = F.min("size").alias("size")
+    roomiest = F.max("largest_partner").alias("largest_partner")
+    leader = F.max(F.struct("count", "component")).alias("leader")
     signatures = materialize(
         postings.groupBy("signature", "component")
-        .count()
+        .agg(F.count("*").alias("count"), smallest, roomiest)
         .groupBy("signature")
-        .agg(F.sum("count").alias("crowd"), F.max(F.struct("count", "component")).alias("leader"))
+        .agg(F.sum("count").alias("crowd"), leader, F.struct(smallest, roomiest).alias("best"))
         .where("leader.count < crowd")
     )
-    joined = salted_join(postings.drop("crowd"), signatures, "signature", ["vertex"])
-    leading = F.col("component") == F.col("leader.component")
-    return materialize(joined.withColumn("leading", leading).drop("leader"))
+    return materialize(
+        salted_join(postings.drop("crowd"), signatures, "signature", ["vertex"])
+        .where("best.size <= largest_partner AND size <= best.largest_partner")
+        .withColumn("leading", F.col("component") == F.col("leader.component"))
+        .drop("leader", "best")
+    )
 
 
 def _id_of(vertex: Column | str) -> Column:

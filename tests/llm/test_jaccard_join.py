@@ -90,6 +90,19 @@ def test_large_groups_of_copies_are_connected_without_listing_their_pairs(table,
     assert_same_rows(classes.drop("n_shingles").collect(), expected)
 
 
+def test_pages_of_one_template_are_settled_without_listing_their_pairs(table, monkeypatch):
+    template = prose(1, 144)
+    tails = [[f"page{n}word{k}" for k in range(n % 40 + 1)] for n in range(800)]
+    rows = [(n, " ".join([template, *tail])) for n, tail in enumerate(tails)]
+    monkeypatch.delattr(JaccardJoin, "_all_pairs")
+    # With the shortest page, a page shares 140 shingles out of 141 and those of its own tail.
+    expected = [
+        (n, 0 if 100 * 140 >= 80 * (141 + len(tail)) else n) for n, tail in enumerate(tails)
+    ]
+    classes = JaccardJoin(table(SCHEMA, rows)).classes()
+    assert_same_rows(classes.drop("n_shingles").collect(), expected)
+
+
 def test_one_row_of_each_class_stays_despite_odd_ids_and_columns(table):
     one, two, three, four = (prose(seed, 40) for seed in range(4))
     staying = [(7, one), (7, two), (None, three), (1, four), (2, None), (3, None), (4, " ")]
