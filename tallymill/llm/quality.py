@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import annotate, chunks, even_shards, text_of
+from tallymill.llm.batches import annotate, by_number, chunks, even_shards, text_of
 from tallymill.llm.words import (
     Words,
     character_grams,
@@ -163,8 +163,8 @@ def fit_quality_model(
 
     held_out = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(_CALIBRATION_FOLDS)) == 0
     training = sample.where(~held_out)
-    shard, _ = even_shards(training, F.xxhash64("id"), F.octet_length("text"), shard_bytes)
-    fits = training.withColumn("shard", shard).groupBy("shard")
+    shard, shards = even_shards(training, F.xxhash64("id"), F.octet_length("text"), shard_bytes)
+    fits = by_number(training.withColumn("shard", shard), "shard", shards)
     summed = fits.applyInArrow(fit_shard, "slot long, total double").groupBy("slot").sum("total")
     # The slot after the weights counts the rows that they are summed over.
     sums = sum_by(*(column.to_numpy() for column in summed.toArrow().columns), _INTERCEPT + 2)
