@@ -7,11 +7,15 @@ or wordless text has none and links with nothing. Texts of any length are taken
 """
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.batches import by_number
 from tallymill.llm.components import connected_components
 from tallymill.llm.shingle_index import NO_ID, SHARD_BYTES, identity_of, index_shingles
 from tallymill.llm.signatures import Similarity
@@ -22,6 +26,7 @@ from tallymill.session import materialize
 MAX_BROADCAST_DOCUMENTS = 1_000_000
 _AFFORDABLE_PAIRS_PER_POSTING = 16
 _POSTINGS_PER_SALT = 256
+_TOKENS_PER_TILE, _TOKENS_PER_PAIR = 1 << 22, 64
 _POSTING = "vertex", "component", "size", "largest_partner", "leading"
 
 
@@ -165,25 +170,41 @@ class JaccardJoin:
         return pairs.where(ordered).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The vertices ``a`` and ``b`` of the pairs of postings that link, with similarity."""
+        """The vertices ``a`` and ``b`` of the pairs of postings that link, with similarity.
+
+        The pairs are divided into square tiles of bounded work. A set travels once to each tile
+        that needs it, however many partners it has there.
+        """
         candidates = materialize(
             pairs.where("a.component != b.component")
             .where("a.size <= b.largest_partner AND b.size <= a.largest_partner")
-            .select(F.col("a.vertex").alias("a"), F.col("b.vertex").alias("b"))
+            .selectExpr("a.vertex AS a", "b.vertex AS b", "a.size + b.size AS sizes")
             .distinct()
         )
-        for end, other in ("ab", "ba"):
-            sets = self._signed.select("vertex", "size", "shared")
-            sets = sets.toDF(end, f"{end}_size", f"{end}_shared")
-            candidates = salted_join(candidates, sets, end, [other])
-        # Exploding keeps Spark from repeating the intersection wherever its size is used.
-        overlap = F.explode(F.array(F.size(F.array_intersect("a_shared", "b_shared")).cast("long")))
-        union = F.col("a_size") + F.col("b_size") - F.col("overlap")
-        return (
-            candidates.withColumn("overlap", overlap)
-            .where(100 * F.col("overlap") >= self._percent * union)
-            .select("a", "b", (F.col("overlap") / union).alias("similarity"))
+        work = candidates.agg(F.sum(F.col("sizes") + _TOKENS_PER_PAIR)).first()[0] or 1
+        side = math.ceil(math.sqrt(work / _TOKENS_PER_TILE))
+        row, column = (F.pmod(F.hash(end), F.lit(side)) for end in "ab")
+        tiled = candidates.withColumn("tile", row * side + column)
+        needed = tiled.select("tile", F.explode(F.array("a", "b"))).toDF("tile", "vertex")
+        sets = needed.distinct().join(self._signed.select("vertex", "shared"), "vertex")
+        measured = (
+            by_number(tiled, "tile", side**2)
+            .cogroup(by_number(sets, "tile", side**2))
+            .applyInArrow(_with_overlaps, tiled.withColumn("overlap", F.col("sizes")).schema)
         )
+        union = F.col("sizes") - F.col("overlap")
+        linked = measured.where(100 * F.col("overlap") >= self._percent * union)
+        return linked.select("a", "b", (F.col("overlap") / union).alias("similarity"))
+
+
+def _with_overlaps(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    def identities(vertices: pa.ChunkedArray) -> Iterator[tuple[int, int]]:
+        return zip(*(field.to_numpy().tolist() for field in vertices.flatten()))
+
+    shared = dict(zip(identities(sets["vertex"]), sets["shared"].to_numpy()))
+    ends = zip(identities(pairs["a"]), identities(pairs["b"]))
+    overlaps = [len(np.intersect1d(shared[a], shared[b], assume_unique=True)) for a, b in ends]
+    return pairs.append_column("overlap", pa.array(overlaps, pa.int64()))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def test_similar_sets_always_share_a_signature_that_admits_them(percent):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(80, 5, 4, 20), Similarity(90, 2)])
-def test_links_and_classes_match_all_pairs(table, similarity):
+def test_links_and_classes_match_all_pairs(table, similarity, monkeypatch):
+    monkeypatch.setattr("tallymill.llm.jaccard_join._TOKENS_PER_TILE", 50_000)
     rows = drifting_copies()
     sets = {doc_id: shingles(text, similarity.width) for doc_id, text in sorted(rows)}
     links = {
