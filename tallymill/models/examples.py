@@ -168,9 +168,9 @@ def _partial(task: int, part: int, value: Any) -> pa.RecordBatch:
     return pa.record_batch({"task": [task], "part": [part], "payload": [pickle.dumps(value)]})
 
 
-def _tasks_of_lane(tasks: int, lane: int, lanes: int) -> list[int]:
-    """Dealt from a fixed shuffle, since cheap and costly tasks tend to come in a regular order."""
-    return np.random.default_rng(0).permutation(tasks)[lane::lanes].tolist()
+def _tasks_of_lane(tasks: Sequence[bytes], lane: int, lanes: int) -> list[int]:
+    """Dealt in order of size, so that every lane gets its share of the large and costly ones."""
+    return sorted(range(len(tasks)), key=lambda index: -len(tasks[index]))[lane::lanes]
 
 
 def _measuring(
@@ -180,7 +180,7 @@ def _measuring(
         part, held, room = TaskContext.get().partitionId(), {}, MAX_HELD_BYTES
         for rows in _slices(batches, slice_rows):
             blocks = list(_blocks(rows))
-            for index in _tasks_of_lane(len(shared.value), rows["lane"][0].as_py(), lanes):
+            for index in _tasks_of_lane(shared.value, rows["lane"][0].as_py(), lanes):
                 task = pickle.loads(shared.value[index])
                 total = reduce(add, (measure(task, block) for block in blocks))
                 size = getattr(total, "nbytes", 0)

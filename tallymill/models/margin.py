@@ -27,6 +27,7 @@ HINGE_WIDTH = 0.1
 _CAUTION_AFTER_SUCCESS = 0.4
 _CAUTION_AFTER_FAILURE = 16.0
 _ROUNDING_NOISE = 1e-12
+_MANY_INPUTS = 160
 # Each pass adds half as many landmarks as there are, and at least this many.
 _LANDMARKS_PER_PASS = 32
 
@@ -46,12 +47,13 @@ def _squared_hinge(margins: np.ndarray, _, leeway: np.ndarray) -> tuple[np.ndarr
 def _hinge(margins: np.ndarray, caution: np.ndarray, leeway: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hinge, with a parabola for its corner that is ``leeway`` longer for each row.
 
-    At ``caution`` 1 the curvature bounds the loss from above, and at 0 it is the true one.
+    At ``caution`` 1 the curvature bounds the loss from above. At 0 it is the true one within the
+    corner and fades beyond it, so that a step foresees the rows that it is about to move there.
     """
     shortfall, width = 1 + HINGE_WIDTH / 2 - margins, HINGE_WIDTH + leeway
     slope = np.clip(shortfall / width, 0, 1)
-    span = np.abs(2 * shortfall - width)
-    curvature = np.where(span < width, 1, caution) / np.maximum(span, width)
+    span = np.maximum(np.abs(2 * shortfall - width), width)
+    curvature = (caution + (1 - caution) * np.square(width / span)) / span
     return slope * (shortfall - slope * width / 2), slope, curvature
 
 
@@ -117,6 +119,8 @@ class Newton:
         self.weights = np.zeros((len(costs), size))
         self.caution = np.ones(len(costs))
         self.passes = 0
+        # The hinge's curvature only guides the steps, so half the digits do where it is costly.
+        self.precision = np.float32 if loss == "hinge" and size > _MANY_INPUTS else np.float64
         self.step = np.zeros_like(self.weights)
         self.objective = np.full(len(costs), np.inf)
         # How far the objective would fall along the step if its slope held.
@@ -141,7 +145,7 @@ class Newton:
             [
                 np.einsum("ij,ij->i", costs, value),
                 -(costs * slope) @ signed.T,
-                _weighted_products(costs * curvature, signed),
+                _weighted_products(costs * curvature, signed, self.precision),
             ]
         )
 
@@ -178,7 +182,8 @@ class Newton:
         upper = np.zeros((size, size))
         upper[_upper_triangle(size)] = total[size + 1 :]
         # Against huge sums the penalty alone would vanish in rounding and leave this singular.
-        hessian = upper + upper.T + np.diag(1 - upper.diagonal() * (1 - _ROUNDING_NOISE))
+        hessian, noise = upper + upper.T, max(_ROUNDING_NOISE, 30 * np.finfo(self.precision).eps)
+        np.fill_diagonal(hessian, 1 + upper.diagonal() * (1 + noise))
         rise = objective - self.objective[model]
         if rise > _ROUNDING_NOISE * objective:
             self._pull_back(model, rise, gradient, hessian)
@@ -274,11 +279,17 @@ def _upper_triangle(size: int) -> np.ndarray:
     return np.triu(np.ones((size, size), bool))
 
 
-def _weighted_products(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+def _weighted_products(weights: np.ndarray, inputs: np.ndarray, precision: type) -> np.ndarray:
     """Per row of ``weights``, the weighted sums of products of all pairs of inputs."""
     size = len(inputs)
     if 4 * len(weights) < size:
-        scaled = (inputs * np.sqrt(row) for row in weights)
-        return np.array([(own @ own.T)[_upper_triangle(size)] for own in scaled])
+        inputs, roots = inputs.astype(precision, copy=False), np.sqrt(weights).astype(precision)
+        scaled, sums = np.empty_like(inputs), np.empty(
+            (len(weights), size * (size + 1) // 2), precision
+        )
+        for own, row in zip(sums, roots):
+            np.multiply(inputs, row, out=scaled)
+            own[:] = (scaled @ scaled.T)[_upper_triangle(size)]
+        return sums
     # With many models it is cheaper to form each product of two inputs once for all of them.
     return np.hstack([weights @ (inputs[first] * inputs[first:]).T for first in range(size)])
