@@ -7,15 +7,15 @@ from tallymill.operators.features import drop_zero_rows
 from tallymill.sources.tables import read_table
 from tests.support import plan_of, reads
 
-# Their scores are sums over landmarks, computed for a batch of rows at a time.
-KERNEL_REPORTS = {"poi_kernel_svm", "poi_reduced_kernel_svm"}
+# These call Python for a batch at a time: for sums over landmarks, or draws from group totals.
+VECTORISED = {"poi_kernel_svm", "poi_reduced_kernel_svm", "passenger_survival_intervals"}
 
 
 @reads(*catalog.reports())
 def test_plan_has_no_pairwise_join_and_no_row_by_row_python(result):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in result.plan
-    assert ("ArrowEvalPython" in result.plan) == (result.name in KERNEL_REPORTS)
+    assert ("ArrowEvalPython" in result.plan) == (result.name in VECTORISED)
 
 
 @reads("wine_high_ph_samples")
@@ -26,7 +26,7 @@ def test_filters_reach_the_scan(result):
 def test_a_short_zero_rule_is_a_filter_on_the_scan(spark, data_dir):
     with_family = drop_zero_rows(read_table(spark, data_dir, "passengers"), ["sibsp", "parch"])
     assert "DataFilters: [(cast(sibsp" in plan_of(with_family)
-    assert with_family.agg(F.min(F.abs("sibsp") + F.abs("parch"))).first()[0] == 1
+    assert with_family.agg(F.min(F.greatest(F.abs("sibsp"), F.abs("parch")))).first()[0] == 1
 
 
 @reads("map_tag_key_classes")
