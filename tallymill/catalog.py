@@ -29,6 +29,8 @@ def jobs() -> dict[str, Callable]:
 def equivalent_sql(report: Report) -> str | None:
     """A DuckDB query for the same result over views named like the tables, where there is one."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = resources.files(package) / "sql" / f"{report.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
