@@ -1,10 +1,13 @@
 """Dividing rows into portions of bounded size, across the cluster and inside a task."""
 
+import ctypes
 import math
+import platform
 import statistics
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tallymill.session import ship_package
 
+Result = TypeVar("Result")
+
 CHUNK_BYTES = 4 << 20
 _HISTOGRAM_BINS = 16_384
 _SHARDS_PER_TASK = 16
@@ -35,6 +40,17 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def trimmed(result: Result) -> Result:
+    """Pass on a task's result, after handing the memory that it has freed back to the system.
+
+    Spark keeps several Python workers per core alive, and each would otherwise stay at its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+    return result
+
+
 def annotate(
     docs: DataFrame, text: str, describe: Callable[[pa.Array], Sequence], schema: str
 ) -> DataFrame:
@@ -54,7 +70,7 @@ def annotate(
             columns = zip(describe(texts[rows]), fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in columns]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+        return trimmed(pa.chunked_array(parts, pa.struct(fields)).combine_chunks())
 
     # Unless it is marked nondeterministic, Spark copies the call into every filter on its result.
     packed = f"_{uuid.uuid4().hex}"

@@ -26,7 +26,7 @@ from tallymill.session import materialize
 MAX_BROADCAST_DOCUMENTS = 1_000_000
 _AFFORDABLE_PAIRS_PER_POSTING = 16
 _POSTINGS_PER_SALT = 256
-_TOKENS_PER_TILE, _TOKENS_PER_PAIR = 1 << 22, 64
+_TOKENS_PER_TILE, _TOKENS_PER_PAIR = 1 << 20, 64
 _POSTING = "vertex", "component", "size", "largest_partner", "leading"
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import by_number, chunks, even_shards, text_of
+from tallymill.llm.batches import by_number, chunks, even_shards, text_of, trimmed
 from tallymill.llm.tokenizer import BpeTokenizer
 from tallymill.llm.words import binaries_from, offsets_of
 from tallymill.session import ship_package
@@ -80,7 +80,7 @@ def pack_documents(
     shard, shards = even_shards(rows, F.col("draw"), size, shard_bytes)
     schema = ", ".join([f"{name} long" for name in ["doc_id", *_COLUMNS]] + ["ids binary"])
     sharded = by_number(rows.withColumn("shard", shard), "shard", shards)
-    return sharded.applyInArrow(pack_shard, schema)
+    return sharded.applyInArrow(lambda key, table: trimmed(pack_shard(key, table)), schema)
 
 
 def plan_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.batches import by_number, even_shards, text_of
+from tallymill.llm.batches import by_number, even_shards, text_of, trimmed
 from tallymill.llm.signatures import Similarity, frequency_grades
 from tallymill.llm.words import Words, binaries_from, offsets_of, utf8_bytes
 from tallymill.session import materialize, ship_package
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Stands for a null id, so that any real id is smaller.
 NO_ID = 2**63 - 1
 _ROW_BYTES = 64
@@ -71,13 +71,17 @@ def index_shingles(
 
     # Both readers take every column, so that Spark shuffles the texts only once.
     sharded = by_number(rows.withColumn("shard", shard), "shard", shards)
-    questions = sharded.applyInArrow(ask, "shard int, hash_range int, tails binary, counts binary")
+    questions = sharded.applyInArrow(
+        lambda key, table: trimmed(ask(key, table)),
+        "shard int, hash_range int, tails binary, counts binary",
+    )
     answers = by_number(questions, "hash_range", hash_ranges).applyInArrow(
-        _answer, "shard int, hash_range int, grades binary"
+        lambda asked: trimmed(_answer(asked)), "shard int, hash_range int, grades binary"
     )
     return materialize(
         sharded.cogroup(by_number(answers, "shard", shards)).applyInArrow(
-            lambda table, answered: _sign(table, answered, similarity), from_arrow_schema(_INDEX)
+            lambda table, answered: trimmed(_sign(table, answered, similarity)),
+            from_arrow_schema(_INDEX),
         )
     )
 
