@@ -3,11 +3,9 @@
 Each source is shuffled and cut into equal blocks. Block ``i`` of a source with weight ``w`` is
 released at slot ``floor(i / w)`` and due before slot ``ceil((i + 1) / w)``. Serving the earliest
 deadline first meets them all, so after any ``t`` slots each source is less than one block from
-``w * t``. With weights as whole shares of a period the schedule repeats, so one period is planned
-and every row finds its slot by arithmetic.
+``w * t``. Weights are never rounded, and tasks plan the slots range by range.
 """
 
-import heapq
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -16,23 +14,26 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.llm.pfair import Cohort, Schedule
+from tallymill.operators.ranking import with_row_number
 from tallymill.session import materialize, shuffle_partitions, small_table
 
 Weights = Mapping[str | None, float]
 
 BLOCK_SIZE = 8192
 MAX_PERIOD = 100_000
+EXPONENT = 0.5
 
 
-def tempered_weights(blocks: Mapping[str | None, int], exponent: float = 0.5) -> Weights:
+def tempered_weights(blocks: Mapping[str | None, int], exponent: float = EXPONENT) -> Weights:
     """Weights that take sources of up to the mean size whole, and damp larger ones by a power."""
     mean = sum(blocks.values()) / max(1, len(blocks))
-    return {name: min(n, math.ceil(mean * (n / mean) ** exponent)) for name, n in blocks.items()}
+    return {name: _tempered(n, mean, exponent) for name, n in blocks.items()}
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[Mapping[str | None, int]], Weights] = tempered_weights,
+    weights: Weights | Callable[[Mapping[str | None, int]], Weights] | None = None,
     block_size: int = BLOCK_SIZE,
     source: str = "source",
     size: Column | None = None,
@@ -42,27 +43,29 @@ def mix_sources(
 ) -> DataFrame:
     """One row per document and block that it reaches into, with that block's slot in the mix.
 
-    ``weights`` maps sources to weights, or computes them from the sources' block counts. ``size``
-    measures a document, by default in characters of ``text``, and a hash of ``key`` shuffles it.
+    ``weights`` maps sources to weights, or computes them from a mapping of all sources' block
+    counts. By default they are those of ``tempered_weights``, found without collecting the sources.
+    ``size`` measures a document, by default in characters of ``text``, and a hash of ``key``
+    shuffles it.
 
     The part ``span_start``, ``span_length`` of a document lies at ``block_offset`` in its source's
     ``block``, which has a ``release``, a ``deadline`` and a ``slot`` between them. The mix ends
     when a source runs out; ``in_mix`` tells whether the slot comes before that. These columns
     replace any of the same names.
 
-    Weights are exact if they are whole shares of a period of at most ``max_period`` slots, and are
-    rounded down to such shares otherwise. A source too light for a share gets one, and leaves its
-    slots empty once it runs out. More than ``max_period`` sources raise ``ValueError``.
+    Weights are exact for any number of blocks and sources. One task plans about ``max_period``
+    blocks, which has no effect on the result.
 
     Null is a source like any other. A source without weight has null slots and is not in the mix,
     and a weight without documents is ignored. A null or zero size counts as 1. Repeated rows are
-    each scheduled, and equal deadlines go to the source that sorts first.
+    each scheduled. Equal deadlines go to the source that sorts first, except that sources of the
+    same weight and block count directly follow the first of them.
     """
-    if block_size < 1:
-        raise ValueError("The block size must be positive")
+    if block_size < 1 or max_period < 1:
+        raise ValueError("The block size and the period must be positive")
     spark, tag = docs.sparkSession, uuid.uuid4().hex
-    name, draw, bucket, units, before, phases = (
-        f"_{role}_{tag}" for role in "name draw bucket units before phases".split()
+    name, draw, bucket, units, before, calendar = (
+        f"_{role}_{tag}" for role in "name draw bucket units before calendar".split()
     )
     # Ranges of the hash divide a source among tasks. A struct lets a null source join.
     bucket_bits = (4 * shuffle_partitions(spark)).bit_length()
@@ -74,45 +77,49 @@ def mix_sources(
         }
     ).withColumn(bucket, F.shiftright(draw, 64 - bucket_bits))
     buckets = materialize(rows.groupBy(name, bucket).agg(F.sum(units).alias(units)))
-    totals = buckets.groupBy(name).agg(F.sum(units)).orderBy(name).limit(max_period + 1).collect()
-    if len(totals) > max_period:
-        raise ValueError(f"A period of {max_period} slots cannot serve more sources than that")
-    blocks = {group.source: -(-total // block_size) for group, total in totals}
-    calendar, period, end = _plan(
-        weights(blocks) if callable(weights) else weights, blocks, max_period
-    )
+    blocks = F.expr(f"(sum({units}) + {block_size - 1}) div {block_size}").alias("blocks")
+    members, cohorts = _cohorts(buckets.groupBy(F.col(name).alias("name")).agg(blocks), weights)
+    slots = materialize(Schedule(cohorts).table(spark, max_period))
+    end = slots.where("missing").agg(F.min("slot")).first()[0] or 0
 
     def earlier(window: Window) -> Column:
         return F.sum(units).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(units)
 
-    bucket_starts = buckets.select(
-        name, bucket, earlier(Window.partitionBy(name).orderBy(bucket)).alias(before)
+    reached = F.explode(
+        F.expr(f"sequence({before} div {block_size}, ({before} + {units} - 1) div {block_size})")
     )
-    placed = rows.join(bucket_starts, [name, bucket]).withColumn(
+    bucket_starts = buckets.withColumn(before, earlier(Window.partitionBy(name).orderBy(bucket)))
+    placed = rows.join(bucket_starts.drop(units), [name, bucket]).withColumn(
         before, F.col(before) + earlier(Window.partitionBy(name, bucket).orderBy(draw, units))
     )
-    entries = [((group,), slots) for group, slots in calendar.items()]
-    schedule = small_table(spark, entries, f"{name} struct<source: string>, {phases} array<int>")
-    share = f"array_size({phases})"
-    reached = f"sequence({before} div {block_size}, ({before} + {units} - 1) div {block_size})"
+    # Slots travel to their buckets, so the texts are not shuffled again. They grow with the corpus,
+    # which Spark's estimate does not show, so they must not be broadcast.
+    entries = F.sort_array(F.collect_list(F.struct("block", "release", "deadline", "slot")))
+    calendars = (
+        bucket_starts.join(members.withColumnRenamed("name", name), name)
+        .withColumn("block", reached)
+        .join(slots.hint("merge"), ["member", "block"])
+        .groupBy(name, bucket)
+        .agg(entries.alias(calendar))
+    )
     first = F.greatest(before, F.col("block") * block_size)
     last = F.least(F.col(before) + F.col(units), (F.col("block") + 1) * block_size)
-    slot = F.expr(f"block div {share} * {period} + {phases}[int(block % {share})]")
+    entry = F.expr(f"{calendar}[int(block - {calendar}[0].block)]")
     return (
-        placed.withColumn("block", F.explode(F.expr(reached)))
-        .join(F.broadcast(schedule), name, "left")
+        placed.join(calendars.hint("merge"), [name, bucket], "left")
+        .withColumn("block", reached)
         .withColumns(
             {
                 "span_start": first - F.col(before),
                 "span_length": last - first,
                 "block_offset": first % block_size,
-                "release": F.expr(f"block * {period} div {share}"),
-                "deadline": F.expr(f"((block + 1) * {period} + {share} - 1) div {share}"),
-                "slot": slot,
-                "in_mix": F.coalesce(slot < end, F.lit(False)),
+                "release": entry["release"],
+                "deadline": entry["deadline"],
+                "slot": entry["slot"],
+                "in_mix": F.coalesce(entry["slot"] < end, F.lit(False)),
             }
         )
-        .drop(name, draw, bucket, units, before, phases)
+        .drop(name, draw, bucket, units, before, calendar)
     )
 
 
@@ -128,33 +135,45 @@ def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets within one period of ``sum(shares)`` slots."""
     period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    schedule = Schedule([Cohort(share, blocks=share) for share in shares])
+    for source, _, slot in schedule.serve([0] * len(shares), 0, period):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
-def _plan(
-    weights: Weights, blocks: Mapping[str | None, int], max_period: int
-) -> tuple[dict[str | None, list[int]], int, int]:
-    """Each weighted source's slots in a period, that period, and the slot where the mix ends."""
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative")
-    wanted = {name: Fraction(str(weights[name])) for name in blocks if weights.get(name)}
-    total = sum(wanted.values())
-    scale = min(max_period, math.lcm(*((weight / total).denominator for weight in wanted.values())))
-    shares = {name: int(weight / total * scale) for name, weight in wanted.items()}
-    calendar = dict(zip(shares, earliest_deadline_first([max(1, n) for n in shares.values()])))
-    period = sum(map(len, calendar.values()))
-    first_missing = (
-        blocks[name] // share * period + calendar[name][blocks[name] % share]
-        for name, share in shares.items()
-        if share
+def _tempered(blocks: int, mean: float, exponent: float = EXPONENT) -> int:
+    return min(blocks, math.ceil(mean * (blocks / mean) ** exponent))
+
+
+def _cohorts(
+    sources: DataFrame, weights: Weights | Callable[[Mapping[str | None, int]], Weights] | None
+) -> tuple[DataFrame, list[Cohort]]:
+    """The ``member`` number of each weighted source's ``name``, and the cohorts that they form.
+
+    One row per cohort is collected. However many sources hold ``n`` blocks between them, they have
+    fewer than ``sqrt(2 * n)`` different sizes.
+    """
+    if callable(weights):
+        weights = weights({name.source: blocks for name, blocks in sources.collect()})
+    if weights is None:
+        sources = sources.withColumn("weight", F.lit(""))
+    else:
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError("Weights must be finite and not negative")
+        given = [
+            ((name,), str(Fraction(str(weight))))
+            for name, weight in weights.items()
+            if weight and isinstance(name, str | None)
+        ]
+        schema = "name struct<source: string>, weight string"
+        sources = sources.join(small_table(sources.sparkSession, given, schema), "name")
+    alike = sources.groupBy("weight", "blocks").agg(
+        F.count("*").alias("sources"), F.min("name").alias("first")
     )
-    return calendar, period, min(first_missing, default=0)
+    found = alike.orderBy("first").collect()
+    mean = sum(c.blocks * c.sources for c in found) / max(1, sum(c.sources for c in found))
+    exact = [Fraction(c.weight or _tempered(c.blocks, mean)) for c in found]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    cohorts = [Cohort(int(weight * scale), c.blocks, c.sources) for weight, c in zip(exact, found)]
+    ordered = sources.join(alike, ["weight", "blocks"]).select("first", "name")
+    return with_row_number(ordered, ["first", "name"], "member", start=0).drop("first"), cohorts

@@ -73,14 +73,31 @@ def test_only_the_oversized_source_loses_rows_and_columns_stay(table):
     assert 280 < sum(row.source == "hot" for row in mixed) < 360
 
 
-def test_a_source_below_the_resolution_does_not_end_the_mix(table):
-    docs = table(SCHEMA, [*ROWS, (-1, "x", "tiny")])
-    spans = mix_sources(docs, {"hot": 1, "tiny": 1e-9}, 50, max_period=10).where("slot >= 0")
-    assert spans.select("source", "in_mix").distinct().sort("source").collect() == [
-        ("hot", True), ("tiny", True)
-    ]
-    with pytest.raises(ValueError, match="more sources"):
-        mix_sources(docs, max_period=3)
+def one_block_documents(sizes: dict) -> list[tuple]:
+    return [(n, "x", source) for source, size in sizes.items() for n in range(size)]
+
+
+def test_whole_sources_stay_whole_beyond_one_period(table):
+    sizes = {"hot": 400, "a": 61, "b": 47, "c": 47, "d": 19, "e": 1}
+    docs, weights = table(SCHEMA, one_block_documents(sizes)), tempered_weights(sizes)
+    spans = mix_sources(docs, block_size=1, max_period=40).orderBy("slot").collect()
+    assert all(span.in_mix for span in spans if span.source != "hot")
+    mixed = [span for span in spans if span.in_mix]
+    assert [span.slot for span in mixed] == list(range(len(mixed)))
+    assert_within_one_block([span.source for span in mixed], weights)
+    assert_same_rows(mix_sources(docs, tempered_weights, block_size=1).collect(), spans)
+
+
+@pytest.mark.parametrize("tiny", [1e-9, 1e-30])
+def test_a_very_light_source_neither_ends_the_mix_nor_is_rounded_up(table, tiny):
+    docs = table(SCHEMA, one_block_documents({"hot": 40, "tiny": 1}))
+    spans = mix_sources(docs, {"hot": 1, "tiny": tiny}, 1, max_period=10).orderBy("slot").collect()
+    assert [(s.source, s.slot) for s in spans if s.in_mix] == [("hot", n) for n in range(40)]
+    assert len(spans) == 41 and all(s.release <= s.slot < s.deadline for s in spans)
+
+
+def test_no_documents_give_no_spans(table):
+    assert mix_sources(table(SCHEMA, [])).collect() == []
 
 
 def test_tempered_weights_damp_only_large_sources():
