@@ -96,6 +96,14 @@ def test_a_very_light_source_neither_ends_the_mix_nor_is_rounded_up(table, tiny)
     assert len(spans) == 41 and all(s.release <= s.slot < s.deadline for s in spans)
 
 
+def test_there_may_be_more_sources_than_slots_in_a_period(table):
+    sizes = {f"host{n}": 1 + n % 3 for n in range(90)} | {None: 30}
+    docs = table(SCHEMA, one_block_documents(sizes))
+    mixed = [row.source for row in mixed_documents(docs, block_size=1, max_period=25).collect()]
+    assert all(mixed.count(source) == size for source, size in sizes.items() if source)
+    assert_within_one_block(mixed, tempered_weights(sizes))
+
+
 def test_no_documents_give_no_spans(table):
     assert mix_sources(table(SCHEMA, [])).collect() == []
 
