@@ -45,17 +45,26 @@ ISSUER_PREFIXES = tuple(
 )
 
 _KEY_BLOCK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
+# A block ends at the next marker, so one that is never closed cannot swallow the text after it.
+_KEY_BODY = r"(?>[\s\S]*?(?={}))".format(_KEY_BLOCK.format("(?:BEGIN|END)"))
+_VALUE = r"""(?!//)[^\s"'`,;&=][^\s"'`,;&]{5,}+"""
 _SHAPES = {
-    "private key": _KEY_BLOCK.format("BEGIN") + r"[\s\S]{0,20000}?" + _KEY_BLOCK.format("END"),
+    "private key": _KEY_BLOCK.format("BEGIN") + _KEY_BODY + _KEY_BLOCK.format("END"),
     "web token": r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
     "password in a URL": r"(?<=:)(?=[^\s@/:]{4,200}@)(?<=://[^\s:/@]{1,64}:)[^\s@]++",
-    "assigned value": r"""(?<=[=:] {0,2}["']?)(?!//)[^\s"'`,;&=][^\s"'`,;&]{5,}+""",
+    "assigned value": r"""(?<=[=:]["']?)""" + _VALUE,
     "long token that is no plain word, URL or name being assigned": (
         r"(?<![_+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|//)[\w+/-]++(?!=[^\s=]{6})={0,2}"
     ),
     "issued key": r"(?:{})[\w-]{{16,}}+".format("|".join(ISSUER_PREFIXES)),
 }
-_CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format("|".join(_SHAPES.values()))
+# A lookbehind has a bounded width, so the blanks before a value are matched too, then cut off.
+_PADDING = r"""[ \t]++["']?"""
+_PADDED = "|".join([_SHAPES["private key"], _SHAPES["web token"], _VALUE])
+_CANDIDATE = "(?<![A-Za-z0-9])(?:{}|(?<=[=:]){}(?:{}))".format(
+    "|".join(_SHAPES.values()), _PADDING, _PADDED
+)
+_ALIGNMENT = r"""[ \t](?<![ \t]{2})[ \t]++(?=[=:]*+[ \t]*+["']?\z)"""
 _CONTEXT_CHARS = 48
 _BLOCK = 512
 # MLlib's draws depend on the layout of the rows, so the bounded sample gets a fixed one.
@@ -115,6 +124,7 @@ def fit_secret_forest(
         findings.select(*columns, F.col("is_secret").cast("boolean").cast("double").alias("label"))
         .where("value != '' AND label IS NOT NULL")
         .fillna("")
+        .withColumn("before", _unaligned(F.col("before")))
         .withColumn("draw", F.xxhash64(*columns, "label", F.lit(seed)))
         .orderBy("draw")
         .limit(max_rows)
@@ -154,18 +164,23 @@ def scan_secrets(
     empty. Every row is kept, repeated or not, and existing columns of these two names are replaced.
     """
     tag = uuid.uuid4().hex
-    values, gaps, features, scores, strides = temporary = [f"_{n}_{tag}" for n in range(5)]
+    temporary = [f"_{n}_{tag}" for n in range(6)]
+    matches, values, gaps, features, scores, strides = temporary
     source, count, nothing = F.col(text), F.size(values), F.array(F.lit(""))
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
+    paddings = F.transform(matches, lambda match: F.regexp_extract(match, f"^{_PADDING}", 0))
+    between = F.zip_with(F.split(source, _CANDIDATE), paddings, _joined)
+    preceding = F.slice(F.zip_with(F.concat(nothing, values), gaps, _joined), 1, count)
     neighbours = F.arrays_zip(
         F.col(values).alias("value"),
-        F.slice(F.zip_with(F.concat(nothing, values), gaps, _joined), 1, count).alias("before"),
+        F.transform(preceding, _unaligned).alias("before"),
         F.slice(gaps, 2, count).alias("after"),
     )
     votes = " + ".join(forest.trees)
     steps = {
-        values: F.regexp_extract_all(F.coalesce(source, F.lit("")), F.lit(_CANDIDATE), 0),
-        gaps: F.when(count > 0, F.split(source, _CANDIDATE)).otherwise(nothing),
+        matches: F.regexp_extract_all(F.coalesce(source, F.lit("")), F.lit(_CANDIDATE), 0),
+        values: F.transform(matches, lambda match: F.regexp_replace(match, f"^{_PADDING}", "")),
+        gaps: F.when(count > 0, between).otherwise(nothing),
         features: F.transform(neighbours, lambda one: _features(one, where, forest.dictionary)),
         scores: F.expr(f"transform({features}, f -> ({votes}) / {len(forest.trees)})"),
         strides: F.zip_with(
@@ -199,6 +214,11 @@ def _joined(first: Column, second: Column) -> Column:
     return F.concat_ws("", first, second)
 
 
+def _unaligned(before: Column) -> Column:
+    """The text before a value with single blanks around the assignment, so its name stays near."""
+    return F.regexp_replace(before, _ALIGNMENT, " ")
+
+
 def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """The numbers that describe a struct of a ``value`` and the text ``before`` and ``after``."""
     value, length = candidate["value"], F.length(candidate["value"])

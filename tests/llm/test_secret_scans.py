@@ -53,6 +53,30 @@ def test_secrets_are_redacted_and_look_alikes_are_not(table, forest):
     assert found == list(SECRETS.values())
 
 
+def test_a_value_is_judged_alike_after_any_run_of_blanks(table, forest):
+    # The password is made up for the test.
+    password, runs = "Hunter22!", [" ", "   ", "\t", " \t\t ", " " * 5000]
+    lines = "password ={0}%s", "password{0}={0}%s", "password:{0}%s", 'password{0}={0}"%s" # db'
+    frames = [line.format(run) for line in lines for run in runs]
+    texts = [(frame % value,) for value in (password, "${DB_PASSWORD}") for frame in frames]
+    rows = scan_secrets(table("text string", texts), forest).collect()
+    for frame, row in zip(frames, rows):
+        assert row.redacted == frame % REDACTION
+        assert [(f.start, f.length) for f in row.findings] == [(frame.index("%"), len(password))]
+    assert all(row.findings and row.redacted == row.text for row in rows[len(frames) :])
+
+
+def test_a_key_block_of_any_length_is_one_finding(table, forest):
+    # The key is made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    key = "\n".join([begin, *re.findall(".{64}", made_up(256_000)), end])
+    frames = ["see\n%s\nabove", "key:\t\t%s", f"a file opens with {begin} like this\n%s"]
+    docs = table("text string", [(frame % key,) for frame in frames])
+    rows = scan_secrets(docs, forest).collect()
+    assert [row.redacted for row in rows] == [frame % REDACTION for frame in frames]
+    assert all([found.length for found in row.findings] == [len(key)] for row in rows)
+
+
 def test_the_forest_is_accurate_on_findings_it_has_not_seen(spark, forest):
     unseen = starter_findings(spark, 40, seed=1).where(~F.col("before").contains("://"))
     docs = spark.createDataFrame(unseen.toArrow())
