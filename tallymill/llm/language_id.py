@@ -2,28 +2,34 @@
 
 A word that some language is known to use scores its log frequency in each language. Any other word
 scores the mean log frequency of its known n-grams, taking the longest n for which it has one. A
-language that lacks a known feature gets a fixed low frequency for it. A text scores the mean over
-its words.
+language that lacks a known feature gets a floor below every frequency seen. A text scores the mean
+over its words. Common features are broadcast, and rare ones are looked up by a join.
 """
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import annotate, chunks, text_of
-from tallymill.llm.words import Words, character_grams, hash_strings, offsets_of, ranges, sum_by
+from tallymill.llm.batches import annotate, chunks, text_of, trimmed
+from tallymill.llm.words import Words, character_grams, offsets_of, ranges, sum_by
 from tallymill.session import materialize, ship_package
 
 UNDETERMINED = "und"
 MIN_FREQUENCY = 1e-6
 MAX_ENTRIES = 10_000_000
 _WHOLE_WORD = 0
+# With this seed a word has the same hash in Python as from Spark's xxhash64.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -38,13 +44,19 @@ class _Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, and the frequencies of words and of n-grams in the order of trial."""
+    """The sorted languages, and the frequencies of words and of n-grams in the order of trial.
+
+    If ``tables`` holds only the common features, ``entries`` has the gains of all of them.
+    """
 
     languages: list[str]
     tables: dict[int, _Frequencies]
+    entries: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language of each text, and the confidence in it."""
+        if self.entries is not None:
+            raise ValueError("A model with rare features is applied by identify_languages")
         if not self.languages:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         words = _letter_words(texts)
@@ -52,8 +64,7 @@ class LanguageModel:
         counts = np.maximum(words.counts, 1)
         means = np.array([words.totals(column) for column in gains]) / counts
         confidence = words.totals(known) / counts / (10 ** (means - means.max(axis=0))).sum(axis=0)
-        has_letter = pc.match_substring_regex(words.vocabulary, r"\p{L}")
-        lettered = words.totals(has_letter.to_numpy(zero_copy_only=False)) > 0
+        lettered = _lettered(words)
         best = np.array(self.languages, object)[means.argmax(axis=0)]
         return np.where(lettered, best, UNDETERMINED), confidence * lettered
 
@@ -86,9 +97,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all rows that have a language. Repeated rows count each time.
 
-    A language keeps the features that make up at least ``min_frequency`` of their kind, so it has
-    at most ``1 / min_frequency`` of each however large the corpus is; backoff covers the others. A
-    model of more than ``max_entries`` in all raises ``ValueError`` instead of being collected.
+    Every feature is kept. Those that make up at least ``min_frequency`` of their kind in some
+    language are collected, at most ``1 / min_frequency`` per language and kind, and the others stay
+    in a table. More than ``max_entries`` to collect raise ``ValueError``.
     """
     ship_package(docs.sparkSession)
     widths = [_WHOLE_WORD, *range(longest_gram, 0, -1)]
@@ -113,17 +124,19 @@ def fit_language_model(
         .groupBy("lang", "width", "feature")
         .agg(F.sum("n_sum").alias("n"))
     )
-    totals = counts.groupBy("lang", "width").agg(F.sum("n").alias("total"))
-    above_floor = F.col("n") / F.col("total") / min_frequency
-    kept = materialize(
-        counts.join(totals, ["lang", "width"])
-        .where(above_floor >= 1)
-        .select("width", "feature", "lang", (F.log10(above_floor) + 1).cast("float").alias("gain"))
-    )
+    totals = materialize(counts.groupBy("lang", "width").agg(F.sum("n").alias("total")))
+    least = F.least(F.lit(MIN_FREQUENCY), 1 / F.max("total"))
+    floors = totals.groupBy("width").agg((least / 10).alias("floor"))
+    share = F.col("n") / F.col("total")
+    gain = F.log10(share / F.col("floor")).cast("float").alias("gain")
+    shares = counts.join(F.broadcast(totals.join(floors, "width")), ["lang", "width"])
+    every = shares.select("width", "feature", "lang", gain)
+    common = materialize(shares.where(share >= min_frequency).select("width", "feature"))
+    kept = materialize(every.join(common, ["width", "feature"], "left_semi"))
     if kept.count() > max_entries:
         raise ValueError(f"The model has over {max_entries} entries; raise min_frequency")
     entries = kept.toArrow().sort_by("feature")
-    languages = sorted(entries["lang"].unique().to_pylist())
+    languages = sorted({row.lang for row in totals.collect()})
 
     def frequencies(width: int) -> _Frequencies:
         own = entries.filter(pc.equal(entries["width"], width))
@@ -131,7 +144,8 @@ def fit_language_model(
         numbers = pc.index_in(own["lang"], pa.array(languages, pa.string())).to_numpy()
         return _Frequencies(pd.Index(features), offsets_of(users), numbers, own["gain"].to_numpy())
 
-    return LanguageModel(languages, {width: frequencies(width) for width in widths})
+    tables = {width: frequencies(width) for width in widths}
+    return LanguageModel(languages, tables, every if counts.count() > len(entries) else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -140,11 +154,107 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     The score is the language's share of the likelihood per word, times the share of words that the
     model knows anything about. Ties go to the language that sorts first. A text that is null or
     has no letter is ``und`` with score 0, as is every text if the model has learned no language.
-    Every row is kept, and existing columns of these names are replaced.
+    Every row is kept, and existing columns of these names are replaced. A model with rare features
+    reads the texts twice.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double"
-    return annotate(docs, text, lambda texts: shared.value.predict(texts), schema)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, entries=None))
+    if model.entries is None:
+        schema = "lang_pred string, score double"
+        return annotate(docs, text, lambda texts: shared.value.predict(texts), schema)
+
+    def common_sums(texts: pa.Array) -> tuple:
+        words = _letter_words(texts)
+        whole_words = replace(shared.value, tables={_WHOLE_WORD: shared.value.tables[_WHOLE_WORD]})
+        gains, known = whole_words._word_gains(words.vocabulary)
+        totals = np.array([words.totals(column) for column in gains]).T.tolist()
+        return totals, words.counts * _lettered(words), words.totals(~known)
+
+    tag = uuid.uuid4().hex
+    key, sums, n_words, n_rare, rare, means = temporary = [f"_{n}_{tag}" for n in range(6)]
+    schema = f"{sums} array<double>, {n_words} long, {n_rare} double"
+    summed = annotate(docs, text, common_sums, schema).withColumn(key, F.xxhash64(text_of(text)))
+    # Stored, so that the join can split a large group of equal texts among tasks.
+    looked_up = materialize(
+        _rare_means(docs.select(text_of(text).alias("text")), model, shared).toDF(key, rare)
+    )
+    count = F.greatest(n_words, F.lit(1))
+    rare_gains = F.coalesce(f"{rare}.gains", F.array(F.lit(0.0)))
+    per_word = F.zip_with(
+        sums, rare_gains, lambda own, mean: (own + F.zeroifnull(mean) * F.col(n_rare)) / count
+    )
+    known = 1 - F.col(n_rare) * (1 - F.zeroifnull(f"{rare}.known")) / count
+    top, lettered = F.array_max(means), F.col(n_words) > 0
+    odds = F.aggregate(means, F.lit(0.0), lambda total, mean: total + F.pow(10.0, mean - top))
+    best = F.element_at(F.lit(model.languages), F.array_position(means, top).cast("int"))
+    verdict = {
+        "lang_pred": F.when(lettered, best).otherwise(UNDETERMINED),
+        "score": F.when(lettered, known / odds).otherwise(0.0),
+    }
+    joined = summed.join(looked_up.hint("merge"), key, "left").withColumn(means, per_word)
+    return joined.withColumns(verdict).drop(*temporary)
+
+
+def _rare_means(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
+    """By hash of a text: the mean ``gains`` of its uncommon words, and their ``known`` share."""
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value.tables[_WHOLE_WORD].features
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                words = _letter_words(batch["text"][rows])
+                _, hashes = _features(words.vocabulary, _WHOLE_WORD)
+                rare = (common.get_indexer(hashes) < 0)[words.codes]
+                keys = batch["key"][rows].take(words.owners[rare])
+                spelt = words.vocabulary.take(words.codes[rare])
+                yield trimmed(pa.record_batch({"key": keys, "word": spelt}))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, table in list(shared.value.tables.items())[1:]:
+                word, hashes = _features(batch["word"], width)
+                found = batch.take(word).append_column("width", pa.repeat(width, len(word)))
+                yield found.append_column("feature", pa.array(hashes))
+                # A word with a common n-gram never backs off to shorter ones.
+                settled = word[table.features.get_indexer(hashes) >= 0]
+                batch = batch.take(np.setdiff1d(np.arange(len(batch)), settled))
+
+    gains = {f"gain_{n}": language for n, language in enumerate(model.languages)}
+    own = (F.when(F.col("lang") == name, F.col("gain")).otherwise(0.0) for name in gains.values())
+    table = model.entries.groupBy("width", "feature").agg(
+        *(F.max(gain).alias(name) for name, gain in zip(gains, own))
+    )
+    word_table = table.where(F.col("width") == _WHOLE_WORD).hint("merge")
+    gram_table = table.where(F.col("width") != _WHOLE_WORD).hint("merge")
+    # The words that no language has stay apart; all others of a text are added up at once.
+    uses = materialize(
+        texts.withColumn("key", F.xxhash64("text"))
+        .mapInArrow(rare_words, "key long, word string")
+        .join(word_table, F.xxhash64("word") == F.col("feature"), "left")
+        .groupBy("key", F.when(F.isnull("feature"), F.col("word")).alias("word"))
+        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in gains))
+    )
+    backed_off = (
+        uses.where("word IS NOT NULL")
+        .select("key", "word", F.col("n").alias("known"))
+        .mapInArrow(grams, "key long, word string, known long, width long, feature long")
+        .join(gram_table, ["width", "feature"])
+        .groupBy("key", "word", "known", "width")
+        .agg(*((F.avg(name) * F.col("known")).alias(name) for name in gains))
+        .groupBy("key", "word", "known")
+        .agg(*(F.max_by(name, "width").alias(name) for name in gains))
+    )
+    seen = uses.withColumn("known", F.when(F.isnull("word"), F.col("n")))
+    known, *means = (F.sum(name) / F.sum("n") for name in ["known", *gains])
+    return (
+        seen.unionByName(backed_off, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.struct(F.array(*means).alias("gains"), known.alias("known")))
+    )
+
+
+def _lettered(words: Words) -> np.ndarray:
+    has_letter = pc.match_substring_regex(words.vocabulary, r"\p{L}")
+    return words.totals(has_letter.to_numpy(zero_copy_only=False)) > 0
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -159,7 +269,9 @@ def _letter_words(texts: pa.Array) -> Words:
 
 def _features(words: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     if width == _WHOLE_WORD:
-        return np.arange(len(words)), hash_strings(words).view(np.int64)
+        encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_SEED)), np.uint64)
+        return np.arange(len(words)), hashes.view(np.int64)
     word, hashes = character_grams(words, width)
     return word, hashes.view(np.int64)
 

@@ -55,6 +55,19 @@ def test_known_words_backoff_and_ties_score_as_defined(table):
         assert (row.lang_pred, row.score) == (language, pytest.approx(score, rel=1e-4))
 
 
+@pytest.mark.parametrize("min_frequency", [0.05, 0.2, 1.0])
+def test_rare_words_and_grams_count_like_common_ones(table, min_frequency):
+    training = table("lang string, text string", TRAINING.items())
+    model = fit_language_model(training, min_frequency=min_frequency)
+    texts = ["The dog!", "die", "die", "Bär Bären Bären", "bearded cathedral", "zx", "der ккк the"]
+    docs = table("text string", [(text,) for text in [*texts, "ккк", "12", None]])
+    rows = identify_languages(docs, model).collect()
+    assert len(rows) == len(texts) + 3
+    for row in rows:
+        language, score = ("und", 0) if row.text in ("12", None) else direct_prediction(row.text)
+        assert row == (row.text, language, pytest.approx(score, rel=1e-4))
+
+
 def test_report_is_accurate_on_held_out_documents(spark, corpus_dir, documents):
     rows = reports.language_predictions(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(documents)
