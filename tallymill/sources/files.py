@@ -1,8 +1,11 @@
 """Small files and listings on whichever file system the Spark session is set up for."""
 
 import json
+import os
+import shutil
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +89,29 @@ def concatenate(spark: SparkSession, pattern: str, path: str, header: bytes, foo
         target.write(footer)
 
 
+def concatenate_in_tasks(
+    spark: SparkSession, pattern: str, path: str, header: bytes, footer: bytes
+) -> None:
+    """``concatenate`` on a mount that all machines share: a task copies each part to its offset."""
+    parts = [part.removeprefix("file:") for part in sorted(glob(spark, pattern), key=len)]
+    *offsets, end = accumulate(map(os.path.getsize, parts), initial=len(header))
+    whole = qualified(spark, path).removeprefix("file:")
+    os.makedirs(os.path.dirname(whole), exist_ok=True)
+    with open(whole, "xb") as target:
+        target.write(header)
+
+    def copy(placed: tuple[str, int]) -> None:
+        part, offset = placed
+        with open(part, "rb") as source, open(whole, "r+b") as target:
+            target.seek(offset)
+            shutil.copyfileobj(source, target)
+
+    spark.sparkContext.parallelize(list(zip(parts, offsets)), max(1, len(parts))).foreach(copy)
+    with open(whole, "r+b") as target:
+        target.seek(end)
+        target.write(footer)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _resolve(spark, path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.session import scratch_folder, ship_package, small_table
+from tallymill.session import scratch_folder, shared_folder, ship_package, small_table
 from tallymill.sources import files, xml_files
 from tallymill.sources.tables import write_table
 
@@ -80,7 +80,8 @@ def read_map_dump(
 def write_map_dump(elements: DataFrame, path: str) -> None:
     """Store elements as one UTF-8 document, in the order of their ``element_no``.
 
-    Tasks format and sort the parts. Only joining these into a single file is serial.
+    Tasks format and sort the parts. They also join them if ``path`` is in the shared folder and
+    that is a mounted one. Elsewhere tasks cannot write at offsets, so the parts are copied in turn.
     """
 
     def attributes(values: Mapping[str, Column]) -> Column:
@@ -110,7 +111,10 @@ def write_map_dump(elements: DataFrame, path: str) -> None:
     mapped = elements.where(F.col("kind").isin(*xml_files.ELEMENT_KINDS))
     mapped.orderBy("element_no").select(line).write.text(parts)
     header = b'<?xml version="1.0" encoding="UTF-8"?>\n<map>\n'
-    files.concatenate(spark, f"{parts}/part-*", path, header, b"</map>\n")
+    uri, shared = files.qualified(spark, path), files.qualified(spark, shared_folder(spark))
+    mounted = uri.startswith("file:") and uri.startswith(f"{shared}/")
+    concatenate = files.concatenate_in_tasks if mounted else files.concatenate
+    concatenate(spark, f"{parts}/part-*", path, header, b"</map>\n")
 
 
 def _parse_range(

@@ -1,10 +1,14 @@
 """A dump gives the same elements however it is cut, and only if it is well-formed."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
-from tallymill.sources.map_dumps import IllFormedDumpError, read_map_dump
+from tallymill.session import scratch_folder
+from tallymill.sources import files
+from tallymill.sources.map_dumps import IllFormedDumpError, read_map_dump, write_map_dump
+from tallymill.sources.tables import read_table
 
 # A made-up dump with start tags in places where no element begins.
 DUMP = (
@@ -26,6 +30,17 @@ def test_every_element_is_read_once(spark, tmp_path, name, range_bytes):
     assert (rows[5].user_name, rows[5].tags, rows[6].nd_refs) == ("é", [("a>", "5")], ["1", None])
 
 
+def test_tasks_join_the_same_dump_as_a_serial_copy(scattered, data_dir, tmp_path, monkeypatch):
+    elements = read_table(scattered, data_dir, "map_elements")
+    write_map_dump(elements, f"{tmp_path}/map.xml")
+    monkeypatch.setattr(files, "concatenate", lambda *_: pytest.fail("Copied serially"))
+    dump = f"{scratch_folder(scattered, 'dump')}/map.xml"
+    write_map_dump(elements, dump)
+    with pytest.raises(FileExistsError):
+        write_map_dump(elements.limit(1), dump)
+    assert Path(dump.removeprefix("file:")).read_bytes() == (tmp_path / "map.xml").read_bytes()
+
+
 # Deliberately corrupted for the test.
 @pytest.mark.parametrize(
     "broken",
