@@ -1,14 +1,18 @@
 """Each corpus operator applied to a whole table, with the settings used in production.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``.
+``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text) as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.alignment import align_documents, count_links
+from tallymill.llm.inverted_index import build_index
 from tallymill.llm.jaccard_join import JaccardJoin
 from tallymill.llm.language_id import fit_language_model, identify_languages
+from tallymill.llm.lexical_search import search_index
 from tallymill.llm.license_rules import RULES, VERSIONED, parse_rules
 from tallymill.llm.licenses import scan_licenses
 from tallymill.llm.mixing import mix_sources
@@ -16,8 +20,10 @@ from tallymill.llm.packing import pack_documents
 from tallymill.llm.quality import fit_quality_model, judge_quality
 from tallymill.llm.secret_scans import fit_secret_forest, scan_secrets
 from tallymill.llm.starter_findings import starter_findings
+from tallymill.llm.substring_dedup import remove_repeated_passages
 from tallymill.llm.token_counts import count_tokens
 from tallymill.llm.tokenizer import load_tokenizer
+from tallymill.llm.tokenizer_pair import load_pair
 from tallymill.llm.top_k import quantize, top_k_search
 from tallymill.llm.url_filters import RULE_SCHEMA, judge_urls
 from tallymill.session import small_table
@@ -26,6 +32,7 @@ from tallymill.sources.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 CONTEXT_TOKENS = 2048
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # Decisions about particular sites, which outrank the general patterns below.
 SITE_PRIORITY = 1
@@ -145,6 +152,31 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that BM25 ranks highest, with k1 2 and b 0.5."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark")
+    ranked = search_index(index, items, 50, key="item_id", k1_tenths=20, b_percent=50)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of those that it keeps."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, with a digest of its groups."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizers = load_pair(spark, *ALIGNED_TOKENIZERS)
+    aligned = align_documents(docs, tokenizers, count_links(docs, tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     return packed(read_table(spark, data_dir, "documents")).drop("ids")

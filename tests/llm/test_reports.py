@@ -9,7 +9,13 @@ from tallymill.session import run_together
 from tests.llm.samples import AWKWARD_ROWS
 from tests.support import assert_same_rows, plan_of, run_sql
 
-WITH_SQL = reports.url_verdicts, reports.nearest_vectors, reports.near_duplicate_classes
+WITH_SQL = (
+    reports.url_verdicts,
+    reports.nearest_vectors,
+    reports.near_duplicate_classes,
+    reports.benchmark_matches,
+    reports.repeated_passages,
+)
 WITHOUT_SQL = (
     reports.token_counts,
     reports.source_mix,
@@ -18,6 +24,7 @@ WITHOUT_SQL = (
     reports.quality_verdicts,
     reports.packed_pieces,
     reports.secret_findings,
+    reports.token_alignments,
 )
 
 
