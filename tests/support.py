@@ -1,9 +1,7 @@
 """Helpers for comparing results with DuckDB and with plain Python."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 from typing import NamedTuple
 
@@ -35,10 +33,10 @@ def reads(*names: str, larger: bool = False):
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    """The physical plan as text. Any number of threads may ask at once."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.strip()
+    return plan
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
