@@ -17,6 +17,7 @@ from tallymill.plans.accounts.fields import ADDRESS, FEATURES, KEY, LABEL, MISSI
 from tallymill.session import scratch_folder
 from tallymill.sources import releases
 from tallymill.sources.delimited import read_delimited, read_text_fields, write_delimited
+from tallymill.sources.delimited_dumps import write_dump
 from tallymill.sources.records import read_keyed_records, write_keyed_records
 from tallymill.sources.tables import read_table, table_path, write_table
 
@@ -56,7 +57,7 @@ def run_csv_import(spark: SparkSession, csv_file: str, output_folder: str) -> Da
     Missing and garbled fields become null, and a column that the header lacks fails the job. The
     records as they were written are published too, as ``raw_accounts``, which other jobs read.
     """
-    records = read_delimited(spark, csv_file, fields.RAW_SCHEMA)
+    records = read_delimited(spark, csv_file, fields.RAW_SCHEMA, in_ranges=True)
     with releases.publishing(spark, output_folder) as release:
         raw = write_table(records, release, "raw_accounts")
         return write_table(fields.parse(raw), release, "accounts")
@@ -92,7 +93,7 @@ def account_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account as numbers, imported from a CSV file that has its columns in another order."""
     path, label = scratch_folder(spark, "account-csv"), F.initcap(F.col(LABEL).cast("string"))
     accounts = read_table(spark, data_dir, "accounts").withColumn(LABEL, label)
-    write_delimited(accounts.select(KEY, *sorted(fields.COLUMNS[1:])), path)
+    write_dump(accounts.select(KEY, *sorted(fields.COLUMNS[1:])), path)
     return run_csv_import(spark, path, scratch_folder(spark, "accounts"))
 
 

@@ -1,4 +1,4 @@
-"""A first look at a delimited file of unknown layout."""
+"""Loading delimited files of any size, and a first look at one of unknown layout."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +7,34 @@ from tallymill.operators.profiles import normalize_missing, profile_text_fields,
 from tallymill.operators.quantiles import summarize_columns
 from tallymill.session import materialize, run_together, scratch_folder
 from tallymill.sources import releases
-from tallymill.sources.delimited import read_text_fields, write_delimited
+from tallymill.sources.delimited import read_text_fields, typed_columns
+from tallymill.sources.delimited_dumps import read_dump_fields, write_dump
 from tallymill.sources.tables import read_table, write_table
 
 FIGURES = ("minimum", "q1", "median", "mean", "q3", "maximum")
+RECORD_NO = "record_no"
+# The tables that travel as single files: their separators, and their columns of free text.
+DUMPED_TABLES = {"passengers": (",", "full_name"), "mail_texts": ("\t", "body")}
+
+
+def run_delimited_load(
+    spark: SparkSession, path: str, schema: str, output_folder: str, sep: str = ","
+) -> DataFrame:
+    """Publish one CSV or TSV file of any size as the typed table ``records``.
+
+    ``schema`` lists header names with their types, as in "id long, body string". ``record_no``
+    counts the records from 1 in file order. A file that ends inside quotes fails the job.
+    """
+    fields = read_dump_fields(spark, path, sep, number=RECORD_NO)
+    with releases.publishing(spark, output_folder) as release:
+        return write_table(fields.select(RECORD_NO, *typed_columns(schema)), release, "records")
 
 
 def run_file_summary(
     spark: SparkSession, path: str, output_folder: str, sep: str = ","
 ) -> DataFrame:
     """Publish a file as a typed table, with each column's type, missing fields and quartiles."""
-    fields = read_text_fields(spark, path, sep)
+    fields = read_text_fields(spark, path, sep, in_ranges=True)
     profile = materialize(profile_text_fields(fields))
     with releases.publishing(spark, output_folder) as release:
         typed = write_table(with_inferred_types(fields, profile), release, "typed")
@@ -34,8 +51,27 @@ def csv_typed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summarize(source: str) -> DataFrame:
         folder = scratch_folder(spark, source)
-        write_delimited(normalize_missing(read_table(spark, data_dir, source)), f"{folder}/csv")
-        summary = run_file_summary(spark, f"{folder}/csv", f"{folder}/summary")
+        write_dump(normalize_missing(read_table(spark, data_dir, source)), f"{folder}/dump.csv")
+        summary = run_file_summary(spark, f"{folder}/dump.csv", f"{folder}/summary")
         return summary.select(F.lit(source).alias("source"), "*")
 
     return DataFrame.unionByName(*run_together(spark, summarize, ["passengers", "wine_samples"]))
+
+
+def delimited_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's name and each mail's body, after a round trip through one large file."""
+
+    def reload(source: str) -> DataFrame:
+        table, folder = read_table(spark, data_dir, source), scratch_folder(spark, source)
+        key, (sep, content) = table.columns[0], DUMPED_TABLES[source]
+        write_dump(table.orderBy(key), f"{folder}/dump", sep)
+        records = run_delimited_load(spark, f"{folder}/dump", table.schema.toDDL(), folder, sep)
+        return records.select(
+            F.lit(source).alias("source"),
+            RECORD_NO,
+            F.col(key).alias("id"),
+            F.col(content).alias("content"),
+            sum(F.col(name).isNull().cast("int") for name in table.columns).alias("null_fields"),
+        )
+
+    return DataFrame.unionByName(*run_together(spark, reload, DUMPED_TABLES))

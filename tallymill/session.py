@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -33,6 +34,7 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_JOBS = 10
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -123,16 +125,17 @@ def small_table(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, module in _modules(resources.files(__package__), __package__):
-            archive.writestr(name, module.read_bytes())
-    path = files.qualified(spark, f"{scratch_folder(spark, __package__)}.zip")
-    files.write_bytes(spark, path, buffer.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _contexts_with_package.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _contexts_with_package:
+            return
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            for name, module in _modules(resources.files(__package__), __package__):
+                archive.writestr(name, module.read_bytes())
+        path = files.qualified(spark, f"{scratch_folder(spark, __package__)}.zip")
+        files.write_bytes(spark, path, buffer.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _contexts_with_package.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:

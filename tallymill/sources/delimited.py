@@ -3,14 +3,16 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.functions.parsing import named
 from tallymill.operators.profiles import profile_text_fields, with_inferred_types
 from tallymill.session import run_together
+from tallymill.sources.delimited_dumps import is_simple, read_dump_fields
+from tallymill.sources.file_ranges import has_large_file
 
-# A file with line breaks inside fields cannot be split, so each is kept to one task's worth.
+# Files of one task's worth are read in a single pass, even with line breaks inside their fields.
 RECORDS_PER_FILE = 1_000_000
 # Quotes are doubled. The second option defaults to NUL, which would then vanish from fields.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -55,15 +57,38 @@ def write_delimited_tables(
 
 
 def read_text_fields(
-    spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    line_breaks: bool = True,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Every field as text, under the names in the header. All files must share that header.
 
-    Turn ``line_breaks`` off if no field holds one, so that many tasks can share a large file.
+    Many tasks share a file that is too large for one, or any file if ``in_ranges`` is set. That
+    takes two passes, or one if ``line_breaks`` is turned off because no field holds any.
     """
+    if line_breaks and is_simple(sep) and (in_ranges or has_large_file(spark, path)):
+        return read_dump_fields(spark, path, sep)
     return spark.read.options(**reader_options(sep, line_breaks)).csv(path)
 
 
+def typed_columns(
+    schema: str | StructType, headers: Mapping[str, str] | None = None
+) -> list[Column]:
+    """The declared columns, picked from text fields by header name wherever they stand.
+
+    ``headers`` maps columns to their names in the files. A field that does not fit its type
+    is null, and a column that the files lack is an error.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    headers = headers or {}
+    return [
+        named(headers.get(field.name, field.name)).try_cast(field.dataType).alias(field.name)
+        for field in declared
+    ]
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -71,20 +96,11 @@ def read_delimited(
     sep: str = ",",
     headers: Mapping[str, str] | None = None,
     line_breaks: bool = True,
+    in_ranges: bool = False,
 ) -> DataFrame:
-    """The declared columns, picked by header name wherever they stand in the files.
-
-    ``headers`` maps columns to their names in the files. A field that does not fit its type
-    is null, and a column that the files lack is an error.
-    """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    headers = headers or {}
-    return read_text_fields(spark, path, sep, line_breaks).select(
-        [
-            named(headers.get(field.name, field.name)).try_cast(field.dataType).alias(field.name)
-            for field in declared
-        ]
-    )
+    """The ``typed_columns`` of ``read_text_fields``."""
+    fields = read_text_fields(spark, path, sep, line_breaks, in_ranges)
+    return fields.select(typed_columns(schema, headers))
 
 
 def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -41,6 +41,14 @@ def scattered(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def few_tasks(spark):
+    """A session in which a file that is cut at every byte still makes only a few tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionNum", "3")
+    return session
+
+
 @pytest.fixture
 def table(spark):
     """Builds a DataFrame from a schema and rows."""
