@@ -21,6 +21,7 @@ from tallymill.sources import files, releases, xml_files
 from tallymill.sources.delimited import read_delimited, write_delimited_tables
 from tallymill.sources.map_dumps import read_map_dump, write_map_dump
 from tallymill.sources.tables import read_table, recreate_catalog_table, write_table, write_tables
+from tallymill.sources.xml_dumps import count_paths, write_merged_dump
 
 TABLE_KINDS = ("node", "way")
 DEFAULT_DATABASE = "street_map"
@@ -94,6 +95,19 @@ def run_nested_load(
         return write_tables(spark, outputs, release)["map_elements"]
 
 
+def run_dump_structure(spark: SparkSession, dump_path: str, output_folder: str) -> DataFrame:
+    """Publish the element counts of any one XML dump by path and by name, and return the first.
+
+    A dump that is not well-formed fails the job before anything is published.
+    """
+    counts = count_paths(spark, dump_path)
+    with releases.publishing(spark, output_folder) as release:
+        by_path = write_table(counts, release, "paths")
+        by_name = by_path.groupBy("element_name").agg(F.sum("elements").alias("elements"))
+        write_table(by_name, release, "names")
+    return by_path
+
+
 def run_dump_load(
     spark: SparkSession,
     dump_path: str,
@@ -236,6 +250,13 @@ def map_csv_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_catalog_load(spark, csv_folder, scratch_folder(spark, "map-catalog"))
 
 
+def map_dump_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each element occurs below each chain of parents, in one dump of all map files."""
+    folder, documents = scratch_folder(spark, "structure"), read_table(spark, data_dir, "map_files")
+    write_merged_dump(documents, "file_id", "xml_text", f"{folder}/dump.xml", root="dump")
+    return run_dump_structure(spark, f"{folder}/dump.xml", folder)
+
+
 def map_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node and way id: its rows in the five tables, after the map was loaded from one dump."""
     dump = f"{scratch_folder(spark, 'map-dump')}/map.xml"

@@ -1,40 +1,21 @@
-"""One large XML dump of a map, read by many tasks at once.
-
-The file is cut where an element seems to begin, and each task parses the bytes between two cuts as
-if they stood alone below a root. If every range is well-formed then so is the dump, with the same
-elements. A cut that fell inside a comment or a nested element leaves its range unfinished, and is
-then given up.
-"""
-
-import re
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import suppress
-from itertools import pairwise
+"""One large XML dump of a map, read and written by many tasks at once."""
+
+from collections.abc import Collection, Mapping
+from functools import partial
 from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from tallymill.session import scratch_folder, shared_folder, ship_package, small_table
-from tallymill.sources import files, xml_files
-from tallymill.sources.tables import write_table
 
-MIN_RANGE_BYTES, MAX_RANGE_BYTES = 1 << 20, 128 << 20
+from tallymill.sources import xml_files
+from tallymill.sources.file_ranges import write_single_file
+from tallymill.sources.xml_dumps import DECLARATION, Cut, parse_dump
 
-_READ_BYTES = 1 << 20
-_ELEMENT_START = re.compile(rb"<(?:node|way|relation)[\s/>]")
 _ATTRIBUTES = ("id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp")
 _FORBIDDEN = r"[^\t\n\r\x20-퟿-�\x{10000}-\x{10FFFF}]"
 # White space is escaped too, because a parser turns it into plain spaces inside attributes.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
-_UNFINISHED = "unfinished"
-
-
-class IllFormedDumpError(ValueError):
-    """The dump is not well-formed XML."""
+_CHILD_LISTS = ("tags", "nd_refs", "members")
 
 
 def read_map_dump(
@@ -45,44 +26,26 @@ def read_map_dump(
 ) -> DataFrame:
     """The elements of the wanted kinds in a UTF-8 file of any size and line layout.
 
-    They are parsed once, into a scratch table. ``element_no`` is the byte at which an element
-    begins. A ``.gz``, ``.bz2`` or ``.zst`` file cannot be cut, and streams through one task.
+    ``element_no`` is the byte at which an element begins. Many tasks share a plain or a ``.bz2``
+    file, and only the parts of the elements that cross a cut are shuffled, to be joined. A ``.gz``
+    or ``.zst`` file cannot be cut, and streams through one task.
     """
-    ship_package(spark)
-    uri, size = files.qualified(spark, path), files.size(spark, path)
-    share = size // spark.sparkContext.defaultParallelism + 1
-    step = range_bytes or min(max(share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
-    cuts = [] if path.endswith((".gz", ".bz2", ".zst")) else list(range(step, size, step))
-    schema = StructType.fromDDL(xml_files.PARSED_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bounds in (row for batch in batches for row in batch.to_pylist()):
-            for rows in _parse_range(uri, kinds, **bounds):
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    while True:
-        ranges = small_table(spark, pairwise([0, *cuts, None]), "start long, end long")
-        spread = ranges.repartitionById(size // step + 1, F.expr(f"int(start div {step})"))
-        parsed = write_table(
-            spread.mapInArrow(parse, schema), scratch_folder(spark, "map-dump"), "parsed"
-        )
-        faults = sorted(parsed.where("reason IS NOT NULL").select("element_no", "reason").collect())
-        if not faults:
-            return xml_files.elements_of(parsed.withColumnsRenamed(xml_files.ATTRIBUTE_COLUMNS))
-        # Only the first fault is certain, since later ranges may have begun at a false cut.
-        if faults[0].reason != _UNFINISHED:
-            raise IllFormedDumpError(f"{path}: {faults[0].reason}")
-        unfinished = {start for start, reason in faults if reason == _UNFINISHED}
-        cuts = [end for start, end in pairwise([0, *cuts]) if start not in unfinished]
+    reader = partial(_PartReader, path.rpartition("/")[2], kinds)
+    parsed = parse_dump(spark, path, reader, f"{xml_files.PARSED_SCHEMA}, part long", range_bytes)
+    elements = xml_files.elements_of(parsed.withColumnsRenamed(xml_files.ATTRIBUTE_COLUMNS))
 
+    def joined(name: str) -> Column:
+        if name in _CHILD_LISTS:
+            return F.flatten(F.sort_array(F.collect_list(F.struct("part", name)))[name]).alias(name)
+        return F.min_by(name, "part").alias(name)
 
-def write_map_dump(elements: DataFrame, path: str) -> None:
-    """Store elements as one UTF-8 document, in the order of their ``element_no``.
+    whole = elements.where("part IS NULL").drop("part")
+    parts = elements.where("part IS NOT NULL").groupBy("element_no")
+    return whole.unionByName(parts.agg(*map(joined, whole.drop("element_no").columns)))
 
-    Tasks format and sort the parts. They also join them if ``path`` is in the shared folder and
-    that is a mounted one. Elsewhere tasks cannot write at offsets, so the parts are copied in turn.
-    """
+
+def write_map_dump(elements: DataFrame, path: str) -> None:
+    """Store elements as one UTF-8 document, in the order of their ``element_no``."""
 
     def attributes(values: Mapping[str, Column]) -> Column:
         pairs = []
@@ -104,69 +67,25 @@ def write_map_dump(elements: DataFrame, path: str) -> None:
         F.transform("nd_refs", lambda ref: child("nd", ref=ref)),
         F.transform("tags", lambda tag: child("tag", k=tag.k, v=tag.v)),
     )
-    spark, line = elements.sparkSession, F.format_string(
-        "<%1$s%2$s>%3$s</%1$s>", "kind", own, children
-    )
-    parts = scratch_folder(spark, "map-dump-parts")
+    line = F.format_string("<%1$s%2$s>%3$s</%1$s>", "kind", own, children)
     mapped = elements.where(F.col("kind").isin(*xml_files.ELEMENT_KINDS))
-    mapped.orderBy("element_no").select(line).write.text(parts)
-    header = b'<?xml version="1.0" encoding="UTF-8"?>\n<map>\n'
-    uri, shared = files.qualified(spark, path), files.qualified(spark, shared_folder(spark))
-    mounted = uri.startswith("file:") and uri.startswith(f"{shared}/")
-    concatenate = files.concatenate_in_tasks if mounted else files.concatenate
-    concatenate(spark, f"{parts}/part-*", path, header, b"</map>\n")
-
-
-def _parse_range(
-    uri: str, kinds: Collection[str], start: int, end: int | None
-) -> Iterator[list[dict]]:
-    """Lists of the elements between two cuts. A fault is a row with ``start`` and a ``reason``."""
-    file_system, path = xml_files.arrow_location(uri)
-    with file_system.open_input_file(path) as file:
-        first = _next_element(file, start) if start else 0
-        last = _next_element(file, end) if end else file.size()
-        if file.size() and first == last:
-            return
-        cut_before, cut_after = first > 0, last < file.size()
-        opening = _frame(file)[0] if cut_before else b""
-        closing = _frame(file)[1] if cut_after else b""
-        if cut_before or cut_after:
-            stream = file.get_stream(first, last - first)
-        else:
-            stream = file_system.open_input_stream(path, compression="detect")
-        reader = xml_files.ElementReader(path.rpartition("/")[2], kinds, first - len(opening))
-        at_cut = False
-        try:
-            reader.parser.Parse(opening)
-            while data := stream.read(_READ_BYTES):
-                reader.parser.Parse(data)
-                yield reader.take_finished()
-            at_cut = cut_after
-            reader.parser.Parse(closing, True)
-            yield reader.take_finished()
-        except expat.ExpatError as error:
-            place = first - len(opening) + max(reader.parser.ErrorByteIndex, 0)
-            reason = _UNFINISHED if at_cut else f"{expat.ErrorString(error.code)} at byte {place}"
-            yield [{"element_no": start, "reason": reason}]
-
-
-def _next_element(file: pa.NativeFile, offset: int) -> int:
-    """Where the next start tag of a map element seems to be, or else the end of the file."""
-    for start in range(offset, file.size(), _READ_BYTES):
-        if found := _ELEMENT_START.search(file.read_at(_READ_BYTES + len("<relation "), start)):
-            return start + found.start()
-    return file.size()
-
-
-def _frame(file: pa.NativeFile) -> tuple[bytes, bytes]:
-    """What precedes the root's first child, declarations included, and the root's end tag."""
-    parser, starts = expat.ParserCreate("utf-8"), []
-    parser.StartElementHandler = lambda name, _: starts.append((name, parser.CurrentByteIndex))
-    file.seek(0)
-    # The range that holds a fault reports it.
-    with suppress(expat.ExpatError):
-        while len(starts) < 2 and (data := file.read(_READ_BYTES >> 6)):
-            parser.Parse(data)
-    if len(starts) < 2:
-        return b"<map>", b"</map>"
-    return file.read_at(starts[1][1], 0), f"</{starts[0][0]}>".encode()
+    lines = mapped.orderBy("element_no").select(line)
+    write_single_file(lines, path, DECLARATION + b"<map>\n", b"</map>\n")
+
+
+class _PartReader(xml_files.ElementReader):
+    """Reads a range. An element that is open at either end gets the range's start as its ``part``."""
+
+    def __init__(
+        self, name: str, kinds: Collection[str], parser: expat.XMLParserType, cut: Cut, shift: int
+    ):
+        super().__init__(parser, name, kinds, shift)
+        self.part = cut.byte
+        self.parents.extend(element.name.decode() for element in cut.elements)
+        if len(self.parents) > 1 and self.parents[1] in kinds:
+            begun = {"element_no": cut.elements[1].byte, "kind": self.parents[1], "part": self.part}
+            self.rows.append(begun | {column: [] for column in _CHILD_LISTS})
+
+    def take(self, is_last: bool) -> list[dict]:
+        finished = self.take_finished()
+        return finished + [row | {"part": self.part} for row in self.rows if is_last]

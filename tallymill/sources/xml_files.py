@@ -3,7 +3,7 @@
 Spark lists the files and deals them out to tasks, where expat parses them. Spark's own XML
 parser is not used here because it accepts text after the root element, ignores the case of
 names and does not say why a document is broken. For a dump too large to be one value, see
-``tallymill.sources.map_dumps``.
+``tallymill.sources.xml_dumps``.
 """
 
 import uuid
@@ -154,14 +154,19 @@ def count_element_names(documents: DataFrame) -> DataFrame:
 
 
 class ElementReader:
-    """Collects the wanted children of a UTF-8 document's root while its ``parser`` is fed.
+    """Collects the wanted children of a document's root while ``parser`` is fed.
 
     They are numbered from 1, or given a ``first_byte``, by the byte at which they begin.
     """
 
-    def __init__(self, source_file: str, kinds: Collection[str], first_byte: int | None = None):
-        self.parser = parser = expat.ParserCreate("utf-8")
-        self._rows, self._parents = rows, parents = [], []
+    def __init__(
+        self,
+        parser: expat.XMLParserType,
+        source_file: str,
+        kinds: Collection[str],
+        first_byte: int | None = None,
+    ):
+        self.rows, self.parents = rows, parents = [], []
 
         def start(name: str, attributes: dict) -> None:
             if len(parents) == 1 and name in kinds:
@@ -183,8 +188,8 @@ class ElementReader:
 
     def take_finished(self) -> list[dict]:
         """Hand over the elements so far, except one that may still get children."""
-        finished = self._rows[: -1 if len(self._parents) > 1 else None]
-        del self._rows[: len(finished)]
+        finished = self.rows[: -1 if len(self.parents) > 1 else None]
+        del self.rows[: len(finished)]
         return finished
 
 
@@ -223,7 +228,8 @@ def _element_names(content: bytes) -> list[str]:
 
 
 def _document_rows(source_file: str, content: bytes, kinds: Collection[str]) -> list[dict]:
-    reader = ElementReader(source_file, kinds)
-    if reason := _parse(reader.parser, content):
+    parser = expat.ParserCreate("utf-8")
+    reader = ElementReader(parser, source_file, kinds)
+    if reason := _parse(parser, content):
         return [{"source_file": source_file, "reason": reason, "content": content}]
     return [{"source_file": source_file}, *reader.take_finished()]

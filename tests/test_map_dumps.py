@@ -1,14 +1,24 @@
 """A dump gives the same elements however it is cut, and only if it is well-formed."""
 
+import bz2
 import gzip
+import random
+from collections import Counter
 from pathlib import Path
+from xml.dom import minidom
+from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 import pytest
 
-from tallymill.session import scratch_folder
-from tallymill.sources import files
-from tallymill.sources.map_dumps import IllFormedDumpError, read_map_dump, write_map_dump
+from tallymill.plans.maps.loading import run_dump_structure
+from tallymill.session import run_together, scratch_folder
+from tallymill.sources import files, releases
+from tallymill.sources.file_ranges import FileRanges
+from tallymill.sources.map_dumps import read_map_dump, write_map_dump
 from tallymill.sources.tables import read_table
+from tallymill.sources.xml_dumps import IllFormedDumpError, count_paths, write_merged_dump
+from tests.support import load, reads
 
 # A made-up dump with start tags in places where no element begins.
 DUMP = (
@@ -18,12 +28,35 @@ DUMP = (
     + '<note><![CDATA[<node id="94"/>]]><node id="95"/></note>\r\n'
     + '<way\nid="6"><nd ref="1"/><nd/></way><relation id="7"/></osm><!-- <node id="96"/> -->'
 ).encode()
+# A made-up document in which each kind of hidden text holds the markers of the other kinds.
+UNKNOWN = (
+    "\N{BYTE ORDER MARK}<?xml version='1.0'?>\r\n<?p <x> ?><é:R xmlns:é='u' a='/>'><A><a><a\n/></a ></A>"
+    "<!--> <b> <![CDATA[ <? </é:R> -<c/> --><![CDATA[ <!-- <b> ?> ]] ><c> ]]><?q <!-- <b> ]]> ?>"
+    '<a b="-->" c="x/"><![CDATA[]]>]]<!---->?> --><a></a></a></é:R>\n<!-- <b> --><?r <b/> ?>'
+).encode()
+
+
+def paths_in(node, above="") -> Counter:
+    """The paths of the elements below a node of a document that was parsed whole."""
+    counts = Counter()
+    for child in node.childNodes:
+        if child.nodeType == child.ELEMENT_NODE:
+            counts[above + child.tagName] += 1
+            counts.update(paths_in(child, f"{above}{child.tagName}/"))
+    return counts
+
+
+def as_rows(paths: Counter) -> list[tuple]:
+    return sorted((path, path.split("/")[-1], path.count("/"), n) for path, n in paths.items())
 
 
-@pytest.mark.parametrize("name, range_bytes", [("a.xml", None), ("a.xml", 70), ("a.xml.gz", 70)])
-def test_every_element_is_read_once(spark, tmp_path, name, range_bytes):
-    (tmp_path / name).write_bytes(gzip.compress(DUMP) if name.endswith(".gz") else DUMP)
-    elements = read_map_dump(spark, str(tmp_path / name), range_bytes=range_bytes)
+@pytest.mark.parametrize(
+    "suffix, range_bytes", [("xml", None), ("xml", 70), ("xml", 1), ("gz", 70), ("zst", 70)]
+)
+def test_every_element_is_read_once(few_tasks, tmp_path, suffix, range_bytes):
+    packers = {"xml": bytes, "gz": gzip.compress, "zst": lambda raw: pa.compress(raw, "zstd", True)}
+    (tmp_path / f"a.{suffix}").write_bytes(packers[suffix](DUMP))
+    elements = read_map_dump(few_tasks, f"{tmp_path}/a.{suffix}", range_bytes=range_bytes)
     rows = elements.orderBy("element_no").collect()
     assert [row.id for row in rows] == list("01234567")
     assert all(DUMP[row.element_no :].startswith(f"<{row.kind}".encode()) for row in rows)
@@ -41,13 +74,68 @@ def test_tasks_join_the_same_dump_as_a_serial_copy(scattered, data_dir, tmp_path
     assert Path(dump.removeprefix("file:")).read_bytes() == (tmp_path / "map.xml").read_bytes()
 
 
-# Deliberately corrupted for the test.
-@pytest.mark.parametrize(
-    "broken",
-    [b"", DUMP[:300], DUMP.replace(b"v='3'", b"v='&'"), DUMP + b"<node/>"],
-    ids=["empty", "cut short", "stray ampersand", "second root"],
-)
-def test_an_ill_formed_dump_fails(spark, tmp_path, broken):
-    (tmp_path / "dump.xml").write_bytes(broken)
-    with pytest.raises(IllFormedDumpError, match="at byte"):
-        read_map_dump(spark, f"{tmp_path}/dump.xml", range_bytes=190)
+def test_many_tasks_share_a_bzip2_dump(spark, tmp_path):
+    draw = random.Random(0)
+    ways = [[str(draw.getrandbits(60)) for _ in range(n)] for n in [*[20] * 900, 9000, 3]]
+    children = ("".join(f'<nd ref="{ref}"/>' for ref in refs) for refs in ways)
+    content = f"<map>{''.join(f'<way>{own}</way>' for own in children)}</map>".encode()
+    (path := tmp_path / "map.xml.bz2").write_bytes(bz2.compress(content, compresslevel=1))
+    ranges = FileRanges(spark, str(path), b"<", 30_000)
+    sizes = ranges.map(lambda _, blocks: [[{"n": sum(map(len, blocks))}]], "n long").collect()
+    assert len(sizes) > 5 and max(sizes).n < len(content) / 4
+    found = read_map_dump(spark, str(path), range_bytes=30_000).orderBy("element_no").collect()
+    assert [row.nd_refs for row in found] == ways
+    assert all(content.startswith(b"<way>", row.element_no) for row in found)
+
+
+@pytest.mark.parametrize("content", [UNKNOWN, DUMP, b"<only/>"], ids=["unknown", "map", "root"])
+def test_counts_equal_a_serial_parse_however_the_dump_is_cut(few_tasks, tmp_path, content):
+    (path := tmp_path / "dump.xml").write_bytes(content)
+    sizes = [1, 23, 61, None]
+    found = run_together(few_tasks, lambda n: count_paths(few_tasks, str(path), n).collect(), sizes)
+    assert list(map(sorted, found)) == [as_rows(paths_in(minidom.parseString(content)))] * 4
+
+
+def test_roots_are_merged_verbatim_and_totals_are_published(spark, table, tmp_path):
+    roots = ["<a x='>'/>", "<b>é<!-- </b> --><a/></b\n>"]
+    texts = [f"<?xml version='1.0'?><!-- <c> -->{roots[0]} <!-- </a> -->", roots[1]]
+    texts += ["", None, "<a>", "<!DOCTYPE a><a/>"]
+    path = tmp_path / "dump.xml"
+    write_merged_dump(table("n int, xml string", enumerate(texts)), "n", "xml", str(path), "all")
+    assert path.read_text().split("\n", 1)[1] == "\n".join(["<all>", *roots, "</all>\n"])
+    run_dump_structure(spark, str(path), f"{tmp_path}/out")
+    names = read_table(spark, releases.current(spark, f"{tmp_path}/out"), "names")
+    assert dict(names.collect()) == {"all": 1, "a": 2, "b": 1}
+
+
+@reads("map_dump_structure")
+def test_the_structure_of_all_map_files(result, data_dir):
+    expected = Counter(["dump"])
+    for text in load(data_dir, "map_files")["xml_text"]:
+        try:
+            document = minidom.parseString(text)
+        except ExpatError:
+            continue
+        expected.update({} if document.doctype else paths_in(document, "dump/"))
+    assert sorted(result.rows) == as_rows(expected)
+
+
+def test_an_ill_formed_dump_fails(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    broken = {
+        "empty": b"",
+        "cut short": DUMP[:300],
+        "cut at a tag": DUMP[: DUMP.index(b"</osm>")],
+        "open comment": DUMP.replace(b"withdrawn -->", b"").replace(b"96\"/> -->", b""),
+        "stray ampersand": DUMP.replace(b"v='3'", b"v='&'"),
+        "stray bracket": DUMP + b"<",
+        "second root": DUMP + b" " * 200 + b"<node/>",
+        "other end tag": DUMP.replace(b"</osm>", b"</map>"),
+    }
+
+    def fails(name: str) -> None:
+        (tmp_path / name).write_bytes(broken[name])
+        with pytest.raises(IllFormedDumpError, match=f"{name}: .* at byte"):
+            read_map_dump(spark, f"{tmp_path}/{name}", range_bytes=190)
+
+    run_together(spark, fails, broken)
