@@ -1,4 +1,4 @@
-"""Student's t distribution, for use on aggregated rows."""
+"""Student's t and Fisher's F distribution, for use on aggregated rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,20 +11,26 @@ _SMALLEST_P_VALUE = 1e-300
 _FRACTION_BITS = 50
 
 
-def _tails(t: Column, degrees: Column) -> Column:
+def _upper_tail(f: Column, numerator_degrees: int, degrees: Column) -> Column:
     degrees = F.least(degrees.cast("double"), F.lit(_MAX_DEGREES))
-    arguments = degrees / (degrees + t * t), degrees / 2, F.lit(0.5)
+    x = degrees / (degrees + numerator_degrees * f)
+    arguments = x, degrees / 2, F.lit(numerator_degrees / 2)
     return F.reflect(F.lit(_BETA_CLASS), F.lit("regularizedBeta"), *arguments).cast("double")
 
 
-def t_p_value(t: Column, degrees: Column) -> Column:
-    """The two-sided p-value of ``t``, given as 0 below 1e-300."""
-    tails = _tails(t, degrees)
+def f_p_value(f: Column, numerator_degrees: int, degrees: Column) -> Column:
+    """The upper tail of ``f``, given as 0 below 1e-300."""
+    tail = _upper_tail(f, numerator_degrees, degrees)
     return F.when(
-        t.isNotNull() & (degrees > 0), F.when(tails < _SMALLEST_P_VALUE, 0.0).otherwise(tails)
+        f.isNotNull() & (degrees > 0), F.when(tail < _SMALLEST_P_VALUE, 0.0).otherwise(tail)
     )
 
 
+def t_p_value(t: Column, degrees: Column) -> Column:
+    """The two-sided p-value of ``t``, given as 0 below 1e-300."""
+    return f_p_value(t * t, 1, degrees)
+
+
 def t_critical(alpha: float, degrees: Column) -> Column:
     """The positive t whose two-sided p-value is ``alpha``, by bisection on ``t / (1 + t)``."""
 
@@ -33,7 +39,8 @@ def t_critical(alpha: float, degrees: Column) -> Column:
 
     def refine(fraction: Column, bit: Column) -> Column:
         trial = fraction + F.pow(0.5, bit)
-        return F.when(_tails(unfold(trial), degrees) > alpha, trial).otherwise(fraction)
+        tails = _upper_tail(unfold(trial) ** 2, 1, degrees)
+        return F.when(tails > alpha, trial).otherwise(fraction)
 
     bits = F.sequence(F.lit(1), F.lit(_FRACTION_BITS))
     return F.when(degrees > 0, F.aggregate(bits, F.lit(0.0), refine, unfold))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import finite
@@ -20,6 +20,7 @@ from tallymill.operators.reshaping import finite_values
 from tallymill.session import ship_package
 
 _NEGLIGIBLE_DENSITY = 1e-12
+_VANISHING_DENSITY = 1e-300
 # The normal-scale rule for a bandwidth: its factor, and a normal's interquartile range in sds.
 _RULE_FACTOR = 1.06
 _IQR_IN_DEVIATIONS = 1.34
@@ -90,6 +91,33 @@ def density_surfaces(
     )
 
 
+def with_density_levels(grids: DataFrame, groups: Sequence[str], levels: int = 2) -> DataFrame:
+    """Cut each group's curve or surface into equally wide bands between its extreme densities.
+
+    Adds the ``thresholds`` between the bands, a point's ``level``, which is how many of them its
+    density exceeds, and ``level_mass``, that level's share of the group's summed density. A group
+    whose kernels all miss the grid has thresholds and levels of 0, and no mass. A task holds one
+    group's grid, whose size does not depend on the rows behind it.
+    """
+    if levels < 1:
+        raise ValueError("There must be at least one level")
+    density, group = F.col("density"), Window.partitionBy(F.lit(0), *groups)
+    least, greatest = F.col("_least"), F.col("_greatest")
+    visible = greatest >= _VANISHING_DENSITY
+    cuts = (least + (greatest - least) * (level / levels) for level in range(1, levels))
+    thresholds = F.array(*(F.when(visible, cut).otherwise(0.0) for cut in cuts))
+    of_level = F.sum(density).over(group.orderBy("level").rangeBetween(0, 0))
+    return (
+        grids.withColumns(
+            {"_least": F.min(density).over(group), "_greatest": F.max(density).over(group)}
+        )
+        .withColumn("thresholds", thresholds.cast("array<double>"))
+        .withColumn("level", F.size(F.filter("thresholds", lambda cut: visible & (density > cut))))
+        .withColumn("level_mass", F.when(visible, of_level / F.sum(density).over(group)))
+        .drop("_least", "_greatest")
+    )
+
+
 def _finite_rows(df: DataFrame, groups: Sequence[str], columns: list[str]) -> DataFrame:
     numbers = [finite(name).cast("double").alias(name) for name in columns]
     return df.select(*groups, *numbers).dropna(subset=columns)

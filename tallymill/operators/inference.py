@@ -9,11 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.distributions import t_critical, t_p_value
+from tallymill.functions.distributions import f_p_value, t_critical, t_p_value
 from tallymill.functions.parsing import finite, named
 
 # A correlation closer to 1 than this cannot be told from 1 in double precision.
 _PERFECT_CORRELATION = 1 - 1e-14
+# Residuals this small against the squared values are rounding noise.
+_NEGLIGIBLE_ERROR = 1e-12
 
 
 def paired_t_test(df: DataFrame, first: str, second: str, alpha: float) -> DataFrame:
@@ -36,6 +38,47 @@ def paired_t_test(df: DataFrame, first: str, second: str, alpha: float) -> DataF
     )
 
 
+def block_anova(
+    df: DataFrame, block: str, treatment: str, outcome: str, treatments: Sequence
+) -> DataFrame:
+    """The F-test of a complete block design: whether the listed treatments differ within blocks.
+
+    A cell is the mean finite outcome of one block under one treatment, and only blocks with all
+    their cells are analysed. Returns one row: ``blocks, incomplete_blocks, ss_treatment, ss_block,
+    ss_error, df_error, f, p_value``. With under two blocks only the counts are given, and without
+    any residual there is no ``f``.
+    """
+    if len(set(treatments)) != len(treatments) or len(treatments) < 2:
+        raise ValueError("The test needs at least two treatments, each listed once")
+    k, n, value = len(treatments), F.count("mean"), finite(named(outcome))
+    means = [F.avg(F.when(named(treatment) == one, value)) for one in treatments]
+    cells = [F.col("cells")[place] for place in range(k)]
+    # The mean of an incomplete block is null, which keeps it out of every aggregate.
+    deviations = [cell - F.col("mean") for cell in cells]
+    figures = {
+        "ss_treatment": n * sum(F.avg(deviation) ** 2 for deviation in deviations),
+        "ss_block": k * n * F.var_pop("mean"),
+        "ss_error": n * sum(map(F.var_pop, deviations)),
+        "df_error": (k - 1) * (n - 1),
+        "squares": F.sum(sum(cell * cell for cell in cells)),
+    }
+    error, degrees = F.col("ss_error"), F.col("df_error")
+    f = F.col("ss_treatment") / (k - 1) / (error / degrees)
+    return (
+        df.groupBy(named(block).alias("block"))
+        .agg(F.array(*means).alias("cells"))
+        .withColumn("mean", sum(cells) / k)
+        .agg(
+            n.alias("blocks"),
+            (F.count("*") - n).alias("incomplete_blocks"),
+            *(F.when(n > 1, figure).alias(name) for name, figure in figures.items()),
+        )
+        .withColumn("f", F.when(error > _NEGLIGIBLE_ERROR * F.col("squares"), f))
+        .withColumn("p_value", f_p_value(F.col("f"), k - 1, degrees))
+        .drop("squares")
+    )
+
+
 def pearson_tests(
     df: DataFrame, pairs: Sequence[tuple[str, str]], confidence: float = 0.95
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import finite, named
-from tallymill.operators.inference import paired_t_test
+from tallymill.operators.inference import block_anova, paired_t_test
 from tallymill.operators.quantiles import box_plot_outliers, box_plots, center_and_spread
 from tallymill.operators.ranking import with_row_number
 from tallymill.operators.reshaping import finite_values
@@ -26,6 +26,8 @@ PINCH_HEADERS = {
 REACTION_HEADERS = {"congruent": "Congruent", "incongruent": "Incongruent"}
 CONDITIONS = tuple(REACTION_HEADERS)
 SUMMARY_FIGURES = ("mean", "median", "sd")
+# The lengths in millimetres that every subject is to try.
+CHOPSTICK_LENGTHS = range(180, 331, 30)
 
 
 def run_pinch_study(spark: SparkSession, trial_file: str, output_folder: str) -> DataFrame:
@@ -89,6 +91,19 @@ def pinch_length_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pinch_study(spark, f"{folder}/trials", f"{folder}/report")
 
 
+def pinch_length_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether length affects efficiency, among the subjects who tried all six lengths."""
+    design = "subject_id", "chopstick_length", "food_pinching_efficiency", CHOPSTICK_LENGTHS
+    return block_anova(read_table(spark, data_dir, "pinch_trials"), *design).withColumnsRenamed(
+        {
+            "blocks": "subjects",
+            "incomplete_blocks": "incomplete_subjects",
+            "ss_treatment": "ss_length",
+            "ss_block": "ss_subject",
+        }
+    )
+
+
 def reaction_time_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both conditions described, with the two-tailed dependent-samples t-test at alpha 0.1."""
     folder = scratch_folder(spark, "reaction-study")

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.categories import cut
 from tallymill.functions.parsing import finite
+from tallymill.models.least_squares import fit_least_squares, regression_report
+from tallymill.models.storage import as_stored
 from tallymill.operators import quantiles
+from tallymill.operators.bootstrap import bootstrap_means
 from tallymill.operators.counting import group_means
-from tallymill.operators.densities import density_surfaces
+from tallymill.operators.densities import density_surfaces, with_density_levels
 from tallymill.operators.histograms import Histogram, centered_histograms
 from tallymill.operators.inference import pearson_tests
 from tallymill.operators.profiles import drop_missing
 from tallymill.operators.reshaping import fan_out, finite_values
 from tallymill.operators.scatter import thin_points
+from tallymill.operators.splits import exact_splits
 from tallymill.session import cached, materialize, run_together, scratch_folder
 from tallymill.sources import releases
 from tallymill.sources.delimited import read_delimited, write_delimited
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, table_path, write_table
 
 MEASUREMENTS = (
     "fixed_acidity",
@@ -102,6 +106,33 @@ def run_wine_study(spark: SparkSession, wine_file: str, output_folder: str) -> D
     return groups
 
 
+def run_quality_model(
+    spark: SparkSession, samples_table: str, output_folder: str, test_share: float = 0.3
+) -> DataFrame:
+    """Publish a least-squares model of quality, all samples' predictions, and its held-out error.
+
+    The predictions, which are returned, come from the stored ``model``. ``metrics`` has the root
+    mean squared error and R squared on the rated samples that the fit never saw.
+    """
+    samples = spark.read.parquet(samples_table)
+    (split,) = exact_splits(_rated(samples), "sample_id", None, 1, test_share)
+    marked = samples.withColumn("is_test", F.isnotnull("quality") & split.is_test("sample_id"))
+    fitted = fit_least_squares(marked.where(~F.col("is_test")), "quality", MEASUREMENTS)
+    with releases.publishing(spark, output_folder) as release:
+        predicted = as_stored(spark, fitted, f"{release}/model").prediction().alias("predicted")
+        scored = marked.select("sample_id", "quality", "is_test", predicted)
+        predictions = write_table(scored, release, "predictions")
+        held_out = predictions.where("is_test")
+        write_table(regression_report(held_out, "quality", "predicted"), release, "metrics")
+    return predictions
+
+
+def wine_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample's quality as its eleven measurements predict it, rated or not."""
+    folder = scratch_folder(spark, "wine-model")
+    return run_quality_model(spark, table_path(data_dir, "wine_samples"), folder)
+
+
 def wine_quality_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chemistry of poor, average and good wines, from a full run of the report."""
     folder = scratch_folder(spark, "wine-study")
@@ -142,6 +173,12 @@ def wine_describe_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.describe_by(_rated(_samples(spark, data_dir)), DESCRIBED, ["quality"])
 
 
+def wine_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means of four measurements per quality score, with 95% bootstrap intervals."""
+    values = finite_values(_rated(_samples(spark, data_dir)), DESCRIBED, ["quality"])
+    return bootstrap_means(values, "value", ["column_name", "quality"])
+
+
 def wine_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and 0.9 quantile of one measurement at each value of another."""
     lines = [
@@ -173,6 +210,16 @@ def wine_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_surfaces(_rated(_samples(spark, data_dir)), ["quality"], "sulphates", "alcohol")
 
 
+def wine_density_levels(spark: SparkSession, data_dir: str, levels: int = 2) -> DataFrame:
+    """Each grid point's contour level in sulphates and alcohol, and that level's mass.
+
+    ``threshold`` is the level's lower edge, or for the lowest level its upper edge.
+    """
+    cut_up = with_density_levels(wine_density_2d(spark, data_dir), ["quality"], levels)
+    threshold = F.get("thresholds", F.greatest(F.col("level") - 1, F.lit(0))).alias("threshold")
+    return cut_up.select("quality", "i", "j", threshold, "level", "level_mass")
+
+
 def wine_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drawable sample that keeps rare qualities and the extremes of every axis."""
     points = _complete(spark, data_dir, ["sample_id", "quality", *SCATTER_AXES])
