@@ -1,6 +1,6 @@
 """Finding and redacting credentials, with a random forest that removes false positives.
 
-One generous regular expression proposes candidates. The forest then judges each by its length, its
+Generous regular expressions propose candidates. The forest then judges each by its length, its
 character transitions, how much of it is dictionary words, the path of its document and the words
 around it. The trees are learned by MLlib and applied as a SQL expression, so a scan is a single
 projection of built-in functions, with no shuffle and no Python on the executors.
@@ -16,6 +16,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.secret_candidates import (
+    ISSUER_PREFIXES,
+    SECRET_NAME,
+    candidates,
+    extent,
+    merged,
+    replaced,
+)
 from tallymill.session import cached
 
 MAX_TRAINING_ROWS = 100_000
@@ -36,37 +44,7 @@ DICTIONARY = tuple(
     token true type undefined update user util value version view window with word write your
     """.split()
 )
-# How the keys of well-known issuers begin.
-ISSUER_PREFIXES = tuple(
-    """
-    AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ rk_live_ sk- hf_ npm_
-    pypi- shpat_ dop_v1_
-    """.split()
-)
 
-_KEY_BLOCK = "-----{} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----"
-# A block ends at the next marker, so one that is never closed cannot swallow the text after it.
-_KEY_BODY = r"(?>[\s\S]*?(?={}))".format(_KEY_BLOCK.format("(?:BEGIN|END)"))
-_VALUE = r"""(?!//)[^\s"'`,;&=][^\s"'`,;&]{5,}+"""
-_SHAPES = {
-    "private key": _KEY_BLOCK.format("BEGIN") + _KEY_BODY + _KEY_BLOCK.format("END"),
-    "web token": r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
-    "password in a URL": r"(?<=:)(?=[^\s@/:]{4,200}@)(?<=://[^\s:/@]{1,64}:)[^\s@]++",
-    "assigned value": r"""(?<=[=:]["']?)""" + _VALUE,
-    "long token that is no plain word, URL or name being assigned": (
-        r"(?<![_+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|//)[\w+/-]++(?!=[^\s=]{6})={0,2}"
-    ),
-    "issued key": r"(?:{})[\w-]{{16,}}+".format("|".join(ISSUER_PREFIXES)),
-}
-# A lookbehind has a bounded width, so the blanks before a value are matched too, then cut off.
-_PADDING = r"""[ \t]++["']?"""
-_PADDED = "|".join([_SHAPES["private key"], _SHAPES["web token"], _VALUE])
-_CANDIDATE = "(?<![A-Za-z0-9])(?:{}|(?<=[=:]){}(?:{}))".format(
-    "|".join(_SHAPES.values()), _PADDING, _PADDED
-)
-_ALIGNMENT = r"""[ \t](?<![ \t]{2})[ \t]++(?=[=:]*+[ \t]*+["']?\z)"""
-_CONTEXT_CHARS = 48
-_BLOCK = 512
 # MLlib's draws depend on the layout of the rows, so the bounded sample gets a fixed one.
 _TRAINING_TASKS = 4
 # The shares of a candidate that these match are features.
@@ -80,11 +58,14 @@ _SHARES = (
     "[A-Z]",
     "[0-9a-fA-F]",
     "[_./-]",
+    r"[^\w\s./-]",
+)
+_SIGNS_IN_VALUE = (
+    "^(?:{}|eyJ|-----BEGIN)".format("|".join(ISSUER_PREFIXES)),
+    r"""^(?:[$%<{\[]++[\w. -]++[%>}\]]*+$|[a-z_.]{3,}+[(\[](?:["')]|[a-z_]++[)\],]))""",
 )
-_SIGNS_IN_VALUE = ("^(?:{}|eyJ|-----BEGIN)".format("|".join(ISSUER_PREFIXES)), r"^[$%<{\[]|[(\[]")
 _SIGNS_BEFORE = (
-    r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?)\W{1,6}$"
-    r"|://[^\s:/@]+:$",
+    SECRET_NAME + r"\W{1,6}$|://[^\s:/@]*:$",
     r"(?i)(?:sha\d*|md5|hash|sum|digest|commit|etag|id|integrity|version|base64|public.key)"
     r"\W{1,6}$",
     r"""[=:]\s*["']?$""",
@@ -116,23 +97,28 @@ def fit_secret_forest(
     """Learn from a random sample of at most ``max_rows`` reviewed findings.
 
     A finding has its ``value``, the text ``before`` and ``after`` it, its document's ``path`` and
-    the label ``is_secret``. Null texts are empty, and rows without value or label are ignored.
-    Without any findings, every candidate counts as a secret.
+    the label ``is_secret``. The forest sees them as a scan would: it learns from the candidates that
+    lie within a secret or overlap a look-alike. Null texts are empty, and rows without value or label
+    are ignored. Without any findings, every candidate counts as a secret.
     """
     columns = "value", "before", "after", "path"
     sample = (
         findings.select(*columns, F.col("is_secret").cast("boolean").cast("double").alias("label"))
         .where("value != '' AND label IS NOT NULL")
         .fillna("")
-        .withColumn("before", _unaligned(F.col("before")))
         .withColumn("draw", F.xxhash64(*columns, "label", F.lit(seed)))
         .orderBy("draw")
         .limit(max_rows)
         .repartition(_TRAINING_TASKS, "draw")
         .sortWithinPartitions("draw")
     )
-    features = array_to_vector(_features(F.struct(*columns), F.col("path"), dictionary))
-    with cached(sample.select(features.alias("features"), "label")) as examples:
+    start, end, found = extent(F.col("before")), extent(F.concat("before", "value")), F.col("found")
+    within = (start <= found["start"]) & (found["end"] <= end)
+    overlaps = (start < found["end"]) & (found["start"] < end)
+    proposed = sample.withColumn("found", F.explode(candidates(F.concat("before", "value", "after"))))
+    labelled = proposed.where(F.when(F.col("label") == 1, within).otherwise(overlaps))
+    features = array_to_vector(_features(found, F.col("path"), dictionary))
+    with cached(labelled.select(features.alias("features"), "label")) as examples:
         if examples.count() == 0:
             return SecretForest(("1",), tuple(dictionary))
         learner = RandomForestClassifier(
@@ -159,71 +145,46 @@ def scan_secrets(
     """Add the ``findings`` in each whole text, and the text with its secrets ``redacted``.
 
     A finding has its ``start`` (characters from 0), ``length``, ``score`` (the share of trees that
-    vote for it) and ``is_secret``, which a score right at the threshold earns. Rejected candidates
-    are listed too, for review. A null text has no findings and stays null, and a null path is
-    empty. Every row is kept, repeated or not, and existing columns of these two names are replaced.
+    vote for it) and ``is_secret``, which a score right at the threshold earns. Secrets that overlap
+    are one finding. Rejected candidates away from any secret are listed too, for review. A null text
+    has no findings and stays null, and a null path is empty. Every row is kept, repeated or not, and
+    existing columns of these two names are replaced.
     """
-    tag = uuid.uuid4().hex
-    temporary = [f"_{n}_{tag}" for n in range(6)]
-    matches, values, gaps, features, scores, strides = temporary
-    source, count, nothing = F.col(text), F.size(values), F.array(F.lit(""))
+    temporary = described, scored, secrets = [f"_{n}_{uuid.uuid4().hex}" for n in range(3)]
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    paddings = F.transform(matches, lambda match: F.regexp_extract(match, f"^{_PADDING}", 0))
-    between = F.zip_with(F.split(source, _CANDIDATE), paddings, _joined)
-    preceding = F.slice(F.zip_with(F.concat(nothing, values), gaps, _joined), 1, count)
-    neighbours = F.arrays_zip(
-        F.col(values).alias("value"),
-        F.transform(preceding, _unaligned).alias("before"),
-        F.slice(gaps, 2, count).alias("after"),
-    )
-    votes = " + ".join(forest.trees)
-    steps = {
-        matches: F.regexp_extract_all(F.coalesce(source, F.lit("")), F.lit(_CANDIDATE), 0),
-        values: F.transform(matches, lambda match: F.regexp_replace(match, f"^{_PADDING}", "")),
-        gaps: F.when(count > 0, between).otherwise(nothing),
-        features: F.transform(neighbours, lambda one: _features(one, where, forest.dictionary)),
-        scores: F.expr(f"transform({features}, f -> ({votes}) / {len(forest.trees)})"),
-        strides: F.zip_with(
-            F.slice(gaps, 1, count), values, lambda a, b: F.length(a) + F.length(b)
-        ),
-    }
-    for name, column in steps.items():
-        docs = docs.withColumn(name, column)
 
-    def finding(found: Column) -> Column:
-        length = F.length(found["value"])
+    def with_features(one: Column) -> Column:
+        features = F.array(_features(one, where, forest.dictionary)).alias("features")
+        return F.struct(one["start"].alias("start"), one["end"].alias("end"), features)
+
+    def finding(span: Column) -> Column:
+        start, end = (F.shiftright(span[edge], 32).cast("int") for edge in ("start", "end"))
         return F.struct(
-            (found["end"] - length).alias("start"),
-            length.alias("length"),
-            found["score"].alias("score"),
-            (found["score"] >= threshold).alias("is_secret"),
+            start.alias("start"),
+            (end - start).alias("length"),
+            span["score"].alias("score"),
+            (span["score"] >= threshold).alias("is_secret"),
         )
 
-    ends = _running_sums(F.col(strides)).alias("end")
-    found = F.arrays_zip(F.col(values).alias("value"), F.col(scores).alias("score"), ends)
-    shown = F.zip_with(
-        values, scores, lambda v, score: F.when(score < threshold, v).otherwise(redaction)
-    )
-    rejoined = F.array_join(F.zip_with(gaps, shown, _joined), "")
-    redacted = F.when(count > 0, rejoined).otherwise(source)
-    results = {"findings": F.transform(found, finding), "redacted": redacted}
+    votes = f"transform(c.features, f -> ({' + '.join(forest.trees)}) / {len(forest.trees)})[0]"
+    steps = {
+        described: F.transform(candidates(F.col(text)), with_features),
+        scored: F.expr(f"transform({described}, c -> struct(c.start, c.end, {votes} AS score))"),
+        secrets: merged(F.filter(scored, lambda one: one["score"] >= threshold)),
+    }
+    for name, column in steps.items():
+        docs = docs.withColumn(name, column)
+    rejected = F.filter(merged(F.col(scored)), lambda span: span["score"] < threshold)
+    findings = F.transform(F.sort_array(F.concat(secrets, rejected)), finding)
+    redacted = F.when(F.size(secrets) > 0, replaced(F.col(text), F.col(secrets), redaction))
+    results = {"findings": findings, "redacted": redacted.otherwise(F.col(text))}
     return docs.withColumns(results).drop(*temporary)
 
 
-def _joined(first: Column, second: Column) -> Column:
-    return F.concat_ws("", first, second)
-
-
-def _unaligned(before: Column) -> Column:
-    """The text before a value with single blanks around the assignment, so its name stays near."""
-    return F.regexp_replace(before, _ALIGNMENT, " ")
-
-
 def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """The numbers that describe a struct of a ``value`` and the text ``before`` and ``after``."""
     value, length = candidate["value"], F.length(candidate["value"])
-    before = F.right(candidate["before"], F.lit(_CONTEXT_CHARS))
-    nearby = F.concat_ws(" ", before, F.left(candidate["after"], F.lit(_CONTEXT_CHARS)))
+    before, nearby = candidate["before"], F.concat_ws(" ", candidate["before"], candidate["after"])
     words = "(?i)" + "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
     features = [
         length,
@@ -237,21 +198,6 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Cumulative sums, in blocks because appending to an array copies it."""
-
-    def block_from(first: Column) -> Column:
-        earlier = F.aggregate(F.slice(numbers, 1, first), F.lit(0), lambda total, n: total + n)
-        sums = F.aggregate(
-            F.slice(numbers, first + 1, _BLOCK),
-            F.array(earlier),
-            lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n),
-        )
-        return F.slice(sums, 2, _BLOCK)
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(numbers), F.lit(_BLOCK)), block_from))
-
-
 def _as_sql(description: str) -> str:
     """A tree as nested ``IF`` calls, from MLlib's listing of its nodes in preorder."""
     nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d)", description))

@@ -11,9 +11,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.secret_scans import DICTIONARY, ISSUER_PREFIXES
+from tallymill.llm.secret_candidates import ISSUER_PREFIXES
+from tallymill.llm.secret_scans import DICTIONARY
 
 _HEX, _BASE62 = "0123456789abcdef", string.ascii_letters + string.digits
+_SIGNS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 _SECRET_NAMES = "password passwd pwd db_pass secret client_secret token access_token api_key auth"
 _HARMLESS_NAMES = "sha256 md5 checksum commit digest etag request_id integrity version public_key"
 _ASSIGNMENTS = "=", "=", ' = "', " = ", ": ", '": "', "='", ":"
@@ -23,7 +25,7 @@ _ORDINARY_PATHS = "", "", "", "web", "src/client.py", "app/main.js", ".env", "co
 _SAMPLE_PATHS = "tests/test_login.py", "docs/setup.md", "examples/demo.js"
 _GENERATED_PATHS = "package-lock.json", "go.sum", "static/logo.svg"
 
-_FINDING = "struct<value: string, before: string, path: string, after: string, is_secret: boolean>"
+_FINDING = "struct<value: string, before: string, path: string, is_secret: boolean>"
 # A kind of finding draws its value, what precedes it and its path from among these columns.
 _ANYWHERE = "prose prose secret_name other_name"
 _UNSUSPECTED = "prose prose harmless_name other_name"
@@ -32,7 +34,9 @@ _SECRETS = (
     (_RANDOM_KEY, "secret_name", "any_path"),
     ("short_hexadecimal", "secret_name", "any_path"),
     ("chosen_password", "secret_name", "any_path"),
-    (f"{_RANDOM_KEY} chosen_password", "url_user", "any_path"),
+    ("plain_password", "secret_name", "any_path"),
+    ("punctuated_password", "secret_name", "any_path"),
+    (f"{_RANDOM_KEY} chosen_password plain_password", "url_user", "any_path"),
     ("scrambled", "prose header", "any_path"),
     ("access_key", _ANYWHERE, "any_path"),
     ("issued_key", _ANYWHERE, "any_path"),
@@ -46,6 +50,7 @@ _LOOK_ALIKES = (
     ("long_word", _UNSUSPECTED, "any_path"),
     ("identifier", _ANYWHERE, "any_path"),
     ("placeholder placeholder masked", "secret_name", "any_path"),
+    ("word short_word small_number phrase", "secret_name", "any_path"),
     (_RANDOM_KEY, "example_name", "sample_path"),
 )
 
@@ -60,11 +65,18 @@ def starter_findings(spark: SparkSession, per_kind: int = 400, seed: int = 0) ->
         return draw.choice(list(map(F.col, names.split())))
 
     kinds = [
-        F.struct(*map(one_of, columns), F.col("prose"), F.lit(label)).cast(_FINDING)
+        F.struct(*map(one_of, columns), F.lit(label)).cast(_FINDING)
         for label, listed in ((True, _SECRETS), (False, _LOOK_ALIKES))
         for columns in listed
     ]
-    return rows.select(F.inline(F.array(*kinds)))
+    before = F.col("before")
+    closer = (
+        F.when(before.contains("://"), "@host/main")
+        .when(before.endswith(">"), "</end>")
+        .otherwise(F.regexp_extract(before, "[\"']$", 0))
+    )
+    findings = rows.select(F.inline(F.array(*kinds)), "prose")
+    return findings.withColumn("after", F.concat_ws(" ", closer, "prose")).drop("prose")
 
 
 def _raw_material(draw: "_Draws") -> dict[str, Column]:
@@ -79,6 +91,9 @@ def _raw_material(draw: "_Draws") -> dict[str, Column]:
         "short_hexadecimal": draw.any_case(draw.run(_HEX, 12, 40)),
         "scrambled": draw.choice([draw.run(_BASE62, 20, 64), draw.run(_BASE62 + "+/", 24, 88)]),
         "random_password": draw.run(_BASE62 + "!#%*", 8, 20),
+        "plain_password": draw.run(_BASE62, 8, 20),
+        "punctuated_password": draw.run(_BASE62 + _SIGNS, 8, 24),
+        "small_number": draw.run(string.digits, 1, 3),
         "number": draw.run(string.digits, 6, 24),
     }
 
@@ -101,11 +116,12 @@ def _values(draw: "_Draws") -> dict[str, Column]:
         "issued_key": F.concat(draw.choice(ISSUER_PREFIXES[2:]), key_body),
         "chosen_password": F.concat(F.initcap("short_word"), digits, draw.choice("!#*")),
         "web_token": F.format_string(
-            "eyJ%s.%s", draw.run(_BASE62, 20, 40), draw.run(_BASE62, 60, 160)
+            "eyJ%s.%s.%s", *(draw.run(_BASE62, 20, most) for most in (40, 120, 50))
         ),
         "key_block": F.format_string(
             f"{key_frame('BEGIN')}\n%s\n{key_frame('END')}", draw.run(_BASE62 + "+/", 20, 300)
         ),
+        "phrase": F.concat_ws(" ", F.initcap(word), "short_word", "second", "third"),
         "identifier": draw.choice(identifiers),
         "placeholder": F.replace(draw.choice(_PLACEHOLDERS), F.lit("%s"), draw.any_case(name)),
         "masked": F.repeat(draw.choice("xX*0"), draw.below(24) + 6),
@@ -116,8 +132,10 @@ def _values(draw: "_Draws") -> dict[str, Column]:
 def _surroundings(draw: "_Draws") -> dict[str, Column]:
     secret_name = draw.any_case(draw.choice(_SECRET_NAMES.split()))
     joint = draw.choice([F.col("assignment"), " "])
+    others = [F.format_string(frame, secret_name) for frame in ("<%s>", "--%s ")]
+    named = draw.choice([*[F.concat(secret_name, "assignment")] * 3, draw.choice(others)])
     return {
-        "secret_name": F.concat("prose", secret_name, "assignment"),
+        "secret_name": F.concat("prose", named),
         "example_name": F.concat(F.lit("example "), "prose", secret_name, "assignment"),
         "harmless_name": F.concat("prose", draw.choice(_HARMLESS_NAMES.split()), joint),
         "other_name": F.concat(F.rtrim("prose"), "assignment"),

@@ -6,9 +6,11 @@ import string
 from statistics import fmean
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from tallymill.llm import reports
+from tallymill.llm import reports, secret_scans
+from tallymill.llm.secret_candidates import CONTEXT_CHARS, SHAPES
 from tallymill.llm.secret_scans import REDACTION, fit_secret_forest, scan_secrets
 from tallymill.llm.starter_findings import starter_findings
 from tests.support import plan_of
@@ -36,6 +38,51 @@ LOOK_ALIKES = [
     "order 4929173650284716, Note: UNGEHEUERLICHKEITEN",
     "id: 3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a",
 ]
+# Frames that nest or quote a secret, each with the secret's start, its alphabet and its length.
+PLAIN = string.ascii_letters + string.digits
+PUNCTUATED = PLAIN + string.punctuation.replace('"', "").replace("\\", "")
+FRAMES = {
+    "env: AWS_KEY={}": ("AKIA", string.ascii_uppercase + string.digits, 16),
+    "DATABASE_URL=postgres://admin:{}@database.invalid/application": ("", PLAIN, 14),
+    "db://admin:{}@db.invalid": ("", PLAIN, 300),
+    "url: https://h.invalid/api/user/list?token={}&page=2": ("ghp_", PLAIN, 36),
+    'password = "{}"': ("", PUNCTUATED, 16),
+    'auth: {{"password": "{}", "é": 1}}': ("", PUNCTUATED + " ", 16),
+    "<password>{}</password>": ("", PLAIN, 14),
+    "login --password {} --verbose": ("", PLAIN, 14),
+}
+
+
+def made_up_secrets(frame: str, count: int) -> list[str]:
+    draw, (start, alphabet, length) = random.Random(frame), FRAMES[frame]
+    return [frame.format(start + "".join(draw.choices(alphabet, k=length))) for _ in range(count)]
+
+
+def scanned_plainly(text: str, forest) -> tuple[str, float]:
+    """The redacted text and the highest score, one candidate, feature and tree at a time."""
+
+    def count(pattern: str, part: str) -> int:
+        return len(regex.findall(pattern, part, regex.ASCII))
+
+    words = "(?i)" + "|".join(sorted(forest.dictionary, key=len, reverse=True))
+    trees = compile(f"[{', '.join(forest.trees).replace('D,', ',')}]", "trees", "eval")
+    hidden, scores = set(), [0.0]
+    for lead, shape in SHAPES.values():
+        for found in regex.finditer(f"{lead}({shape})", text, regex.ASCII):
+            value, before = found[1], text[: found.start(1)][-CONTEXT_CHARS:]
+            features = [
+                len(value),
+                1 - len(regex.sub(words, "", value)) / len(value),
+                *(count(pattern, value) / len(value) for pattern in secret_scans._SHARES),
+                *(count(pattern, value) > 0 for pattern in secret_scans._SIGNS_IN_VALUE),
+                *(count(pattern, before) > 0 for pattern in secret_scans._SIGNS_BEFORE),
+                *[0] * (1 + len(secret_scans._SIGNS_IN_PATH)),
+            ]
+            votes = eval(trees, {"f": features, "IF": lambda test, yes, no: yes if test else no})
+            scores.append(fmean(votes))
+            hidden.update(range(*found.span(1)) if scores[-1] >= 0.5 else [])
+    masked = "".join("\0" if place in hidden else char for place, char in enumerate(text))
+    return re.sub("\0+", REDACTION, masked), max(scores)
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +100,25 @@ def test_secrets_are_redacted_and_look_alikes_are_not(table, forest):
     assert found == list(SECRETS.values())
 
 
+def test_nested_quoted_tagged_and_flagged_secrets_go_whole(table, forest):
+    texts = [(frame, text) for frame in FRAMES for text in made_up_secrets(frame, 100)]
+    rows = scan_secrets(table("frame string, text string", texts), forest).collect()
+    recalls = {
+        frame: fmean(row.redacted == frame.format(REDACTION) for row in rows if row.frame == frame)
+        for frame in FRAMES
+    }
+    assert min(recalls.values()) >= 0.95, recalls
+    assert all(row.redacted in (row.text, row.frame.format(REDACTION)) for row in rows)
+
+
+def test_candidates_features_and_votes_match_plain_python(table, forest):
+    texts = [text for frame in FRAMES for text in made_up_secrets(frame, 5)] + LOOK_ALIKES
+    texts += [frame.format(secret) for frame, secret in SECRETS.items()]
+    for row in scan_secrets(table("text string", zip(texts)), forest).collect():
+        highest = max(found.score for found in row.findings)
+        assert (row.redacted, highest) == scanned_plainly(row.text, forest)
+
+
 def test_a_value_is_judged_alike_after_any_run_of_blanks(table, forest):
     # The password is made up for the test.
     password, runs = "Hunter22!", [" ", "   ", "\t", " \t\t ", " " * 5000]
@@ -78,9 +144,8 @@ def test_a_key_block_of_any_length_is_one_finding(table, forest):
 
 
 def test_the_forest_is_accurate_on_findings_it_has_not_seen(spark, forest):
-    unseen = starter_findings(spark, 40, seed=1).where(~F.col("before").contains("://"))
-    docs = spark.createDataFrame(unseen.toArrow())
-    docs = docs.withColumn("text", F.concat("before", "value", F.lit(" "), "after"))
+    docs = spark.createDataFrame(starter_findings(spark, 40, seed=1).toArrow())
+    docs = docs.withColumn("text", F.concat("before", "value", "after"))
     rows = scan_secrets(docs, forest, path="path").collect()
     assert fmean(REDACTION in row.redacted for row in rows if row.is_secret) > 0.95
     assert fmean(REDACTION in row.redacted for row in rows if not row.is_secret) < 0.05
