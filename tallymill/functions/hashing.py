@@ -14,7 +14,7 @@ _PRIME_2 = 0xC2B2AE3D27D4EB4F
 _PRIME_3 = 0x165667B19E3779F9
 _PRIME_4 = 0x85EBCA77C2B2AE63
 _PRIME_5 = 0x27D4EB2F165667C5
-_WORD = 1 << 64
+_SPARK_SEED = 42
 
 
 def draw(key: ColumnOrName, salt: Column) -> Column:
@@ -22,14 +22,18 @@ def draw(key: ColumnOrName, salt: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, salt.cast("long")), 2)
 
 
-def draws(key_hashes: np.ndarray, salt: int) -> np.ndarray:
+def draws(key_hashes: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """``draw`` for an array of ``xxhash64(key)``, which Spark uses as the seed to hash the salt."""
-    lane = salt * _PRIME_2 % _WORD
-    state = key_hashes.view(np.uint64) + (_PRIME_5 + 8)
-    state ^= (lane << 31 | lane >> 33) * _PRIME_1 % _WORD
+    return (hash_longs(salt, key_hashes).view(np.uint64) >> 2).view(np.int64)
+
+
+def hash_longs(values: int | np.ndarray, seeds: int | np.ndarray = _SPARK_SEED) -> np.ndarray:
+    """Spark's ``xxhash64`` of 64-bit integers."""
+    lane, seeds = (np.array(part, np.int64, ndmin=1).view(np.uint64) for part in (values, seeds))
+    lane *= _PRIME_2
+    state = seeds + (_PRIME_5 + 8) ^ (lane << 31 | lane >> 33) * _PRIME_1
     state = (state << 27 | state >> 37) * _PRIME_1 + _PRIME_4
     for shift, prime in ((33, _PRIME_2), (29, _PRIME_3)):
         state ^= state >> shift
         state *= prime
-    state ^= state >> 32
-    return (state >> 2).view(np.int64)
+    return (state ^ state >> 32).view(np.int64)

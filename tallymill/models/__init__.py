@@ -1,7 +1,7 @@
-"""Classifiers for a rare class, with resampled evaluation and tuning.
+"""Classifiers for a rare class, with resampled evaluation and tuning, and linear regression.
 
-A thousand splits or a grid of thousands of points would mean as many MLlib fits, each with its
-own passes over the data. Here all models of a study share their passes: every task sums what
-each model needs from its slice of the rows, Spark groups and adds those sums by model, and only
-parameters come back.
+A thousand splits or a grid of thousands of points would mean as many MLlib fits, each with its own
+passes over the data. Here the models of a study share their passes. Tasks turn their rows into
+partial sums, Spark adds those by fit and slot, and the fitted rules are then joined to the test
+rows, whose confusion counts are one more aggregate.
 """

@@ -1,36 +1,33 @@
-"""Labelled feature rows, laid out for many aggregating passes."""
+"""Labelled feature rows, and the two aggregates that all learners are built on: sums and draws."""
 
 import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from operator import add
-from typing import Any, NamedTuple, TypeVar
+from functools import cached_property
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.hashing import DRAW_RANGE, draws
 from tallymill.operators.features import require_columns
+from tallymill.operators.ranking import top_per_group
 from tallymill.operators.splits import Split
-from tallymill.session import materialize, ship_package, shuffle_partitions
+from tallymill.session import materialize, run_together, ship_package, shuffle_partitions, spread
 
-Task = TypeVar("Task")
+Result = TypeVar("Result")
 
-# A part is the rows of one Spark task, a slice is what it holds in memory at a time, and a block
-# is what fits a CPU cache.
-MIN_PART_ROWS = 25_000
-MAX_SLICE_CELLS = 5_000_000
+# A part is the rows of one Spark task, and a block is what that task looks at in one go.
+MIN_PART_ROWS = 2500
 BLOCK_ROWS = 4096
-# A task keeps sums of up to this size while it goes through its slices.
-MAX_HELD_BYTES = 256 << 20
-# The most partial sums of one model that a single task adds up.
-FAN_IN = 32
-MAX_LANES = 64
+SAMPLED_PER_CLASS = 2048
+# The most fits whose parameters one job broadcasts, and whose sums it returns.
+MAX_BATCH_FITS = 250
 
-_PARTIAL_SCHEMA = "task long, part long, payload binary"
+# Neighbouring sums share a row, which spares Spark most of the grouping.
+_VALUES = [f"value_{place}" for place in range(16)]
+_SUMS_SCHEMA = f"fit int, slot int, {', '.join(f'{name} double' for name in _VALUES)}"
 
 
 class Block(NamedTuple):
@@ -53,12 +50,35 @@ class Block(NamedTuple):
         return split.test_mask(self.key, self.y)
 
 
+class Sum(NamedTuple):
+    """Asks for the total over all blocks, or the ``greatest`` values, of an array of fixed shape."""
+
+    measure: Callable[[Block], np.ndarray]
+    shape: tuple[int, ...]
+    greatest: bool = False
+
+
+class Guess(Sum):
+    """Asks for a measure of one bounded sample of the rows, as a start for passes over them all."""
+
+
+class Draw(NamedTuple):
+    """Asks for ``size`` different rows per row of the weights that ``measure`` gives a block.
+
+    A row's lot is an exponential variate over its weight, and the lowest lots win (Efraimidis and
+    Spirakis, 2006). Lots come from the keys, so partitioning does not matter.
+    """
+
+    measure: Callable[[Block], tuple[Block, np.ndarray]]
+    size: int
+    salt: int
+
+
 class Examples:
     """A table with a unique key, a boolean label and finite features, ready for many passes.
 
-    The rows are checkpointed where they are, unless ``stored`` is off, and are not shuffled. Only
-    if they are too few to occupy the cores, and ``models`` says that there is work for these, are
-    they copied into several lanes that divide the models among themselves.
+    The rows are checkpointed unless ``stored`` is off. They stay where they are, except that for
+    ``many_models`` a table of few partitions is first spread over the cores.
     """
 
     def __init__(
@@ -67,141 +87,152 @@ class Examples:
         key: str,
         label: str,
         features: Sequence[str],
-        models: int = 1,
-        max_slice_cells: int = MAX_SLICE_CELLS,
+        many_models: bool = False,
         stored: bool = True,
+        block_rows: int = BLOCK_ROWS,
+        sampled_per_class: int = SAMPLED_PER_CLASS,
     ):
         require_columns(df, [key, label, *features])
-        self.spark = df.sparkSession
-        self.features = tuple(features)
+        self.spark, self.features = df.sparkSession, tuple(features)
+        self.block_rows, self.sampled_per_class = block_rows, sampled_per_class
         ship_package(self.spark)
         x = F.array(*features).cast("array<double>")
         rows = df.select(F.col(key).alias("key"), F.col(label).alias("y"), x.alias("x"))
+        rows = spread(rows, "key") if many_models else rows
         self.rows = materialize(rows) if stored else rows
-        self.size, self.positives = self.rows.agg(F.count("*"), F.count_if("y")).first()
-
-        self._slice_rows = max(1, max_slice_cells // max(1, len(features)))
-        cores = self.spark.sparkContext.defaultParallelism
-        most_parts = max(cores, shuffle_partitions(self.spark))
-        fewest_parts = min(math.ceil(self.size / self._slice_rows), most_parts)
-        self._parts, self._lanes = parts_and_lanes(self.size, fewest_parts, models, cores)
-        hashed = self.rows.withColumn("key", F.xxhash64("key"))
-        too_few_partitions = models > 1 and self.rows.rdd.getNumPartitions() < self._parts
-        if self._lanes > 1 or too_few_partitions:
-            self._laid_out = materialize(in_lanes(hashed, self._parts, self._lanes))
-        else:
-            self._laid_out = hashed.withColumn("lane", F.lit(0)).coalesce(self._parts)
-
-    def aggregate(
-        self,
-        tasks: Sequence[Task],
-        measure: Callable[[Task, Block], Any],
-        finish: Callable[[Task, Any], Any] = lambda task, total: total,
-    ) -> list:
-        """For every task, ``finish`` of the sum of ``measure`` over all rows, in one Spark job.
-
-        The tasks are broadcast and the results collected, so neither may grow with the rows. A
-        measurement must support ``+``. Each part sends on one sum per task, however long it is.
-        """
-        if not self.size:
-            return [finish(task, measure(task, self._no_rows())) for task in tasks]
-        # Pickled one by one, so that each worker unpacks only the tasks that fall to it.
-        shared = self.spark.sparkContext.broadcast([pickle.dumps(task) for task in tasks])
-        width, finished = self._parts, self._parts == 1 and self.size <= self._slice_rows
-        measuring = _measuring(
-            shared, self._lanes, self._slice_rows, measure, finish if finished else None
-        )
-        partials = self._laid_out.mapInArrow(measuring, _PARTIAL_SCHEMA)
-        while not finished:
-            width = math.ceil(width / FAN_IN)
-            finished = width == 1
-            groups = partials.withColumn("group", F.col("part") % width).groupBy("task", "group")
-            partials = groups.applyInArrow(
-                _adding(shared, finish if finished else None), _PARTIAL_SCHEMA
-            )
-        results = {row.task: pickle.loads(row.payload) for row in partials.collect()}
+        medians = ", ".join(f"percentile_approx(x[{n}], 0.5, 10)" for n in range(len(features)))
+        figures = self.rows.selectExpr("count(*)", "count_if(y)", f"array({medians})").first()
+        self.size, self.positives = figures[:2]
+        self.rough_medians = np.nan_to_num(np.array(figures[2], float))
+
+        most_parts = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        self.parts = max(1, min(self.size // min(MIN_PART_ROWS, block_rows), most_parts))
+
+    def in_batches(self, action: Callable[[list[int]], Result], count: int) -> list[Result]:
+        """Run ``action`` on random batches of numbered fits, as jobs that together fill the cores."""
+        idle = math.ceil(self.spark.sparkContext.defaultParallelism / self.parts)
+        batches = min(max(idle, math.ceil(count / MAX_BATCH_FITS)), count)
+        numbers = np.random.default_rng(0).permutation(count).tolist()
+        return run_together(self.spark, action, [numbers[n::batches] for n in range(batches)])
+
+    def map_blocks(
+        self, function: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """The rows that ``function`` makes of the blocks of each partition."""
+        return _map_blocks(_hashed(self.rows), self.block_rows, function, schema)
+
+    def totals(self, requests: Sequence[Sum]) -> list[np.ndarray]:
+        """The answer to each request, from one pass. A task sends on one set of partial sums."""
+        return _collected(self._parts, self.block_rows, requests)
+
+    def guesses(self, requests: Sequence[Guess]) -> list[np.ndarray]:
+        """Each request's measure of up to ``sampled_per_class`` random rows of either class."""
+        return _collected(self._sample, None, requests)
+
+    def winners(self, requests: Sequence[Draw]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per request, the keys and the features of its winning rows, from one pass."""
+        shared = self.spark.sparkContext.broadcast(list(requests))
+
+        def candidates(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                yield pa.concat_batches([_lowest_lots(block, *one) for one in enumerate(shared.value)])
+
+        schema = "fit long, draw long, wanted long, lot double, key long, x array<double>"
+        entered = _map_blocks(self._parts, self.block_rows, candidates, schema)
+        most = max(request.size for request in requests)
+        ranked = top_per_group(entered, ["fit", "draw"], ["lot", "key"], most)
+        won = ranked.where("place <= wanted").toArrow()
         shared.destroy()
-        return [results[index] for index in range(len(tasks))]
-
-    def _no_rows(self) -> Block:
-        return Block(np.empty(0, np.int64), np.empty(0, bool), np.empty((0, len(self.features))))
-
-
-def parts_and_lanes(rows: int, fewest_parts: int, models: int, cores: int) -> tuple[int, int]:
-    """A division of the work that fills the cores without making parts needlessly small."""
-    most_lanes = min(models, MAX_LANES)
-    worthwhile = max(rows // MIN_PART_ROWS, 1)
-    lanes_needed = min(math.ceil(cores / worthwhile), most_lanes)
-    parts = max(min(worthwhile, cores // lanes_needed), fewest_parts)
-    return parts, max(min(cores // parts, most_lanes), 1)
-
-
-def in_lanes(rows: DataFrame, parts: int, lanes: int) -> DataFrame:
-    """A copy of the rows for each ``lane``, divided by ``key`` into one partition per part."""
-    copies = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    part = F.pmod(F.hash("key"), F.lit(parts))
-    return copies.repartitionById(parts * lanes, part * lanes + F.col("lane"))
-
-
-def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        while sum(map(len, waiting)) >= size:
-            rows = pa.Table.from_batches(waiting)
-            yield rows[:size]
-            waiting = rows[size:].to_batches()
-    if any(map(len, waiting)):
-        yield pa.Table.from_batches(waiting)
-
-
-def _blocks(rows: pa.Table) -> Iterator[Block]:
-    for batch in rows.sort_by("key").to_batches(BLOCK_ROWS):
-        x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        if batch["y"].null_count or not np.isfinite(x).all():
-            raise ValueError("Every example needs a label and finite features")
-        y = batch["y"].to_numpy(zero_copy_only=False)
-        yield Block(batch["key"].to_numpy(), y, np.asfortranarray(x))
-
-
-def _partial(task: int, part: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"task": [task], "part": [part], "payload": [pickle.dumps(value)]})
-
-
-def _tasks_of_lane(tasks: Sequence[bytes], lane: int, lanes: int) -> list[int]:
-    """Dealt in order of size, so that every lane gets its share of the large and costly ones."""
-    return sorted(range(len(tasks)), key=lambda index: -len(tasks[index]))[lane::lanes]
-
-
-def _measuring(
-    shared, lanes: int, slice_rows: int, measure: Callable, finish: Callable | None
-) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held, room = TaskContext.get().partitionId(), {}, MAX_HELD_BYTES
-        for rows in _slices(batches, slice_rows):
-            blocks = list(_blocks(rows))
-            for index in _tasks_of_lane(shared.value, rows["lane"][0].as_py(), lanes):
-                task = pickle.loads(shared.value[index])
-                total = reduce(add, (measure(task, block) for block in blocks))
-                size = getattr(total, "nbytes", 0)
-                if index in held:
-                    held[index] = held[index] + total
-                elif finish or size > room:
-                    yield _partial(index, part, finish(task, total) if finish else total)
-                else:
-                    held[index], room = total, room - size
-        yield from (_partial(index, part, total) for index, total in held.items())
-
-    return run
-
-
-def _adding(shared, finish: Callable | None) -> Callable:
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, group = (value.as_py() for value in key)
-        payloads = (payload for batch in batches for payload in batch.sort_by("part")["payload"])
-        total = reduce(add, (pickle.loads(payload.as_py()) for payload in payloads))
-        yield _partial(
-            index, group, finish(pickle.loads(shared.value[index]), total) if finish else total
-        )
-
-    return run
+        won = won.sort_by([(name, "ascending") for name in ("fit", "draw", "place")])
+        edges = won["fit"].to_numpy().searchsorted(np.arange(1, len(requests)))
+        keys, points = (np.split(won[name].to_numpy(), edges) for name in ("key", "x"))
+        return list(zip(keys, map(np.vstack, points)))
+
+    @cached_property
+    def _parts(self) -> DataFrame:
+        return _hashed(self.rows).coalesce(self.parts)
+
+    @cached_property
+    def _sample(self) -> DataFrame:
+        by_hash = _hashed(self.rows).orderBy("key")
+        classes = (by_hash.where(own).limit(self.sampled_per_class) for own in ("y", "NOT y"))
+        return materialize(DataFrame.union(*classes).repartition(1))
+
+
+def partial_sums(blocks: Iterator[Block], requests: Sequence[Sum]) -> pa.RecordBatch:
+    """One task's share of every request, as rows of ``fit, slot`` and the values of that slot."""
+    counts = _slots(requests)
+    values = np.zeros((counts.sum(), len(_VALUES)))
+    totals = _by_request(values, requests)
+    for request, total in zip(requests, totals):
+        total.fill(-np.inf if request.greatest else 0)
+    for block in blocks:
+        for request, total in zip(requests, totals):
+            (np.maximum if request.greatest else np.add)(total, request.measure(block), out=total)
+    fits = np.repeat(np.arange(len(requests), dtype=np.int32), counts)
+    slots = (np.arange(len(fits)) - (np.cumsum(counts) - counts)[fits]).astype(np.int32)
+    return pa.record_batch([fits, slots, *values.T], ["fit", "slot", *_VALUES])
+
+
+def _collected(rows: DataFrame, block_rows: int | None, requests: Sequence[Sum]) -> list[np.ndarray]:
+    shared = rows.sparkSession.sparkContext.broadcast(list(requests))
+    partials = _map_blocks(
+        rows, block_rows, lambda blocks: [partial_sums(blocks, shared.value)], _SUMS_SCHEMA
+    )
+    grouped = partials.groupBy("fit", "slot")
+    if extremes := ", ".join(str(fit) for fit, request in enumerate(requests) if request.greatest):
+        added = grouped.agg(*(F.expr(f"IF(fit IN ({extremes}), max({v}), sum({v}))") for v in _VALUES))
+    else:
+        added = grouped.sum(*_VALUES)
+    table = added.toArrow().sort_by([("fit", "ascending"), ("slot", "ascending")])
+    shared.destroy()
+    columns = (table if len(table) else partial_sums(iter(()), requests)).columns[2:]
+    return _by_request(np.column_stack(columns), requests)
+
+
+def _slots(requests: Sequence[Sum]) -> np.ndarray:
+    return np.array([math.ceil(math.prod(request.shape) / len(_VALUES)) for request in requests])
+
+
+def _by_request(values: np.ndarray, requests: Sequence[Sum]) -> list[np.ndarray]:
+    """Views of the rows of slots, in the shapes that were asked for."""
+    parts = zip(np.split(values, np.cumsum(_slots(requests))[:-1]), requests)
+    return [part.ravel()[: math.prod(asked.shape)].reshape(asked.shape) for part, asked in parts]
+
+
+def _lowest_lots(block: Block, fit: int, request: Draw) -> pa.RecordBatch:
+    rows, weights = request.measure(block)
+    uniform = draws(rows.key, request.salt + np.arange(len(weights))[:, None]) / DRAW_RANGE
+    lots = np.full(weights.shape, np.inf)
+    np.divide(-np.log1p(-uniform), weights, out=lots, where=weights > 0)
+    lowest = lots.argsort(axis=1, kind="stable")[:, : request.size]
+    draw, best = np.indices(lowest.shape)[0].ravel(), lowest.ravel()
+    points = pa.ListArray.from_arrays(np.arange(len(best) + 1) * rows.x.shape[1], rows.x[best].ravel())
+    constants = {"fit": np.full(len(best), fit), "draw": draw, "wanted": np.full(len(best), request.size)}
+    return pa.record_batch(constants | {"lot": lots[draw, best], "key": rows.key[best], "x": points})
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.xxhash64("key"))
+
+
+def _map_blocks(rows: DataFrame, size: int | None, function: Callable, schema: str) -> DataFrame:
+    """Apply ``function`` to blocks of up to ``size`` rows, or without a size to whole partitions."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        if size is None and (batches := list(batches)):
+            batches = [pa.concat_batches(batches)]
+        for batch in filter(len, batches):
+            step = math.ceil(len(batch) / math.ceil(len(batch) / (size or len(batch))))
+            yield from (_block(batch.slice(start, step)) for start in range(0, len(batch), step))
+
+    return rows.mapInArrow(lambda batches: iter(function(blocks(batches))), schema)
+
+
+def _block(batch: pa.RecordBatch) -> Block:
+    batch = batch.sort_by("key")
+    x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+    if batch["y"].null_count or not np.isfinite(x).all():
+        raise ValueError("Every example needs a label and finite features")
+    y = batch["y"].to_numpy(zero_copy_only=False)
+    return Block(batch["key"].to_numpy(), y, np.asfortranarray(x))

@@ -1,10 +1,9 @@
-"""Random forests and the feature importances of fully grown trees, fitted by MLlib.
+"""Random forests on binned features, fitted by MLlib.
 
 The trees regress on the label as 0 or 1. Its variance is half the Gini impurity, so they split
 exactly as Gini trees do, and each leaf predicts its share of positives.
 """
 
-import logging
 import math
 import re
 from collections.abc import Sequence
@@ -20,17 +19,14 @@ from tallymill.models.preparation import FeatureMap
 from tallymill.models.rules import ForestRule
 from tallymill.operators.features import label_and_vector
 from tallymill.operators.splits import DEFAULT_SEED
-from tallymill.session import MAX_CONCURRENT_JOBS, materialize, run_together, small_table
+from tallymill.session import materialize
 
 # The deepest tree that MLlib can number the nodes of.
 FULL_DEPTH = 30
 _PARTITION_ROWS = 200_000
-_LEAVES_PER_BATCH = 200_000
 # MLlib looks for thresholds in a sample of maxBins squared rows, which must fit 32 bits.
 _MOST_BINS = 46_340
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -99,7 +95,7 @@ def fit_forest(
         return ForestRule((0.0,))
     kept, thresholds = raw_places(feature_map), find_thresholds(examples, settings.bins)
     rows = _binned_rows(examples, thresholds, kept)
-    listing = _fit(rows, examples.size, len(kept), settings, settings.trees, seed).toDebugString
+    listing = _fit(rows, examples.size, len(kept), settings, seed).toDebugString
     nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", listing))
 
     def subtree() -> list | float:
@@ -112,38 +108,6 @@ def fit_forest(
     return ForestRule(tuple(subtree() for _ in range(settings.trees)))
 
 
-def tree_importances(
-    df: DataFrame,
-    key: str,
-    label: str,
-    features: Sequence[str],
-    settings: Forest,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """``feature, importance``: a feature's share of the impurity removed, averaged over trees.
-
-    The trees are fitted in batches, which get smaller as the trees get larger, and only their
-    importances are kept.
-    """
-    examples, total = Examples(df, key, label, features), np.zeros(len(features))
-    if examples.size:
-        rows = _binned_rows(
-            examples, find_thresholds(examples, settings.bins), range(len(features))
-        )
-        affordable = max(1, _LEAVES_PER_BATCH * settings.min_leaf // examples.size)
-        batch = min(affordable, math.ceil(settings.trees / MAX_CONCURRENT_JOBS))
-
-        def importances(first: int) -> np.ndarray:
-            trees = min(batch, settings.trees - first)
-            fitted = _fit(rows, examples.size, len(features), settings, trees, seed + first)
-            logger.info("Grew %d trees with %d nodes", trees, fitted.totalNumNodes)
-            return trees * fitted.featureImportances.toArray()
-
-        total = sum(run_together(examples.spark, importances, range(0, settings.trees, batch)))
-    shares = zip(features, total / (total.sum() or 1))
-    return small_table(examples.spark, shares, "feature string, importance double")
-
-
 def _binned_rows(
     examples: Examples, thresholds: Sequence[np.ndarray], places: Sequence[int]
 ) -> DataFrame:
@@ -154,10 +118,10 @@ def _binned_rows(
 
 
 def _fit(
-    rows: DataFrame, size: int, features: int, settings: Forest, trees: int, seed: int
+    rows: DataFrame, size: int, features: int, settings: Forest, seed: int
 ) -> RandomForestRegressionModel:
     return RandomForestRegressor(
-        numTrees=trees,
+        numTrees=settings.trees,
         maxDepth=settings.depth,
         # The rows are binned already, so this adds no bins. It makes MLlib see all that occur.
         maxBins=max(2 * settings.bins, min(math.isqrt(size) + 1, _MOST_BINS)),

@@ -2,24 +2,20 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass, fields, replace
-from typing import Any, Protocol
+from functools import partial
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tallymill.functions.hashing import DRAW_RANGE
-from tallymill.models.examples import Block, Examples
-from tallymill.models.lottery import Lottery
+from tallymill.models.examples import Block, Draw, Examples, Guess, Sum
 from tallymill.models.moments import ClassMoments, training_moments
 from tallymill.models.preparation import Affine, Preparation
-from tallymill.operators.metrics import COUNTS
+from tallymill.models.rules import CenterRule, KernelRule, LinearRule
 from tallymill.operators.splits import Split
 
-Totals = np.ndarray | Lottery
-
 logger = logging.getLogger(__name__)
 
 
@@ -52,21 +48,15 @@ class TrainingSummary:
         return self.prepare.apply(pooled.mean + np.diag(reaches)[farthest])
 
 
-class Learner(Protocol):
-    """The state of one or more models that learn from sums over their training rows."""
-
-    @property
-    def done(self) -> bool:
-        """Whether no further pass is needed."""
+class Fitted(NamedTuple):
+    """A decision function on the prepared features, and the objective that it minimised."""
 
-    def measure(self, block: Block) -> Totals:
-        """What the block's rows add to this pass's sums."""
+    rule: LinearRule | KernelRule | CenterRule
+    objective: float | None = None
 
-    def advance(self, totals: Totals) -> None:
-        """Update the models from the sums over all rows."""
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Per model and row, whether the row is predicted positive."""
+# A learner yields what it needs of its prepared training rows, and is sent the answer.
+Learner = Generator[Sum | Draw, Any, list[Fitted]]
 
 
 class Classifier(Protocol):
@@ -76,8 +66,8 @@ class Classifier(Protocol):
     def family(self) -> "Classifier":
         """The classifier that stands for all those which one learner can train together."""
 
-    def learner(self, members: Sequence["Classifier"], training: TrainingSummary) -> Learner:
-        """The starting state for ``members`` of this family."""
+    def learn(self, members: Sequence["Classifier"], training: TrainingSummary) -> Learner:
+        """Fit the ``members`` of this family."""
 
 
 @dataclass(frozen=True)
@@ -97,32 +87,12 @@ class Recipe:
         return Recipe(*[replace(part, **change) for part, change in zip(parts, changes)])
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A learner with the split that it trains on and the preparation of its inputs."""
-
-    split: Split
-    prepare: Affine
-    learner: Learner
-
-    def measure(self, block: Block) -> Totals:
-        """The learner's sums over the block's prepared training rows."""
-        return self.learner.measure(self._prepared(block).where(~block.tested_by(self.split)))
-
-    def advanced(self, totals: Totals) -> "Fit":
-        """This fit after one more pass."""
-        self.learner.advance(totals)
-        return self
-
-    def confusion(self, block: Block) -> np.ndarray:
-        """Per model, the confusion counts on the block's test rows."""
-        rows = self._prepared(block).where(block.tested_by(self.split))
-        flagged = self.learner.predict(rows.x)
-        hits, alarms = (flagged & rows.y).sum(axis=1), (flagged & ~rows.y).sum(axis=1)
-        return np.column_stack([hits, alarms, rows.y.sum() - hits, (~rows.y).sum() - alarms])
+class Fit(NamedTuple):
+    """Classifiers of one family that see the same prepared rows of one split."""
 
-    def _prepared(self, block: Block) -> Block:
-        return block._replace(x=self.prepare.apply(block.x))
+    split_no: int
+    training: TrainingSummary
+    members: list[Classifier]
 
 
 # The indexes of recipes, by their preparation and their classifier's family.
@@ -132,56 +102,69 @@ _Kinds = dict[Preparation, dict[Classifier, list[int]]]
 class Training:
     """Every recipe fitted on the training rows of every split. No test row informs any stage.
 
-    The number of passes is that of the slowest model, however many models there are. Recipes
-    that come to the same thing, such as a variance fraction and the count that it resolves to,
-    are fitted once.
+    A batch of fits takes as many passes as its slowest model. Recipes that come to the same thing,
+    such as a variance fraction and the count that it resolves to, are fitted once. ``results`` has
+    the models of each of the ``fits``, and ``places`` has both indexes per split and recipe.
     """
 
     def __init__(self, examples: Examples, recipes: Sequence[Recipe], splits: Sequence[Split]):
-        self.examples, self.recipes = examples, recipes
+        self.examples, self.recipes, self.splits = examples, recipes, splits
         self.moments = training_moments(examples, splits)
-        self._fits: list[Fit] = []
-        # Per split and recipe: the index of its fit, and of its model within that fit.
-        self._slots = np.empty((len(splits), len(recipes), 2), dtype=int)
+        self.fits: list[Fit] = []
+        self.places = np.empty((len(splits), len(recipes), 2), dtype=int)
         kinds: _Kinds = defaultdict(lambda: defaultdict(list))
         for index, recipe in enumerate(recipes):
             kinds[recipe.preparation][recipe.classifier.family].append(index)
-        for split, moments, slots in zip(splits, self.moments, self._slots):
-            self._start(split, moments, kinds, slots)
-        while pending := [index for index, fit in enumerate(self._fits) if not fit.learner.done]:
-            fits = [self._fits[index] for index in pending]
-            logger.info("Passing over %d rows for %d unfinished fits", examples.size, len(fits))
-            for index, fit in zip(pending, examples.aggregate(fits, Fit.measure, Fit.advanced)):
-                self._fits[index] = fit
-
-    def learner_of(self, split: int, recipe: int) -> tuple[Learner, int]:
-        """The learner that holds a recipe's model for a split, and the model's index in it."""
-        fit, model = self._slots[split, recipe]
-        return self._fits[fit].learner, int(model)
-
-    def confusion_counts(self) -> DataFrame:
-        """``split_no, recipe_no, tp, fp, fn, tn`` on each split's test rows, from one pass."""
-        per_fit = self.examples.aggregate(self._fits, Fit.confusion)
-        firsts = np.cumsum([0, *map(len, per_fit)])
-        fits, models = self._slots.reshape(-1, 2).T
-        counts = np.vstack(per_fit)[firsts[fits] + models]
-        numbers = np.indices(self._slots.shape[:2], dtype=np.int32).reshape(2, -1)
-        table = pa.table([*numbers, *counts.T], names=["split_no", "recipe_no", *COUNTS])
-        return self.examples.spark.createDataFrame(table)
-
-    def _start(self, split: Split, moments: ClassMoments, kinds: _Kinds, slots: np.ndarray) -> None:
-        """Add a fit for each distinct pair of prepared inputs and family, and fill in ``slots``."""
-        alike = {}
+        for split_no in range(len(splits)):
+            self._add_fits(split_no, kinds)
+        batches = examples.in_batches(self._train, len(self.fits))
+        by_fit = {number: models for batch in batches for number, models in batch.items()}
+        self.results = [by_fit[number] for number in range(len(self.fits))]
+
+    def fitted(self, split_no: int, recipe_no: int) -> Fitted:
+        """A recipe's model for a split."""
+        fit, member = self.places[split_no, recipe_no]
+        return self.results[fit][member]
+
+    def _add_fits(self, split_no: int, kinds: _Kinds) -> None:
+        """Add a fit for each distinct pair of prepared inputs and family."""
+        alike, moments = {}, self.moments[split_no]
         for preparation, families in kinds.items():
             prepare = preparation.fit(self.examples.features, moments).affine
             for family, indexes in families.items():
                 identity = family, *[part.tobytes() for part in prepare]
                 alike.setdefault(identity, (prepare, []))[1].extend(indexes)
-        salt = int(np.random.default_rng(split.salt).integers(DRAW_RANGE))
-        for (family, *_), (prepare, indexes) in alike.items():
+        salt = int(np.random.default_rng(self.splits[split_no].salt).integers(DRAW_RANGE))
+        for prepare, indexes in alike.values():
             members: dict[Classifier, int] = {}
             for index in indexes:
-                model = members.setdefault(self.recipes[index].classifier, len(members))
-                slots[index] = len(self._fits), model
-            summary = TrainingSummary(moments, prepare, salt)
-            self._fits.append(Fit(split, prepare, family.learner(list(members), summary)))
+                member = members.setdefault(self.recipes[index].classifier, len(members))
+                self.places[split_no, index] = len(self.fits), member
+            self.fits.append(Fit(split_no, TrainingSummary(moments, prepare, salt), list(members)))
+
+    def _train(self, numbers: Sequence[int]) -> dict[int, list[Fitted]]:
+        """Answer the requests of some fits, all of one kind in one job, until none is left."""
+        examples, fits = self.examples, {number: self.fits[number] for number in numbers}
+        jobs = {Draw: examples.winners, Guess: examples.guesses, Sum: examples.totals}
+        learners = {n: fit.members[0].learn(fit.members, fit.training) for n, fit in fits.items()}
+        answers, results = dict.fromkeys(fits), {}
+        while answers:
+            requests = defaultdict(dict)
+            for number, answer in answers.items():
+                try:
+                    request = learners[number].send(answer)
+                except StopIteration as finished:
+                    results[number] = finished.value
+                    continue
+                view = self.splits[fits[number].split_no], fits[number].training.prepare
+                measure = partial(_on_training_rows, *view, request.measure)
+                requests[type(request)][number] = request._replace(measure=measure)
+            answers = {}
+            for kind, asked in requests.items():
+                logger.info("Answering %d requests for a %s", len(asked), kind.__name__.lower())
+                answers.update(zip(asked, jobs[kind](list(asked.values()))))
+        return results
+
+
+def _on_training_rows(split: Split, prepare: Affine, measure: Callable, block: Block) -> Any:
+    return measure(block._replace(x=prepare.apply(block.x)).where(~block.tested_by(split)))

@@ -1,4 +1,4 @@
-"""Logistic regression and support vector machines, by Newton steps on aggregated derivatives.
+"""Logistic regression and support vector machines, fitted from aggregated derivatives.
 
 Each minimises ``(|w|^2 + b^2) / 2 + c * sum(class weight * loss(y * (w . x + b)))``. MLlib cannot
 stand in: it has no squared hinge and no kernel, and it leaves the intercept unpenalised, which
@@ -7,58 +7,25 @@ under a small ``c`` predicts the majority class for every row.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import partial
 from typing import Literal
 
 import numpy as np
 
-from tallymill.models.examples import Block
-from tallymill.models.learning import Totals, TrainingSummary
-from tallymill.models.lottery import Lottery
-from tallymill.models.rules import KernelBasis, KernelRule, LinearRule
+from tallymill.models.examples import Block, Sum
+from tallymill.models.kernel_machine import draw_landmarks, fit_kernel_machines
+from tallymill.models.learning import Fitted, Learner, TrainingSummary
+from tallymill.models.losses import LOSSES, ROUNDING_NOISE, curvatures
+from tallymill.models.moments import symmetric, weighted_products
+from tallymill.models.rules import KernelBasis, LinearRule
 
 # A fit ends with a Newton step this small against the weights, which leaves about its square.
 STEP_TOLERANCES = {"logistic": 1e-4, "squared_hinge": 1e-4, "hinge": 3e-3}
 MAX_PASSES = 500
-# The hinge is rounded off over this range of margins, to give it a second derivative.
-HINGE_WIDTH = 0.1
 # Far from its corner the hinge has almost no curvature, and a plain Newton step overshoots. Each
 # model's caution adds curvature, and is multiplied by one of these after every trial.
 _CAUTION_AFTER_SUCCESS = 0.4
 _CAUTION_AFTER_FAILURE = 16.0
-_ROUNDING_NOISE = 1e-12
-_MANY_INPUTS = 160
-# Each pass adds half as many landmarks as there are, and at least this many.
-_LANDMARKS_PER_PASS = 32
-
-
-def _logistic(margins: np.ndarray, *_) -> tuple[np.ndarray, ...]:
-    tail = np.exp(-np.abs(margins))
-    wrong = np.where(margins > 0, tail, 1.0) / (1 + tail)
-    return np.log1p(tail) - np.minimum(margins, 0), wrong, wrong * (1 - wrong)
-
-
-def _squared_hinge(margins: np.ndarray, _, leeway: np.ndarray) -> tuple[np.ndarray, ...]:
-    shortfall, stiffness = np.maximum(1 - margins, 0), 2 / (1 + 2 * leeway)
-    slope = stiffness * shortfall
-    return slope * shortfall / 2, slope, stiffness * (shortfall > 0)
-
-
-def _hinge(margins: np.ndarray, caution: np.ndarray, leeway: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The hinge, with a parabola for its corner that is ``leeway`` longer for each row.
-
-    At ``caution`` 1 the curvature bounds the loss from above. At 0 it is the true one within the
-    corner and fades beyond it, so that a step foresees the rows that it is about to move there.
-    """
-    shortfall, width = 1 + HINGE_WIDTH / 2 - margins, HINGE_WIDTH + leeway
-    slope = np.clip(shortfall / width, 0, 1)
-    span = np.maximum(np.abs(2 * shortfall - width), width)
-    curvature = (caution + (1 - caution) * np.square(width / span)) / span
-    return slope * (shortfall - slope * width / 2), slope, curvature
-
-
-# Each maps margins to the loss, its falling slope and its curvature.
-LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge, "hinge": _hinge}
 
 
 @dataclass(frozen=True)
@@ -95,201 +62,82 @@ class MarginClassifier:
             return self.c * 2 * np.array([positives, negatives]) / max(negatives + positives, 1)
         return self.c * np.array([1.0, self.positive_weight])
 
-    def learner(self, members: Sequence["MarginClassifier"], training: TrainingSummary) -> "Newton":
-        """The starting state for ``members`` of this family."""
+    def learn(self, members: Sequence["MarginClassifier"], training: TrainingSummary) -> Learner:
+        """Fit ``members`` of this family: by Newton steps, or with a kernel from gradients alone."""
         sizes = training.moments.negative.count, training.moments.positive.count
         width = len(training.center)
         costs = np.array([member.costs(*sizes) for member in members])
         if self.gamma is None:
-            return Newton(self.loss, None, costs, width + 1)
+            return (yield from newton(self.loss, costs, width + 1))
         gamma = 1 / max(width, 1) if self.gamma == "auto" else self.gamma
-        basis = KernelBasis(np.empty((0, width)), gamma)
-        return KernelNewton(self, basis, costs, sizes, training.salt)
+        ladders = [(member.positive_weight, member.c) for member in members]
+        empty = KernelBasis(np.empty((0, width)), gamma)
+        cover = yield from draw_landmarks(empty, sizes, self.kernel_error, self.landmarks, training.salt)
+        return (yield from fit_kernel_machines(self.loss, cover, costs, ladders))
 
 
-class Newton:
-    """Damped Newton iterations for several models on the same inputs, one step per pass.
+def newton(loss: str, costs: np.ndarray, size: int) -> Learner:
+    """Damped Newton iterations for linear models with these class costs, one step per pass.
 
     A pass measures each unfinished model at its trial weights. If the objective fell, the trial
     is accepted and the next lies a Newton step on; otherwise the trial is pulled back.
     """
-
-    def __init__(self, loss: str, basis: KernelBasis | None, costs: np.ndarray, size: int):
-        self.loss, self.basis, self.costs = loss, basis, costs
-        self.weights = np.zeros((len(costs), size))
-        self.caution = np.ones(len(costs))
-        self.passes = 0
-        # The hinge's curvature only guides the steps, so half the digits do where it is costly.
-        self.precision = np.float32 if loss == "hinge" and size > _MANY_INPUTS else np.float64
-        self.step = np.zeros_like(self.weights)
-        self.objective = np.full(len(costs), np.inf)
-        # How far the objective would fall along the step if its slope held.
-        self.promised = np.zeros(len(costs))
-        self.active = np.arange(len(costs))
-
-    @property
-    def done(self) -> bool:
-        """Whether every model has converged."""
-        return not len(self.active)
-
-    def measure(self, block: Block) -> np.ndarray:
-        """Per unfinished model: the loss, its gradient and the upper triangle of its Hessian."""
-        signed = self._inputs(block.x)
-        signed *= np.where(block.y, 1.0, -1.0)
-        trials = (self.weights + self.step)[self.active]
-        costs = self.costs[self.active].take(block.y.astype(np.intp), axis=1)
-        caution = self.caution[self.active, None]
-        leeway = self._leeway(costs, signed[:-1])
-        value, slope, curvature = LOSSES[self.loss](trials @ signed, caution, leeway)
-        return np.column_stack(
-            [
-                np.einsum("ij,ij->i", costs, value),
-                -(costs * slope) @ signed.T,
-                _weighted_products(costs * curvature, signed, self.precision),
-            ]
-        )
-
-    def advance(self, totals: np.ndarray) -> None:
-        """Take the next step of every unfinished model, given ``measure`` summed over all rows."""
-        self.passes += 1
-        if self.passes > MAX_PASSES:
-            raise ArithmeticError(f"No convergence within {MAX_PASSES} passes")
-        unfinished = [self._step(model, total) for model, total in zip(self.active, totals)]
-        self.active = self.active[unfinished]
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Per model and row, whether the score is positive."""
-        return self.weights @ self._inputs(x) > 0
-
-    def rule(self, model: int) -> LinearRule | KernelRule:
-        """The decision function of one model."""
-        weights, intercept = self.weights[model, :-1], float(self.weights[model, -1])
-        return self.basis.rule(weights, intercept) if self.basis else LinearRule(weights, intercept)
-
-    def _leeway(self, costs: np.ndarray, features: np.ndarray) -> np.ndarray | float:
-        return 0.0
-
-    def _inputs(self, x: np.ndarray) -> np.ndarray:
-        inputs = np.ones((self.weights.shape[1], len(x)))
-        inputs[:-1] = self.basis.expand(x) if self.basis else x.T
-        return inputs
-
-    def _step(self, model: int, total: np.ndarray) -> bool:
-        """Set a model's next trial, and say whether it needs one."""
-        size = self.weights.shape[1]
-        trial = self.weights[model] + self.step[model]
-        objective, gradient = total[0] + trial @ trial / 2, total[1 : size + 1] + trial
-        upper = np.zeros((size, size))
-        upper[_upper_triangle(size)] = total[size + 1 :]
-        # Against huge sums the penalty alone would vanish in rounding and leave this singular.
-        hessian, noise = upper + upper.T, max(_ROUNDING_NOISE, 30 * np.finfo(self.precision).eps)
-        np.fill_diagonal(hessian, 1 + upper.diagonal() * (1 + noise))
-        rise = objective - self.objective[model]
-        if rise > _ROUNDING_NOISE * objective:
-            self._pull_back(model, rise, gradient, hessian)
-            return True
-        step = -np.linalg.solve(hessian, gradient)
-        promised = -gradient @ step
-        is_small = step @ step <= STEP_TOLERANCES[self.loss] ** 2 * (trial @ trial)
+    weights, steps = np.zeros((2, len(costs), size))
+    # What is promised is how far the objective would fall along the step if its slope held.
+    objectives, promised = np.full(len(costs), np.inf), np.zeros(len(costs))
+    caution, active = np.ones(len(costs)), np.arange(len(costs))
+    for _ in range(MAX_PASSES):
+        trials = weights[active] + steps[active]
+        measure = partial(_derivatives, loss, trials, costs[active], caution[active])
+        totals = yield Sum(measure, (len(active), 1 + size + size * (size + 1) // 2))
+        values, gradients = totals[:, 0] + np.vecdot(trials, trials) / 2, totals[:, 1 : size + 1] + trials
+        # Against huge sums the penalty alone would vanish in rounding and leave these singular.
+        hessians = symmetric(totals[:, size + 1 :], size)
+        hessians += np.eye(size) * (1 + ROUNDING_NOISE * hessians)
+        rises = values - objectives[active]
+        if (rose := rises > ROUNDING_NOISE * values).any():
+            own = active[rose]
+            shrink = _pulled_back(steps[own], promised[own], rises[rose], gradients[rose], hessians[rose])
+            steps[own] *= shrink[:, None]
+            promised[own] *= shrink
+            caution[own] = np.minimum(1, caution[own] * _CAUTION_AFTER_FAILURE)
+
+        own, trials, values, gradients = (part[~rose] for part in (active, trials, values, gradients))
+        steps[own] = step = -np.linalg.solve(hessians[~rose], gradients[..., None])[..., 0]
+        promised[own] = fall = -np.vecdot(gradients, step)
+        done = np.vecdot(step, step) <= STEP_TOLERANCES[loss] ** 2 * np.vecdot(trials, trials)
         # Where the minimum lies at zero weights, the steps shrink only as far as rounding noise.
-        converged = is_small or promised <= _ROUNDING_NOISE**2 * min(objective, objective**2)
-        self.weights[model] = trial + step if converged else trial
-        self.objective[model] = objective - promised / 2 if converged else objective
-        self.step[model], self.promised[model] = step, promised
-        self.caution[model] *= _CAUTION_AFTER_SUCCESS
-        return not converged
-
-    def _pull_back(
-        self, model: int, rise: float, gradient: np.ndarray, hessian: np.ndarray
-    ) -> None:
-        """Shorten a step that overshot, by a Newton step back along it from its far end.
-
-        If that would pass the start, go to the lowest point of a parabola through both ends.
-        """
-        step, promised = self.step[model], self.promised[model]
-        shrink = 1 - gradient @ step / (step @ hessian @ step)
-        if not 0 < shrink < 1:
-            shrink = max(promised / (promised + rise) / 2, 0.1)
-        self.step[model] *= shrink
-        self.promised[model] *= shrink
-        self.caution[model] = min(1.0, self.caution[model] * _CAUTION_AFTER_FAILURE)
-
-
-class KernelNewton(Newton):
-    """Newton iterations that are preceded by a few passes to draw the kernel's landmarks.
-
-    Each pass measures what the landmarks so far miss of every training row's kernel, and draws
-    more in proportion to that, the two classes of these ``sizes`` weighing the same. This is
-    randomly pivoted Cholesky (Chen et al., 2022) in batches.
+        done |= fall <= ROUNDING_NOISE**2 * np.minimum(values, values**2)
+        weights[own], objectives[own] = trials + step * done[:, None], values - fall * done / 2
+        caution[own] *= _CAUTION_AFTER_SUCCESS
+        if not len(active := np.append(active[rose], own[~done])):
+            rules = (LinearRule(own[:-1], float(own[-1])) for own in weights)
+            return list(map(Fitted, rules, objectives.tolist()))
+    raise ArithmeticError(f"No convergence within {MAX_PASSES} passes")
+
+
+def _derivatives(
+    loss: str, weights: np.ndarray, costs: np.ndarray, caution: np.ndarray, block: Block
+) -> np.ndarray:
+    """Per model: the loss, its gradient and the upper triangle of its Hessian."""
+    signed = np.vstack([block.x.T, np.ones(len(block.y))])
+    signed *= np.where(block.y, 1.0, -1.0)
+    margins, costs = weights @ signed, costs.take(block.y.astype(np.intp), axis=1)
+    values, slopes = LOSSES[loss](margins, 0.0)
+    hessians = weighted_products(costs * curvatures(loss, margins, slopes, caution[:, None]), signed)
+    return np.column_stack([np.vecdot(costs, values), -(costs * slopes) @ signed.T, hessians])
+
+
+def _pulled_back(
+    steps: np.ndarray,
+    promised: np.ndarray,
+    rises: np.ndarray,
+    gradients: np.ndarray,
+    hessians: np.ndarray,
+) -> np.ndarray:
+    """What to keep of steps that overshot, by a Newton step back along each from its far end.
+
+    If that would pass the start, go to the lowest point of a parabola through both ends.
     """
-
-    def __init__(
-        self,
-        family: MarginClassifier,
-        basis: KernelBasis,
-        costs: np.ndarray,
-        sizes: Sequence[int],
-        salt: int,
-    ):
-        super().__init__(family.loss, basis, costs, 1)
-        self.wanted = min(family.landmarks or sum(sizes), sum(sizes))
-        self.tolerated = 0 if family.landmarks else family.kernel_error
-        self.shares = 1 / np.maximum(np.count_nonzero(sizes) * np.array(sizes), 1)
-        self.salt, self.drawn = salt, np.empty(0, np.int64)
-
-    def measure(self, block: Block) -> Totals:
-        """The block's candidates for landmarks, or once there are enough, its derivatives."""
-        have = len(self.drawn)
-        if have == self.wanted:
-            return super().measure(block)
-        missed = _missed(self.basis.expand(block.x)) + _ROUNDING_NOISE
-        missed *= self.shares[block.y.astype(np.intp)]
-        more = min(max(have // 2, _LANDMARKS_PER_PASS), self.wanted - have)
-        return Lottery.among(
-            block, missed[None] * ~np.isin(block.key, self.drawn), more, self.salt + have
-        )
-
-    def advance(self, totals: Totals) -> None:
-        """Add the drawn landmarks if they are needed, or take the next step."""
-        if not isinstance(totals, Lottery):
-            super().advance(totals)
-        elif totals.total_weight <= self.tolerated:
-            self.wanted = len(self.drawn)
-        else:
-            self.drawn = np.append(self.drawn, totals.keys)
-            basis = replace(self.basis, landmarks=np.vstack([self.basis.landmarks, *totals.points]))
-            super().__init__(self.loss, basis, self.costs, len(self.drawn) + 1)
-
-    def _leeway(self, costs: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """How far a row could raise its own margin with the part of its kernel that is missed.
-
-        An exact machine lets it, so the hinges charge only for the rest. Otherwise outliers would
-        drag the boundary along, and a search would rank that error instead of its settings.
-        """
-        return costs * _missed(features)
-
-
-def _missed(features: np.ndarray) -> np.ndarray:
-    """Per column of kernel features, by how much they fall short of its kernel with itself."""
-    return np.maximum(1 - np.einsum("ij,ij->j", features, features), 0)
-
-
-@cache
-def _upper_triangle(size: int) -> np.ndarray:
-    return np.triu(np.ones((size, size), bool))
-
-
-def _weighted_products(weights: np.ndarray, inputs: np.ndarray, precision: type) -> np.ndarray:
-    """Per row of ``weights``, the weighted sums of products of all pairs of inputs."""
-    size = len(inputs)
-    if 4 * len(weights) < size:
-        inputs, roots = inputs.astype(precision, copy=False), np.sqrt(weights).astype(precision)
-        scaled, sums = np.empty_like(inputs), np.empty(
-            (len(weights), size * (size + 1) // 2), precision
-        )
-        for own, row in zip(sums, roots):
-            np.multiply(inputs, row, out=scaled)
-            own[:] = (scaled @ scaled.T)[_upper_triangle(size)]
-        return sums
-    # With many models it is cheaper to form each product of two inputs once for all of them.
-    return np.hstack([weights @ (inputs[first] * inputs[first:]).T for first in range(size)])
+    kept = 1 - np.vecdot(gradients, steps) / np.einsum("mi,mij,mj->m", steps, hessians, steps)
+    return np.where((0 < kept) & (kept < 1), kept, np.maximum(promised / (promised + rises) / 2, 0.1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.models.examples import Examples
 from tallymill.models.forest import Forest, fit_forest
 from tallymill.models.learning import Recipe, Training
-from tallymill.models.margin import MarginClassifier, Newton
+from tallymill.models.margin import MarginClassifier
 from tallymill.models.moments import training_moments
 from tallymill.models.preparation import FeatureMap, Preparation
 from tallymill.models.rules import CenterRule, ForestRule, KernelRule, LinearRule
@@ -57,9 +57,7 @@ def fit_models(examples: Examples, recipes: Sequence[Recipe]) -> list[Model]:
         feature_map = recipe.preparation.fit(examples.features, training.moments[0])
         if recipe not in iterative:
             return Model(recipe, feature_map, fit_forest(examples, feature_map, recipe.classifier))
-        learner, place = training.learner_of(0, iterative.index(recipe))
-        objective = float(learner.objective[place]) if isinstance(learner, Newton) else None
-        return Model(recipe, feature_map, learner.rule(place), objective)
+        return Model(recipe, feature_map, *training.fitted(0, iterative.index(recipe)))
 
     return list(map(fitted, recipes))
 

@@ -1,14 +1,16 @@
 """Per-class moments: all that scaling, feature selection and principal components need."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 import numpy as np
 
-from tallymill.models.examples import Block, Examples
+from tallymill.models.examples import Block, Examples, Sum
 from tallymill.operators.splits import Split
 
+_SPLITS_PER_REQUEST = 128
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -21,15 +23,19 @@ class Moments:
     greatest: np.ndarray
 
     @classmethod
-    def of(cls, x: np.ndarray) -> "Moments":
-        """The moments of the rows of ``x``. A constant feature has exactly zero scatter."""
-        if not len(x):
-            zeros = np.zeros(x.shape[1])
+    def of(cls, products: np.ndarray, extremes: np.ndarray, origin: np.ndarray) -> "Moments":
+        """From the sums of products of 1 and ``x - origin``, and the greatest ``-x`` and ``x``.
+
+        A constant feature gets exactly zero scatter.
+        """
+        count, sums, zeros = round(products[0, 0]), products[0, 1:], np.zeros(len(origin))
+        if not count:
             return cls(0, zeros, np.diag(zeros), zeros, zeros)
-        least, greatest = x.min(axis=0), x.max(axis=0)
-        mean = x.mean(axis=0).clip(least, greatest)
-        centred = x - mean
-        return cls(len(x), mean, centred.T @ centred, least, greatest)
+        least, greatest = 0 - extremes[0], extremes[1]
+        varies = np.outer(least < greatest, least < greatest)
+        scatter = np.where(varies, products[1:, 1:] - np.outer(sums, sums) / count, 0.0)
+        np.fill_diagonal(scatter, scatter.diagonal().clip(0))
+        return cls(count, (origin + sums / count).clip(least, greatest), scatter, least, greatest)
 
     def __add__(self, other: "Moments") -> "Moments":
         if not self.count or not other.count:
@@ -56,9 +62,6 @@ class ClassMoments:
     negative: Moments
     positive: Moments
 
-    def __add__(self, other: "ClassMoments") -> "ClassMoments":
-        return ClassMoments(self.negative + other.negative, self.positive + other.positive)
-
     @cached_property
     def pooled(self) -> Moments:
         """The moments of both classes together."""
@@ -77,10 +80,68 @@ class ClassMoments:
 
 
 def training_moments(examples: Examples, splits: Sequence[Split]) -> list[ClassMoments]:
-    """The moments of every split's training rows, from one pass."""
-    return examples.aggregate(splits, _measure)
-
-
-def _measure(split: Split, block: Block) -> ClassMoments:
-    trained = ~block.tested_by(split)
-    return ClassMoments(*[Moments.of(block.where(trained & own).x) for own in (~block.y, block.y)])
+    """The moments of every split's training rows, from one pass.
+
+    The sums are taken around the features' medians, so that neither an offset nor an outlier among
+    the test rows costs them their precision.
+    """
+    origin, width, requests = examples.rough_medians, len(examples.features), []
+    for first in range(0, len(splits), _SPLITS_PER_REQUEST):
+        some = splits[first : first + _SPLITS_PER_REQUEST]
+        requests += [
+            Sum(partial(_products, some, origin), (len(some), 2, (width + 1) * (width + 2) // 2)),
+            Sum(partial(_extremes, some), (len(some), 2, 2, width), greatest=True),
+        ]
+    totals = examples.totals(requests)
+    products, extremes = symmetric(np.vstack(totals[::2]), width + 1), np.vstack(totals[1::2])
+    return [
+        ClassMoments(*(Moments.of(*of_class, origin) for of_class in zip(*of_split)))
+        for of_split in zip(products, extremes)
+    ]
+
+
+def weighted_products(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Per row of ``weights``, the upper triangle of the weighted sums of products of ``inputs``."""
+    size = len(inputs)
+    if len(weights) < size / 2:
+        return ((weights[:, None] * inputs) @ inputs.T)[:, *_upper_triangle(size)]
+    # With many rows of weights it is cheaper to form each product of two inputs once for them all.
+    return np.hstack([weights @ (inputs[first] * inputs[first:]).T for first in range(size)])
+
+
+def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
+    """The whole matrices of the upper triangles along the last axis."""
+    matrices, (rows, columns) = np.empty((*triangles.shape[:-1], size, size)), _upper_triangle(size)
+    matrices[..., rows, columns] = matrices[..., columns, rows] = triangles
+    return matrices
+
+
+@cache
+def _upper_triangle(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(size)
+
+
+def _by_class(splits: Sequence[Split], block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For either class: its features, and per split whether it trains on each of its rows."""
+    for rows in (block.where(~block.y), block.where(block.y)):
+        yield rows.x, ~np.array([rows.tested_by(split) for split in splits])
+
+
+def _products(splits: Sequence[Split], origin: np.ndarray, block: Block) -> np.ndarray:
+    sums = [
+        weighted_products(trained.astype(float), np.vstack([np.ones(len(x)), (x - origin).T]))
+        for x, trained in _by_class(splits, block)
+    ]
+    return np.stack(sums, axis=1)
+
+
+def _extremes(splits: Sequence[Split], block: Block) -> np.ndarray:
+    """Goes down the sorted values until every split has met one that it trains on."""
+    greatest = np.full((2, len(splits), 2 * block.x.shape[1]), -np.inf)
+    for own, (x, trained) in zip(greatest, _by_class(splits, block)):
+        values, has_rows = np.hstack([-x, x]), trained.any(axis=1)
+        for rows in np.argsort(-values, axis=0):
+            np.maximum(own, values[rows].diagonal(), out=own, where=trained[:, rows])
+            if np.isfinite(own[has_rows]).all():
+                break
+    return greatest.swapaxes(0, 1).reshape(len(splits), 2, 2, -1)

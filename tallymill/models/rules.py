@@ -13,6 +13,8 @@ from tallymill.models.preparation import Affine
 
 # Added to the diagonal of the landmarks' kernel matrix, which may otherwise be singular.
 _JITTER = 1e-10
+# Smaller kernels change no sum, but would be slow to compute with.
+_LEAST_EXPONENT = -60.0
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,11 @@ class CenterRule:
         point = F.array(*prepare.columns(features))
         return distance(point, self.centers[0]) - distance(point, self.centers[1])
 
+    def bisector(self) -> LinearRule:
+        """The linear rule whose scores have the same sign."""
+        across = self.centers[1] - self.centers[0]
+        return LinearRule(across, float(-across @ self.centers.mean(axis=0)))
+
 
 @dataclass(frozen=True)
 class ForestRule:
@@ -109,27 +116,23 @@ class KernelBasis:
 
     @cached_property
     def whitening(self) -> np.ndarray:
-        """What turns a row's kernel values at the landmarks into its features."""
-        kernel = _gaussian(self.landmarks, self.landmarks, self.gamma)
-        return np.linalg.inv(np.linalg.cholesky(kernel + _JITTER * np.eye(len(kernel))))
+        """What turns a row's ``kernels`` into its features, which are nearly uncorrelated."""
+        variances, axes = np.linalg.eigh(self.kernels(self.landmarks))
+        return (axes / np.sqrt(variances.clip(0) + _JITTER)).T
+
+    def kernels(self, x: np.ndarray) -> np.ndarray:
+        """The kernel of each landmark with the rows of ``x``, one column per row."""
+        exponent = (2 * self.gamma * self.landmarks) @ x.T
+        exponent -= self.gamma * np.vecdot(self.landmarks, self.landmarks)[:, None]
+        exponent -= self.gamma * np.vecdot(x, x)
+        return np.exp(exponent.clip(_LEAST_EXPONENT, 0, out=exponent), out=exponent)
 
     def expand(self, x: np.ndarray) -> np.ndarray:
         """The features of the rows of ``x``, one column per row."""
-        return self.whitening @ _gaussian(self.landmarks, x, self.gamma)
-
-    def rule(self, weights: np.ndarray, intercept: float) -> KernelRule:
-        """A linear model on these features, restated as a sum over the landmarks."""
-        return KernelRule(self.landmarks, self.gamma, weights @ self.whitening, intercept)
+        return self.whitening @ self.kernels(x)
 
 
 def distance(point: Column, center: Sequence[float]) -> Column:
     """The Euclidean distance from an array column to a fixed point."""
     squares = F.zip_with(point, F.lit(np.array(center, float)), lambda x, mean: (x - mean) ** 2)
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
-def _gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
-    exponent = (2 * gamma * left) @ right.T
-    exponent -= gamma * np.einsum("ij,ij->i", left, left)[:, None]
-    exponent -= gamma * np.einsum("ij,ij->i", right, right)
-    return np.exp(exponent, out=exponent)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from tallymill.models.clusters import TwoMeans
 from tallymill.models.forest import Forest
+from tallymill.models.importances import RankingTrees
 from tallymill.models.learning import Recipe
 from tallymill.models.margin import MarginClassifier
 from tallymill.models.preparation import Preparation
@@ -37,7 +38,7 @@ CANDIDATES = {
 }
 
 # Trees that rank features. They grow until a node has fewer than ten rows to divide.
-RANKING_TREES = Forest(trees=2000, bootstrap=False, feature_share=0.1, min_leaf=5)
+RANKING_TREES = RankingTrees(trees=2000, feature_share=0.1, min_leaf=2, min_split=10)
 SELECTING_TREES = replace(RANKING_TREES, trees=500)
 
 # Classifiers on principal components, with their tuned settings.

@@ -112,7 +112,7 @@ def kernel_svm_scores(x, training, y, costs):
     return kernel(x) @ (duals * signs)
 
 
-def gini_importances(x, y, trees, tried, min_leaf):
+def gini_importances(x, y, trees, tried, min_leaf, min_split):
     """Mean shares of the impurity that fully grown trees remove, trying every threshold."""
     x, y, random = np.asarray(x), np.asarray(y), np.random.default_rng(0)
 
@@ -122,7 +122,7 @@ def gini_importances(x, y, trees, tried, min_leaf):
     def grow(rows, gains):
         size, positives, best = len(rows), y[rows].sum(), (0, None, None, None)
         cuts = np.arange(min_leaf, size - min_leaf + 1)
-        for feature in random.choice(x.shape[1], tried, replace=False) if len(cuts) else []:
+        for feature in random.choice(x.shape[1], tried, replace=False) if size >= min_split else []:
             order = rows[x[rows, feature].argsort()]
             left = y[order].cumsum()[cuts - 1]
             gain = impurity(positives, size) - impurity(left, cuts)

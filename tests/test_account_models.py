@@ -342,7 +342,8 @@ def test_important_features_also_separate_the_classes(result, data_dir):
 @reads("account_tree_importances")
 def test_importances_match_trees_that_try_every_threshold(result, data_dir):
     x, y = plain.account_examples(data_dir, FEATURES, drop_blank=True)
-    expected = pd.Series(plain.gini_importances(x, y, trees=2000, tried=2, min_leaf=5), FEATURES)
+    grown = plain.gini_importances(x, y, trees=2000, tried=2, min_leaf=2, min_split=10)
+    expected = pd.Series(grown, FEATURES)
     found = result.frame("feature")["importance"]
     np.testing.assert_allclose(found, expected[found.index], atol=0.015)
 

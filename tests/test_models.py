@@ -3,18 +3,21 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import examples, storage
+from tallymill.models import examples, held_out, storage
 from tallymill.models.clusters import TwoMeans, classify_by_cluster
-from tallymill.models.evaluation import repeated_holdout
-from tallymill.models.examples import Block, Examples
-from tallymill.models.forest import Forest, tree_importances
+from tallymill.models.evaluation import _hypergeometric, confusion_by_split, repeated_holdout
+from tallymill.models.examples import Block, Draw, Examples, Guess, Sum
+from tallymill.models.forest import Forest
+from tallymill.models.importances import tree_importances
+from tallymill.models.kernel_machine import draw_landmarks, fit_kernel_machines
 from tallymill.models.learning import Recipe, Training
-from tallymill.models.margin import LOSSES, KernelNewton, MarginClassifier, Newton
+from tallymill.models.losses import LOSSES
+from tallymill.models.margin import MarginClassifier, newton
 from tallymill.models.model import fit_model, fit_models
+from tallymill.models.moments import training_moments
 from tallymill.models.preparation import Preparation, component_count, fit_scalings
 from tallymill.models.rules import KernelBasis
 from tallymill.models.search import expand_grid, grid_search
@@ -24,7 +27,7 @@ from tallymill.plans.accounts.presets import RANKING_TREES
 from tallymill.session import small_table
 from tallymill.sources import files
 from tests import brute_force as plain
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 SCHEMA = "id long, y boolean, a double, b double, c double, d double"
 COLUMNS = "id", "y", ["a", "b", "c", "d"]
@@ -51,11 +54,25 @@ def noisy(labelled):
     return labelled(POINTS[:, 0] + np.random.default_rng(4).normal(size=len(POINTS)) > 1.5)
 
 
-@pytest.mark.parametrize("held_bytes", [0, 10**6])
-def test_slices_and_levels_of_sums_keep_the_minimum(noisy, held_bytes, monkeypatch):
-    monkeypatch.setattr(examples, "FAN_IN", 3)
-    monkeypatch.setattr(examples, "MAX_HELD_BYTES", held_bytes)
-    sliced = Examples(noisy.repartition(7), *COLUMNS, max_slice_cells=300)
+def answered(learner, block, requests=None):
+    """What a learner returns if all its rows are one block. Its ``requests`` can be recorded."""
+    answer, random = None, np.random.default_rng(0)
+    try:
+        while True:
+            request = learner.send(answer)
+            answer = request.measure(block)
+            if requests is not None:
+                requests.append(request)
+            if isinstance(request, Draw):
+                (weights,) = answer[1]
+                won = random.choice(len(weights), request.size, False, weights / weights.sum())
+                answer = block.key[won], block.x[won]
+    except StopIteration as finished:
+        return finished.value
+
+
+def test_blocks_and_parts_of_sums_keep_the_minimum(noisy):
+    sliced = Examples(noisy.repartition(7), *COLUMNS, block_rows=75)
     (model,) = fit_models(sliced, [LOGISTIC])
     frame = noisy.toPandas()
     x = frame[COLUMNS[2]]
@@ -66,35 +83,78 @@ def test_slices_and_levels_of_sums_keep_the_minimum(noisy, held_bytes, monkeypat
 def test_every_learner_gives_the_same_model_from_many_slices_as_from_one(noisy):
     recipes = [LOGISTIC, LOGISTIC.with_parameters(loss="squared_hinge"), KERNEL, CLUSTERS, FOREST]
     whole = fit_models(Examples(noisy, *COLUMNS), recipes)
-    sliced = fit_models(Examples(noisy.repartition(5), *COLUMNS, max_slice_cells=300), recipes)
+    sliced = fit_models(Examples(noisy.repartition(5), *COLUMNS, block_rows=75), recipes)
     for pair in zip(whole, sliced):
         np.testing.assert_allclose(
             *(m.transform(noisy).toPandas()["score"] for m in pair), atol=1e-6
         )
 
 
-def test_a_task_adds_up_its_slices_before_the_shuffle_and_no_row_moves(noisy, monkeypatch):
-    def count_partials(*_):
-        return lambda rows: pa.table(examples._partial(0, 0, len(rows)))
-
-    monkeypatch.setattr(examples, "_adding", count_partials)
-    sliced = Examples(noisy.repartition(3), *COLUMNS, max_slice_cells=100)
-    assert sliced.aggregate([None], lambda task, block: len(block.y)) == [3]
-    assert "Exchange" not in plan_of(sliced._laid_out)
+def test_a_task_sends_one_row_of_numbers_per_slot_however_many_blocks_it_has():
+    requests = [
+        Sum(lambda block: np.full((3, 7), len(block.y)), (3, 7)),
+        Sum(lambda block: -block.key[:1], (1,), greatest=True),
+    ]
+    blocks = (Block(np.arange(n, n + 9), np.ones(9, bool), POINTS[:9]) for n in range(2, 52))
+    partials = examples.partial_sums(blocks, requests).select(["fit", "slot", "value_0"])
+    assert partials.to_pydict() == {"fit": [0, 0, 1], "slot": [0, 1, 0], "value_0": [450, 450, -2]}
+
+
+def test_spark_adds_the_partial_sums_and_no_example_moves(noisy, monkeypatch):
+    plans, to_arrow = [], type(noisy).toArrow
+    monkeypatch.setattr(type(noisy), "toArrow", lambda df: plans.append(plan_of(df)) or to_arrow(df))
+    sliced = Examples(noisy.repartition(3), *COLUMNS, block_rows=25)
+    assert training_moments(sliced, [NO_TEST_ROWS])[0].pooled.count == len(POINTS)
+    (plan,) = plans
+    assert "partial_sum(value_0" in plan and plan.count("Exchange") == 1
+
+
+def test_moments_survive_an_offset_and_an_outlier_among_the_test_rows(labelled):
+    x, splits = POINTS * [1, 1, 0, 1] + [1e9, 0, 0.1, 0], random_splits(6, 0.5)
+    x[0, 1] = 1e18
+    df = labelled(POINTS[:, 3] > 1, x)
+    tested = df.select(*(split.is_test("id") for split in splits)).toPandas().to_numpy().T
+    assert tested[:, 0].any()
+    for moments, is_test in zip(training_moments(Examples(df, *COLUMNS), splits), tested):
+        pooled, own = moments.pooled, x[~is_test]
+        np.testing.assert_allclose(pooled.covariance, np.cov(own.T, ddof=0), atol=1e-6)
+        np.testing.assert_array_equal([pooled.least, pooled.greatest], [own.min(0), own.max(0)])
+        assert not pooled.scatter[2].any()
+
+
+def test_confusions_of_shared_passes_equal_those_of_separate_models(noisy, monkeypatch):
+    monkeypatch.setattr(held_out, "MAX_BROADCAST_WEIGHTS", 9)
+    recipes, splits = [LOGISTIC, KERNEL, CLUSTERS], random_splits(2, 0.3)
+    found = confusion_by_split(Examples(noisy, *COLUMNS), recipes, splits).collect()
+    is_test = splits[1].is_test("id")
+    models = fit_models(Examples(noisy.where(~is_test), *COLUMNS), recipes)
+    for row, model in zip(sorted(found)[len(recipes) :], models, strict=True):
+        scored = model.transform(noisy.where(is_test)).toPandas()
+        assert list(row[2:]) == plain.confusion(scored["y"], scored["predicted"]).tolist()
+
+
+def test_the_sample_decides_only_where_a_kernel_fit_starts(noisy):
+    (whole,), (sampled,) = (
+        fit_models(Examples(noisy, *COLUMNS, sampled_per_class=size), [KERNEL]) for size in (2000, 9)
+    )
+    assert sampled.objective == pytest.approx(whole.objective, rel=1e-4)
+
+
+@pytest.mark.parametrize("size", [0, 7, 10**9 - 1, 10**9, 10**12])
+def test_one_sampler_draws_test_sets_of_any_size(size):
+    marked, taken = size * 3 // 7, size // 2
+    hits = _hypergeometric(np.random.default_rng(0), size, marked, taken, 40_000)
+    share = marked / max(size, 1)
+    variance = taken * share * (1 - share) * (size - taken) / max(size - 1, 1)
+    assert hits.mean() == pytest.approx(taken * share, abs=0.02 * variance**0.5)
+    assert hits.var() == pytest.approx(variance, rel=0.03)
 
 
 def test_as_many_landmarks_are_drawn_as_were_asked_for(labelled):
     x = np.random.default_rng(7).normal(size=(1600, 4))
     recipe = KERNEL.with_parameters(landmarks=1500, c=1e-6)
     training = Training(Examples(labelled(x[:, 0] > 1, x), *COLUMNS), [recipe], [NO_TEST_ROWS])
-    assert len(np.unique(training.learner_of(0, 0)[0].basis.landmarks, axis=0)) == 1500
-
-
-def test_rows_are_copied_into_lanes_only_to_fill_idle_cores():
-    assert examples.parts_and_lanes(0, 0, models=1, cores=8) == (1, 1)
-    assert examples.parts_and_lanes(160_000, 1, models=1, cores=8) == (6, 1)
-    assert examples.parts_and_lanes(160_000, 1, models=500, cores=8) == (4, 2)
-    assert examples.parts_and_lanes(10**11, 400_000, models=500, cores=4000) == (400_000, 1)
+    assert len(np.unique(training.fitted(0, 0).rule.landmarks, axis=0)) == 1500
 
 
 def test_a_penalised_intercept_still_flags_the_rare_class(table):
@@ -126,26 +186,28 @@ def test_kernel_scores_are_close_to_those_of_an_exact_svm(spark, labelled, tmp_p
 @pytest.mark.parametrize("threshold", [1, -99])
 def test_newton_converges_for_separable_or_single_classes_at_any_cost(loss, threshold):
     x = POINTS[:200]
-    block, costs = Block(np.arange(len(x)), x[:, 0] > threshold, x), np.geomspace(1e-15, 1e9, 9)
-    newton = Newton(loss, KernelBasis(x[:32], 0.25), np.outer(costs, [1, 15]), size=33)
-    while not newton.done:
-        newton.advance(newton.measure(block))
-    assert (newton.predict(x)[-1] == block.y).all()
+    features, costs = KernelBasis(x[:32], 0.25).expand(x).T, np.geomspace(1e-15, 1e9, 9)
+    block = Block(np.arange(len(x)), x[:, 0] > threshold, features)
+    rule = answered(newton(loss, np.outer(costs, [1, 15]), size=33), block)[-1].rule
+    assert ((features @ rule.weights + rule.intercept > 0) == block.y).all()
 
 
 @pytest.mark.parametrize("loss", LOSSES)
 @pytest.mark.parametrize("error, mistakes", [(0.01, 0.02), (1e-6, 0)])
 def test_landmarks_reach_the_kernel_error_and_fits_converge_at_any_cost(loss, error, mistakes):
-    x, family = POINTS[:200], MarginClassifier(loss, kernel_error=error)
+    x, requests = POINTS[:200], []
     block, costs = Block(np.arange(len(x)), x[:, 0] > 1, x), np.geomspace(1e-15, 1e9, 9)
-    costs, sizes = np.outer(costs, [1, 15]), np.bincount(block.y)
-    newton = KernelNewton(family, KernelBasis(x[:0], 0.25), costs, sizes, salt=0)
-    while not newton.done:
-        newton.advance(newton.measure(block))
-    missed = 1 - np.square(newton.basis.expand(x)).sum(axis=0)
+    drawing = draw_landmarks(KernelBasis(x[:0], 0.25), np.bincount(block.y), error, None, salt=0)
+    cover, ladders = answered(drawing, block), [(15, c) for c in costs]
+    fitting = fit_kernel_machines(loss, cover, np.outer(costs, [1, 15]), ladders)
+    rule = answered(fitting, block, requests)[-1].rule
+    missed = 1 - np.square(cover.basis.expand(x)).sum(axis=0)
     assert (missed[block.y].mean() + missed[~block.y].mean()) / 2 <= error
-    assert len(newton.drawn) < len(x) or not mistakes
-    assert (newton.predict(x)[-1] != block.y).mean() <= mistakes
+    assert len(rule.landmarks) < len(x) or not mistakes
+    flagged = rule.weights @ cover.basis.kernels(x) + rule.intercept > 0
+    assert (flagged != block.y).mean() <= mistakes
+    assert isinstance(requests[0], Guess) and len(requests) > 1
+    assert all(request.shape[1] <= len(rule.landmarks) + 2 for request in requests)
 
 
 def test_forests_grown_side_by_side_match_those_of_mllib(labelled):
@@ -169,6 +231,21 @@ def test_a_feature_that_marks_one_row_in_two_thousand_is_the_most_important(spar
     assert importances["c"] > 0.95 and sum(importances.values()) == pytest.approx(1)
 
 
+def test_nodes_split_alike_in_the_joined_table_and_inside_a_task(noisy):
+    trees = replace(RANKING_TREES, trees=6, feature_share=0.5, bins=4)
+    in_tasks, joined = (tree_importances(noisy, *COLUMNS, trees, task_rows=n) for n in (9999, 400))
+    assert_same_rows(joined.collect(), in_tasks.collect())
+
+
+def test_a_split_needs_ten_rows_and_leaves_two_on_either_side(labelled):
+    def removed(rows: int, positives: int) -> float:
+        x = np.arange(rows)[:, None] * [1.0, 0, 0, 0]
+        df, trees = labelled(x[:, 0] < positives, x), replace(RANKING_TREES, trees=30)
+        return dict(tree_importances(df, *COLUMNS, trees).collect())["a"]
+
+    assert [removed(0, 0), removed(9, 2), removed(10, 2)] == [0, 0, 1]
+
+
 def test_planted_clusters_are_found_and_one_cluster_predicts_nothing(labelled):
     y, recipe = np.arange(len(POINTS)) < 200, Recipe(Preparation(), TwoMeans())
     clustered = classify_by_cluster(labelled(y, POINTS + 9 * y[:, None]), *COLUMNS, recipe)
