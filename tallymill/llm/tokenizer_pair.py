@@ -4,7 +4,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -100,8 +100,8 @@ class TokenizerPair:
         if not keeps_spaces or any(re.search(b"[^ ] ", piece) for piece in self._b_bytes.tolist()):
             raise ValueError("The SentencePiece model must keep spaces, and begin words with one")
 
-    def __getstate__(self) -> dict:
-        return {"a": self.a, "model": self.model}
+    def __reduce__(self) -> tuple:
+        return _kept_by_worker, (self.a.definition, self.model)
 
     def align(self, texts: pa.Array) -> Alignment:
         """A text has no tokens if it is empty, or if either side's tokens do not spell it."""
@@ -139,6 +139,12 @@ class TokenizerPair:
         return pa.array(map(spelling, range(self._b.get_piece_size())), pa.binary())
 
 
+@lru_cache(maxsize=1)
+def _kept_by_worker(definition: str, model: bytes) -> TokenizerPair:
+    """Preparing the tables takes as long as aligning megabytes, so a worker's tasks share them."""
+    return TokenizerPair(definition, model)
+
+
 def _phrases(texts: pa.Array) -> Words:
     """A space and each text, cut before every space that is not last and follows no white space."""
     empty, space = (pa.scalar(value, texts.type) for value in ("", " "))
