@@ -1,9 +1,9 @@
 """A count-min sketch that is divided into stripes, so that no machine needs all of it.
 
 A hash picks a stripe, a block within it, and one of sixteen counters in each of the block's three
-rows (Cormode and Muthukrishnan, 2005, with the counters of a key kept together). A partition touches
-few of the counters, so its sketch is sparse: a sorted list of 32-bit entries, each with the address
-of three counters and, in its lowest bit, whether it adds one to them or more.
+rows (Cormode and Muthukrishnan, 2005, with the counters of a key kept together). A partition
+touches few of the counters, so its sketch is sparse: a sorted list of 32-bit entries, each with the
+address of three counters and, in its lowest bit, whether it adds one to them or more.
 """
 
 from dataclasses import dataclass

@@ -90,7 +90,7 @@ def replaced(text: Column, spans: Column, marker: str) -> Column:
 
     def kept(data: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            first, size = (place.bitwiseAND(0xFFFFFFFF).cast("int") for place in (start, end - start))
+            first, size = (at.bitwiseAND(0xFFFFFFFF).cast("int") for at in (start, end - start))
             return F.substr(data, first + 1, size).cast("string")
 
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))

@@ -97,9 +97,9 @@ def fit_secret_forest(
     """Learn from a random sample of at most ``max_rows`` reviewed findings.
 
     A finding has its ``value``, the text ``before`` and ``after`` it, its document's ``path`` and
-    the label ``is_secret``. The forest sees them as a scan would: it learns from the candidates that
-    lie within a secret or overlap a look-alike. Null texts are empty, and rows without value or label
-    are ignored. Without any findings, every candidate counts as a secret.
+    the label ``is_secret``. The forest sees them as a scan would: it learns from the candidates
+    that lie within a secret or overlap a look-alike. Null texts are empty, and rows without value
+    or label are ignored. Without any findings, every candidate counts as a secret.
     """
     columns = "value", "before", "after", "path"
     sample = (
@@ -115,7 +115,8 @@ def fit_secret_forest(
     start, end, found = extent(F.col("before")), extent(F.concat("before", "value")), F.col("found")
     within = (start <= found["start"]) & (found["end"] <= end)
     overlaps = (start < found["end"]) & (found["start"] < end)
-    proposed = sample.withColumn("found", F.explode(candidates(F.concat("before", "value", "after"))))
+    in_place = F.concat("before", "value", "after")
+    proposed = sample.withColumn("found", F.explode(candidates(in_place)))
     labelled = proposed.where(F.when(F.col("label") == 1, within).otherwise(overlaps))
     features = array_to_vector(_features(found, F.col("path"), dictionary))
     with cached(labelled.select(features.alias("features"), "label")) as examples:
@@ -146,9 +147,9 @@ def scan_secrets(
 
     A finding has its ``start`` (characters from 0), ``length``, ``score`` (the share of trees that
     vote for it) and ``is_secret``, which a score right at the threshold earns. Secrets that overlap
-    are one finding. Rejected candidates away from any secret are listed too, for review. A null text
-    has no findings and stays null, and a null path is empty. Every row is kept, repeated or not, and
-    existing columns of these two names are replaced.
+    are one finding. Rejected candidates away from any secret are listed too, for review. A null
+    text has no findings and stays null, and a null path is empty. Every row is kept, repeated or
+    not, and existing columns of these two names are replaced.
     """
     temporary = described, scored, secrets = [f"_{n}_{uuid.uuid4().hex}" for n in range(3)]
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")

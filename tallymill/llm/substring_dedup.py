@@ -53,13 +53,13 @@ def remove_repeated_passages(
 
     Words lie between ASCII white space and are compared as they stand. Windows are judged on the
     input, and are told apart by fingerprints of 95 bits or more. Returns, per input row, ``doc_id,
-    n_words, n_removed``, the ``removed`` runs (words from 0), and the remaining ``text``, in which a
-    removed word has taken the white space after it along.
+    n_words, n_removed``, the ``removed`` runs (words from 0), and the remaining ``text``, in which
+    a removed word has taken the white space after it along.
 
-    A null text is empty, and a text shorter than a window stays whole. Rows with equal keys, such as
-    repeated rows, take nothing from each other, and a null key comes after all others. A text of any
-    length is judged whole. No other column is read or returned. The last two parameters decide the
-    work and the share of false suspects, never the result.
+    A null text is empty, and a text shorter than a window stays whole. Rows with equal keys, such
+    as repeated rows, take nothing from each other, and a null key comes after all others. A text of
+    any length is judged whole. No other column is read or returned. The last two parameters decide
+    the work and the share of false suspects, never the result.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
@@ -94,7 +94,7 @@ def remove_repeated_passages(
 
 
 class _Groups(NamedTuple):
-    """Windows grouped by fingerprint: one member and the least id per group, and each one's group."""
+    """Windows by fingerprint: a member and the least id per group, and each window's group."""
 
     members: np.ndarray
     least_ids: np.ndarray
@@ -153,7 +153,8 @@ class _Shard:
         (windows, _, doc_ids, groups), words = self._suspects, self.words
         offsets = self._offsets_by_stripe(self.addresses[windows[groups.members]])
         beaten_elsewhere = _bits(self.answers["beaten"], offsets)[groups.group_of]
-        lost = self.starts[windows[beaten_elsewhere | (doc_ids > groups.least_ids[groups.group_of])]]
+        beaten_here = doc_ids > groups.least_ids[groups.group_of]
+        lost = self.starts[windows[beaten_elsewhere | beaten_here]]
         opens = np.ones(len(lost), bool)
         opens[1:] = (np.diff(lost) > self.width) | (np.diff(words.owners[lost]) > 0)
         firsts, ends = lost[opens], lost[np.roll(opens, -1)] + self.width

@@ -53,7 +53,7 @@ AWKWARD_ROWS = {
         {"doc_id": 10**12 + number, "text": text, "source": "odd" if number % 2 else None}
         for number, text in enumerate(AWKWARD_TEXTS)
     ],
-    "benchmark": [{"item_id": -number, "text": text} for number, text in enumerate(AWKWARD_TEXTS, 1)],
+    "benchmark": [{"item_id": -n, "text": text} for n, text in enumerate(AWKWARD_TEXTS, 1)],
     "labels": [{"doc_id": None, "quality": 0}, {"doc_id": 10**12}, {"doc_id": -1, "quality": 1}],
     "pages": [{"page_id": -number, "url": url} for number, url in enumerate(_URLS, 1)],
     "embeddings": [

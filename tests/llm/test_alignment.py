@@ -38,7 +38,9 @@ def align_plainly():
 
     def b_bytes(number):
         piece = b.id_to_piece(number)
-        return bytes([int(piece[1:-1], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        if b.is_byte(number):
+            return bytes([int(piece[1:-1], 16)])
+        return piece.replace("▁", " ").encode()
 
     def align(text):
         b_ids = b.encode(text or "")
@@ -112,7 +114,8 @@ def test_nulls_long_texts_ties_repeats_and_clashing_columns(
     counts = count_links(rows, tokenizers, **counting)
     assert sorted(counts.pairs().collect()) == pairs
     assert (len(counts.portions(1500)) > 1) or not lookup
-    found = align_documents(rows, tokenizers, counts, details=["groups", "a_ids", "b_ids"], **lookup)
+    details = "groups", "a_ids", "b_ids"
+    found = align_documents(rows, tokenizers, counts, details=details, **lookup)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
