@@ -51,7 +51,7 @@ class Block(NamedTuple):
 
 
 class Sum(NamedTuple):
-    """Asks for the total over all blocks, or the ``greatest`` values, of an array of fixed shape."""
+    """Asks for the total over all blocks, or the ``greatest`` values, of a fixed-size array."""
 
     measure: Callable[[Block], np.ndarray]
     shape: tuple[int, ...]
@@ -109,7 +109,7 @@ class Examples:
         self.parts = max(1, min(self.size // min(MIN_PART_ROWS, block_rows), most_parts))
 
     def in_batches(self, action: Callable[[list[int]], Result], count: int) -> list[Result]:
-        """Run ``action`` on random batches of numbered fits, as jobs that together fill the cores."""
+        """Run ``action`` on random batches of numbered fits, as enough jobs to fill the cores."""
         idle = math.ceil(self.spark.sparkContext.defaultParallelism / self.parts)
         batches = min(max(idle, math.ceil(count / MAX_BATCH_FITS)), count)
         numbers = np.random.default_rng(0).permutation(count).tolist()
@@ -135,7 +135,8 @@ class Examples:
 
         def candidates(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
-                yield pa.concat_batches([_lowest_lots(block, *one) for one in enumerate(shared.value)])
+                lowest = [_lowest_lots(block, *numbered) for numbered in enumerate(shared.value)]
+                yield pa.concat_batches(lowest)
 
         schema = "fit long, draw long, wanted long, lot double, key long, x array<double>"
         entered = _map_blocks(self._parts, self.block_rows, candidates, schema)
@@ -174,14 +175,17 @@ def partial_sums(blocks: Iterator[Block], requests: Sequence[Sum]) -> pa.RecordB
     return pa.record_batch([fits, slots, *values.T], ["fit", "slot", *_VALUES])
 
 
-def _collected(rows: DataFrame, block_rows: int | None, requests: Sequence[Sum]) -> list[np.ndarray]:
+def _collected(
+    rows: DataFrame, block_rows: int | None, requests: Sequence[Sum]
+) -> list[np.ndarray]:
     shared = rows.sparkSession.sparkContext.broadcast(list(requests))
     partials = _map_blocks(
         rows, block_rows, lambda blocks: [partial_sums(blocks, shared.value)], _SUMS_SCHEMA
     )
     grouped = partials.groupBy("fit", "slot")
     if extremes := ", ".join(str(fit) for fit, request in enumerate(requests) if request.greatest):
-        added = grouped.agg(*(F.expr(f"IF(fit IN ({extremes}), max({v}), sum({v}))") for v in _VALUES))
+        either = (f"IF(fit IN ({extremes}), max({name}), sum({name}))" for name in _VALUES)
+        added = grouped.agg(*map(F.expr, either))
     else:
         added = grouped.sum(*_VALUES)
     table = added.toArrow().sort_by([("fit", "ascending"), ("slot", "ascending")])
@@ -207,9 +211,17 @@ def _lowest_lots(block: Block, fit: int, request: Draw) -> pa.RecordBatch:
     np.divide(-np.log1p(-uniform), weights, out=lots, where=weights > 0)
     lowest = lots.argsort(axis=1, kind="stable")[:, : request.size]
     draw, best = np.indices(lowest.shape)[0].ravel(), lowest.ravel()
-    points = pa.ListArray.from_arrays(np.arange(len(best) + 1) * rows.x.shape[1], rows.x[best].ravel())
-    constants = {"fit": np.full(len(best), fit), "draw": draw, "wanted": np.full(len(best), request.size)}
-    return pa.record_batch(constants | {"lot": lots[draw, best], "key": rows.key[best], "x": points})
+    offsets = np.arange(len(best) + 1) * rows.x.shape[1]
+    return pa.record_batch(
+        {
+            "fit": np.full(len(best), fit),
+            "draw": draw,
+            "wanted": np.full(len(best), request.size),
+            "lot": lots[draw, best],
+            "key": rows.key[best],
+            "x": pa.ListArray.from_arrays(offsets, rows.x[best].ravel()),
+        }
+    )
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
@@ -217,7 +229,7 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _map_blocks(rows: DataFrame, size: int | None, function: Callable, schema: str) -> DataFrame:
-    """Apply ``function`` to blocks of up to ``size`` rows, or without a size to whole partitions."""
+    """Apply ``function`` to blocks of up to ``size`` rows, or else to whole partitions."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         if size is None and (batches := list(batches)):

@@ -1,8 +1,9 @@
 """Gaussian-kernel classifiers whose passes cost time and space linear in their landmarks.
 
 A pass gets one coefficient per landmark and model, and sums one gradient entry for each. There is
-no Hessian. The first weights come from a bounded sample, on which each cost starts from the solution
-at the next smaller one. Passes over all the rows then go on until the same tolerance is met.
+no Hessian. The first weights come from a bounded sample, on which each cost starts from the
+solution at the next smaller one. Passes over all the rows then go on until the same tolerance is
+met.
 """
 
 from collections import Counter
@@ -45,7 +46,8 @@ def draw_landmarks(
     This is randomly pivoted Cholesky (Chen et al., 2022) in batches.
     """
     sizes, drawn = np.array(sizes), np.empty(0, np.int64)
-    shares, wanted = 1 / np.maximum(np.count_nonzero(sizes) * sizes, 1), min(count or np.inf, sum(sizes))
+    shares = 1 / np.maximum(np.count_nonzero(sizes) * sizes, 1)
+    wanted = min(count or np.inf, sizes.sum())
     cover, missed = Cover(basis, sizes, np.empty((2, 0)), 1.0), np.inf
     while len(drawn) < wanted and (count or missed > error):
         more = int(min(max(len(drawn) // 2, _LANDMARKS_PER_DRAW), wanted - len(drawn)))

@@ -63,7 +63,7 @@ def fit_least_squares(df: DataFrame, target: str, features: Sequence[str]) -> Le
 
 
 def regression_report(df: DataFrame, truth: str, predicted: str) -> DataFrame:
-    """One row of ``n, rmse, r_squared`` over the rows that have both. Undefined figures are null."""
+    """One row of ``n, rmse, r_squared`` over the rows that have both; null where undefined."""
     pairs = df.select(_number(truth).alias("truth"), _number(predicted).alias("predicted")).dropna()
     squared_error = F.avg((F.col("truth") - F.col("predicted")) ** 2)
     return pairs.agg(

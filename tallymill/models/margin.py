@@ -63,7 +63,7 @@ class MarginClassifier:
         return self.c * np.array([1.0, self.positive_weight])
 
     def learn(self, members: Sequence["MarginClassifier"], training: TrainingSummary) -> Learner:
-        """Fit ``members`` of this family: by Newton steps, or with a kernel from gradients alone."""
+        """Fit ``members`` of this family by Newton steps, or with a kernel from gradients."""
         sizes = training.moments.negative.count, training.moments.positive.count
         width = len(training.center)
         costs = np.array([member.costs(*sizes) for member in members])
@@ -72,7 +72,8 @@ class MarginClassifier:
         gamma = 1 / max(width, 1) if self.gamma == "auto" else self.gamma
         ladders = [(member.positive_weight, member.c) for member in members]
         empty = KernelBasis(np.empty((0, width)), gamma)
-        cover = yield from draw_landmarks(empty, sizes, self.kernel_error, self.landmarks, training.salt)
+        wanted = self.kernel_error, self.landmarks
+        cover = yield from draw_landmarks(empty, sizes, *wanted, training.salt)
         return (yield from fit_kernel_machines(self.loss, cover, costs, ladders))
 
 
@@ -90,19 +91,22 @@ def newton(loss: str, costs: np.ndarray, size: int) -> Learner:
         trials = weights[active] + steps[active]
         measure = partial(_derivatives, loss, trials, costs[active], caution[active])
         totals = yield Sum(measure, (len(active), 1 + size + size * (size + 1) // 2))
-        values, gradients = totals[:, 0] + np.vecdot(trials, trials) / 2, totals[:, 1 : size + 1] + trials
+        values = totals[:, 0] + np.vecdot(trials, trials) / 2
+        gradients = totals[:, 1 : size + 1] + trials
         # Against huge sums the penalty alone would vanish in rounding and leave these singular.
         hessians = symmetric(totals[:, size + 1 :], size)
         hessians += np.eye(size) * (1 + ROUNDING_NOISE * hessians)
         rises = values - objectives[active]
         if (rose := rises > ROUNDING_NOISE * values).any():
             own = active[rose]
-            shrink = _pulled_back(steps[own], promised[own], rises[rose], gradients[rose], hessians[rose])
+            far_ends = rises[rose], gradients[rose], hessians[rose]
+            shrink = _pulled_back(steps[own], promised[own], *far_ends)
             steps[own] *= shrink[:, None]
             promised[own] *= shrink
             caution[own] = np.minimum(1, caution[own] * _CAUTION_AFTER_FAILURE)
 
-        own, trials, values, gradients = (part[~rose] for part in (active, trials, values, gradients))
+        own, trials = active[~rose], trials[~rose]
+        values, gradients = values[~rose], gradients[~rose]
         steps[own] = step = -np.linalg.solve(hessians[~rose], gradients[..., None])[..., 0]
         promised[own] = fall = -np.vecdot(gradients, step)
         done = np.vecdot(step, step) <= STEP_TOLERANCES[loss] ** 2 * np.vecdot(trials, trials)
@@ -124,7 +128,8 @@ def _derivatives(
     signed *= np.where(block.y, 1.0, -1.0)
     margins, costs = weights @ signed, costs.take(block.y.astype(np.intp), axis=1)
     values, slopes = LOSSES[loss](margins, 0.0)
-    hessians = weighted_products(costs * curvatures(loss, margins, slopes, caution[:, None]), signed)
+    bends = curvatures(loss, margins, slopes, caution[:, None])
+    hessians = weighted_products(costs * bends, signed)
     return np.column_stack([np.vecdot(costs, values), -(costs * slopes) @ signed.T, hessians])
 
 
@@ -140,4 +145,5 @@ def _pulled_back(
     If that would pass the start, go to the lowest point of a parabola through both ends.
     """
     kept = 1 - np.vecdot(gradients, steps) / np.einsum("mi,mij,mj->m", steps, hessians, steps)
-    return np.where((0 < kept) & (kept < 1), kept, np.maximum(promised / (promised + rises) / 2, 0.1))
+    lowest = np.maximum(promised / (promised + rises) / 2, 0.1)
+    return np.where((0 < kept) & (kept < 1), kept, lowest)

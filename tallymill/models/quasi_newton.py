@@ -52,7 +52,8 @@ def minimise(
         history.append([steps, turns, inverses])
         fell = new_values <= values * (1 + ROUNDING_NOISE)
         earlier[:, trial_no % earlier.shape[1]] = values
-        values, lengths = np.where(fell, (new_values, np.minimum(2 * lengths, 1)), (values, lengths / 2))
+        lengths = np.where(fell, np.minimum(2 * lengths, 1), lengths / 2)
+        values = np.where(fell, new_values, values)
         weights = np.where(fell[:, None], trials, weights)
         gradients = np.where(fell[:, None], new_gradients, gradients)
     raise ArithmeticError(f"No convergence within {MAX_TRIALS} trials")

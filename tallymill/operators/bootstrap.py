@@ -52,7 +52,7 @@ def bootstrap_means(
     return exact.join(limits, "group").select(
         *(F.col("group")[name].alias(name) for name in groups),
         "n",
-        *(F.least(F.greatest(one, "least"), "greatest").alias(name) for name, one in figures.items()),
+        *(F.least(F.greatest(x, "least"), "greatest").alias(name) for name, x in figures.items()),
     )
 
 

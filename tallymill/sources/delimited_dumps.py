@@ -1,9 +1,9 @@
 """Single CSV or TSV files of any size whose fields hold line breaks, read by many tasks at once.
 
 A task cannot tell whether its range of lines begins inside a quoted field. A first pass therefore
-notes for both cases how the range would end and how many records end in it. A prefix scan over these
-few numbers per range gives each its true state and its first record number. A second pass parses the
-records, and only the fragments of those that cross a cut are shuffled, to be joined.
+notes for both cases how the range would end and how many records end in it. A prefix scan over
+these few numbers per range gives each its true state and its first record number. A second pass
+parses the records, and only the fragments of those that cross a cut are shuffled, to be joined.
 """
 
 from collections import Counter
@@ -48,9 +48,9 @@ def read_dump_fields(
     """Every field of UTF-8 files with one and the same header, as text under the header's names.
 
     ``number`` names an added first column that counts each file's records from 1. Records end in LF
-    or CRLF, and blank lines are none. An unquoted empty field is null, and so are those that a short
-    record lacks, while fields beyond the header's are ignored. A quote counts as such only at the
-    start of a field. Header names that are empty or repeated get their place added.
+    or CRLF, and blank lines are none. An unquoted empty field is null, and so are those that a
+    short record lacks, while fields beyond the header's are ignored. A quote counts as such only at
+    the start of a field. Header names that are empty or repeated get their place added.
     """
     _require_simple(sep)
     ranges = FileRanges(spark, path, b"\n", range_bytes)

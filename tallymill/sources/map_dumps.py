@@ -74,7 +74,7 @@ def write_map_dump(elements: DataFrame, path: str) -> None:
 
 
 class _PartReader(xml_files.ElementReader):
-    """Reads a range. An element that is open at either end gets the range's start as its ``part``."""
+    """Reads a range. An element that is open at either end has the range's start as ``part``."""
 
     def __init__(
         self, name: str, kinds: Collection[str], parser: expat.XMLParserType, cut: Cut, shift: int

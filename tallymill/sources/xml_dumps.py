@@ -33,7 +33,9 @@ _MARKUP = re.compile(
     rb"""<(?:!--|!\[CDATA\[|\?|/|([^\s/<>!]++)(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+(?<!/)>)"""
 )
 _SKIM_SCHEMA = """file long, start long, size long, prolog binary,
-    effects array<struct<state: int, closed: int, opened: array<struct<name: binary, byte: long>>>>"""
+    effects array<struct<
+        state: int, closed: int, opened: array<struct<name: binary, byte: long>>
+    >>"""
 _BYTE_ORDER_MARK = 3
 
 

@@ -6,6 +6,7 @@ import io
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,8 +40,8 @@ def random_rows(count: int) -> list[tuple]:
 def test_fields_and_states_at_every_cut_match_a_serial_reader(text, sep):
     text += '\nx"\n'
     whole = QuotedLines(text.encode(), sep)
-    records = [[field and field.decode() for field in record] for record in whole.records().tolist()]
-    assert [["" if f == b"" else f for f in own] for own in records] == read_plainly(text, sep)
+    records = whole.records().cast(pa.list_(pa.string())).tolist()
+    assert records == read_plainly(text, sep)
     for cut in whole.breaks[:-1] + 1:
         head, tail = QuotedLines(text.encode()[:cut], sep), QuotedLines(text.encode()[cut:], sep)
         breaks = [*head.record_breaks(False), *cut + tail.record_breaks(head.states(False)[-1])]

@@ -36,8 +36,9 @@ def levels_of(densities, levels):
 def anova_of(cells):
     (n, k), grand = cells.shape, cells.mean()
     columns, rows = cells.mean(axis=0), cells.mean(axis=1, keepdims=True)
-    between, error = n * ((columns - grand) ** 2).sum(), ((cells - columns - rows + grand) ** 2).sum()
-    return between, k * ((rows - grand) ** 2).sum(), error, (k - 1) * (n - 1), between / error * (n - 1)
+    between, blocks = n * ((columns - grand) ** 2).sum(), k * ((rows - grand) ** 2).sum()
+    error = ((cells - columns - rows + grand) ** 2).sum()
+    return between, blocks, error, (k - 1) * (n - 1), between / error * (n - 1)
 
 
 @reads("wine_mean_intervals")
@@ -77,7 +78,8 @@ def test_wine_levels_cut_each_surface_half_way_up(result, spark, data_dir):
 @pytest.mark.parametrize("levels", [1, 5])
 def test_any_number_of_levels_and_a_surface_that_vanishes(table, levels):
     densities = np.random.default_rng(2).exponential(size=200)
-    rows = [*((None, n, x) for n, x in enumerate(densities.tolist())), (1, 200, 1e-310), (1, 201, 0)]
+    rows = [(None, *point) for point in enumerate(densities.tolist())]
+    rows += [(1, 200, 1e-310), (1, 201, 0)]
     grids = table("g int, point int, density double", rows)
     *found, faint, _ = with_density_levels(grids, ["g"], levels).orderBy("point").collect()
     edges, level, mass = levels_of(densities, levels)

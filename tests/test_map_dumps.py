@@ -30,7 +30,8 @@ DUMP = (
 ).encode()
 # A made-up document in which each kind of hidden text holds the markers of the other kinds.
 UNKNOWN = (
-    "\N{BYTE ORDER MARK}<?xml version='1.0'?>\r\n<?p <x> ?><é:R xmlns:é='u' a='/>'><A><a><a\n/></a ></A>"
+    "\N{BYTE ORDER MARK}<?xml version='1.0'?>\r\n<?p <x> ?>"
+    "<é:R xmlns:é='u' a='/>'><A><a><a\n/></a ></A>"
     "<!--> <b> <![CDATA[ <? </é:R> -<c/> --><![CDATA[ <!-- <b> ?> ]] ><c> ]]><?q <!-- <b> ]]> ?>"
     '<a b="-->" c="x/"><![CDATA[]]>]]<!---->?> --><a></a></a></é:R>\n<!-- <b> --><?r <b/> ?>'
 ).encode()

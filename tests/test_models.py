@@ -102,7 +102,9 @@ def test_a_task_sends_one_row_of_numbers_per_slot_however_many_blocks_it_has():
 
 def test_spark_adds_the_partial_sums_and_no_example_moves(noisy, monkeypatch):
     plans, to_arrow = [], type(noisy).toArrow
-    monkeypatch.setattr(type(noisy), "toArrow", lambda df: plans.append(plan_of(df)) or to_arrow(df))
+    monkeypatch.setattr(
+        type(noisy), "toArrow", lambda df: plans.append(plan_of(df)) or to_arrow(df)
+    )
     sliced = Examples(noisy.repartition(3), *COLUMNS, block_rows=25)
     assert training_moments(sliced, [NO_TEST_ROWS])[0].pooled.count == len(POINTS)
     (plan,) = plans
@@ -135,7 +137,7 @@ def test_confusions_of_shared_passes_equal_those_of_separate_models(noisy, monke
 
 def test_the_sample_decides_only_where_a_kernel_fit_starts(noisy):
     (whole,), (sampled,) = (
-        fit_models(Examples(noisy, *COLUMNS, sampled_per_class=size), [KERNEL]) for size in (2000, 9)
+        fit_models(Examples(noisy, *COLUMNS, sampled_per_class=n), [KERNEL]) for n in (2000, 9)
     )
     assert sampled.objective == pytest.approx(whole.objective, rel=1e-4)
 

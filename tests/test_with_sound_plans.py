@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallymill import catalog
 from tallymill.operators.features import drop_zero_rows
+from tallymill.session import run_together
 from tallymill.sources.tables import read_table
 from tests.support import plan_of, reads
 
@@ -11,10 +12,20 @@ from tests.support import plan_of, reads
 VECTORISED = {"poi_kernel_svm", "poi_reduced_kernel_svm", "passenger_survival_intervals"}
 
 
+def unsound_operators(plan: str) -> list[str]:
+    operators = "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"
+    return [operator for operator in operators if operator in plan]
+
+
+def test_a_planted_cross_join_is_seen_from_any_thread(spark):
+    rows = spark.range(3)
+    plans = run_together(spark, plan_of, [rows, rows.crossJoin(rows)] * 10)
+    assert [bool(unsound_operators(plan)) for plan in plans] == [False, True] * 10
+
+
 @reads(*catalog.reports())
 def test_plan_has_no_pairwise_join_and_no_row_by_row_python(result):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in result.plan
+    assert not unsound_operators(result.plan)
     assert ("ArrowEvalPython" in result.plan) == (result.name in VECTORISED)
 
 
