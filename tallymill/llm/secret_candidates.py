@@ -4,7 +4,7 @@ Every shape is sought on its own, so no match can hide another: a key within a U
 assignment is proposed as itself. No shape limits the length of a value.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,18 +34,24 @@ _QUOTED = "|".join(rf"(?<={quote})(?:\\.|[^{quote}\r\n])++" for quote in "\"'`")
 _BARE_END = r"""</|[&;,][A-Za-z_]{2,}+=|["'`][>)\]},;]|["'`,;]{1,3}+(?!\S)"""
 _INNER_NAME = rf"""[\w.{{\["'-]*{SECRET_NAME}["']?[ \t]*+[=:]"""
 _BARE = rf"""(?<!["'`])(?!=|{_INNER_NAME})(?:(?!{_BARE_END})\S)++"""
-# Each shape is what leads up to a value, and the value.
+# Each shape is what leads up to a value, the value, and literals of which any match holds one.
 SHAPES = {
-    "key block, web token or issued key": ("(?<![A-Za-z0-9])", "|".join(_KNOWN_FORMS)),
-    "password in a URL": (r"://[^\s:/@]*+:", r"[^\s/]+(?=@)"),
-    "value of a telling name": (SECRET_NAME + _GETS, f"{_QUOTED}|{_BARE}"),
+    "key block, web token or issued key": (
+        "(?<![A-Za-z0-9])",
+        "|".join(_KNOWN_FORMS),
+        ("PRIVATE KEY", "eyJ", *ISSUER_PREFIXES),
+    ),
+    "password in a URL": (r"://[^\s:/@]*+:", r"[^\s/]+(?=@)", "@"),
+    "value of a telling name": (SECRET_NAME + _GETS, f"{_QUOTED}|{_BARE}", "=:>-"),
     "innermost value of any other assignment": (
         r"""[=:][ \t]*+["']?""",
         r"""(?!//|=|[\w.-]++(?:=[^\s=]|://))[^\s"'`,;&@]{6,}+""",
+        "=:",
     ),
     "long token that is no plain word, URL or name being assigned": (
         r"(?<![\w+/-])",
         r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|//)[\w+/-]++(?!=[^\s=]{6})={0,2}",
+        ("",),
     ),
 }
 _ALIGNMENT = r"""[ \t](?<![ \t]{2})[ \t]++(?=[=:]*+[ \t]*+["']?\z)"""
@@ -58,7 +64,12 @@ def candidates(text: Column) -> Column:
     A place is the ``extent`` of the text up to it. A null text has no candidates.
     """
     text = F.coalesce(text, F.lit(""))
-    return F.concat(*(_matches(text, f"{lead}({value})") for lead, value in SHAPES.values()))
+
+    def of_shape(lead: str, value: str, literals: Sequence[str]) -> Column:
+        possible = F.exists(F.lit(list(literals)), lambda literal: text.contains(literal))
+        return F.when(possible, _matches(text, f"{lead}({value})")).otherwise(F.array())
+
+    return F.concat(*(of_shape(*shape) for shape in SHAPES.values()))
 
 
 def extent(text: Column) -> Column:

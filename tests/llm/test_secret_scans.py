@@ -67,7 +67,7 @@ def scanned_plainly(text: str, forest) -> tuple[str, float]:
     words = "(?i)" + "|".join(sorted(forest.dictionary, key=len, reverse=True))
     trees = compile(f"[{', '.join(forest.trees).replace('D,', ',')}]", "trees", "eval")
     hidden, scores = set(), [0.0]
-    for lead, shape in SHAPES.values():
+    for lead, shape, _ in SHAPES.values():
         for found in regex.finditer(f"{lead}({shape})", text, regex.ASCII):
             value, before = found[1], text[: found.start(1)][-CONTEXT_CHARS:]
             features = [
