@@ -3,26 +3,27 @@
 An inner product is the sum of its parts over slices of the dimensions, so each block of rows holds
 one list of partial scores per slice and query.
 
-1. Each block reports the scores of a few rows from the heads of its lists. The k-th best that is
-   gathered is a safe cutoff, because k rows are known to reach it.
-2. The cutoff goes to all blocks. A row can only reach it if one of its parts reaches an equal share
-   of it, so the list entries above that uniform threshold are sufficient.
-3. The missing parts of those rows are looked up, and the rows that reach the cutoff are ranked.
-
-A block thus sends about one score per query instead of k, and few blocks have anything to add.
+1. The first few blocks score the rows at the heads of their lists, and settle their own best k from
+   there. The k-th best that is gathered is a safe cutoff, because k rows are known to reach it.
+2. The cutoff goes to all other blocks. A row can only reach it if one of its parts reaches an equal
+   share of it, so the list entries above that uniform threshold are sufficient.
+3. The missing parts of those rows are looked up, and the rows that reach the cutoff are ranked
+   together with those of the first phase.
+
+A query meets each block once, so no partial score is computed twice. Of b blocks the first phase
+takes the square root, so that about ``2 * k * sqrt(b)`` scores travel per query, not ``k * b``.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import even_shards
-from tallymill.session import ship_package
+from tallymill.session import materialize, ship_package
 
 BLOCK_COMPONENTS = 1 << 19
 _SCORES_AT_ONCE = 1 << 20
@@ -62,47 +63,51 @@ def top_k_search(
     ship_package(rows.sparkSession)
 
     def usable(df: DataFrame) -> DataFrame:
-        return df.select(
-            F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(
-                "array<long>"
-            ).alias("vector")
-        ).where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+        typed = df.select(F.col(vec_id).cast("long"), F.col(vector).cast("array<long>"))
+        complete = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+        return typed.toDF("id", "vector").where(complete)
 
     def in_blocks(df: DataFrame, name: str) -> tuple[DataFrame, int]:
         df, size = df.withColumn("variant", F.xxhash64("id", "vector")), F.size("vector")
         block, count = even_shards(df, F.col("variant"), size + _ROW_COMPONENTS, block_components)
-        return df.withColumn(name, block), count
+        # Stored, so that both phases see a row in the same block.
+        return materialize(df.withColumn(name, block)), count
 
     candidates, row_blocks = in_blocks(usable(rows), "row_block")
     asked, query_blocks = in_blocks(usable(queries).distinct(), "query_block")
     asked = asked.withColumnRenamed("id", "query_id")
 
-    def best_entries(asked: DataFrame, select: Callable, most: int) -> DataFrame:
-        def tiles(df: DataFrame, other: str, count: int):
-            copied = df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    def search(asked: DataFrame, first: int, last: int) -> DataFrame:
+        def tiles(df: DataFrame, other: str, first: int, last: int) -> GroupedData:
+            copied = df.withColumn(other, F.explode(F.sequence(F.lit(first), F.lit(last))))
             return copied.groupBy("query_block", "row_block")
 
-        entries = (
-            tiles(asked, "row_block", row_blocks)
-            .cogroup(tiles(candidates.drop("variant"), "query_block", query_blocks))
+        searched = candidates.where(F.col("row_block").between(first, last)).drop("variant")
+        return (
+            tiles(asked, "row_block", first, last)
+            .cogroup(tiles(searched, "query_block", 0, query_blocks - 1))
             .applyInArrow(
-                lambda left, right: _search_tile(left, right, slices, select, most),
+                lambda left, right: _search_tile(left, right, slices, k),
                 ", ".join(f"{name} long" for name in _ENTRY),
             )
         )
+
+    def best(entries: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
         return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    no_cutoff = F.lit(int(_LONG.min))
-    depth = min(k, math.ceil(2 * k / row_blocks))
-    gathered = best_entries(asked.withColumn("cutoff", no_cutoff), partial(_list_heads, k), depth)
-    cutoffs = gathered.where(F.col("rank") == k).select("query_id", "variant", "score")
-    bounded = asked.join(cutoffs, ["query_id", "variant"], "left")
-    bounded = bounded.withColumn("cutoff", F.coalesce("score", no_cutoff)).drop("score")
-    return best_entries(bounded, _above_threshold, k).select("query_id", "rank", "vec_id", "score")
+    no_cutoff, leading = F.lit(int(_LONG.min)), math.isqrt(row_blocks)
+    ranked = best(search(asked.withColumn("cutoff", no_cutoff), 0, leading - 1))
+    if leading < row_blocks:
+        gathered = materialize(ranked)
+        cutoffs = gathered.where(F.col("rank") == k).select("query_id", "variant", "score")
+        bounded = asked.join(cutoffs, ["query_id", "variant"], "left")
+        bounded = bounded.withColumn("cutoff", F.coalesce("score", no_cutoff)).drop("score")
+        ranked = best(search(bounded, leading, row_blocks - 1).union(gathered.select(*_ENTRY)))
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _list_heads(length: int, lists: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+def _list_heads(lists: np.ndarray, length: int) -> np.ndarray:
     """Marks the rows among the first ``length`` of any list."""
     length = min(length, lists.shape[2])
     return (lists >= np.partition(lists, -length, axis=2)[:, :, -length, None]).any(axis=0)
@@ -114,26 +119,44 @@ def _above_threshold(lists: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
     return (lists >= shares[:, None]).any(axis=0) | (cutoffs == _LONG.min)[:, None]
 
 
-def _search_tile(
-    queries: pa.Table, rows: pa.Table, slices: int, select: Callable, most: int
-) -> pa.Table:
-    """Per query, the ``most`` best of the selected rows that reach its cutoff."""
+def _search_tile(queries: pa.Table, rows: pa.Table, slices: int, k: int) -> pa.Table:
+    """Per query, the ``k`` best rows that reach its cutoff. The list heads supply a missing one."""
     found = [np.empty((len(_ENTRY), 0), np.int64)]
     if len(queries) and len(rows):
-        query_ids, variants, cutoffs = (queries[n].to_numpy() for n in (*_ENTRY[:2], "cutoff"))
+        asked = np.stack([queries[name].to_numpy() for name in (*_ENTRY[:2], "cutoff")])
         row_ids = rows["id"].to_numpy()
         for strip, lists in _score_lists(queries["vector"], rows["vector"], slices):
-            query, row = np.nonzero(select(lists, cutoffs[strip]))
-            score = lists[:, query, row].sum(axis=0).clip(_LONG.min, _LONG.max).astype(np.int64)
-            query = query + strip.start
-            kept = np.flatnonzero((score >= cutoffs[query]) & (row_ids[row] != query_ids[query]))
-            kept = kept[np.lexsort((row_ids[row[kept]], ~score[kept], query[kept]))]
-            kept = kept[np.arange(len(kept)) - query[kept].searchsorted(query[kept]) < most]
-            query = query[kept]
-            found.append([query_ids[query], variants[query], row_ids[row[kept]], score[kept]])
+            query_ids, variants, cutoffs = asked[:, strip]
+            if (cutoffs == _LONG.min).any():
+                heads = _list_heads(lists, k + 1)
+                query, _, score, place = _resolve(lists, heads, cutoffs, query_ids, row_ids)
+                cutoffs[query[place == k]] = score[place == k]
+            sufficient = _above_threshold(lists, cutoffs)
+            entries = _resolve(lists, sufficient, cutoffs, query_ids, row_ids)
+            query, row_id, score = entries[:3, entries[3] <= k]
+            found.append([query_ids[query], variants[query], row_id, score])
     return pa.table(list(np.hstack(found)), list(_ENTRY))
 
 
+def _resolve(
+    lists: np.ndarray,
+    marked: np.ndarray,
+    cutoffs: np.ndarray,
+    query_ids: np.ndarray,
+    row_ids: np.ndarray,
+) -> np.ndarray:
+    """The query, id, exact score and place (from 1) of the marked rows that reach the cutoff."""
+    cells = np.flatnonzero(marked)
+    query, row = np.divmod(cells, len(row_ids))
+    parts = lists.reshape(len(lists), -1).take(cells, axis=1)
+    score = parts.sum(axis=0).clip(_LONG.min, _LONG.max).astype(np.int64)
+    kept = np.flatnonzero(score >= cutoffs[query])
+    kept = kept[row_ids[row[kept]] != query_ids[query[kept]]]
+    kept = kept[np.lexsort((row_ids[row[kept]], ~score[kept], query[kept]))]
+    place = np.arange(len(kept)) - query[kept].searchsorted(query[kept]) + 1
+    return np.stack([query[kept], row_ids[row[kept]], score[kept], place])
+
+
 def _score_lists(
     queries: pa.ChunkedArray, rows: pa.ChunkedArray, slices: int
 ) -> Iterator[tuple[slice, np.ndarray]]:

@@ -32,6 +32,19 @@ def test_many_blocks_give_the_exact_ranking(table, low, high, slices):
     assert_same_rows(found.collect(), by_every_pair(rows, queries, 6))
 
 
+@pytest.mark.parametrize("k, block_components", [(1, 60), (25, 60), (4, 10**6)])
+def test_the_ranking_holds_whether_or_not_the_first_blocks_yield_a_cutoff(
+    table, k, block_components
+):
+    draw = random.Random(k)
+    rows = [(n, [draw.randint(-9, 9) for _ in range(4)]) for n in range(60)]
+    queries, rows = rows[::10], rows + [rows[0]] * 40
+    found = top_k_search(
+        table(SCHEMA, rows), table(SCHEMA, queries), k, block_components=block_components
+    )
+    assert_same_rows(found.collect(), by_every_pair(rows, queries, k))
+
+
 def test_few_ragged_null_and_repeated_rows_with_clashing_columns(table):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [2, 2]), (4, [0, 5])]
     rows = [*usable, usable[0], (None, [9, 9]), (5, None), (6, [1, None])]
