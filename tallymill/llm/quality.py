@@ -6,7 +6,7 @@ never builds a feature vector.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import annotate, by_number, chunks, even_shards, text_of
+from tallymill.llm.batches import annotate, chunks, text_of, trimmed
 from tallymill.llm.words import (
     Words,
+    binaries_from,
     character_grams,
     offsets_of,
     ranges,
@@ -26,17 +27,22 @@ from tallymill.llm.words import (
     sum_by,
     utf8_bytes,
 )
-from tallymill.session import materialize, ship_package
+from tallymill.models.quasi_newton import minimise
+from tallymill.session import cached, materialize, ship_package
 
 MAX_TRAINING_ROWS = 20_000
 _HASH_BITS = 18
 _INTERCEPT = 1 << _HASH_BITS
+_INTERCEPT_SCALING = 1e-3
 _GRAM_WIDTHS = 1, 2, 3
 _REPEAT_WINDOW = 5
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHARD_BYTES = 6 << 20
+# Each task of a training pass returns one gradient of 2 MB.
+_MAX_SHARDS = 64
 _FEATURE_CHUNK_BYTES = 1 << 19
 _CALIBRATION_FOLDS = 5
+_EXAMPLE = "target double, good boolean, slots binary, values binary"
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -122,14 +128,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Train on a random sample of at most ``max_rows`` labelled documents; 1 is good and 0 bad.
 
-    Four fifths are divided into shards, each task fits its shard with the L2 ``penalty`` and both
-    classes weighing the same, and the weights are averaged. Platt scaling on the other fifth turns
-    margins into probabilities. Texts that the counts reject anyway are left out of both, so the
-    model is spent on the others.
+    One logistic regression, with the L2 ``penalty`` and both classes weighing the same, is fitted
+    to four fifths of them. Tasks sum its gradient over about ``shard_bytes`` of text each, which
+    has no effect on the objective. Platt scaling on the other fifth turns margins into
+    probabilities. Texts that the counts reject anyway are left out of both, so the model is spent
+    on the others.
 
     Null ids and labels other than 0 or 1 are ignored. An id with several labels has their mean,
-    and one with several texts is represented by the first in sort order. Without any labelled
-    text the probability is always one half, so that the counts alone decide.
+    and one with several texts is represented by the first in sort order. Unless both classes are
+    among the training rows the probability is always one half, so that the counts alone decide.
     """
     ship_package(docs.sparkSession)
     targets = (
@@ -152,23 +159,21 @@ def fit_quality_model(
     def undecided(words: Words) -> np.ndarray:
         return ~thresholds.base_failed(words.counts, _repeated_words(words))
 
-    def fit_shard(table: pa.Table) -> pa.Table:
-        table = table.filter(undecided(Words.split(table["text"].combine_chunks()))).sort_by("id")
-        cells, wanted = _feature_cells(table["text"].combine_chunks()), table["target"].to_numpy()
-        good = (wanted >= 0.5).astype(int)
-        balance = len(table) / 2 / np.bincount(good)[good]
-        weights = _fit_logistic(*cells, wanted, np.zeros(_INTERCEPT + 1), penalty, balance)
-        sums = np.append(weights, 1) * len(table)
-        return pa.table({"slot": np.flatnonzero(sums), "total": sums[sums != 0]})
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"], _FEATURE_CHUNK_BYTES):
+                part = batch[rows].filter(undecided(Words.split(batch["text"][rows])))
+                yield trimmed(_sparse_rows(part["text"], part["target"]))
 
     held_out = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(_CALIBRATION_FOLDS)) == 0
     training = sample.where(~held_out)
-    shard, shards = even_shards(training, F.xxhash64("id"), F.octet_length("text"), shard_bytes)
-    fits = by_number(training.withColumn("shard", shard), "shard", shards)
-    summed = fits.applyInArrow(fit_shard, "slot long, total double").groupBy("slot").sum("total")
-    # The slot after the weights counts the rows that they are summed over.
-    sums = sum_by(*(column.to_numpy() for column in summed.toArrow().columns), _INTERCEPT + 2)
-    model = QualityModel(sums[:-1] / max(1, sums[-1]))
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = training.repartition(min(math.ceil(size / shard_bytes), _MAX_SHARDS), "id")
+    with cached(shards.mapInArrow(describe, _EXAMPLE)) as examples:
+        sizes = np.array(examples.selectExpr("count_if(NOT good)", "count_if(good)").first())
+        if not sizes.all():
+            return QualityModel(np.zeros(_INTERCEPT + 1))
+        model = QualityModel(_fit_weights(examples, sizes, penalty))
 
     def score(texts: pa.Array) -> list:
         words = Words.split(texts)
@@ -180,6 +185,54 @@ def fit_quality_model(
     return replace(model, slope=slope, shift=shift)
 
 
+def _sparse_rows(texts: pa.Array, targets: pa.Array) -> pa.RecordBatch:
+    """One example per text, with its slots and their values as 32-bit numbers."""
+    rows, slots, values = _feature_cells(texts)
+    order, offsets = rows.argsort(kind="stable"), offsets_of(np.bincount(rows))
+    columns = {"target": targets, "good": pc.greater_equal(targets, 0.5)}
+    for name, cells in ("slots", slots.astype("<i4")), ("values", values.astype("<f4")):
+        columns[name] = binaries_from(cells[order], offsets).cast(pa.binary())
+    return pa.record_batch(columns)
+
+
+def _fit_weights(examples: DataFrame, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """L-BFGS with one pass over the examples per trial. ``sizes`` counts the bad and the good."""
+    class_costs = sizes.sum() / 2 / sizes / penalty
+    # Relative frequencies are small, so the loss is far more curved along the intercept.
+    scaling = np.append(np.ones(_INTERCEPT), _INTERCEPT_SCALING)[None]
+    search, totals = minimise(np.zeros_like(scaling), scaling), None
+    try:
+        while True:
+            _, trials = search.send(totals)
+            totals = _loss_and_gradient(examples, trials[0], class_costs)[None]
+    except StopIteration as finished:
+        return finished.value[0][0]
+
+
+def _loss_and_gradient(
+    examples: DataFrame, weights: np.ndarray, class_costs: np.ndarray
+) -> np.ndarray:
+    """The weighted log loss of all examples, followed by its gradient."""
+    shared = examples.sparkSession.sparkContext.broadcast(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(_INTERCEPT + 2)
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["slots"])):
+            (slots, offsets), (values, _) = utf8_bytes(part["slots"]), utf8_bytes(part["values"])
+            slots, values, offsets = slots.view("<i4"), values.view("<f4"), offsets // 4
+            margins = np.add.reduceat(values * shared.value[slots], offsets[:-1])
+            targets = part["target"].to_numpy()
+            costs = class_costs[part["good"].cast(pa.int8()).to_numpy()]
+            slopes = np.repeat(costs * (_sigmoid(margins) - targets), np.diff(offsets))
+            totals[0] += costs @ (np.logaddexp(0, margins) - targets * margins)
+            totals[1:] += sum_by(slots, values * slopes, _INTERCEPT + 1)
+        yield pa.record_batch({"totals": [totals.tobytes()]})
+
+    partial_sums = examples.mapInArrow(add_up, "totals binary").collect()
+    shared.destroy()
+    return sum(np.frombuffer(row.totals) for row in partial_sums)
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     blank = pc.ascii_is_space(lines.vocabulary).to_numpy(zero_copy_only=False)

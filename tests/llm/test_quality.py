@@ -48,6 +48,26 @@ def test_classifier_is_accurate_and_calibrated_on_unseen_labels(spark, corpus_di
     assert fmean((row.probability - row.quality) ** 2 for row in rows) < 0.03
 
 
+def test_any_number_of_tasks_finds_the_weights_of_a_newton_fit_in_memory(table):
+    rows = [(n, prose(n, 30) + " buy now" * (n % 4 == 0), int(n % 4 > 0)) for n in range(120)]
+    docs = table("doc_id long, text string, quality int", rows)
+    training = docs.where("pmod(xxhash64(doc_id, 'fold'), 5) != 0").toArrow()
+    texts, good = training["text"].combine_chunks(), training["quality"].to_numpy()
+    costs, start = len(good) / 2 / np.bincount(good)[good], np.zeros(quality._INTERCEPT + 1)
+    newton = quality._fit_logistic(*quality._feature_cells(texts), good, start, 0.01, costs)
+    one, many = (quality.fit_quality_model(docs, docs, shard_bytes=n) for n in (10**8, 4000))
+    assert np.linalg.norm(one.weights - many.weights) < 1e-4 * np.linalg.norm(newton)
+    assert np.linalg.norm(one.weights - newton) < 0.02 * np.linalg.norm(newton)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_leave_the_decision_to_the_counts(table, label):
+    rows = [(n, prose(n, 20), label) for n in range(20)]
+    docs = table("doc_id long, text string, quality int", rows)
+    judged = quality.judge_quality(docs, quality.fit_quality_model(docs, docs))
+    assert set(judged.select("kept", "probability").collect()) == {(True, 0.5)}
+
+
 def test_scoring_weighs_the_features_that_training_sees():
     texts = pa.array([text or "" for text in AWKWARD_TEXTS])
     rows, slots, values = quality._feature_cells(texts)
