@@ -27,10 +27,12 @@ from tallymill.sources import files
 
 _CACHED_SEGMENTS = 100_000
 _LONGEST_WORD = 100
+# Longer words are swept too, as far as this many of them advance together.
+_FEWEST_SWEPT = 16
 
 # How a tokenizer with word ends splits text; plain byte-level ones have a like pattern built in.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_OTHER, _BLANK, _WIDE_BLANK, _LETTER, _DIGIT, _SIGN, _APOSTROPHE = _KINDS = range(7)
+_OTHER, _BLANK, _WIDE_BLANK, _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _MARK = _KINDS = range(8)
 _BASIC_PLANE = 0x10000
 
 
@@ -72,6 +74,11 @@ class BpeTokenizer:
         """Whole texts as words, numbers and runs of signs, each with the blanks before it."""
         points, text_starts = code_points(texts)
         kinds = self._kinds.take(points, mode="clip")
+        if len(marks := np.flatnonzero(kinds == _MARK)):
+            # Marks split like signs, unless an accent after them may reach the letter before them.
+            ends = marks[np.append(np.diff(marks) > 1, True)] + 1
+            following = kinds.take(ends[ends.searchsorted(marks, "right")], mode="clip")
+            kinds[marks] = np.where(following == _OTHER, _OTHER, _SIGN)
         cuts = np.ones(len(points) + 1, bool)
         cuts[1:-1] = self._cut_between.take(kinds[:-1] * len(_KINDS) + kinds[1:])
         cuts[text_starts] = True
@@ -94,7 +101,7 @@ class BpeTokenizer:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Some 32-bit integers for each segment in one array, and the offsets of the texts in it.
 
-        Short runs of letters are one piece each, and go to ``of_words`` together. It gets their
+        Runs of letters are one piece each, and most go to ``of_words`` together. It gets their
         symbols with offsets and the number of symbols per character with offsets, and returns
         integers with offsets. ``of_other`` gives the integers of any other segment, as bytes.
         """
@@ -107,7 +114,8 @@ class BpeTokenizer:
         foreign = ~letter & ((widths > 0) | (points > ord(" ")))
         foreign[offsets[:-1]] &= points[offsets[:-1]] != ord(" ")
         is_word = (np.diff(offsets_of(foreign)[offsets]) == 0) & letter[offsets[1:] - 1]
-        is_word &= lengths <= _LONGEST_WORD
+        long_words = np.sort(lengths[is_word & (lengths > _LONGEST_WORD)])
+        is_word &= lengths <= long_words[: 1 - _FEWEST_SWEPT].max(initial=_LONGEST_WORD)
 
         in_word, char_offsets = np.repeat(is_word, lengths), offsets_of(lengths[is_word])
         spellings = pa.array(
@@ -177,6 +185,9 @@ class BpeTokenizer:
     def _kinds(self) -> np.ndarray:
         """The kind of each character of the basic plane, then one entry for all others."""
         in_special_strings = set().union(*self.special_strings)
+        chars = list(map(chr, range(_BASIC_PLANE)))
+        composed = (char for char in chars if unicodedata.is_normalized("NFC", char))
+        accents = set().union(*(unicodedata.normalize("NFD", char)[1:] for char in composed))
 
         def kind(char: str) -> int:
             if char.isspace():
@@ -187,9 +198,11 @@ class BpeTokenizer:
                 return _OTHER
             if char in "'0123456789":
                 return _DIGIT if char.isdigit() else _APOSTROPHE
+            if unicodedata.category(char)[0] == "M":
+                return _OTHER if char in accents or unicodedata.decomposition(char) else _MARK
             return _SIGN if unicodedata.category(char)[0] in "PS" else _OTHER
 
-        return np.array([*map(kind, map(chr, range(_BASIC_PLANE))), _OTHER], np.uint8)
+        return np.array([*map(kind, chars), _OTHER], np.uint8)
 
     @cached_property
     def _cut_between(self) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Prefix tables against encoding every prefix with the tokenizer's own library."""
 
 import json
+import random
 
 import pyarrow as pa
 import pytest
@@ -56,6 +57,25 @@ def test_no_character_of_the_basic_plane_is_cut_from_its_piece(spark, name):
         assert ids[offsets[row] : offsets[row + 1]].tolist() == tokenizer.library.encode(text).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize(
+    "alphabet", ["กขคงนมรสอาเแั่้ิีุู", "कनरसमाि्ीें़ ।", "ae s'!1\u0e38\u0316\u0301\u0323ก", "etaoinshr"]
+)
+def test_marks_and_long_words_are_counted_at_every_prefix(spark, name, alphabet):
+    tokenizer, draw = load_tokenizer(spark, name), random.Random(0)
+    texts = ["".join(draw.choices(alphabet, k=100 + 3 * n)) for n in range(30)]
+    table, _ = token_counts.PrefixCounter(tokenizer).tables(pa.array(texts))
+    prefixes = (text[: end + 1] for text in texts for end in range(len(text)))
+    assert table.tolist() == [count(tokenizer, prefix) for prefix in prefixes]
+    ids = [n for text in texts for n in tokenizer.library.encode(text).ids]
+    assert tokenizer.encode(pa.array(texts))[0].tolist() == ids
+
+
+def test_unspaced_text_is_cut_at_its_marks(tokenizer):
+    segments = tokenizer.segments(pa.array(["ที่นี่ที่"]))
+    assert segments.vocabulary.to_pylist() == ["ท", "\u0e35\u0e48", "น"]
+
+
 def test_report_counts_whole_texts_without_a_shuffle(spark, corpus_dir, documents, tokenizer):
     result = reports.token_counts(spark, corpus_dir)
     rows = result.collect()
