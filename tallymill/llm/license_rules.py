@@ -43,13 +43,14 @@ def parse_rules(priority: int, table: str) -> list[Rule]:
 
 
 _DENIALS = """
-- under        (?:not|never|no longer) (?:LICENSEd|released|available|distributed) under (?:the |an? )?[^ ]+
+- under        (?:not|never|no longer) (?:LICENSEd|released|available|distributed) under (?:the terms (?:and conditions )?of )?(?:the |an? )?(?:gnu )?[^ ]+
 - domain       (?:not|never|no longer) (?:yet )?in the public domain
 - incompatible incompatible with (?:the )?[^ ]+
 - compatible   not compatible with (?:the )?[^ ]+
 - compatible   (?:a?gpl|lgpl|mit|bsd) compatible
 - unlike       unlike the [^ ]+ LICENSE
 - non          non proprietary
+- artistic     (?:takes?|took|taken|taking|some|much|little|bit of|lot of) artistic LICENSE
 """
 
 _CLAUSES = """

@@ -25,6 +25,10 @@ STATEMENTS = {
     "Copyright (c) 2020. Tous droits réservés.": ["all-rights-reserved", "copyright"],
     "Permission is hereby granted,\n * free of charge, to any person obtaining a copy": ["mit"],
     "Er kam mit dem Zug. Submit license plates; GPL-compatible.": [],
+    "Not available under the terms of the GPL.": [],
+    "No longer distributed under the terms and conditions of the GNU GPL v2.": [],
+    "The film took some artistic license.": [],
+    "Released under the Artistic License.": ["artistic"],
 }
 
 
@@ -48,6 +52,20 @@ def test_the_keyword_gate_lets_every_match_through(data):
         assert set(rule.keywords) & set(data.draw(st.from_regex(pattern, fullmatch=True)).split())
 
 
+def test_gated_detections_equal_a_scan_with_every_rule(table, documents):
+    texts = [*STATEMENTS, " ".join(STATEMENTS)]
+    texts += [row["text"] for row in documents.values() if 0 < len(row["text"] or "") < 600]
+    for row in scan_licenses(table("text string", [(text,) for text in texts])).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row.text.translate(LOWER_CASE))
+        line = f" {' '.join(words)} "
+        expected = {
+            (number, line.count(" ", 0, match.start()), match[0].count(" "))
+            for number, rule in enumerate(RULES)
+            for match in re.finditer(f" (?:{rule.pattern})(?= )", line)
+        }
+        assert {(d.rule, d.first_word, d.n_words) for d in row.detections} == expected
+
+
 def test_spans_ties_repeated_rows_and_clashing_columns(table):
     rules = parse_rules(NAME, "first b a b\nsecond b a b\ninner b b\noverlapping c b c")
     docs = table("text string, labels int", [("é😀 (A,  b) c", 1)] * 2 + [(None, None)])
