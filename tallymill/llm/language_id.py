@@ -17,17 +17,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import annotate, chunks, text_of, trimmed
 from tallymill.llm.words import Words, character_grams, offsets_of, ranges, sum_by
+from tallymill.operators.joins import lookup_join, salted_join
 from tallymill.session import materialize, ship_package
 
 UNDETERMINED = "und"
 MIN_FREQUENCY = 1e-6
 MAX_ENTRIES = 10_000_000
 _WHOLE_WORD = 0
+# In place of a language's number: every known feature gains 1, so that sums count them.
+_ANY = -1
 # With this seed a word has the same hash in Python as from Spark's xxhash64.
 _SPARK_SEED = 42
 
@@ -41,6 +44,18 @@ class _Frequencies:
     languages: np.ndarray
     gains: np.ndarray
 
+    def totals(
+        self, word: np.ndarray, hashes: np.ndarray, shape: tuple[int, int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gains of the listed features summed by language and word, and how many a word has."""
+        feature = self.features.get_indexer(hashes)
+        word, feature = word[feature >= 0], feature[feature >= 0]
+        users = self.offsets[feature + 1] - self.offsets[feature]
+        entry = ranges(self.offsets[feature], users)
+        cell = self.languages[entry].astype(np.int64) * shape[1] + np.repeat(word, users)
+        sums = sum_by(cell, self.gains[entry], shape[0] * shape[1])
+        return sums.reshape(shape), np.bincount(word, minlength=shape[1])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -75,14 +90,8 @@ class LanguageModel:
         for width, table in self.tables.items():
             pending = np.flatnonzero(~known)
             word, hashes = _features(vocabulary.take(pending), width)
-            feature = table.features.get_indexer(hashes)
-            word, feature = word[feature >= 0], feature[feature >= 0]
-            users = table.offsets[feature + 1] - table.offsets[feature]
-            entry = ranges(table.offsets[feature], users)
-            cell = table.languages[entry].astype(np.int64) * len(pending) + np.repeat(word, users)
-            sums = sum_by(cell, table.gains[entry], len(gains) * len(pending))
-            found = np.bincount(word, minlength=len(pending))
-            gains[:, pending] = sums.reshape(len(gains), -1) / np.maximum(found, 1)
+            sums, found = table.totals(word, hashes, (len(gains), len(pending)))
+            gains[:, pending] = sums / np.maximum(found, 1)
             known[pending] = found > 0
         return gains, known
 
@@ -98,8 +107,8 @@ def fit_language_model(
     """Count the words and n-grams of all rows that have a language. Repeated rows count each time.
 
     Every feature is kept. Those that make up at least ``min_frequency`` of their kind in some
-    language are collected, at most ``1 / min_frequency`` per language and kind, and the others stay
-    in a table. More than ``max_entries`` to collect raise ``ValueError``.
+    language are collected, and the others stay in a table. That floor is raised until at most
+    ``max_entries`` are collected. It decides where a feature is looked up, never a score.
     """
     ship_package(docs.sparkSession)
     widths = [_WHOLE_WORD, *range(longest_gram, 0, -1)]
@@ -131,10 +140,12 @@ def fit_language_model(
     gain = F.log10(share / F.col("floor")).cast("float").alias("gain")
     shares = counts.join(F.broadcast(totals.join(floors, "width")), ["lang", "width"])
     every = shares.select("width", "feature", "lang", gain)
-    common = materialize(shares.where(share >= min_frequency).select("width", "feature"))
-    kept = materialize(every.join(common, ["width", "feature"], "left_semi"))
-    if kept.count() > max_entries:
-        raise ValueError(f"The model has over {max_entries} entries; raise min_frequency")
+    while True:
+        common = materialize(shares.where(share >= min_frequency).select("width", "feature"))
+        kept = materialize(every.join(common, ["width", "feature"], "left_semi"))
+        if kept.count() <= max(max_entries, 0):
+            break
+        min_frequency = max(4 * min_frequency, MIN_FREQUENCY)
     entries = kept.toArrow().sort_by("feature")
     languages = sorted({row.lang for row in totals.collect()})
 
@@ -178,11 +189,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         _rare_means(docs.select(text_of(text).alias("text")), model, shared).toDF(key, rare)
     )
     count = F.greatest(n_words, F.lit(1))
-    rare_gains = F.coalesce(f"{rare}.gains", F.array(F.lit(0.0)))
-    per_word = F.zip_with(
-        sums, rare_gains, lambda own, mean: (own + F.zeroifnull(mean) * F.col(n_rare)) / count
-    )
-    known = 1 - F.col(n_rare) * (1 - F.zeroifnull(f"{rare}.known")) / count
+
+    def rare_mean(language: Column) -> Column:
+        return F.zeroifnull(F.try_element_at(rare, language))
+
+    per_word = F.transform(sums, lambda own, n: (own + rare_mean(n) * F.col(n_rare)) / count)
+    known = 1 - F.col(n_rare) * (1 - rare_mean(F.lit(_ANY))) / count
     top, lettered = F.array_max(means), F.col(n_words) > 0
     odds = F.aggregate(means, F.lit(0.0), lambda total, mean: total + F.pow(10.0, mean - top))
     best = F.element_at(F.lit(model.languages), F.array_position(means, top).cast("int"))
@@ -194,8 +206,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return joined.withColumns(verdict).drop(*temporary)
 
 
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, to which ``identify_languages`` gives a language and ``min_score``.
+
+    Only digests of the rejected texts travel, unless there are too many of them to broadcast.
+    """
+    digest = F.md5(text_of(text)).alias("digest")
+    judged = identify_languages(docs.select(digest, text_of(text).alias("text")), model)
+    rejected = judged.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
+    rows = docs.select(digest, F.col(doc_id).alias("id"), F.struct("*").alias("row"))
+    kept = lookup_join(rows, rejected.select("digest").distinct(), "digest", ["id"], "left_anti")
+    return kept.select("row.*")
+
+
 def _rare_means(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
-    """By hash of a text: the mean ``gains`` of its uncommon words, and their ``known`` share."""
+    """By hash of a text: a map from languages' numbers to the mean gain of its uncommon words."""
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value.tables[_WHOLE_WORD].features
@@ -208,47 +239,87 @@ def _rare_means(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> Da
                 spelt = words.vocabulary.take(words.codes[rare])
                 yield trimmed(pa.record_batch({"key": keys, "word": spelt}))
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for width, table in list(shared.value.tables.items())[1:]:
-                word, hashes = _features(batch["word"], width)
-                found = batch.take(word).append_column("width", pa.repeat(width, len(word)))
-                yield found.append_column("feature", pa.array(hashes))
-                # A word with a common n-gram never backs off to shorter ones.
-                settled = word[table.features.get_indexer(hashes) >= 0]
-                batch = batch.take(np.setdiff1d(np.arange(len(batch)), settled))
-
-    gains = {f"gain_{n}": language for n, language in enumerate(model.languages)}
-    own = (F.when(F.col("lang") == name, F.col("gain")).otherwise(0.0) for name in gains.values())
-    table = model.entries.groupBy("width", "feature").agg(
-        *(F.max(gain).alias(name) for name, gain in zip(gains, own))
-    )
-    word_table = table.where(F.col("width") == _WHOLE_WORD).hint("merge")
-    gram_table = table.where(F.col("width") != _WHOLE_WORD).hint("merge")
+    language = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).cast("int")
+    gains = F.collect_list(F.struct(language.alias("language"), "gain")).alias("gains")
+    table = model.entries.groupBy("width", "feature").agg(gains)
+    is_word, unseen = F.col("width") == _WHOLE_WORD, F.when(F.isnull("feature"), F.col("word"))
     # The words that no language has stay apart; all others of a text are added up at once.
     uses = materialize(
         texts.withColumn("key", F.xxhash64("text"))
         .mapInArrow(rare_words, "key long, word string")
-        .join(word_table, F.xxhash64("word") == F.col("feature"), "left")
-        .groupBy("key", F.when(F.isnull("feature"), F.col("word")).alias("word"))
-        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in gains))
+        .join(table.where(is_word).hint("merge"), F.xxhash64("word") == F.col("feature"), "left")
+        .select("key", unseen.alias("word"), F.posexplode_outer("gains"))
+        .groupBy("key", "word", F.col("col.language").alias("language"))
+        .agg(F.count_if(F.zeroifnull("pos") == 0).alias("n"), F.sum("col.gain").alias("gain"))
     )
-    backed_off = (
-        uses.where("word IS NOT NULL")
-        .select("key", "word", F.col("n").alias("known"))
-        .mapInArrow(grams, "key long, word string, known long, width long, feature long")
-        .join(gram_table, ["width", "feature"])
-        .groupBy("key", "word", "known", "width")
-        .agg(*((F.avg(name) * F.col("known")).alias(name) for name in gains))
-        .groupBy("key", "word", "known")
-        .agg(*(F.max_by(name, "width").alias(name) for name in gains))
+    asked = uses.where("word IS NOT NULL").select("key", "word", "n")
+    answers = _back_off(materialize(asked.select("word").distinct()), table.where(~is_word), shared)
+    backed_off = salted_join(asked, answers, "word", ["key"])
+    sums = (
+        uses.select("key", "language", "gain", "n")
+        .union(backed_off.select("key", "language", F.col("gain") * F.col("n"), F.lit(0)))
+        .repartition("key")
+        .groupBy("key", "language")
+        .agg(F.sum("gain").alias("gain"), F.sum("n").alias("n"))
     )
-    seen = uses.withColumn("known", F.when(F.isnull("word"), F.col("n")))
-    known, *means = (F.sum(name) / F.sum("n") for name in ["known", *gains])
+    real = F.col("language") != _ANY
+    known = F.sum(F.when(real, F.col("n")).when(~real, F.col("gain")))
+    totals = F.map_concat(
+        F.map_from_entries(F.collect_list(F.when(real, F.struct("language", "gain")))),
+        F.create_map(F.lit(_ANY), known),
+    )
+    by_text = sums.groupBy("key").agg(totals.alias("totals"), F.sum("n").alias("n"))
+    return by_text.select("key", F.transform_values("totals", lambda _, total: total / F.col("n")))
+
+
+def _back_off(words: DataFrame, grams: DataFrame, shared: Broadcast) -> DataFrame:
+    """The ``gain`` of each distinct unseen ``word`` by ``language``, from its widest known n-grams.
+
+    Common n-grams are added up where the word is, and only the others are joined to ``grams``.
+    """
+
+    def trials(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            pending = batch["word"]
+            for width, table in list(shared.value.tables.items())[1:]:
+                word, hashes = _features(pending, width)
+                common = table.features.get_indexer(hashes) >= 0
+                yield width, pending, word, hashes, common
+                # A word with a common n-gram never backs off to shorter ones.
+                pending = pending.filter(np.bincount(word[common], minlength=len(pending)) == 0)
+
+    def common_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, pending, word, hashes, _ in trials(batches):
+            shape = len(shared.value.languages), len(pending)
+            sums, found = shared.value.tables[width].totals(word, hashes, shape)
+            totals = np.vstack([found, sums]).T[found > 0].astype(np.float32)
+            row, column = np.nonzero(totals)
+            values = (column + _ANY).astype(np.int32), totals[row, column]
+            entries = pa.StructArray.from_arrays(values, ["language", "gain"])
+            gains = pa.ListArray.from_arrays(offsets_of(np.bincount(row)), entries)
+            columns = [pending.filter(found > 0), pa.repeat(width, len(gains)), gains]
+            yield pa.record_batch(columns, ["word", "width", "gains"])
+
+    def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pending, word, hashes, common in trials(batches):
+            yield pa.record_batch({"word": pending.take(word[~common]), "feature": hashes[~common]})
+
+    schema = "word string, width long, gains array<struct<language: int, gain: float>>"
+    counted = F.expr(f"array_append(gains, named_struct('language', {_ANY}, 'gain', 1F))")
+    asked = words.mapInArrow(rare_grams, "word string, feature long")
+    looked_up = salted_join(asked, grams.hint("merge"), "feature", ["word"])
+    widest = F.max(F.when(F.col("language") == _ANY, F.struct("width", "gain")))
     return (
-        seen.unionByName(backed_off, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.struct(F.array(*means).alias("gains"), known.alias("known")))
+        words.mapInArrow(common_totals, schema)
+        .union(looked_up.select("word", "width", counted))
+        .repartition("word")
+        .select("word", "width", F.inline("gains"))
+        .groupBy("word", "width", "language")
+        .agg(F.sum("gain").alias("gain"))
+        .withColumn("found", widest.over(Window.partitionBy("word")))
+        .where("width = found.width")
+        .selectExpr("word", "language", "gain / found.gain AS gain")
+        .hint("merge")
     )
 
 
