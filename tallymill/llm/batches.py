@@ -12,7 +12,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,6 +105,10 @@ def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
 
     Unlike a hash, that loads all tasks alike, and their number follows the size of the data.
     """
-    enough = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count, enough), math.ceil(count / _SHARDS_PER_TASK))
-    return rows.repartitionById(tasks, column).groupBy(column)
+    return rows.repartitionById(task_count(rows.sparkSession, count), column).groupBy(column)
+
+
+def task_count(spark: SparkSession, shards: int) -> int:
+    """A task per shard, until the cluster has plenty of tasks; then several shards per task."""
+    enough = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(min(shards, enough), math.ceil(shards / _SHARDS_PER_TASK))

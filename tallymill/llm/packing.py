@@ -5,22 +5,25 @@ are routed to the shortest tier that holds them, each tier is packed by best fit
 windows are filled from shorter tiers, and windows of like cost are grouped into training steps.
 """
 
+import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import by_number, chunks, even_shards, text_of, trimmed
+from tallymill.llm.batches import by_number, chunks, even_shards, task_count, text_of, trimmed
 from tallymill.llm.tokenizer import BpeTokenizer
 from tallymill.llm.words import binaries_from, offsets_of
 from tallymill.session import ship_package
 
 TIERS = (128, 512, 2048)
 SHARD_BYTES = 8 << 20
+STRETCH_STEPS = 8
 _ROW_BYTES = 64
 _COLUMNS = "start length doc_tokens sequence_id offset context step_id worker".split()
 
@@ -43,6 +46,8 @@ def pack_documents(
     text: str = "text",
     shard_bytes: int = SHARD_BYTES,
     seed: int = 0,
+    order: Sequence[str | Column] = (),
+    stretch_steps: int = STRETCH_STEPS,
 ) -> DataFrame:
     """One row per piece of a document; each of its ids, and then ``end_id``, is in exactly one.
 
@@ -53,41 +58,114 @@ def pack_documents(
     Documents are shuffled once, into random shards of about ``shard_bytes`` of text, and tokenised
     and packed there. Every sequence fills its window, except one of the shortest tier per shard.
 
+    With an ``order``, such as a mix's, the shards are ranges of it instead, and are packed about
+    ``stretch_steps`` steps at a time. Sequence and step ids then rise along it: the steps up to any
+    one hold a prefix of the documents, give or take one stretch, its last document and a step per
+    tier. Spark samples the ends of the ranges, so they may differ between runs.
+
     A null or empty text is the one id ``end_id``, and a long one is cut into whole windows and a
     rest. Rows with a null or repeated id are packed like any other. Other columns are ignored.
     """
     tiers = sorted(set(tiers))
-    if not tiers or tiers[0] < 1 or workers < 1:
-        raise ValueError("Context sizes and the number of workers must be positive")
+    if not tiers or min(tiers[0], workers, stretch_steps) < 1:
+        raise ValueError("Context sizes and the numbers of workers and steps must be positive")
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    stretch = stretch_steps * workers * tiers[-1] if order else math.inf
 
-    def pack_shard(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("draw")
+    def pack_shard(table: pa.Table, first_id: int) -> pa.Table:
         texts = table["text"].combine_chunks()
         encoded = [shared.value.encode(texts[rows]) for rows in chunks(texts, 2 * shard_bytes)]
         ids = np.concatenate([np.insert(part, offsets[1:], end_id) for part, offsets in encoded])
         lengths = np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded])
-        placed = sorted(_place(lengths.tolist(), tiers, workers, key[0].as_py() << 32))
+        placed = sorted(_place(lengths.tolist(), tiers, workers, first_id, stretch))
         documents, *values = np.array(placed, np.int64).T
         columns = dict(zip(_COLUMNS, values))
         pieces = binaries_from(ids.astype("<u4"), offsets_of(columns["length"])).cast(pa.binary())
         return pa.table({"doc_id": table["doc_id"].take(documents), **columns, "ids": pieces})
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    def pack_group(key: tuple, table: pa.Table) -> pa.Table:
+        return trimmed(pack_shard(table.sort_by("draw"), key[0].as_py() << 32))
+
+    def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = 0
+        for table in _consecutive_shards(batches, shard_bytes):
+            pieces = trimmed(pack_shard(table, max(next_id, table["range"][0].as_py() << 32)))
+            next_id = int(pieces["sequence_id"].to_numpy().max()) + 1
+            yield from pieces.to_batches()
+
+    rows = docs.select(F.col(doc_id).cast("long"), text_of(text), F.struct(*order))
+    rows = rows.toDF("doc_id", "text", "place")
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     size = F.octet_length("text") + _ROW_BYTES
-    shard, shards = even_shards(rows, F.col("draw"), size, shard_bytes)
     schema = ", ".join([f"{name} long" for name in ["doc_id", *_COLUMNS]] + ["ids binary"])
-    sharded = by_number(rows.withColumn("shard", shard), "shard", shards)
-    return sharded.applyInArrow(lambda key, table: trimmed(pack_shard(key, table)), schema)
+    if order:
+        shards = math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
+        return (
+            rows.repartitionByRange(task_count(docs.sparkSession, shards), "place", "draw")
+            .sortWithinPartitions("place", "draw")
+            .select("doc_id", "text", F.spark_partition_id().alias("range"))
+            .mapInArrow(pack_range, schema)
+        )
+    shard, shards = even_shards(rows, F.col("draw"), size, shard_bytes)
+    sharded = by_number(rows.drop("place").withColumn("shard", shard), "shard", shards)
+    return sharded.applyInArrow(pack_group, schema)
+
+
+def stored_order(docs: DataFrame) -> list[Column]:
+    """The order in which a Parquet table was written, which a scan alone does not keep.
+
+    Rows that are not read straight from such a table have none.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        order = [stored["file_path"], stored["row_index"]]
+        docs.select(*order)
+    except AnalysisException:
+        return []
+    return order
 
 
 def plan_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
     """For documents of these lengths, the windows of each of the ascending context sizes."""
-    waiting: dict[int, list[Piece]] = {context: [] for context in tiers}
+    return next(_plans(lengths, tiers, math.inf))
+
+
+def _consecutive_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
+    """Runs of whole rows with about ``shard_bytes`` of text, however the rows are batched."""
+    held, size = [], 0
+    for batch in batches:
+        for rows in chunks(batch["text"], max(1, shard_bytes // 8)):
+            held.append(batch[rows])
+            size += held[-1].nbytes
+            if size > shard_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _plans(
+    lengths: Sequence[int], tiers: Sequence[int], stretch: float
+) -> Iterator[dict[int, list[list[Piece]]]]:
+    """The windows of each ``stretch`` of tokens. What fills no window joins the next stretch."""
+    pieces, tokens = [], 0
     for document, length in enumerate(lengths):
-        _route(Piece(length, document, 0), waiting)
+        if tokens >= stretch:
+            plan = _plan(pieces, tiers)
+            shortest = plan[tiers[0]]
+            pieces = shortest.pop() if shortest and _tokens(shortest[-1]) < tiers[0] else []
+            tokens = 0
+            yield plan
+        pieces.append(Piece(length, document, 0))
+        tokens += length
+    yield _plan(pieces, tiers)
+
+
+def _plan(pieces: Iterable[Piece], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
+    waiting: dict[int, list[Piece]] = {context: [] for context in tiers}
+    for piece in pieces:
+        _route(piece, waiting)
     plan = {}
     for context in reversed(tiers):
         plan[context] = windows = _best_fit(waiting.pop(context), context)
@@ -157,27 +235,42 @@ def _close_gaps(windows: list[list[Piece]], context: int) -> list[Piece]:
     return unfilled[0] if unfilled else []
 
 
+def _steps(
+    plans: Iterable[dict[int, list[list[Piece]]]], tiers: Sequence[int], workers: int
+) -> Iterator[tuple[int, list[list[Piece]]]]:
+    """The context and the windows of each step.
+
+    A step takes windows of one tier that are neighbours in cost, as many as give each worker the
+    tokens of one longest window. Windows that make no whole step wait for the next plan.
+    """
+    waiting: dict[int, list[list[Piece]]] = {context: [] for context in tiers}
+    plans = list(plans)
+    for plan in plans:
+        for context, windows in plan.items():
+            queue, per_step = waiting[context] + windows, workers * (tiers[-1] // context)
+            ready = len(queue) if plan is plans[-1] else len(queue) // per_step * per_step
+            windows, waiting[context] = queue[:ready], queue[ready:]
+            windows.sort(key=lambda window: -sum(piece.length**2 for piece in window))
+            for first in range(0, ready, per_step):
+                yield context, windows[first : first + per_step]
+
+
 def _place(
-    lengths: list[int], tiers: Sequence[int], workers: int, first_id: int
+    lengths: list[int], tiers: Sequence[int], workers: int, first_id: int, stretch: float
 ) -> Iterator[tuple]:
     """Each piece's document and columns, with steps balanced in tokens and in attention cost.
 
-    A step takes windows of one tier that are neighbours in cost, as many as give each worker the
-    tokens of one longest window, and deals them out forwards and backwards in turn.
+    A step's windows are dealt out forwards and backwards in turn.
     """
-    sequence = step = first_id
-    for context, windows in plan_windows(lengths, tiers).items():
-        windows.sort(key=lambda window: -sum(piece.length**2 for piece in window))
-        per_step = workers * (tiers[-1] // context)
-        for first in range(0, len(windows), per_step):
-            for turn, window in enumerate(windows[first : first + per_step]):
-                lap, seat = divmod(turn, workers)
-                assignment, offset = (context, step, workers - 1 - seat if lap % 2 else seat), 0
-                for length, document, start in window:
-                    yield document, start, length, lengths[document], sequence, offset, *assignment
-                    offset += length
-                sequence += 1
-            step += 1
+    sequence, steps = first_id, _steps(_plans(lengths, tiers, stretch), tiers, workers)
+    for step, (context, windows) in enumerate(steps, first_id):
+        for turn, window in enumerate(windows):
+            lap, seat = divmod(turn, workers)
+            assignment, offset = (context, step, workers - 1 - seat if lap % 2 else seat), 0
+            for length, document, start in window:
+                yield document, start, length, lengths[document], sequence, offset, *assignment
+                offset += length
+            sequence += 1
 
 
 def _tokens(window: list[Piece]) -> int:

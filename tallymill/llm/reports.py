@@ -5,6 +5,8 @@
 ``<name>.parquet``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +104,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that never saw the fifth that is ``held_out``."""
+    """Each document's language, by a model that never saw the fifth that is ``held_out``.
+
+    A document without an id is not held out.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
     predicted = identify_languages(docs.drop("lang"), fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -182,9 +187,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, order: Sequence[str | Column] = ()) -> DataFrame:
     """The pieces of the given documents under the production settings, with ids and checksums."""
-    pieces = pack_documents(docs, load_tokenizer(docs.sparkSession, TOKENIZER), END_ID)
+    pieces = pack_documents(docs, load_tokenizer(docs.sparkSession, TOKENIZER), END_ID, order=order)
     return pieces.select(
         *pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:]
     )

@@ -10,6 +10,8 @@ import regex
 
 from tallymill.llm import reports
 from tallymill.llm.language_id import MIN_FREQUENCY, fit_language_model, identify_languages
+from tallymill.operators import joins
+from tallymill.sources.tables import write_table
 
 TRAINING = {"de": "der Hund und die Katze, der Bär", "en": "the dog and the cat die; the bear"}
 
@@ -87,6 +89,32 @@ def test_without_languages_all_rows_stay_and_are_undetermined(table):
     ).collect() == [(None, "the dog", 0.0, "und")] * 2
 
 
-def test_an_oversized_model_is_refused(table):
-    with pytest.raises(ValueError, match="min_frequency"):
-        fit_language_model(table("lang string, text string", TRAINING.items()), max_entries=10)
+@pytest.mark.parametrize("max_entries", [0, 30])
+def test_features_beyond_the_broadcast_bound_are_joined_with_equal_scores(table, max_entries):
+    training = table("lang string, text string", TRAINING.items())
+    model = fit_language_model(training, min_frequency=0.025, max_entries=max_entries)
+    assert sum(len(held.gains) for held in model.tables.values()) <= max_entries
+    texts = [("The dog die",), ("Hunde Bären",), ("bearded cathedral ккк",)]
+    for row in identify_languages(table("text string", texts), model).collect():
+        language, score = direct_prediction(row.text)
+        assert row == (row.text, language, pytest.approx(score, rel=1e-4))
+
+
+def test_hot_unseen_words_and_grams_are_salted_without_changing_scores(table, monkeypatch, caplog):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    training = table("lang string, text string", TRAINING.items())
+    model = fit_language_model(training, min_frequency=0.2)
+    texts = [(f"bearded hunde{'x' * n}",) for n in range(30)]
+    with caplog.at_level("INFO", joins.logger.name):
+        rows = identify_languages(table("text string", texts), model).collect()
+    salted = {key for count, key in (record.args for record in caplog.records) if count}
+    assert salted == {"word", "feature"} and len(rows) == len(texts)
+    for row in rows:
+        language, score = direct_prediction(row.text)
+        assert row == (row.text, language, pytest.approx(score, rel=1e-4))
+
+
+def test_a_document_without_an_id_is_learned_from(spark, table, tmp_path):
+    docs = table("doc_id long, text string, lang string", [(None, "the dog", "en")])
+    write_table(docs, str(tmp_path), "documents")
+    assert reports.language_predictions(spark, str(tmp_path)).collect() == [(None, False, "en", 1)]

@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.llm import reports
-from tallymill.llm.packing import pack_documents, plan_windows
+from tallymill.llm.mixing import mixed_documents
+from tallymill.llm.packing import pack_documents, plan_windows, stored_order
+from tallymill.sources.tables import write_table
 from tests.llm.samples import prose
 from tests.support import assert_same_rows
 
@@ -76,3 +78,25 @@ def test_odd_rows_round_trip_in_many_shards_whatever_the_layout(table, tokenizer
     assert found == Counter(
         entry for n, text in rows for entry in placed(n, id_bytes(tokenizer, text))
     )
+
+
+def test_every_prefix_of_the_steps_keeps_the_shares_of_a_stored_mix(table, tokenizer, tmp_path):
+    # With its end, a text has one token per two characters.
+    rows = [(n, "a " * (n % 23) + "  ", "books" if n % 4 else "web") for n in range(6000)]
+    docs = table("doc_id long, text string, source string", rows)
+    mixed = mixed_documents(docs, weights={"web": 1, "books": 3}, block_size=32)
+    stored = write_table(mixed, str(tmp_path), "mixed")
+    settings = {"workers": 2, "shard_bytes": 100_000, "stretch_steps": 2}
+    pieces = pack_documents(stored, tokenizer, 1, (8, 32), order=stored_order(stored), **settings)
+    steps, filled, ids = defaultdict(Counter), Counter(), defaultdict(bytes)
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
+        steps[piece.step_id][rows[piece.doc_id][2]] += piece.length
+        filled[piece.sequence_id, piece.context] += piece.length
+        ids[piece.doc_id] += piece.ids
+    assert ids == {row.doc_id: id_bytes(tokenizer, row.text) for row in stored.collect()}
+    ranges = {step >> 32 for step in steps}
+    assert sum(length != context for (_, context), length in filled.items()) <= len(ranges) > 3
+    seen = Counter()
+    for step in sorted(steps):
+        seen += steps[step]
+        assert abs(seen["web"] - seen.total() / 4) <= 128
