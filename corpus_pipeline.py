@@ -1,17 +1,20 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the last
-return the columns that they were given. Empty input gives empty output.
+return the columns that they were given. Empty input gives empty output. Texts of any length are
+processed whole, and extra columns pass through whatever their names, until packing drops them.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.jaccard_join import JaccardJoin
-from tallymill.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from tallymill.llm.language_id import fit_language_model, keep_identified
 from tallymill.llm.mixing import mixed_documents
+from tallymill.llm.packing import stored_order
 from tallymill.llm.reports import packed
 from tallymill.llm.secret_scans import fit_secret_forest, scan_secrets
 from tallymill.llm.starter_findings import starter_findings
@@ -22,25 +25,36 @@ MIN_LANGUAGE_SCORE = 0.5
 # Holds a document's own columns while an operator adds others that may have the same names.
 _ROW = f"_{uuid.uuid4().hex}"
 
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language outweighs all others together.
 
     The languages are learned from the documents that have a ``lang``. Texts that are null or have
-    no letter go, and so does everything if no document has a language.
+    no letter go. If there is no language to learn, a warning is logged and all other texts stay.
+    Repeated rows share their fate.
     """
-    judged = identify_languages(docs.withColumn(_ROW, F.struct("*")), fit_language_model(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(known).select(f"{_ROW}.*")
+    model = fit_language_model(docs)
+    if not model.languages:
+        logger.warning("No document has a language, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, and of a repeated row, keep one with the least id."""
+    """Of each group of exact or near copies, and of a repeated row, keep one with the least id.
+
+    A null or empty text is a copy of no other document, and stays.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and correct ``n_chars``. Other rows stay as they are."""
+    """Replace credentials by a marker and correct ``n_chars``.
+
+    Other rows stay as they are, those with a null or empty text among them. No row is dropped.
+    """
     forest = fit_secret_forest(starter_findings(spark))
     scanned = scan_secrets(docs.withColumn(_ROW, F.struct("*")), forest, path="source")
     changed = F.exists("findings", lambda found: found["is_secret"])
@@ -50,13 +64,22 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null being one, and leave out what oversized ones have in excess."""
+    """Interleave the sources, null being one, and leave out what oversized ones have in excess.
+
+    The rows come in the order of the mix. A null or empty text counts as one character, and each
+    copy of a repeated row is scheduled.
+    """
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every document and return its pieces, with their ids and places in sequences."""
-    return packed(docs)
+    """Tokenise every document and return its pieces, with their ids and places in sequences.
+
+    The training steps follow the order in which ``docs`` was stored, so they keep a mix's
+    interleaving. Rows that are not read from a table are shuffled. A null or empty text is just
+    the end token, and each copy of a repeated row is packed.
+    """
+    return packed(docs, stored_order(docs))
 
 
 STAGES = [
