@@ -2,9 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+
 import corpus_pipeline
 from tallymill.llm.secret_scans import REDACTION
 from tallymill.sources.tables import read_table, write_table
+from tests.llm.samples import prose
 
 
 def test_stages_filter_redact_mix_and_pack(spark, corpus_dir, documents, tokenizer, tmp_path):
@@ -35,6 +40,32 @@ def test_stages_filter_redact_mix_and_pack(spark, corpus_dir, documents, tokeniz
     for piece in pieces:
         packed[piece.doc_id] += piece.length
     assert packed == {row.doc_id: len(tokenizer.library.encode(row.text).ids) + 1 for row in mixed}
+    mix = pq.read_table(tmp_path / "source_mix.parquet")["doc_id"].to_pylist()
+    place = {doc_id: n for n, doc_id in enumerate(mix)}
+    sequences = np.unique([piece.sequence_id for piece in pieces], return_inverse=True)[1]
+    assert np.corrcoef([place[piece.doc_id] for piece in pieces], sequences)[0, 1] > 0.9
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, table, name, stage):
+    schema = (
+        "doc_id long, text string, lang string, source string, n_chars long, "
+        "digest int, row int, findings int, block int, place int"
+    )
+    texts = {1: None, 2: "", 3: prose(3, 200_000), 4: prose(4, 20)}
+    rows = [(n, texts[n], "en" if n == 4 else None, None, None, *range(5)) for n in (*texts, 4)]
+    result = stage(spark, table(schema, rows), "").collect()
+    if name == "packing":
+        assert sorted(piece.doc_id for piece in result if piece.start == 0) == [1, 2, 3, 4, 4]
+    else:
+        expected = {"language_id": rows[2:], "near_duplicates": rows[:-1]}.get(name, rows)
+        assert sorted(result) == expected
+
+
+def test_without_any_language_the_texts_with_a_letter_stay(spark, table, caplog):
+    docs = table("doc_id long, text string, lang string", [(1, "é", None), (2, "12", None)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [(1, "é", None)]
+    assert "No document has a language" in caplog.text
 
 
 def test_a_corpus_without_usable_documents_gives_no_pieces(spark, table, tmp_path):
