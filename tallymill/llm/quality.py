@@ -38,8 +38,8 @@ _GRAM_WIDTHS = 1, 2, 3
 _REPEAT_WINDOW = 5
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHARD_BYTES = 6 << 20
-# Each task of a training pass returns one gradient of 2 MB.
-_MAX_SHARDS = 64
+# Each task of a training pass returns one gradient of 1 MB.
+_MAX_SHARDS = 12
 _FEATURE_CHUNK_BYTES = 1 << 19
 _CALIBRATION_FOLDS = 5
 _EXAMPLE = "target double, good boolean, slots binary, values binary"
@@ -129,10 +129,10 @@ def fit_quality_model(
     """Train on a random sample of at most ``max_rows`` labelled documents; 1 is good and 0 bad.
 
     One logistic regression, with the L2 ``penalty`` and both classes weighing the same, is fitted
-    to four fifths of them. Tasks sum its gradient over about ``shard_bytes`` of text each, which
-    has no effect on the objective. Platt scaling on the other fifth turns margins into
-    probabilities. Texts that the counts reject anyway are left out of both, so the model is spent
-    on the others.
+    to four fifths of them. Up to twelve tasks, one per ``shard_bytes`` of text, sum its gradient;
+    their number has no effect on the objective. Platt scaling on the other fifth turns margins
+    into probabilities. Texts that the counts reject anyway are left out of both, so the model is
+    spent on the others.
 
     Null ids and labels other than 0 or 1 are ignored. An id with several labels has their mean,
     and one with several texts is represented by the first in sort order. Unless both classes are
@@ -168,7 +168,7 @@ def fit_quality_model(
     held_out = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(_CALIBRATION_FOLDS)) == 0
     training = sample.where(~held_out)
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shards = training.repartition(min(math.ceil(size / shard_bytes), _MAX_SHARDS), "id")
+    shards = training.coalesce(min(math.ceil(size / shard_bytes), _MAX_SHARDS))
     with cached(shards.mapInArrow(describe, _EXAMPLE)) as examples:
         sizes = np.array(examples.selectExpr("count_if(NOT good)", "count_if(good)").first())
         if not sizes.all():
@@ -204,7 +204,7 @@ def _fit_weights(examples: DataFrame, sizes: np.ndarray, penalty: float) -> np.n
     try:
         while True:
             _, trials = search.send(totals)
-            totals = _loss_and_gradient(examples, trials[0], class_costs)[None]
+            totals = trimmed(_loss_and_gradient(examples, trials[0], class_costs)[None])
     except StopIteration as finished:
         return finished.value[0][0]
 
@@ -226,11 +226,13 @@ def _loss_and_gradient(
             slopes = np.repeat(costs * (_sigmoid(margins) - targets), np.diff(offsets))
             totals[0] += costs @ (np.logaddexp(0, margins) - targets * margins)
             totals[1:] += sum_by(slots, values * slopes, _INTERCEPT + 1)
-        yield pa.record_batch({"totals": [totals.tobytes()]})
+        gradient = totals[1:].astype("<f4").tobytes()
+        yield pa.record_batch({"loss": totals[:1], "gradient": [gradient]})
 
-    partial_sums = examples.mapInArrow(add_up, "totals binary").collect()
+    parts = examples.mapInArrow(add_up, "loss double, gradient binary").collect()
     shared.destroy()
-    return sum(np.frombuffer(row.totals) for row in partial_sums)
+    gradient = sum(np.frombuffer(part.gradient, "<f4").astype(float) for part in parts)
+    return np.append(sum(part.loss for part in parts), gradient)
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

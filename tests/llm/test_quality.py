@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import quality, reports
 from tallymill.llm.words import Words
+from tallymill.session import small_table
 from tallymill.sources.tables import read_table
 from tests.llm.samples import AWKWARD_TEXTS, WORD, prose
 
@@ -48,9 +49,9 @@ def test_classifier_is_accurate_and_calibrated_on_unseen_labels(spark, corpus_di
     assert fmean((row.probability - row.quality) ** 2 for row in rows) < 0.03
 
 
-def test_any_number_of_tasks_finds_the_weights_of_a_newton_fit_in_memory(table):
+def test_any_number_of_tasks_finds_the_weights_of_a_newton_fit_in_memory(scattered):
     rows = [(n, prose(n, 30) + " buy now" * (n % 4 == 0), int(n % 4 > 0)) for n in range(120)]
-    docs = table("doc_id long, text string, quality int", rows)
+    docs = small_table(scattered, rows, "doc_id long, text string, quality int")
     training = docs.where("pmod(xxhash64(doc_id, 'fold'), 5) != 0").toArrow()
     texts, good = training["text"].combine_chunks(), training["quality"].to_numpy()
     costs, start = len(good) / 2 / np.bincount(good)[good], np.zeros(quality._INTERCEPT + 1)
