@@ -1,5 +1,6 @@
 """Pfair schedules keep every source within one block of its target."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -38,6 +39,20 @@ def test_no_prefix_of_a_period_deviates_by_a_block(shares):
     assert_within_one_block([owners[slot] for slot in range(sum(shares))], dict(enumerate(shares)))
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
+def test_the_schedule_equals_choosing_the_earliest_deadline_slot_by_slot(shares):
+    period, expected = sum(shares), [[] for _ in shares]
+    for slot in range(period):
+        released = [
+            (math.ceil(Fraction((len(served) + 1) * period, share)), source)
+            for source, (share, served) in enumerate(zip(shares, expected))
+            if len(served) * period // share <= slot
+        ]
+        expected[min(released)[1]].append(slot)
+    assert earliest_deadline_first(shares) == expected
+
+
 def test_the_mix_is_gapless_fair_and_independent_of_layout(table, scattered):
     weights = {"hot": 0.2, "b": 0.5, None: 0.3, "absent": 9}
     spans = mix_sources(table(SCHEMA, ROWS), weights, block_size=50).collect()
