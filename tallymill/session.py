@@ -63,16 +63,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor.
 
-    Passing the result in again writes nothing more.
+    Passing the result in again writes nothing more. The shuffles that led to it are not needed
+    again, but fill the executors' disks until some later garbage collection. With
+    ``free_shuffles``, Spark drops them at once.
     """
     if df not in _materialized:
         shared_folder(df.sparkSession)
         # Renaming gives the columns new identities, so the result can be joined with its source.
-        df = df.toDF(*df.columns).checkpoint()
+        source = df.toDF(*df.columns)
+        df = source.checkpoint()
         _materialized.add(df)
+        if free_shuffles:
+            source._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return df
 
 
