@@ -259,7 +259,16 @@ def map_dump_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node and way id: its rows in the five tables, after the map was loaded from one dump."""
-    dump = f"{scratch_folder(spark, 'map-dump')}/map.xml"
+    return _loaded_from_dump(spark, data_dir, "map.xml")
+
+
+def map_compressed_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of ``map_dump_load`` from one bzip2 dump, which many tasks write and read."""
+    return _loaded_from_dump(spark, data_dir, "map.xml.bz2")
+
+
+def _loaded_from_dump(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
+    dump = f"{scratch_folder(spark, 'map-dump')}/{file_name}"
     write_map_dump(read_table(spark, data_dir, "map_elements"), dump)
     tables = run_dump_load(spark, dump, scratch_folder(spark, "map-tables"), TABLE_KINDS)
     named = [rows.withColumn("table", F.lit(name)) for name, rows in tables.items()]

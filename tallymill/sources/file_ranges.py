@@ -4,6 +4,8 @@ Spark's text source does the cutting, so any of its file systems will do, and a
 at its compressed blocks. A ``.gz`` or ``.zst`` file has no such places, and is a single range.
 """
 
+import bz2
+import gzip
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -21,6 +23,8 @@ from tallymill.session import scratch_folder, shared_folder, ship_package
 from tallymill.sources import files
 
 MIN_RANGE_BYTES = 64 << 10
+# By file extension: Spark's name of a codec whose streams may follow one another, and Python's.
+_CODECS = {"bz2": ("bzip2", bz2.compress), "gz": ("gzip", gzip.compress)}
 
 
 class Range(NamedTuple):
@@ -98,10 +102,13 @@ def write_single_file(lines: DataFrame, path: str, header: bytes, footer: bytes
 
     Tasks format and sort the parts. They also join them if ``path`` is in the shared folder and
     that is a mounted one. Elsewhere tasks cannot write at offsets, so the parts are copied in turn.
+    For a ``.bz2`` or ``.gz`` file each task compresses its own part, as one stream of the file.
     """
     spark = lines.sparkSession
     parts = scratch_folder(spark, "parts")
-    lines.write.text(parts)
+    codec, compress = _CODECS.get(path.rpartition(".")[2], ("none", bytes))
+    header, footer = (compress(end) if end else b"" for end in (header, footer))
+    lines.write.text(parts, compression=codec)
     uri, shared = files.qualified(spark, path), files.qualified(spark, shared_folder(spark))
     mounted = uri.startswith("file:") and uri.startswith(f"{shared}/")
     concatenate = files.concatenate_in_tasks if mounted else files.concatenate

@@ -11,14 +11,15 @@ from xml.parsers.expat import ExpatError
 import pyarrow as pa
 import pytest
 
-from tallymill.plans.maps.loading import run_dump_structure
+from tallymill.catalog import equivalent_sql
+from tallymill.plans.maps.loading import map_dump_load, run_dump_structure
 from tallymill.session import run_together, scratch_folder
 from tallymill.sources import files, releases
-from tallymill.sources.file_ranges import FileRanges
+from tallymill.sources.file_ranges import FileRanges, write_single_file
 from tallymill.sources.map_dumps import read_map_dump, write_map_dump
 from tallymill.sources.tables import read_table
 from tallymill.sources.xml_dumps import IllFormedDumpError, count_paths, write_merged_dump
-from tests.support import load, reads
+from tests.support import assert_same_rows, load, reads, run_sql
 
 # A made-up dump with start tags in places where no element begins.
 DUMP = (
@@ -89,6 +90,29 @@ def test_many_tasks_share_a_bzip2_dump(spark, tmp_path):
     assert all(content.startswith(b"<way>", row.element_no) for row in found)
 
 
+@pytest.mark.parametrize(("extension", "codec"), [("bz2", bz2), ("gz", gzip)])
+@pytest.mark.parametrize("size", [0, 3000])
+def test_parts_that_tasks_compress_form_one_dump(few_tasks, tmp_path, extension, codec, size):
+    lines = few_tasks.range(0, size, 1, 5).selectExpr("""format_string('<way id="%d"/>', id)""")
+    path = tmp_path / f"map.xml.{extension}"
+    write_single_file(lines, str(path), b"<map>\n", b"</map>")
+    expected = ["<map>", *(f'<way id="{n}"/>' for n in range(size)), "</map>"]
+    assert codec.decompress(path.read_bytes()).decode().split("\n") == expected
+
+    def ids(range_bytes: int | None) -> list[str]:
+        found = read_map_dump(few_tasks, str(path), range_bytes=range_bytes)
+        return [row.id for row in found.orderBy("element_no").collect()]
+
+    assert run_together(few_tasks, ids, [47, 700, None]) == [list(map(str, range(size)))] * 3
+
+
+@reads("map_compressed_dump_load")
+def test_a_compressed_dump_loads_like_a_plain_one(result, data_dir):
+    columns, rows = run_sql(equivalent_sql(map_dump_load), data_dir)
+    assert result.columns == columns
+    assert_same_rows(result.rows, rows)
+
+
 @pytest.mark.parametrize("content", [UNKNOWN, DUMP, b"<only/>"], ids=["unknown", "map", "root"])
 def test_counts_equal_a_serial_parse_however_the_dump_is_cut(few_tasks, tmp_path, content):
     (path := tmp_path / "dump.xml").write_bytes(content)
