@@ -9,6 +9,7 @@ over its words. Common features are broadcast, and rare ones are looked up by a
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -34,6 +35,9 @@ _ANY = -1
 # With this seed a word has the same hash in Python as from Spark's xxhash64.
 _SPARK_SEED = 42
 
+# The steps follow one another, so the disks need to hold the shuffles of only one at a time.
+_stored = partial(materialize, free_shuffles=True)
+
 
 @dataclass(frozen=True)
 class _Frequencies:
@@ -123,7 +127,7 @@ def fit_language_model(
                 sums = groups.aggregate([("n", "sum")])
                 yield from sums.append_column("width", pa.repeat(width, len(sums))).to_batches()
 
-    counts = materialize(
+    counts = _stored(
         docs.select(F.col(language).cast("string").alias("lang"), text_of(text).alias("text"))
         .dropna()
         .mapInArrow(_count_words, "lang string, word string, n long")
@@ -133,7 +137,7 @@ def fit_language_model(
         .groupBy("lang", "width", "feature")
         .agg(F.sum("n_sum").alias("n"))
     )
-    totals = materialize(counts.groupBy("lang", "width").agg(F.sum("n").alias("total")))
+    totals = _stored(counts.groupBy("lang", "width").agg(F.sum("n").alias("total")))
     least = F.least(F.lit(MIN_FREQUENCY), 1 / F.max("total"))
     floors = totals.groupBy("width").agg((least / 10).alias("floor"))
     share = F.col("n") / F.col("total")
@@ -141,8 +145,8 @@ def fit_language_model(
     shares = counts.join(F.broadcast(totals.join(floors, "width")), ["lang", "width"])
     every = shares.select("width", "feature", "lang", gain)
     while True:
-        common = materialize(shares.where(share >= min_frequency).select("width", "feature"))
-        kept = materialize(every.join(common, ["width", "feature"], "left_semi"))
+        common = _stored(shares.where(share >= min_frequency).select("width", "feature"))
+        kept = _stored(every.join(common, ["width", "feature"], "left_semi"))
         if kept.count() <= max(max_entries, 0):
             break
         min_frequency = max(4 * min_frequency, MIN_FREQUENCY)
@@ -185,9 +189,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     schema = f"{sums} array<double>, {n_words} long, {n_rare} double"
     summed = annotate(docs, text, common_sums, schema).withColumn(key, F.xxhash64(text_of(text)))
     # Stored, so that the join can split a large group of equal texts among tasks.
-    looked_up = materialize(
-        _rare_means(docs.select(text_of(text).alias("text")), model, shared).toDF(key, rare)
-    )
+    texts = docs.select(text_of(text).alias("text"))
+    looked_up = _stored(_rare_means(texts, model, shared).toDF(key, rare))
     count = F.greatest(n_words, F.lit(1))
 
     def rare_mean(language: Column) -> Column:
@@ -244,7 +247,7 @@ def _rare_means(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> Da
     table = model.entries.groupBy("width", "feature").agg(gains)
     is_word, unseen = F.col("width") == _WHOLE_WORD, F.when(F.isnull("feature"), F.col("word"))
     # The words that no language has stay apart; all others of a text are added up at once.
-    uses = materialize(
+    uses = _stored(
         texts.withColumn("key", F.xxhash64("text"))
         .mapInArrow(rare_words, "key long, word string")
         .join(table.where(is_word).hint("merge"), F.xxhash64("word") == F.col("feature"), "left")
@@ -253,7 +256,7 @@ def _rare_means(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> Da
         .agg(F.count_if(F.zeroifnull("pos") == 0).alias("n"), F.sum("col.gain").alias("gain"))
     )
     asked = uses.where("word IS NOT NULL").select("key", "word", "n")
-    answers = _back_off(materialize(asked.select("word").distinct()), table.where(~is_word), shared)
+    answers = _back_off(_stored(asked.select("word").distinct()), table.where(~is_word), shared)
     backed_off = salted_join(asked, answers, "word", ["key"])
     sums = (
         uses.select("key", "language", "gain", "n")
