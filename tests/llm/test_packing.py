@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -20,6 +21,55 @@ def id_bytes(tokenizer, text: str | None) -> bytes:
     return np.array([*ids, 1], "<u4").tobytes()
 
 
+def plain_plan(lengths: list[int], tiers: tuple[int, ...]) -> dict[int, list]:
+    """The windows by trying every choice in turn. A piece is a list of (document, place) tokens."""
+
+    def size(window: list) -> int:
+        return sum(map(len, window))
+
+    def named(piece: list) -> tuple:
+        return len(piece), *piece[0]
+
+    waiting = [[(n, place) for place in range(length)] for n, length in enumerate(lengths)]
+    bands, plan = list(pairwise([0, *tiers])), {}
+    while bands:
+        (shorter, context), windows = bands.pop(), []
+        pieces = [p[n : n + context] for p in waiting for n in range(0, len(p), context)]
+        waiting = [piece for piece in pieces if len(piece) <= shorter]
+        for piece in sorted((p for p in pieces if len(p) > shorter), key=named, reverse=True):
+            if roomy := [window for window in windows if size(window) + len(piece) <= context]:
+                max(roomy, key=size).append(piece)
+            else:
+                windows.append([piece])
+        for low, high in reversed(bands):
+            for window in sorted(windows, key=size, reverse=True):
+                for piece in sorted(waiting, key=named, reverse=True):
+                    if low < len(piece) <= min(high, context - size(window)):
+                        window.append(piece)
+                        waiting.remove(piece)
+        windows.sort(key=size)
+        while len(unfilled := [window for window in windows if 0 < size(window) < context]) > 1:
+            donor, taker = unfilled[0], unfilled[-1]
+            taker.append([])
+            while donor[-1] and size(taker) < context:
+                taker[-1].insert(0, donor[-1].pop())
+            donor[:] = filter(None, donor)
+        kept = [window for window in windows if size(window) == context] + unfilled * (not bands)
+        plan[context] = sorted(list(map(named, window)) for window in kept)
+        waiting += sum(unfilled, [])
+    return plan
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    st.lists(st.integers(1, 20) | st.integers(1, 150), min_size=15) | st.lists(st.integers(1, 150)),
+    st.sampled_from([(64,), (4, 16, 64), (5, 48)]),
+)
+def test_a_plan_equals_one_made_token_by_token(lengths, tiers):
+    plan = plan_windows(lengths, tiers)
+    assert {context: sorted(plan[context]) for context in plan} == plain_plan(lengths, tiers)
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(1, 150)), st.sampled_from([(64,), (4, 16, 64), (5, 48)]))
 def test_a_plan_covers_every_id_once_and_fills_all_windows_but_one(lengths, tiers):
