@@ -11,6 +11,7 @@ Where tokens mark word ends, a prefix ends in a *final* token if the piece stops
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,11 @@ from tallymill.llm.words import offsets_of, ranges
 _NONE = -1
 _NEVER = np.iinfo(np.int32).max
 _CACHED_PAIRS = 1 << 16
+# A longer piece is swept as windows of this many symbols, each after a run-up in the one before.
+WINDOW = 128
+RUN_UP = 16
+_WINDOWS_AT_ONCE = 4096
+_CACHED_WINDOWS = 1024
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class Merges:
             raise ValueError("Each token must come from a single merge")
         # Each array has a spare last slot, which is where _NONE points.
         size = max(ids.values()) + 2
-        self._rank, self._first_part, self._second_part, self._length = np.full((4, size), _NONE)
+        self._rank, self._first_part, self._second_part, self.length = np.full((4, size), _NONE)
         self._rank[made] = np.arange(len(made))
         self._first_part[made], self._second_part[made] = lefts, rights
         self._pairs = pd.Index(lefts << 32 | rights)
@@ -53,8 +59,8 @@ class Merges:
         self.inner = {name: t for name, t in usable.items() if not suffix or suffix not in name}
         self.final = {n.removesuffix(suffix): t for n, t in usable.items() if n.endswith(suffix)}
         for tokens in (self.inner, self.final):
-            self._length[list(tokens.values())] = list(map(len, tokens))
-        self.longest = int(self._length.max())
+            self.length[list(tokens.values())] = list(map(len, tokens))
+        self.longest = int(self.length.max())
 
         # A trie of the tokens: each step is a shorter beginning's place and one more symbol.
         beginnings = {n[:end] for n in self.inner | self.final for end in range(1, len(n) + 1)}
@@ -63,9 +69,19 @@ class Merges:
         self._inner_at = np.array([self.inner.get(name, _NONE) for name in places], np.int32)
         self._final_at = np.array([self.final.get(name, _NONE) for name in places], np.int32)
         self.may_follow = lru_cache(_CACHED_PAIRS)(
-            lambda left, right: self._followers(np.array([left]), np.array([right])).size > 0
+            lambda left, right: self.followers(np.array([left]), np.array([right])).size > 0
         )
 
+    def counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The token count of every prefix of many pieces, which may be of any length."""
+        lengths = np.diff(offsets)
+        if not (is_long := lengths > WINDOW).any():
+            return self.sweep(symbols, offsets).counts
+        in_long, counts = np.repeat(is_long, lengths), np.empty(len(symbols), np.int32)
+        counts[~in_long] = self.sweep(symbols[~in_long], offsets_of(lengths[~is_long])).counts
+        counts[in_long] = _WindowedTables(self, symbols[in_long], lengths[is_long]).counts()
+        return counts
+
     def sweep(self, symbols: np.ndarray, offsets: np.ndarray) -> PrefixTables:
         """The tables of many short pieces, which all advance by one symbol at a time.
 
@@ -86,8 +102,8 @@ class Merges:
             owner, place, match = owner[alive], place[alive], match[alive]
             left, count = left[match], count[match]
 
-            stops = self._followers(left, self._final_at[place])
-            goes_on = self._followers(left, self._inner_at[place])
+            stops = self.followers(left, self._final_at[place])
+            goes_on = self.followers(left, self._inner_at[place])
             by_prefix = np.empty((3, len(steps)), np.int32)
             by_prefix[:2, owner[stops]] = count[stops] + 1, self._final_at[place[stops]]
             by_prefix[2, owner[goes_on]] = last = self._inner_at[place[goes_on]]
@@ -110,13 +126,26 @@ class Merges:
         slot, token = id_offsets[1:] - 1, tables.final[position]
         while len(slot):
             ids[slot] = token
-            position = position - self._length[token]
+            position = position - self.length[token]
             more = position >= start
             start, position, slot = start[more], position[more], slot[more] - 1
             token = tables.inner[position]
         return ids, id_offsets
 
-    def _followers(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    def ending(
+        self, tokens: dict[str, int], recent: str, inner: list[int], end: int
+    ) -> tuple[int, int]:
+        """Which of ``tokens`` ends the prefix of ``end`` symbols, and after how many it starts.
+
+        ``recent`` is the end of that prefix, and ``inner[n]`` the last token of ``n`` symbols.
+        """
+        for length in range(1, len(recent) + 1):
+            token = tokens.get(recent[-length:])
+            if token is not None and self.may_follow(inner[end - length], token):
+                return token, end - length
+        raise ValueError(f"The vocabulary cannot encode {recent!r}")
+
+    def followers(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The places where there is a right token, and it may follow the left one."""
         present = np.flatnonzero(rights != _NONE)
         codes, pairs = pd.factorize(lefts[present] << 32 | rights[present])
@@ -168,8 +197,87 @@ class GrowingTable:
 
     def _ending(self, tokens: dict[str, int]) -> tuple[int, int]:
         recent = "".join(self._symbols[-self._merges.longest :])
-        for length in range(1, len(recent) + 1):
-            token, start = tokens.get(recent[-length:]), len(self._symbols) - length
-            if token is not None and self._merges.may_follow(self._last[start], token):
-                return token, self._counts[start] + 1
-        raise ValueError(f"The vocabulary cannot encode {recent!r}")
+        token, start = self._merges.ending(tokens, recent, self._last, len(self._symbols))
+        return token, self._counts[start] + 1
+
+
+class _WindowedTables:
+    """The last tokens of every prefix of long pieces, from windows that are swept side by side.
+
+    An encoding soon forgets where it began, so after its run-up a window nearly always has the
+    tokens of the whole piece. Only one token can follow what precedes it, which makes that easy to
+    prove. A window that fails, as in a repetition that it enters out of step, is done again from
+    the true end of the one before.
+    """
+
+    def __init__(self, merges: Merges, symbols: np.ndarray, lengths: np.ndarray):
+        self._merges, self._symbols = merges, symbols
+        self._first = np.repeat(offsets_of(lengths)[:-1].astype(np.int32), lengths)
+        # With a spare last slot, which is where _NONE points.
+        self._final, self._inner = np.full((2, len(symbols) + 1), _NONE, np.int32)
+        # No token reaches back over a whole window, so redoing one can only upset the next.
+        width = max(WINDOW, merges.longest)
+        seams = np.flatnonzero((np.arange(len(symbols), dtype=np.int32) - self._first) % width == 0)
+        edges = np.append(seams, len(symbols))
+        continued = lru_cache(_CACHED_WINDOWS)(self._continued)
+        for first in range(0, len(seams), _WINDOWS_AT_ONCE):
+            own = edges[first : first + _WINDOWS_AT_ONCE + 1]
+            changed = False
+            for (seam, end), failed in zip(pairwise(own.tolist()), self._sweep(own)):
+                if failed or changed:
+                    self._final[seam:end], inner = continued(*self._lead(seam, end))
+                    changed = inner != self._inner[seam:end].tolist()
+                    self._inner[seam:end] = inner
+
+    def counts(self) -> np.ndarray:
+        """The length of each prefix's chain of tokens, by jumps that double in every step."""
+        places = np.arange(len(self._symbols), dtype=np.int32)
+        jumps = np.append(self._before(places, self._inner), np.int32(_NONE))
+        counts = (self._inner != _NONE).astype(np.int32)
+        while jumps.max() != _NONE:
+            counts += counts.take(jumps)
+            jumps = jumps.take(jumps)
+        return counts[self._before(places, self._final)] + 1
+
+    def _sweep(self, edges: np.ndarray) -> np.ndarray:
+        """Fill in the windows between ``edges``, and tell which do not fit the one before."""
+        seams = edges[:-1]
+        starts = np.maximum(seams - RUN_UP, self._first[seams])
+        sizes = edges[1:] - starts
+        places, window = ranges(starts, sizes), np.repeat(np.arange(len(seams)), sizes)
+        tables = self._merges.sweep(self._symbols[places], offsets_of(sizes))
+        own = places >= seams[window]
+        places, window = places[own], window[own]
+        self._final[places], self._inner[places] = tables.final[own], tables.inner[own]
+        reach = np.minimum(self._before(places, self._final), self._before(places, self._inner))
+        across = reach < seams[window]
+        return np.isin(np.arange(len(seams)), window[across][self._misfits(places[across])])
+
+    def _before(self, places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Where the token before the last one of each prefix ends, if the piece has one."""
+        earlier = places - self._merges.length[tokens[places]].astype(np.int32)
+        return np.where(earlier < self._first[places], _NONE, earlier)
+
+    def _misfits(self, places: np.ndarray) -> np.ndarray:
+        """Whether either last token of each prefix cannot follow the one before it."""
+        fitting = np.zeros((2, len(places)), bool)
+        for fits, tokens in zip(fitting, (self._final, self._inner)):
+            lefts = self._inner[self._before(places, tokens)].astype(np.int64)
+            fits[self._merges.followers(lefts, tokens[places])] = True
+        return ~fitting.all(axis=0)
+
+    def _lead(self, seam: int, end: int) -> tuple[str, tuple[int, ...]]:
+        """A window after the symbols that its tokens may reach, and the tokens ending in those."""
+        start = max(seam - self._merges.longest, self._first[seam])
+        earliest = self._inner[start - 1] if start > self._first[seam] else _NONE
+        symbols = self._symbols[start:end].tobytes().decode("utf-32-le")
+        return symbols, (int(earliest), *self._inner[start:seam].tolist())
+
+    def _continued(self, symbols: str, known: tuple[int, ...]) -> tuple[list[int], list[int]]:
+        """The final and the inner tokens of the prefixes after the ``known`` ones, one by one."""
+        merges, final, inner = self._merges, [], list(known)
+        for end in range(len(known), len(symbols) + 1):
+            recent = symbols[max(end - merges.longest, 0) : end]
+            final.append(merges.ending(merges.final, recent, inner, end)[0])
+            inner.append(merges.ending(merges.inner, recent, inner, end)[0])
+        return final, inner[len(known) :]

@@ -86,7 +86,7 @@ class PrefixCounter:
     def tables(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The count up to each character of each text, and the offsets of the texts."""
         changes, offsets = self._tokenizer.by_segment(
-            texts, self._changes_in_words, self._changes_in_other
+            texts, self._changes_in_words, self._changes_in_other, any_length=True
         )
         running = np.zeros(len(changes) + 1, np.int32)
         np.cumsum(changes, out=running[1:])
@@ -96,7 +96,7 @@ class PrefixCounter:
         self, symbols: np.ndarray, offsets: np.ndarray, widths: np.ndarray, char_offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """By how many tokens each character changes the count, in segments of one piece each."""
-        counts = self._tokenizer.merges.sweep(symbols, offsets).counts
+        counts = self._tokenizer.merges.counts(symbols, offsets)
         earlier = offsets_of(counts[offsets[1:] - 1])[:-1]
         running = np.concatenate([[0], counts + np.repeat(earlier, np.diff(offsets))])
         return np.diff(running[offsets_of(widths)]).astype(np.int32), char_offsets

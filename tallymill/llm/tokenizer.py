@@ -97,13 +97,18 @@ class BpeTokenizer:
         )
 
     def by_segment(
-        self, texts: pa.Array, of_words: Callable, of_other: Callable[[str], bytes]
+        self,
+        texts: pa.Array,
+        of_words: Callable,
+        of_other: Callable[[str], bytes],
+        any_length: bool = False,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Some 32-bit integers for each segment in one array, and the offsets of the texts in it.
 
         Runs of letters are one piece each, and most go to ``of_words`` together. It gets their
         symbols with offsets and the number of symbols per character with offsets, and returns
-        integers with offsets. ``of_other`` gives the integers of any other segment, as bytes.
+        integers with offsets. ``of_other`` gives the integers of any other segment, as bytes. That
+        includes the few longest runs, unless ``of_words`` takes runs of ``any_length``.
         """
         segments = self.segments(texts)
         points, offsets = code_points(segments.vocabulary)
@@ -114,8 +119,9 @@ class BpeTokenizer:
         foreign = ~letter & ((widths > 0) | (points > ord(" ")))
         foreign[offsets[:-1]] &= points[offsets[:-1]] != ord(" ")
         is_word = (np.diff(offsets_of(foreign)[offsets]) == 0) & letter[offsets[1:] - 1]
-        long_words = np.sort(lengths[is_word & (lengths > _LONGEST_WORD)])
-        is_word &= lengths <= long_words[: 1 - _FEWEST_SWEPT].max(initial=_LONGEST_WORD)
+        if not any_length:
+            long_words = np.sort(lengths[is_word & (lengths > _LONGEST_WORD)])
+            is_word &= lengths <= long_words[: 1 - _FEWEST_SWEPT].max(initial=_LONGEST_WORD)
 
         in_word, char_offsets = np.repeat(is_word, lengths), offsets_of(lengths[is_word])
         spellings = pa.array(

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm import reports, token_counts
+from tallymill.llm import prefix_tables, reports, token_counts
 from tallymill.llm.tokenizer import BpeTokenizer, load_tokenizer
 from tests.llm.samples import prose
 from tests.support import plan_of
@@ -71,6 +71,33 @@ def test_marks_and_long_words_are_counted_at_every_prefix(spark, name, alphabet)
     assert tokenizer.encode(pa.array(texts))[0].tolist() == ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_windows_of_long_words_are_exact_whatever_their_run_up(spark, monkeypatch, name):
+    tokenizer, draw = load_tokenizer(spark, name), random.Random(0)
+    texts = [
+        "".join(draw.choices("acgt", k=700)),
+        "so " + "".join(draw.choices(["inter", "nation", "al", "é", "中文"], k=150)) + " on",
+        "x" + "a" * 900,
+        "bw" + "ha" * 300 + "lol" * 100,
+        "".join(char * draw.randrange(1, 150) for char in "aeozxmh"),
+        *("o" * length for length in (127, 128, 129, 256, 257)),
+    ]
+    expected = [count(tokenizer, text[: end + 1]) for text in texts for end in range(len(text))]
+    monkeypatch.setattr(prefix_tables, "_WINDOWS_AT_ONCE", 7)
+    for run_up in (prefix_tables.RUN_UP, 3, 0):
+        monkeypatch.setattr(prefix_tables, "RUN_UP", run_up)
+        assert token_counts.PrefixCounter(tokenizer).tables(pa.array(texts))[0].tolist() == expected
+
+
+def test_words_of_a_million_letters_are_counted_whole(table, tokenizer):
+    texts = ["".join(random.Random(0).choices("etaoinshr", k=1_000_000)), "x" + "ha" * 500_000]
+    docs = table("text string", [(text,) for text in texts])
+    for row, text in zip(token_counts.count_tokens(docs, tokenizer).collect(), texts, strict=True):
+        assert row.n_tokens == count(tokenizer, text)
+        assert row.fit_tokens == count(tokenizer, text[: row.fit_chars]) <= 2048
+        assert count(tokenizer, text[: row.fit_chars + 1]) > 2048
+
+
 def test_unspaced_text_is_cut_at_its_marks(tokenizer):
     segments = tokenizer.segments(pa.array(["ที่นี่ที่"]))
     assert segments.vocabulary.to_pylist() == ["ท", "\u0e35\u0e48", "น"]
