@@ -11,6 +11,7 @@ from tallymill.llm.batches import even_shards
 from tallymill.llm.components import connected_components
 from tallymill.llm.jaccard_join import JaccardJoin
 from tallymill.llm.signatures import Similarity, frequency_grades
+from tallymill.session import UNKNOWN_BYTES, estimated_bytes
 from tests.llm.samples import LOWER_CASE, WORD, prose
 from tests.support import assert_same_rows
 
@@ -123,6 +124,12 @@ def test_components_of_a_chain_and_a_hub(table):
     }
 
 
+def test_the_many_steps_of_a_long_chain_leave_the_planner_a_bounded_estimate(table):
+    found = connected_components(table("a int, b int", [(n, n + 1) for n in range(40)]))
+    assert estimated_bytes(found) <= UNKNOWN_BYTES
+    assert dict(found.collect()) == dict.fromkeys(range(1, 41), 0)
+
+
 def test_a_key_with_a_third_of_all_rows_is_spread_over_the_shards(spark):
     rows = spark.range(30_000).withColumn("key", F.xxhash64(F.greatest("id", F.lit(10_000))))
     shard, count = even_shards(rows, F.col("key"), F.lit(1), 1000, ["id"])
