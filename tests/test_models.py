@@ -239,6 +239,14 @@ def test_nodes_split_alike_in_the_joined_table_and_inside_a_task(noisy):
     assert_same_rows(joined.collect(), in_tasks.collect())
 
 
+def test_trees_grown_a_few_at_a_time_rank_as_those_grown_together(noisy, monkeypatch):
+    trees = replace(RANKING_TREES, trees=4, feature_share=0.5, bins=4)
+    together = tree_importances(noisy, *COLUMNS, trees).collect()
+    monkeypatch.setattr("tallymill.models.importances._LARGE_NODES_AT_ONCE", 3)
+    monkeypatch.setattr("tallymill.models.importances._SHUFFLED_BYTES_PER_CORE", 1)
+    assert_same_rows(tree_importances(noisy, *COLUMNS, trees, task_rows=900).collect(), together)
+
+
 def test_a_split_needs_ten_rows_and_leaves_two_on_either_side(labelled):
     def removed(rows: int, positives: int) -> float:
         x = np.arange(rows)[:, None] * [1.0, 0, 0, 0]
