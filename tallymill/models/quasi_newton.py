@@ -14,13 +14,14 @@ _REMEMBERED = 8
 
 
 def minimise(
-    start: np.ndarray, scaling: np.ndarray
+    start: np.ndarray, scaling: np.ndarray, gradient_length: float | None = None
 ) -> Generator[tuple[np.ndarray, np.ndarray], np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """The weights that minimise ``|w|^2 / 2`` plus a convex loss, and those minima, row by row.
 
     Yields the numbers and trial weights of the unfinished models, and is sent each one's loss
     followed by its gradient. ``scaling`` guesses the inverse curvature along each weight. A trial
-    that overshoots is not taken, but still tells the next one about the curvature.
+    that overshoots is not taken, but still tells the next one about the curvature. Given a
+    ``gradient_length``, a model is done exactly when its gradient is no longer than that.
     """
     solved, minima = np.empty_like(start), np.empty(len(start))
     active, weights, lengths = np.arange(len(start)), start, np.ones(len(start))
@@ -33,6 +34,8 @@ def minimise(
         enough = TOLERANCE * np.minimum(values, 10 * squares) + ROUNDING_NOISE * values
         done = earlier.max(axis=1) - values - np.vecdot(gradients, directions) <= enough
         done |= np.vecdot(gradients, gradients) <= TOLERANCE**2 * squares
+        if gradient_length is not None:
+            done = np.vecdot(gradients, gradients) <= gradient_length**2
         if done.any():
             solved[active[done]], minima[active[done]] = weights[done], values[done]
             if done.all():

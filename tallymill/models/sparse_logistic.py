@@ -4,18 +4,28 @@ It minimises ``(|w|^2 + b^2) / 2 + c * sum(ln(1 + exp(-y * (w . x + b))))``. The
 coefficient of the empty term, which every document holds with weight 1. MLlib is not used because
 it rescales every column by its deviation, after which rare terms need hundreds of passes.
 
-The solver is vector-free BFGS (Chen et al., 2014). Every step is a combination of the gradients so
-far, so these stay in a table with one row per term, and only their dot products are collected.
+Documents are packed once into blocks of numbered terms. A pass of L-BFGS then broadcasts one vector
+and adds up the blocks' gradients, and no cell moves. For a vocabulary too large for that, the
+solver is vector-free BFGS (Chen et al., 2014). Every step is a combination of the gradients so far,
+so these stay in a table with one row per term, and only their dot products are collected.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.models.losses import LOSSES
+from tallymill.models.quasi_newton import minimise
 from tallymill.operators.joins import lookup_join, salted_join
-from tallymill.session import broadcast_limit, cached, materialize
+from tallymill.operators.ranking import with_row_number
+from tallymill.session import broadcast_limit, cached, materialize, ship_package, small_batches
 
 INTERCEPT = ""
 # The penalty makes the gradient's length a bound on the distance to the minimum. For documents of
@@ -24,7 +34,11 @@ GRADIENT_TOLERANCE = 1e-2
 # After this many passes the search forgets its gradients and starts afresh from where it is.
 PASSES_PER_START = 40
 MAX_STARTS = 25
-_BYTES_PER_COEFFICIENT = 32
+# A vector of so many coefficients takes 16 MB.
+MAX_BROADCAST_TERMS = 2_000_000
+_DOCUMENTS_PER_BLOCK = 2048
+_CELLS_PER_TASK = 16_000_000
+_VALUES_PER_SLICE = 65_536
 
 
 def fit_coefficients(
@@ -32,20 +46,22 @@ def fit_coefficients(
 ) -> DataFrame:
     """``term, coefficient`` from documents and their ``term, weight`` rows.
 
-    Both tables have ``key`` and the boolean ``label``. Documents without any term count too. A pass
-    stores one row per term, and shuffles no cell while the coefficients fit the broadcast limit.
+    Both tables have ``key`` and the boolean ``label``. Documents without any term count too. The
+    coefficients are broadcast up to ``MAX_BROADCAST_TERMS``, unless the session forbids broadcasts.
+    Either solver takes every cell and stops at the same tolerance.
     """
     # Times y, every row asks for a positive score, and the label is no longer needed.
     weight = F.when(F.col(label), F.col("weight")).otherwise(-F.col("weight")).alias("weight")
     signed = _with_intercept(documents, weights, key, label).select(key, "term", weight)
-    with cached(signed.repartition(key).sortWithinPartitions(key)) as cells:
-        # Each term moves in steps scaled by its inverse curvature at the start.
-        scale = 1 / (1 + c * F.sum(F.col("weight") ** 2) / 4)
-        terms = materialize(
-            cells.groupBy("term").agg(scale.alias("scale"), F.lit(0.0).alias("coefficient"))
-        )
-        size = terms.agg(F.sum(F.octet_length("term") + _BYTES_PER_COEFFICIENT)).first()[0] or 0
-        objective = _Objective(cells, key, c, size <= broadcast_limit(cells.sparkSession))
+    # Each term moves in steps scaled by its inverse curvature at the start.
+    scale = 1 / (1 + c * F.sum(F.col("weight") ** 2) / 4)
+    terms = materialize(signed.groupBy("term").agg(scale.alias("scale"), F.count("*").alias("df")))
+    n_terms, n_cells = terms.agg(F.count("*"), F.sum("df")).first()
+    if 0 < n_terms <= MAX_BROADCAST_TERMS and broadcast_limit(signed.sparkSession) >= 0:
+        return _fit_on_blocks(signed, terms, key, c, n_cells)
+    terms = terms.select("term", "scale", F.lit(0.0).alias("coefficient"))
+    with cached(signed) as cells:
+        objective = _Objective(cells, key, c)
         for _ in range(MAX_STARTS):
             terms, converged = _descend(objective, terms)
             if converged:
@@ -67,12 +83,84 @@ def predict_probabilities(
     )
 
 
+def _fit_on_blocks(
+    cells: DataFrame, terms: DataFrame, key: str, c: float, n_cells: int
+) -> DataFrame:
+    spark, cores = cells.sparkSession, cells.sparkSession.sparkContext.defaultParallelism
+    ship_package(spark)
+    numbered = with_row_number(terms, ["term"], "place")
+    terms = materialize(numbered.selectExpr("term", "scale", "int(place - 1) AS place"))
+    tasks = cores * math.ceil(n_cells / (cores * _CELLS_PER_TASK))
+    blocks = materialize(
+        lookup_join(cells, terms.select("term", "place"), "term", [key])
+        .repartition(tasks, key)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("place", "weight")).alias("cells"))
+        .select("cells")
+        .mapInArrow(_packed, "lengths binary, places binary, weights binary"),
+        free_shuffles=True,
+    )
+    scales = terms.select("place", "scale").toArrow().sort_by("place")["scale"].to_numpy()[None]
+    search, totals = minimise(np.zeros_like(scales), scales, GRADIENT_TOLERANCE), None
+    try:
+        while True:
+            _, (trial,) = search.send(totals)
+            totals = c * _loss_and_gradient(blocks, trial)[None]
+    except StopIteration as finished:
+        (coefficients,), _ = finished.value
+    places = np.arange(len(coefficients), dtype=np.int32)
+    fitted = spark.createDataFrame(pa.table({"place": places, "coefficient": coefficients}))
+    return terms.join(fitted.hint("merge"), "place").select("term", "coefficient")
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _DOCUMENTS_PER_BLOCK):
+            documents = batch["cells"].slice(first, _DOCUMENTS_PER_BLOCK)
+            arrays = documents.value_lengths(), *documents.flatten().flatten()
+            kinds = np.int32, np.int32, np.float64
+            packed = [[np.asarray(own, kind).tobytes()] for own, kind in zip(arrays, kinds)]
+            yield pa.record_batch(packed, ["lengths", "places", "weights"])
+
+
+def _loss_and_gradient(blocks: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    """The loss of all documents followed by its gradient, which Spark adds up slice by slice."""
+    shared = blocks.sparkSession.sparkContext.broadcast(coefficients)
+    schema = "first long, sums binary"
+    partials = blocks.mapInArrow(partial(_task_sums, shared), schema)
+    with small_batches(blocks.sparkSession):
+        added = partials.groupBy("first").applyInArrow(_added, schema).toArrow().sort_by("first")
+    shared.destroy()
+    return np.frombuffer(b"".join(added["sums"].to_pylist()))
+
+
+def _task_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    coefficients = shared.value
+    totals = np.zeros(1 + len(coefficients))
+    for batch in batches:
+        for block in zip(*batch.columns):
+            lengths, places = (np.frombuffer(own.as_py(), np.int32) for own in block[:2])
+            places, weights = places.astype(np.intp), np.frombuffer(block[2].as_py())
+            starts = lengths.cumsum() - lengths
+            margins = np.add.reduceat(weights * coefficients.take(places), starts)
+            losses, slopes = LOSSES["logistic"](margins, 0.0)
+            totals[0] += losses.sum()
+            np.subtract.at(totals[1:], places, weights * slopes.repeat(lengths))
+    firsts = np.arange(0, len(totals), _VALUES_PER_SLICE)
+    slices = [own.tobytes() for own in np.split(totals, firsts[1:])]
+    yield pa.record_batch({"first": firsts, "sums": slices})
+
+
+def _added(partials: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(own.as_py()) for own in partials["sums"])
+    return pa.table({"first": partials["first"][:1], "sums": [total.tobytes()]})
+
+
 @dataclass(frozen=True)
 class _Objective:
     cells: DataFrame
     key: str
     c: float
-    broadcast: bool
 
     def measure(self, terms: DataFrame) -> tuple[DataFrame, float, float, np.ndarray]:
         """One pass at the terms' ``coefficient``, which appends to their ``gradients``.
@@ -81,10 +169,7 @@ class _Objective:
         """
         trial = terms.select("term", "coefficient")
         margin, weight = F.col("margin"), F.col("weight")
-        if self.broadcast:
-            joined = self.cells.join(F.broadcast(trial), "term")
-        else:
-            joined = salted_join(self.cells, trial, "term", [self.key])
+        joined = salted_join(self.cells, trial, "term", [self.key])
         loss = F.log1p(F.exp(-F.abs(margin))) - F.least(margin, F.lit(0))
         sums = (
             joined.withColumn(

@@ -6,6 +6,7 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,10 +35,15 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_JOBS = 10
 # What Spark assumes of a table whose size it does not know.
 UNKNOWN_BYTES = 2**63 - 1
+SMALL_BATCH_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_batching = threading.Lock()
+_small_batch_users: Counter[SparkSession] = Counter()
+_usual_batch_bytes: dict[SparkSession, str] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -111,6 +117,28 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the actions within send Python about ``SMALL_BATCH_BYTES`` of whole rows at a time.
+
+    Spark's usual batch holds thousands of whole documents, and every Python worker then stays at
+    several times that size. The session gets its own setting back when the last thread leaves.
+    """
+    with _batching:
+        if not _small_batch_users[spark]:
+            _usual_batch_bytes[spark] = spark.conf.get(_BATCH_BYTES_SETTING)
+            spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+        _small_batch_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _batching:
+            _small_batch_users[spark] -= 1
+            if not _small_batch_users[spark]:
+                del _small_batch_users[spark]
+                spark.conf.set(_BATCH_BYTES_SETTING, _usual_batch_bytes.pop(spark))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

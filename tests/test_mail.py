@@ -105,3 +105,26 @@ def test_weights_of_a_worked_example(table):
     assert {row.term for row in weights} == {"alpha", "beta", "gamma", "delta"}
     first = {row.term: row.weight for row in weights if row.id == 0}
     assert first == pytest.approx({"alpha": 0.906537, "beta": 0.422127}, abs=1e-6)
+
+
+def test_a_pass_over_packed_documents_stores_nothing_and_reaches_the_minimum(table, monkeypatch):
+    draw, stored, materialize = np.random.default_rng(2), [], sparse_logistic.materialize
+    x = draw.random((300, 12)) * (draw.random((300, 12)) < 0.25)
+    y = (x[:, 0] - x[:, 1] + draw.normal(size=300) / 4 > 0).tolist()
+    cells = [(row, y[row], f"t{term}", x[row, term]) for row, term in zip(*np.nonzero(x))]
+
+    def counted(df, **options):
+        stored.append(df)
+        return materialize(df, **options)
+
+    monkeypatch.setattr(sparse_logistic, "materialize", counted)
+    fitted = sparse_logistic.fit_coefficients(
+        table("id long, y boolean", enumerate(y)),
+        table("id long, y boolean, term string, weight double", cells),
+        "id",
+        "y",
+        c=3.0,
+    )
+    expected = dict(zip([*(f"t{term}" for term in range(12)), ""], plain.logistic(x, y, 3.0)))
+    assert dict(fitted.collect()) == pytest.approx(expected, abs=0.01)
+    assert len(stored) == 3
