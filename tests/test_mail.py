@@ -12,7 +12,7 @@ import pytest
 from tallymill.models import sparse_logistic
 from tallymill.operators import text
 from tallymill.plans.mail.authorship import run_author_scoring, run_author_training
-from tallymill.session import small_table
+from tallymill.session import UNKNOWN_BYTES, estimated_bytes, small_table
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table
 from tests import brute_force as plain
@@ -128,3 +128,13 @@ def test_a_pass_over_packed_documents_stores_nothing_and_reaches_the_minimum(tab
     expected = dict(zip([*(f"t{term}" for term in range(12)), ""], plain.logistic(x, y, 3.0)))
     assert dict(fitted.collect()) == pytest.approx(expected, abs=0.01)
     assert len(stored) == 3
+
+
+def test_passes_over_a_table_of_gradients_leave_a_bounded_estimate(table, monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "MAX_BROADCAST_TERMS", 1)
+    documents = table("id long, y boolean", [(0, True), (1, False), (2, False)])
+    weights = documents.selectExpr("*", "string(id) AS term", "1D AS weight")
+    fitted = sparse_logistic.fit_coefficients(documents, weights, "id", "y")
+    assert estimated_bytes(fitted) <= UNKNOWN_BYTES
+    expected = dict(zip(["0", "1", "2", ""], plain.logistic(np.eye(3), [True, False, False], 1.0)))
+    assert dict(fitted.collect()) == pytest.approx(expected, abs=0.01)
