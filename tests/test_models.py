@@ -247,6 +247,16 @@ def test_trees_grown_a_few_at_a_time_rank_as_those_grown_together(noisy, monkeyp
     assert_same_rows(tree_importances(noisy, *COLUMNS, trees, task_rows=900).collect(), together)
 
 
+def test_rows_reach_the_trees_as_one_packed_row_per_block_and_node(noisy, monkeypatch):
+    sent, map_in_arrow = [], type(noisy).mapInArrow
+    monkeypatch.setattr(
+        type(noisy), "mapInArrow", lambda df, *rest: sent.append(df) or map_in_arrow(df, *rest)
+    )
+    shares = tree_importances(noisy, *COLUMNS, replace(RANKING_TREES, trees=40)).collect()
+    assert max(shares, key=lambda row: row.importance).feature == "a"
+    assert max(df.count() for df in sent) == len(POINTS)
+
+
 def test_a_split_needs_ten_rows_and_leaves_two_on_either_side(labelled):
     def removed(rows: int, positives: int) -> float:
         x = np.arange(rows)[:, None] * [1.0, 0, 0, 0]
