@@ -16,7 +16,7 @@ from tallymill.operators.maps.shaping import (
     with_numbers,
 )
 from tallymill.operators.maps.validation import list_violations, require_valid, with_violations
-from tallymill.session import run_together, scratch_folder
+from tallymill.session import run_together, scratch_folder, small_batches
 from tallymill.sources import files, releases, xml_files
 from tallymill.sources.delimited import read_delimited, write_delimited_tables
 from tallymill.sources.map_dumps import read_map_dump, write_map_dump
@@ -297,4 +297,5 @@ def _parse(
 ) -> DataFrame:
     """Parse the files once into a scratch table, from which each output reads only its columns."""
     parsed = xml_files.parse_map_documents(xml_files.read_documents(spark, xml_folder), kinds)
-    return write_table(then(parsed), scratch_folder(spark, "map-parsed"), "parsed")
+    with small_batches(spark):
+        return write_table(then(parsed), scratch_folder(spark, "map-parsed"), "parsed")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.session import ship_package, spread
+from tallymill.session import ship_package, small_batches, spread
 from tallymill.sources import files
 
 ELEMENT_KINDS = ("node", "way", "relation")
@@ -53,16 +53,17 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = arrow_location(target)
         for batch in batches:
-            for row in batch.to_pylist():
+            for name, text in zip(batch["source_file"].to_pylist(), batch["text"]):
                 draft = f"{path}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
-                    stream.write(row["text"].encode())
-                file_system.move(draft, f"{path}/{quote(row['source_file'], safe='')}")
+                    stream.write(text.as_py().encode())
+                file_system.move(draft, f"{path}/{quote(name, safe='')}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     file_system, path = arrow_location(target)
     file_system.create_dir(path)
-    spread(documents, "source_file").mapInArrow(store, "files long").count()
+    with small_batches(documents.sparkSession):
+        spread(documents, "source_file").mapInArrow(store, "files long").count()
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,8 @@ def regroup(documents: DataFrame, listed: DataFrame, tasks: int) -> DataFrame:
 def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_KINDS) -> DataFrame:
     """Parse each document once, into a row for the file and a row per wanted child of its root.
 
-    Take the result apart with ``elements_of``, ``files_of`` and ``ill_formed_files_of``.
+    Take the result apart with ``elements_of``, ``files_of`` and ``ill_formed_files_of``. Compute it
+    within ``small_batches``, so that a worker holds only a few documents at a time.
     """
     ship_package(documents.sparkSession)
     schema = StructType.fromDDL(PARSED_SCHEMA)

@@ -14,7 +14,7 @@ from tallymill.operators.maps.shaping import (
     with_integers,
 )
 from tallymill.plans.maps.loading import TABLE_KINDS, by_file_id, count_per_file, export_documents
-from tallymill.session import cached, scratch_folder, small_table
+from tallymill.session import cached, scratch_folder, small_batches, small_table
 from tallymill.sources import releases, xml_files
 from tallymill.sources.merged import MergedTable
 from tallymill.sources.tables import read_table, table_path, write_table, write_tables
@@ -45,7 +45,8 @@ def start_xml_ingest(
         parsed = xml_files.parse_map_documents(arrived, TABLE_KINDS)
         with cached(parsed), releases.publishing(session, output_folder, batch_id) as release:
             tables = _ingested_tables(parsed)
-            write_table(tables.pop("files"), release, "files")
+            with small_batches(session):
+                write_table(tables.pop("files"), release, "files")
             write_tables(session, tables, release)
 
     documents = xml_files.watch_documents(running.own_session(spark), inbox, files_per_batch)

@@ -1,8 +1,9 @@
 """A materialised table needs nothing of the work that led to it."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallymill.session import UNKNOWN_BYTES, estimated_bytes, materialize
+from tallymill.session import UNKNOWN_BYTES, estimated_bytes, materialize, small_batches
 
 
 def live_shuffles(spark) -> set[str]:
@@ -27,3 +28,17 @@ def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
         rows = materialize(rows.join(rows, "id"))
         assert estimated_bytes(rows) <= UNKNOWN_BYTES
     assert sorted(row.id for row in rows.collect()) == list(range(10))
+
+
+def test_small_batches_hold_few_large_rows_and_the_setting_comes_back(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with small_batches(spark):
+        with small_batches(spark):
+            pass
+        found = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) == 200 and max(found) < 30
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
