@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.session import materialize, ship_package, spread
+from tallymill.session import materialize, ship_package, small_batches, spread
 from tallymill.sources.file_ranges import FileRanges, Range, write_single_file
 
 DECLARATION = b'<?xml version="1.0" encoding="UTF-8"?>\n'
@@ -137,7 +137,8 @@ def write_merged_dump(documents: DataFrame, order: str, text: str, path: str, ro
 
     ship_package(documents.sparkSession)
     element = root_element(F.col(text).cast("binary")).alias("element")
-    roots = materialize(spread(documents, order).select(F.col(order).alias("place"), element))
+    with small_batches(documents.sparkSession):
+        roots = materialize(spread(documents, order).select(F.col(order).alias("place"), element))
     lines = roots.where("element IS NOT NULL").orderBy("place").select("element")
     write_single_file(lines, path, DECLARATION + f"<{root}>\n".encode(), f"</{root}>\n".encode())
 

@@ -99,3 +99,20 @@ def running_reports(request, spark, data_dir, larger_dir, started_reports):
 def result(request, running_reports) -> Result:
     """The result of the report that the test names with ``reads``."""
     return running_reports[request.param].result()
+
+
+@pytest.fixture
+def batch_limits(monkeypatch):
+    """Records the Arrow batch limit at each call of a function that first takes a DataFrame."""
+
+    def watch(owner, name: str) -> list[str]:
+        limits, action = [], getattr(owner, name)
+
+        def recorded(df, *rest):
+            limits.append(df.sparkSession.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+            return action(df, *rest)
+
+        monkeypatch.setattr(owner, name, recorded)
+        return limits
+
+    return watch

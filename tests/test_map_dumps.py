@@ -13,8 +13,8 @@ import pytest
 
 from tallymill.catalog import equivalent_sql
 from tallymill.plans.maps.loading import map_dump_load, run_dump_structure
-from tallymill.session import run_together, scratch_folder
-from tallymill.sources import files, releases
+from tallymill.session import SMALL_BATCH_BYTES, run_together, scratch_folder
+from tallymill.sources import files, releases, xml_dumps
 from tallymill.sources.file_ranges import FileRanges, write_single_file
 from tallymill.sources.map_dumps import read_map_dump, write_map_dump
 from tallymill.sources.tables import read_table
@@ -164,3 +164,11 @@ def test_an_ill_formed_dump_fails(spark, tmp_path):
             read_map_dump(spark, f"{tmp_path}/{name}", range_bytes=190)
 
     run_together(spark, fails, broken)
+
+
+def test_documents_are_merged_in_small_batches(table, batch_limits, tmp_path):
+    limits, path = batch_limits(xml_dumps, "materialize"), tmp_path / "dump.xml"
+    documents = table("id long, text string", [(2, "<b/>"), (1, "<a/>")])
+    write_merged_dump(documents, "id", "text", str(path), "all")
+    assert path.read_text().endswith("<all>\n<a/>\n<b/>\n</all>\n")
+    assert set(limits) == {str(SMALL_BATCH_BYTES)}
