@@ -10,6 +10,7 @@ import pytest
 from tallymill.operators.maps.validation import InvalidElementError
 from tallymill.plans.maps import loading
 from tallymill.plans.maps.reports import map_element_errors
+from tallymill.session import SMALL_BATCH_BYTES
 from tallymill.sources import releases, xml_files
 from tallymill.sources.tables import read_table
 from tests.awkward import DOCUMENTS
@@ -235,3 +236,12 @@ def test_dump_reader_agrees_with_the_document_reader(spark, trees, tmp_path):
     tags = [row for row in rows if row["table_name"] == "nodes_tags"]
     expected = [(integer(tag["id"]), tag["key"], tag["value"], tag["type"]) for tag in tags]
     assert_same_rows(tables["nodes_tags"].collect(), expected)
+
+
+def test_a_validated_load_parses_in_small_batches(spark, table, batch_limits, tmp_path):
+    documents = table("file_id long, xml_text string", [(1, "<map><node/></map>")])
+    loading.export_documents(documents, f"{tmp_path}/xml")
+    limits = batch_limits(loading, "write_table")
+    loaded = loading.run_validated_load(spark, f"{tmp_path}/xml", f"{tmp_path}/out")
+    assert loaded.first().rejected == 1
+    assert str(SMALL_BATCH_BYTES) in limits
