@@ -245,3 +245,12 @@ def test_a_validated_load_parses_in_small_batches(spark, table, batch_limits, tm
     loaded = loading.run_validated_load(spark, f"{tmp_path}/xml", f"{tmp_path}/out")
     assert loaded.first().rejected == 1
     assert str(SMALL_BATCH_BYTES) in limits
+
+
+def test_an_overview_parses_in_small_batches(spark, table, batch_limits, tmp_path):
+    documents = table("file_id long, xml_text string", [(1, "<map><node/></map>")])
+    loading.export_documents(documents, f"{tmp_path}/xml")
+    limits = batch_limits(loading, "write_table")
+    answers = loading.run_overview(spark, f"{tmp_path}/xml", f"{tmp_path}/out")
+    assert ("nodes", "all", 1) in answers.collect()
+    assert str(SMALL_BATCH_BYTES) in limits
