@@ -1,12 +1,15 @@
 """The learners on planted structure, and the rules for tuning and storing models."""
 
 from dataclasses import replace
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import examples, held_out, storage
+from tallymill.models import examples, forest_holdout, held_out, storage
 from tallymill.models.clusters import TwoMeans, classify_by_cluster
 from tallymill.models.evaluation import _hypergeometric, confusion_by_split, repeated_holdout
 from tallymill.models.examples import Block, Draw, Examples, Guess, Sum
@@ -224,6 +227,23 @@ def test_forests_grown_side_by_side_match_those_of_mllib(labelled):
     assert shared[-3:] == pytest.approx(plain.mean_metrics(counts)[:3], abs=0.01)
 
 
+def test_a_task_sends_one_histogram_of_its_training_rows_per_forest():
+    splits, keys = random_splits(3, 0.3), np.arange(500)
+    y, bins = keys % 3 == 0, np.column_stack([keys % 4, keys % 5])
+    # The one tree cuts the first feature after bin 1, and both children try the second.
+    tree = [7], [[0, 0]], [[0, 1]], [[[1], [1]]]
+    forests = SimpleNamespace(value=(splits, *(np.array([part] * 3) for part in tree)))
+    batch = pa.record_batch({"key": keys, "y": y, "bins": bins.tolist()})
+    sent = forest_holdout._histograms(forests, False, [batch[:200], batch[200:]])
+    for split, histogram in zip(splits, sent, strict=True):
+        trained, expected = ~split.test_mask(keys, y), []
+        for node, edge in product((2, 3), range(5)):
+            own = trained & (2 + (bins[:, 0] > 1) == node) & (bins[:, 1] == edge)
+            expected.append((7, node, 1, edge, own.sum(), y[own].sum()))
+        found = forest_holdout._filled_bins(forests, pa.table(histogram)).to_pylist()
+        assert_same_rows((row.values() for row in found), expected)
+
+
 @pytest.mark.parametrize("mark", [1, -1])
 def test_a_feature_that_marks_one_row_in_two_thousand_is_the_most_important(spark, mark):
     marked, noise = F.col("id") % 2000 == 0, {n: F.xxhash64("id", F.lit(n)) / 1e19 for n in "abd"}
