@@ -1,6 +1,7 @@
 """Labelled feature rows, and the two aggregates that all learners are built on: sums and draws."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple, TypeVar
@@ -14,7 +15,14 @@ from tallymill.functions.hashing import DRAW_RANGE, draws
 from tallymill.operators.features import require_columns
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.splits import Split
-from tallymill.session import materialize, run_together, ship_package, shuffle_partitions, spread
+from tallymill.session import (
+    materialize,
+    run_together,
+    ship_package,
+    shuffle_partitions,
+    small_batches,
+    spread,
+)
 
 Result = TypeVar("Result")
 
@@ -28,6 +36,7 @@ MAX_BATCH_FITS = 250
 # Neighbouring sums share a row, which spares Spark most of the grouping.
 _VALUES = [f"value_{place}" for place in range(16)]
 _SUMS_SCHEMA = f"fit int, slot int, {', '.join(f'{name} double' for name in _VALUES)}"
+_PACKED_SCHEMA = "key binary, y binary, x binary"
 
 
 class Block(NamedTuple):
@@ -78,7 +87,8 @@ class Examples:
     """A table with a unique key, a boolean label and finite features, ready for many passes.
 
     The rows are checkpointed unless ``stored`` is off. They stay where they are, except that for
-    ``many_models`` a table of few partitions is first spread over the cores.
+    ``many_models`` a table of few partitions is first spread over the cores. The first pass packs
+    them into blocks, so that no later one pays for converting single rows.
     """
 
     def __init__(
@@ -99,7 +109,8 @@ class Examples:
         x = F.array(*features).cast("array<double>")
         rows = df.select(F.col(key).alias("key"), F.col(label).alias("y"), x.alias("x"))
         rows = spread(rows, "key") if many_models else rows
-        self.rows = materialize(rows) if stored else rows
+        self.rows, self._stored = materialize(rows) if stored else rows, stored
+        self._packed, self._packing = None, threading.Lock()
         medians = ", ".join(f"percentile_approx(x[{n}], 0.5, 10)" for n in range(len(features)))
         figures = self.rows.selectExpr("count(*)", "count_if(y)", f"array({medians})").first()
         self.size, self.positives = figures[:2]
@@ -123,11 +134,11 @@ class Examples:
 
     def totals(self, requests: Sequence[Sum]) -> list[np.ndarray]:
         """The answer to each request, from one pass. A task sends on one set of partial sums."""
-        return _collected(self._parts, self.block_rows, requests)
+        return _collected(self._parts, requests)
 
     def guesses(self, requests: Sequence[Guess]) -> list[np.ndarray]:
         """Each request's measure of up to ``sampled_per_class`` random rows of either class."""
-        return _collected(self._sample, None, requests)
+        return _collected(self._sample, requests)
 
     def winners(self, requests: Sequence[Draw]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per request, the keys and the features of its winning rows, from one pass."""
@@ -139,25 +150,31 @@ class Examples:
                 yield pa.concat_batches(lowest)
 
         schema = "fit long, draw long, wanted long, lot double, key long, x array<double>"
-        entered = _map_blocks(self._parts, self.block_rows, candidates, schema)
+        entered = _map_packed(self._parts, candidates, schema)
         most = max(request.size for request in requests)
         ranked = top_per_group(entered, ["fit", "draw"], ["lot", "key"], most)
-        won = ranked.where("place <= wanted").toArrow()
+        with small_batches(self.spark):
+            won = ranked.where("place <= wanted").toArrow()
         shared.destroy()
         won = won.sort_by([(name, "ascending") for name in ("fit", "draw", "place")])
         edges = won["fit"].to_numpy().searchsorted(np.arange(1, len(requests)))
         keys, points = (np.split(won[name].to_numpy(), edges) for name in ("key", "x"))
         return list(zip(keys, map(np.vstack, points)))
 
-    @cached_property
+    @property
     def _parts(self) -> DataFrame:
-        return _hashed(self.rows).coalesce(self.parts)
+        with self._packing:
+            if self._packed is None:
+                packed = self.map_blocks(_pack, _PACKED_SCHEMA).coalesce(self.parts)
+                self._packed = materialize(packed) if self._stored else packed
+        return self._packed
 
     @cached_property
     def _sample(self) -> DataFrame:
         by_hash = _hashed(self.rows).orderBy("key")
         classes = (by_hash.where(own).limit(self.sampled_per_class) for own in ("y", "NOT y"))
-        return materialize(DataFrame.union(*classes).repartition(1))
+        sample = DataFrame.union(*classes).repartition(1)
+        return materialize(_map_blocks(sample, None, _pack, _PACKED_SCHEMA))
 
 
 def partial_sums(blocks: Iterator[Block], requests: Sequence[Sum]) -> pa.RecordBatch:
@@ -175,20 +192,17 @@ def partial_sums(blocks: Iterator[Block], requests: Sequence[Sum]) -> pa.RecordB
     return pa.record_batch([fits, slots, *values.T], ["fit", "slot", *_VALUES])
 
 
-def _collected(
-    rows: DataFrame, block_rows: int | None, requests: Sequence[Sum]
-) -> list[np.ndarray]:
-    shared = rows.sparkSession.sparkContext.broadcast(list(requests))
-    partials = _map_blocks(
-        rows, block_rows, lambda blocks: [partial_sums(blocks, shared.value)], _SUMS_SCHEMA
-    )
+def _collected(packed: DataFrame, requests: Sequence[Sum]) -> list[np.ndarray]:
+    shared = packed.sparkSession.sparkContext.broadcast(list(requests))
+    partials = _map_packed(packed, lambda own: [partial_sums(own, shared.value)], _SUMS_SCHEMA)
     grouped = partials.groupBy("fit", "slot")
     if extremes := ", ".join(str(fit) for fit, request in enumerate(requests) if request.greatest):
         either = (f"IF(fit IN ({extremes}), max({name}), sum({name}))" for name in _VALUES)
         added = grouped.agg(*map(F.expr, either))
     else:
         added = grouped.sum(*_VALUES)
-    table = added.toArrow().sort_by([("fit", "ascending"), ("slot", "ascending")])
+    with small_batches(packed.sparkSession):
+        table = added.toArrow().sort_by([("fit", "ascending"), ("slot", "ascending")])
     shared.destroy()
     columns = (table if len(table) else partial_sums(iter(()), requests)).columns[2:]
     return _by_request(np.column_stack(columns), requests)
@@ -241,6 +255,24 @@ def _map_blocks(rows: DataFrame, size: int | None, function: Callable, schema: s
     return rows.mapInArrow(lambda batches: iter(function(blocks(batches))), schema)
 
 
+def _pack(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
+        yield pa.record_batch([[own.tobytes("F")] for own in block], list(Block._fields))
+
+
+def _map_packed(packed: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Apply ``function`` to the blocks that ``_pack`` made."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                buffers = (own.as_py() for own in row)
+                key, y, x = map(np.frombuffer, buffers, (np.int64, bool, float))
+                yield Block(key, y, x.reshape(-1, len(key)).T)
+
+    return packed.mapInArrow(lambda batches: iter(function(blocks(batches))), schema)
+
+
 def _block(batch: pa.RecordBatch) -> Block:
     batch = batch.sort_by("key")
     x = batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)

@@ -21,6 +21,7 @@ from tallymill.models.rules import KernelBasis, KernelRule
 
 # Each draw adds half as many landmarks as there are, and at least this many.
 _LANDMARKS_PER_DRAW = 32
+_KERNELS_AT_ONCE, _FEWEST_ROWS_AT_ONCE = 100_000, 256
 _EXPONENTS = np.geomspace(1, 32, 16)
 
 
@@ -143,8 +144,19 @@ def _gradients(
     costs: np.ndarray,
     block: Block,
 ) -> np.ndarray:
-    inputs, missed = _signed(basis, exponent, block)
-    return _totals(loss, coefficients, inputs, costs.take(block.y.astype(np.intp), 1), missed)
+    """``_totals`` of a block, from so few kernels at a time that they stay in the cache."""
+    totals = np.zeros((len(costs), 1 + coefficients.shape[1]))
+    step = max(_KERNELS_AT_ONCE // coefficients.shape[1], _FEWEST_ROWS_AT_ONCE)
+    for first in range(0, len(block.y), step):
+        kernels, y = basis.kernels(block.x[first : first + step]), block.y[first : first + step]
+        signs, row_costs = np.where(y, 1.0, -1.0), costs.take(y.astype(np.intp), axis=1)
+        margins = (coefficients[:, :-1] @ kernels + coefficients[:, -1:]) * signs
+        values, slopes = LOSSES[loss](margins, row_costs * _gaps(kernels) ** exponent)
+        pulls = row_costs * slopes * signs
+        totals[:, 0] += np.vecdot(row_costs, values)
+        totals[:, 1:-1] -= pulls @ kernels.T
+        totals[:, -1] -= pulls.sum(axis=1)
+    return totals
 
 
 def _climb_ladders(

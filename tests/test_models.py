@@ -114,6 +114,18 @@ def test_spark_adds_the_partial_sums_and_no_example_moves(noisy, monkeypatch):
     assert "partial_sum(value_0" in plan and plan.count("Exchange") == 1
 
 
+def test_rows_become_blocks_once_however_many_passes_follow(noisy, monkeypatch):
+    conversions, map_blocks = [], examples._map_blocks
+    monkeypatch.setattr(
+        examples, "_map_blocks", lambda *given: conversions.append(given) or map_blocks(*given)
+    )
+    rows = Examples(noisy, *COLUMNS, block_rows=100)
+    for _ in range(3):
+        (moments,) = training_moments(rows, [NO_TEST_ROWS])
+        np.testing.assert_allclose(moments.pooled.mean, POINTS.mean(axis=0))
+    assert len(conversions) == 1
+
+
 def test_moments_survive_an_offset_and_an_outlier_among_the_test_rows(labelled):
     x, splits = POINTS * [1, 1, 0, 1] + [1e9, 0, 0.1, 0], random_splits(6, 0.5)
     x[0, 1] = 1e18
