@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tallymill.models.losses import LOSSES
 from tallymill.models.quasi_newton import minimise
-from tallymill.operators.joins import lookup_join, salted_join
+from tallymill.operators.joins import salted_join
 from tallymill.operators.ranking import with_row_number
+from tallymill.operators.text import join_terms
 from tallymill.session import broadcast_limit, cached, materialize, ship_package, small_batches
 
 INTERCEPT = ""
@@ -73,7 +74,7 @@ def predict_probabilities(
     documents: DataFrame, weights: DataFrame, coefficients: DataFrame, key: str
 ) -> DataFrame:
     """Add to every document its ``known_terms`` and its ``probability`` of being positive."""
-    cells = lookup_join(_with_intercept(documents, weights, key), coefficients, "term", [key])
+    cells = join_terms(_with_intercept(documents, weights, key), coefficients, key)
     score = F.sum(F.col("weight") * F.col("coefficient")).alias("score")
     scores = cells.groupBy(key).agg(score, F.count_if(F.col("term") != INTERCEPT).alias("known"))
     return documents.join(scores, key, "left").select(
@@ -92,7 +93,7 @@ def _fit_on_blocks(
     terms = materialize(numbered.selectExpr("term", "scale", "int(place - 1) AS place"))
     tasks = cores * math.ceil(n_cells / (cores * _CELLS_PER_TASK))
     blocks = materialize(
-        lookup_join(cells, terms.select("term", "place"), "term", [key])
+        join_terms(cells, terms.select("term", "place"), key)
         .repartition(tasks, key)
         .groupBy(key)
         .agg(F.collect_list(F.struct("place", "weight")).alias("cells"))

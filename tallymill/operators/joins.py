@@ -66,17 +66,24 @@ def _salts_of_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
     """Join a lookup table that is usually small but has no bound, such as a vocabulary.
 
     Spark cannot foresee the size of an aggregate, so the table is computed once and measured.
     Within the session's broadcast limit it is broadcast, and ``facts`` is not shuffled at all;
-    beyond that the join is a ``salted_join``.
+    beyond that the join is a ``salted_join``. For facts that are costly to move, the limit can be
+    raised to ``broadcast_bytes``, unless the session forbids broadcasts.
     """
     lookup = materialize(lookup)
     measured = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (measured or 0) <= broadcast_limit(facts.sparkSession):
+    limit = broadcast_limit(facts.sparkSession)
+    if limit >= 0 and (measured or 0) <= max(limit, broadcast_bytes):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, spread_by, how)
 

@@ -13,6 +13,8 @@ from tallymill.session import materialize, shuffle_partitions
 # A term is a run of two or more letters, digits or underscores, in any script.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 SCORE_DIGITS = 8
+# A table by term is broadcast up to this size, which is about half a million terms.
+BROADCAST_VOCABULARY_BYTES = 32 << 20
 
 
 def terms_of(text: str) -> Column:
@@ -62,6 +64,14 @@ def learn_vocabulary(
     )
 
 
+def join_terms(cells: DataFrame, by_term: DataFrame, key: str) -> DataFrame:
+    """Give each ``key, term`` cell its term's row, and drop the cells whose term has none.
+
+    There are far more cells than terms, so they are shuffled only for a very large vocabulary.
+    """
+    return lookup_join(cells, by_term, "term", [key], broadcast_bytes=BROADCAST_VOCABULARY_BYTES)
+
+
 def weigh_terms(
     counted: DataFrame, key: str, vocabulary: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -74,7 +84,7 @@ def weigh_terms(
     counts = by_key.select(key, *keep, F.inline("terms"))
     raw = (1 + F.log("term_count")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    known = lookup_join(counts, vocabulary.select("term", "df", "idf"), "term", [key])
+    known = join_terms(counts, vocabulary.select("term", "df", "idf"), key)
     return known.select(*counts.columns, "df", (raw / length).alias("weight"))
 
 

@@ -16,7 +16,7 @@ from tallymill.session import UNKNOWN_BYTES, estimated_bytes, small_table
 from tallymill.sources import releases
 from tallymill.sources.tables import read_table
 from tests import brute_force as plain
-from tests.support import assert_same_rows, load, reads
+from tests.support import assert_same_rows, load, plan_of, reads
 
 
 def dense_weights(data_dir, mails):
@@ -138,3 +138,26 @@ def test_passes_over_a_table_of_gradients_leave_a_bounded_estimate(table, monkey
     assert estimated_bytes(fitted) <= UNKNOWN_BYTES
     expected = dict(zip(["0", "1", "2", ""], plain.logistic(np.eye(3), [True, False, False], 1.0)))
     assert dict(fitted.collect()) == pytest.approx(expected, abs=0.01)
+
+
+def test_a_vocabulary_above_a_low_broadcast_limit_moves_no_cell(spark, monkeypatch):
+    session = spark.newSession()
+    bodies = enumerate(["alpha beta", "beta gamma", "gamma delta", "delta"])
+    documents = text.count_terms(small_table(session, bodies, "id int, body string"), "body")
+    vocabulary = text.learn_vocabulary(documents, small_table(session, [], "word string"))
+    coefficients = vocabulary.selectExpr("term", "idf AS coefficient")
+
+    def scored(limit: int):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        weights = text.weigh_terms(documents, "id", vocabulary)
+        ids = documents.select("id")
+        scores = sparse_logistic.predict_probabilities(ids, weights, coefficients, "id")
+        return "hashpartitioning(term" in plan_of(scores), scores.collect()
+
+    moved, in_place = scored(10)
+    assert not moved and len(in_place) == 4
+    forbidden = scored(-1)
+    monkeypatch.setattr(text, "BROADCAST_VOCABULARY_BYTES", 20)
+    for moved, rows in forbidden, scored(10):
+        assert moved
+        assert_same_rows(rows, in_place)
