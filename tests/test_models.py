@@ -14,7 +14,7 @@ from tallymill.models.clusters import TwoMeans, classify_by_cluster
 from tallymill.models.evaluation import _hypergeometric, confusion_by_split, repeated_holdout
 from tallymill.models.examples import Block, Draw, Examples, Guess, Sum
 from tallymill.models.forest import Forest
-from tallymill.models.importances import tree_importances
+from tallymill.models.importances import _Bundle, _grow, tree_importances
 from tallymill.models.kernel_machine import draw_landmarks, fit_kernel_machines
 from tallymill.models.learning import Recipe, Training
 from tallymill.models.losses import LOSSES
@@ -289,6 +289,34 @@ def test_rows_reach_the_trees_as_one_packed_row_per_block_and_node(noisy, monkey
     assert max(df.count() for df in sent) == len(POINTS)
 
 
+def test_trees_share_the_copies_of_rows_that_their_nodes_have_in_common(noisy, monkeypatch):
+    made, map_in_arrow = [], type(noisy).mapInArrow
+    monkeypatch.setattr(
+        type(noisy), "mapInArrow", lambda *given: made.append(map_in_arrow(*given)) or made[-1]
+    )
+    trees = 40 * noisy.sparkSession.sparkContext.defaultParallelism
+    tree_importances(noisy, *COLUMNS, replace(RANKING_TREES, trees=trees))
+    copies = made[-1].agg(F.sum(F.length("codes"))).first()[0] / POINTS.size
+    assert 1 <= copies <= trees / 10
+
+
+def test_nodes_split_alike_alone_and_in_a_batch_that_is_topped_up(monkeypatch):
+    draw, trees = np.random.default_rng(6), replace(RANKING_TREES, feature_share=0.5)
+    codes = (2 * draw.integers(0, 9, (3000, 5)) + draw.integers(0, 2, (3000, 1))).astype(np.uint8)
+    bundle = _Bundle((), len(codes), [(1, 11), (2, -22), (3, 33)])
+
+    def gains(alone: int, per_batch: int) -> list:
+        monkeypatch.setattr("tallymill.models.importances._ROWS_ALONE", alone)
+        monkeypatch.setattr("tallymill.models.importances._ROWS_PER_BATCH", per_batch)
+        grown = _grow(bundle, pa.table({"codes": [codes.tobytes()]}), trees)
+        return [row.values() for row in grown.to_pylist()]
+
+    in_one_batch = gains(9999, 9999)
+    assert len(in_one_batch) == 15
+    assert_same_rows(gains(1, 9999), in_one_batch)
+    assert_same_rows(gains(200, 500), in_one_batch)
+
+
 def test_a_split_needs_ten_rows_and_leaves_two_on_either_side(labelled):
     def removed(rows: int, positives: int) -> float:
         x = np.arange(rows)[:, None] * [1.0, 0, 0, 0]
