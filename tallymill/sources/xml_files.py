@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.session import ship_package, small_batches, spread
+from tallymill.session import SMALL_BATCH_BYTES, ship_package, small_batches, spread
 from tallymill.sources import files
 
 ELEMENT_KINDS = ("node", "way", "relation")
@@ -105,13 +105,16 @@ def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_K
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        rows, held = [], 0
         for batch in batches:
-            for name, content in zip(batch["source_file"], batch["content"]):
-                rows += _document_rows(name.as_py(), content.as_py(), kinds)
-                if len(rows) >= _ROWS_PER_BATCH:
+            for name, document in zip(batch["source_file"], batch["content"]):
+                content = document.as_py()
+                rows += _document_rows(name.as_py(), content, kinds)
+                # Rows alone bound nothing: one can hold a long way, or a whole ill-formed file.
+                held += len(content)
+                if len(rows) >= _ROWS_PER_BATCH or held >= SMALL_BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows = []
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return documents.mapInArrow(parse, schema).withColumnsRenamed(ATTRIBUTE_COLUMNS)

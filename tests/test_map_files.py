@@ -5,6 +5,7 @@ from collections import Counter
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 import pytest
 
 from tallymill.operators.maps.validation import InvalidElementError
@@ -254,3 +255,17 @@ def test_an_overview_parses_in_small_batches(spark, table, batch_limits, tmp_pat
     answers = loading.run_overview(spark, f"{tmp_path}/xml", f"{tmp_path}/out")
     assert ("nodes", "all", 1) in answers.collect()
     assert str(SMALL_BATCH_BYTES) in limits
+
+
+@pytest.mark.parametrize("ending, rows_per_file", [("</way></map>", 2), ("", 1)])
+def test_the_parser_hands_on_large_rows_a_few_at_a_time(table, monkeypatch, ending, rows_per_file):
+    # Made up for the test: one long way, in a file that is ill-formed without its ending.
+    content = ("<map><way>" + '<nd ref="1234567890"/>' * 5000 + ending).encode()
+    documents = table(xml_files.DOCUMENT_SCHEMA, [])
+    parsers = []
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda df, f, _: parsers.append(f) or df)
+    xml_files.parse_map_documents(documents)
+    sent = (pa.record_batch({"source_file": [f"{n}"], "content": [content]}) for n in range(100))
+    sizes = [len(batch) for batch in parsers[0](sent)]
+    assert sum(sizes) == 100 * rows_per_file
+    assert (max(sizes) / rows_per_file - 1) * len(content) <= SMALL_BATCH_BYTES
