@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -269,3 +270,16 @@ def test_the_parser_hands_on_large_rows_a_few_at_a_time(table, monkeypatch, endi
     sizes = [len(batch) for batch in parsers[0](sent)]
     assert sum(sizes) == 100 * rows_per_file
     assert (max(sizes) / rows_per_file - 1) * len(content) <= SMALL_BATCH_BYTES
+
+
+def test_an_overview_holds_one_long_way_at_a_time_and_counts_all(spark, table, tmp_path):
+    text = "<map><way>" + '<nd ref="1234567890"/>' * 100_000 + "</way></map>"
+    documents = table("file_id long, xml_text string", enumerate([text] * 3))
+    loading.export_documents(documents, f"{tmp_path}/xml")
+    frame = type(documents)
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as mapped:
+        answers = loading.run_overview(spark, f"{tmp_path}/xml", f"{tmp_path}/out")
+    assert ("ways_nodes", "all", 300_000) in answers.collect()
+    _, parse, _ = mapped.call_args.args
+    sent = pa.record_batch({"source_file": list("abc"), "content": [text.encode()] * 3})
+    assert max(len(batch["nd_refs"].flatten()) for batch in parse([sent])) == 100_000
