@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def stored(rows: DataFrame, one: Column, other: Column) -> DataFrame:
         ends = rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        return materialize(ends.where(high != low).distinct())
+        return materialize(ends.where(high != low).distinct(), free_shuffles=True)
 
     def from_end(end: Column, other: Column) -> Column:
         return F.struct(end.alias("vertex"), other.alias("neighbour"))
@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         vertices = materialize(
             edges.select(F.inline(F.array(from_end(high, low), from_end(low, high))))
             .groupBy("vertex")
-            .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+            .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree")),
+            free_shuffles=True,
         )
         unsettled = (lowest < F.col("vertex")) & (F.col("degree") > 1)
         remaining, largest_degree = vertices.agg(F.count_if(unsettled), F.max("degree")).first()

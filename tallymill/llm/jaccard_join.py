@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import by_number
 from tallymill.llm.components import connected_components
 from tallymill.llm.shingle_index import NO_ID, SHARD_BYTES, identity_of, index_shingles
 from tallymill.llm.signatures import Similarity
 from tallymill.operators.joins import salted_join
-from tallymill.session import materialize
+from tallymill.session import materialize, shuffle_partitions
 
 # A list of this many documents takes 16 MB and is broadcast; a longer one is joined by shuffle.
 MAX_BROADCAST_DOCUMENTS = 1_000_000
@@ -125,7 +124,7 @@ class JaccardJoin:
         links = self._verified(pairs).select("a", "b")
         if labels is None:
             return connected_components(links)
-        links = materialize(links)
+        links = materialize(links, free_shuffles=True)
         return labels if links.isEmpty() else connected_components(links.union(labels))
 
     def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
@@ -141,7 +140,8 @@ class JaccardJoin:
             postings.groupBy("signature")
             .agg(best["posting"].alias("a"), F.count("*").alias("crowd"))
             .where("crowd > 1")
-            .drop("crowd")
+            .drop("crowd"),
+            free_shuffles=True,
         )
         others = postings.select("signature", F.struct(*_POSTING).alias("b"))
         return salted_join(others, pivots, "signature", ["b"])
@@ -173,13 +173,15 @@ class JaccardJoin:
         """The vertices ``a`` and ``b`` of the pairs of postings that link, with similarity.
 
         The pairs are divided into square tiles of bounded work. A set travels once to each tile
-        that needs it, however many partners it has there.
+        that needs it, however many partners it has there. Tiles can grow with the square of the
+        texts, so a bounded number of tasks takes them in turn.
         """
         candidates = materialize(
             pairs.where("a.component != b.component")
             .where("a.size <= b.largest_partner AND b.size <= a.largest_partner")
             .selectExpr("a.vertex AS a", "b.vertex AS b", "a.size + b.size AS sizes")
-            .distinct()
+            .distinct(),
+            free_shuffles=True,
         )
         work = candidates.agg(F.sum(F.col("sizes") + _TOKENS_PER_PAIR)).first()[0] or 1
         side = math.ceil(math.sqrt(work / _TOKENS_PER_TILE))
@@ -187,9 +189,12 @@ class JaccardJoin:
         tiled = candidates.withColumn("tile", row * side + column)
         needed = tiled.select("tile", F.explode(F.array("a", "b"))).toDF("tile", "vertex")
         sets = needed.distinct().join(self._signed.select("vertex", "shared"), "vertex")
+        spark = pairs.sparkSession
+        tasks = min(side**2, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
         measured = (
-            by_number(tiled, "tile", side**2)
-            .cogroup(by_number(sets, "tile", side**2))
+            tiled.repartitionById(tasks, "tile")
+            .groupBy("tile")
+            .cogroup(sets.repartitionById(tasks, "tile").groupBy("tile"))
             .applyInArrow(_with_overlaps, tiled.withColumn("overlap", F.col("sizes")).schema)
         )
         union = F.col("sizes") - F.col("overlap")
@@ -227,13 +232,15 @@ def _open_postings(postings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("count"), smallest, roomiest)
         .groupBy("signature")
         .agg(F.sum("count").alias("crowd"), leader, F.struct(smallest, roomiest).alias("best"))
-        .where("leader.count < crowd")
+        .where("leader.count < crowd"),
+        free_shuffles=True,
     )
     return materialize(
         salted_join(postings.drop("crowd"), signatures, "signature", ["vertex"])
         .where("best.size <= largest_partner AND size <= best.largest_partner")
         .withColumn("leading", F.col("component") == F.col("leader.component"))
-        .drop("leader", "best")
+        .drop("leader", "best"),
+        free_shuffles=True,
     )
 
 

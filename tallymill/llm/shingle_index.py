@@ -25,6 +25,7 @@ SHARD_BYTES = 4 << 20
 # Stands for a null id, so that any real id is smaller.
 NO_ID = 2**63 - 1
 _ROW_BYTES = 64
+_INDEX_BYTES_PER_TASK = 32 << 20
 _IDENTITY = pa.struct({"id": pa.int64(), "text_hash": pa.int64()})
 _INDEX = pa.schema(
     {"doc_id": pa.int64(), "member": _IDENTITY, "vertex": _IDENTITY, "size": pa.int64()}
@@ -78,12 +79,22 @@ def index_shingles(
     answers = by_number(questions, "hash_range", hash_ranges).applyInArrow(
         lambda asked: trimmed(_answer(asked)), "shard int, hash_range int, grades binary"
     )
-    return materialize(
-        sharded.cogroup(by_number(answers, "shard", shards)).applyInArrow(
-            lambda table, answered: trimmed(_sign(table, answered, similarity)),
-            from_arrow_schema(_INDEX),
-        )
+    index = sharded.cogroup(by_number(answers, "shard", shards)).applyInArrow(
+        lambda table, answered: trimmed(_sign(table, answered, similarity)),
+        from_arrow_schema(_INDEX),
     )
+    return _in_full_partitions(materialize(index, free_shuffles=True))
+
+
+def _in_full_partitions(index: DataFrame) -> DataFrame:
+    """The stored index, read by as many tasks as its own size needs rather than that of the texts.
+
+    A join scans it many times, and Spark keeps a record of every task that it has run.
+    """
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    numbers = F.zeroifnull(F.array_size("shared") + 2 * F.array_size("signature")).cast("long")
+    size = index.coalesce(cores).agg(F.sum(8 * numbers + _ROW_BYTES)).first()[0] or 0
+    return index.coalesce(max(cores, math.ceil(size / _INDEX_BYTES_PER_TASK)))
 
 
 def _distinct_texts(table: pa.Table) -> pa.DictionaryArray:

@@ -11,9 +11,16 @@ from tallymill.llm.batches import even_shards
 from tallymill.llm.components import connected_components
 from tallymill.llm.jaccard_join import JaccardJoin
 from tallymill.llm.signatures import Similarity, frequency_grades
-from tallymill.session import UNKNOWN_BYTES, estimated_bytes
+from tallymill.session import (
+    UNKNOWN_BYTES,
+    estimated_bytes,
+    materialize,
+    shuffle_partitions,
+    small_table,
+)
 from tests.llm.samples import LOWER_CASE, WORD, prose
 from tests.support import assert_same_rows
+from tests.test_session import live_shuffles
 
 SCHEMA = "doc_id long, text string"
 
@@ -115,6 +122,34 @@ def test_one_row_of_each_class_stays_despite_odd_ids_and_columns(table):
     assert_same_rows(kept.collect(), [(*row, "x", 1) for row in staying])
 
 
+def test_many_shards_and_tiles_are_read_by_few_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("tallymill.llm.jaccard_join._TOKENS_PER_TILE", 1000)
+    rows = [(n, f"{prose(1, 100)} tail{n}") for n in range(40)]
+    join = JaccardJoin(table(SCHEMA, rows), shard_bytes=500)
+    members, links = join.members(), join.links()
+    few = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    assert members.rdd.getNumPartitions() <= few and links.rdd.getNumPartitions() <= few
+    assert_same_rows(members.collect(), [(n, n) for n in range(40)])
+    assert_same_rows(links.drop("similarity").collect(), list(combinations(range(40), 2)))
+
+
+def test_the_index_and_each_step_of_the_components_free_their_shuffles(scattered, monkeypatch):
+    left = []
+
+    def watched(df, **options):
+        before = live_shuffles(scattered)
+        stored = materialize(df, **options)
+        left.append(live_shuffles(scattered) - before)
+        return stored
+
+    for module in ("shingle_index", "components"):
+        monkeypatch.setattr(f"tallymill.llm.{module}.materialize", watched)
+    members = JaccardJoin(small_table(scattered, [(1, "a b"), (2, "A b")], SCHEMA)).members()
+    found = connected_components(small_table(scattered, [(1, 2), (2, 3)], "a int, b int"))
+    assert len(left) > 3 and not any(left)
+    assert dict(members.collect()) == {1: 1, 2: 1} and dict(found.collect()) == {2: 1, 3: 1}
+
+
 def test_components_of_a_chain_and_a_hub(table):
     links = [*((n, n + 1) for n in range(12)), *((70, n) for n in range(50, 90)), (95, 95)]
     expected = smallest_reachable({end for link in links for end in link}, links)
