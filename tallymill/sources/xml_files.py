@@ -9,6 +9,7 @@ names and does not say why a document is broken. For a dump too large to be one
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator
+from itertools import count
 from urllib.parse import quote
 from xml.parsers import expat
 
@@ -37,6 +38,7 @@ PARSED_SCHEMA = """
     reason string, content binary
 """
 _ROWS_PER_BATCH = 10_000
+_PIECE_BYTES = 128 << 10
 _SMALL_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 64 << 20
 
@@ -73,9 +75,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     or every table made from them would consist of tiny files too.
     """
     scan = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    listed, count, total = files.listing_of(scan)
+    listed, file_count, total = files.listing_of(scan)
     documents = _by_file_name(scan)
-    if total < _SMALL_FILE_BYTES * count:
+    if total < _SMALL_FILE_BYTES * file_count:
         tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
         return regroup(documents, listed, tasks)
     names = documents.select("source_file")
@@ -108,13 +110,13 @@ def parse_map_documents(documents: DataFrame, kinds: Collection[str] = ELEMENT_K
         rows, held = [], 0
         for batch in batches:
             for name, document in zip(batch["source_file"], batch["content"]):
-                content = document.as_py()
-                rows += _document_rows(name.as_py(), content, kinds)
-                # Rows alone bound nothing: one can hold a long way, or a whole ill-formed file.
-                held += len(content)
-                if len(rows) >= _ROWS_PER_BATCH or held >= SMALL_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, held = [], 0
+                for found, size in _document_rows(name.as_py(), document.as_buffer(), kinds):
+                    rows += found
+                    # Rows alone bound nothing: one can hold a long way, or a whole ill-formed file.
+                    held += size
+                    if len(rows) >= _ROWS_PER_BATCH or held >= SMALL_BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                        rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return documents.mapInArrow(parse, schema).withColumnsRenamed(ATTRIBUTE_COLUMNS)
@@ -172,11 +174,12 @@ class ElementReader:
         first_byte: int | None = None,
     ):
         self.rows, self.parents = rows, parents = [], []
+        numbers = count(1)
 
         def start(name: str, attributes: dict) -> None:
             if len(parents) == 1 and name in kinds:
                 in_bytes = first_byte is not None
-                number = first_byte + parser.CurrentByteIndex if in_bytes else len(rows) + 1
+                number = first_byte + parser.CurrentByteIndex if in_bytes else next(numbers)
                 attributes.update(source_file=source_file, element_no=number, kind=name)
                 attributes.update(tags=[], nd_refs=[], members=[], reason=None, content=None)
                 rows.append(attributes)
@@ -217,7 +220,7 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _parse(parser: expat.XMLParserType, content: bytes) -> str | None:
+def _parse(parser: expat.XMLParserType, content: bytes | pa.Buffer) -> str | None:
     """Run a parser over a whole document and return why it is ill-formed, if it is."""
     try:
         parser.Parse(content, True)
@@ -232,9 +235,24 @@ def _element_names(content: bytes) -> list[str]:
     return [] if _parse(parser, content) else names
 
 
-def _document_rows(source_file: str, content: bytes, kinds: Collection[str]) -> list[dict]:
-    parser = expat.ParserCreate("utf-8")
-    reader = ElementReader(parser, source_file, kinds)
-    if reason := _parse(parser, content):
-        return [{"source_file": source_file, "reason": reason, "content": content}]
-    return [{"source_file": source_file}, *reader.take_finished()]
+def _document_rows(
+    source_file: str, content: pa.Buffer, kinds: Collection[str]
+) -> Iterator[tuple[list[dict], int]]:
+    """A document's rows, piece by piece, each with the number of bytes that were read for it.
+
+    As Python objects, elements take many times their bytes. A document of several pieces is
+    therefore first checked without keeping any, so that they can be passed on as they are found.
+    """
+    parser, pieces = expat.ParserCreate("utf-8"), range(0, len(content), _PIECE_BYTES)
+    reader, is_long = ElementReader(parser, source_file, kinds), len(pieces) > 1
+    if reason := _parse(expat.ParserCreate("utf-8") if is_long else parser, content):
+        whole = content.to_pybytes()
+        yield [{"source_file": source_file, "reason": reason, "content": whole}], len(whole)
+    elif is_long:
+        yield [{"source_file": source_file}], 0
+        for start in pieces:
+            piece = content[start : start + _PIECE_BYTES]
+            parser.Parse(piece, start == pieces[-1])
+            yield reader.take_finished(), len(piece)
+    else:
+        yield [{"source_file": source_file}, *reader.take_finished()], len(content)

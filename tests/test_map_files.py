@@ -1,6 +1,7 @@
 """The XML jobs, against a walk over each document's tree."""
 
 import re
+import tracemalloc
 from collections import Counter
 from unittest.mock import patch
 from xml.dom import minidom
@@ -283,3 +284,27 @@ def test_an_overview_holds_one_long_way_at_a_time_and_counts_all(spark, table, t
     _, parse, _ = mapped.call_args.args
     sent = pa.record_batch({"source_file": list("abc"), "content": [text.encode()] * 3})
     assert max(len(batch["nd_refs"].flatten()) for batch in parse([sent])) == 100_000
+
+
+def test_an_overview_holds_only_a_part_of_a_long_document(spark, table, tmp_path):
+    # Made up for the test: many nodes, once whole and once without the closing tag of the root.
+    nodes = "".join(f'<node id="{n}"><tag k="amenity" v="café"/></node>' for n in range(100_000))
+    texts = [f"<map>{nodes}</map>", f"<map>{nodes}"]
+    documents = table("file_id long, xml_text string", enumerate(texts))
+    loading.export_documents(documents, f"{tmp_path}/xml")
+    frame = type(documents)
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as mapped:
+        answers = loading.run_overview(spark, f"{tmp_path}/xml", f"{tmp_path}/out").collect()
+    assert ("nodes", "all", 100_000) in answers and ("amenities", "café", 100_000) in answers
+
+    _, parse, _ = mapped.call_args.args
+    sent = pa.record_batch({"source_file": ["a"], "content": [texts[0].encode()]})
+    tracemalloc.start()
+    try:
+        parsed = pa.Table.from_batches(parse([sent]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 << 20
+    assert parsed["element_no"].to_pylist() == [None, *range(1, 100_001)]
+    assert parsed["id"].to_pylist() == [None, *map(str, range(100_000))]
