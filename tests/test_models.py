@@ -227,6 +227,29 @@ def test_landmarks_reach_the_kernel_error_and_fits_converge_at_any_cost(loss, er
     assert all(request.shape[1] <= len(rule.landmarks) + 2 for request in requests)
 
 
+def test_a_kernel_fit_on_crowded_rows_takes_fewer_passes_to_the_same_minimum(monkeypatch):
+    draw = np.random.default_rng(0)
+    x = draw.lognormal(size=(6000, 2)) / 2
+    block = Block(np.arange(len(x)), draw.random(len(x)) < 0.3 * np.tanh(x[:, 0]), x)
+    drawing = draw_landmarks(KernelBasis(x[:0], 0.5), np.bincount(block.y), 0, 96, salt=0)
+    cover = answered(drawing, block)
+
+    def passes_and_minimum() -> tuple[int, float]:
+        fitting = fit_kernel_machines("hinge", cover, np.array([[100.0, 800.0]]), [(8, 100)])
+        answer, passes = next(fitting).measure(block.where(block.key < 1000)), 0
+        try:
+            while True:
+                answer, passes = fitting.send(answer).measure(block), passes + 1
+        except StopIteration as finished:
+            return passes, finished.value[0].objective
+
+    passes, minimum = passes_and_minimum()
+    monkeypatch.setattr("tallymill.models.kernel_machine._FEW_LANDMARKS", 96, raising=False)
+    plain_passes, plain_minimum = passes_and_minimum()
+    assert passes < 0.75 * plain_passes
+    assert minimum == pytest.approx(plain_minimum, rel=1e-3) and minimum < plain_minimum * 1.00001
+
+
 def test_forests_grown_side_by_side_match_those_of_mllib(labelled):
     x = np.random.default_rng(8).normal(size=(6000, 4))
     df = labelled((x[:, 0] > 0) & (x[:, 1] < 0.5) | (np.arange(len(x)) % 20 == 0), x)
